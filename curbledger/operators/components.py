@@ -26,12 +26,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     levels = []
     for seed in count():
         labels = materialize(_label_chunks(edges, seed, edges_per_chunk))
-        is_chosen = F.col("label") == F.col("component")
-        levels.append(labels.where(is_chosen).select("node", "component"))
-        links = labels.where(~is_chosen)
+        levels.append(labels.where("is_chosen").select("node", "component"))
+        links = labels.where(F.col("label") != F.col("component"))
         if links.isEmpty():
             break
-        edges = links.select(F.col("label").alias("src"), F.col("component").alias("dst")).distinct()
+        edges = links.select("label", "component").toDF("src", "dst").distinct()
 
     components = levels.pop()
     for level in reversed(levels):
@@ -52,7 +51,12 @@ def _label_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFram
     )
     # A node has at most one label per chunk, so this window is small even for a hub.
     by_priority = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "label"), "label")
-    return labels.withColumn("component", F.first("label").over(by_priority))
+    return labels.withColumns(
+        {
+            "component": F.first("label").over(by_priority),
+            "is_chosen": F.row_number().over(by_priority) == 1,
+        }
+    )
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

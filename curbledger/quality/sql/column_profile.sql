@@ -30,12 +30,12 @@ WITH cells AS (
 )
 SELECT
     column_name,
-    count(*) AS total_rows,
-    count(*) - count(text) - count(time) - count(number) AS null_rows,
+    count(cells.column_name) AS total_rows,
+    total_rows - count(text) - count(time) - count(number) AS null_rows,
     count(*) FILTER (isnan(number)) AS nan_rows,
     count(*) FILTER (replace(text, ' ', '') = '') AS blank_rows,
     count(DISTINCT text) + count(DISTINCT time)
         + count(DISTINCT number) FILTER (NOT isnan(number)) AS distinct_values,
     max(length(text))::INTEGER AS max_length
-FROM cells
+FROM (SELECT column_name FROM (DESCRIBE raw_requests)) LEFT JOIN cells USING (column_name)
 GROUP BY column_name
