@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from curbledger.dataset import Dataset
 from curbledger.storage import Workspace
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,16 @@ def large_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def sample(spark, sample_dir):
     return Dataset(spark, sample_dir)

@@ -97,6 +97,17 @@ def values(rows, *names):
     return [row[0] for row in found] if len(names) == 1 else found
 
 
+def groups_of(edges):
+    """The connected components of a small graph, as a set of sets."""
+    group_of = {}
+    for edge in edges:
+        smaller, larger = sorted((group_of.setdefault(node, {node}) for node in edge), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return {frozenset(group) for group in {id(g): g for g in group_of.values()}.values()}
+
+
 def write_tables(folder, **tables):
     """A folder of input tables: those given, the test rules, and empty ones for the rest."""
     rules = {

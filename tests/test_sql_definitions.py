@@ -104,3 +104,13 @@ every_job = pytest.mark.parametrize(
 @every_job
 def test_on_the_sample_tables(spark, sample_dir, job, definition):
     assert_matches_sql(job(spark, sample_dir), sql_definition(definition), sample_dir)
+
+
+@every_job
+def test_on_odd_rows(spark, odd_dir, job, definition):
+    assert_matches_sql(job(spark, odd_dir), sql_definition(definition), odd_dir)
+
+
+@every_job
+def test_on_empty_tables(spark, empty_dir, job, definition):
+    assert_matches_sql(job(spark, empty_dir), sql_definition(definition), empty_dir)
