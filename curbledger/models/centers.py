@@ -59,7 +59,7 @@ def _summarize(points: DataFrame, centers: np.ndarray, radius: float) -> pd.Data
     ring = F.floor(F.log(_RING_RATIO, F.greatest(F.sqrt(cost), F.lit(radius * _INNER_RING_SHARE))))
     sector = F.floor(F.atan2(y - center_y, x - center_x) / math.tau * _SECTORS)
     # Clamping makes the mean of identical points exactly that point.
-    means = (F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(axis) for axis in "xy")
+    means = (F.least(F.greatest(F.avg(n), F.min(n)), F.max(n)).alias(n) for n in ("x", "y"))
     return (
         points.withColumn("costs", costs)
         .withColumn("cost", F.array_min("costs"))

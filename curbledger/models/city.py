@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.functions import dates, geo
-from curbledger.operators.joins import join_by_key
+from curbledger.operators.joins import SizedTable
 from curbledger.operators.lookup import Lookup
-from curbledger.storage import materialize
+
+_NO_CLUE = "anywhere"
 
 
 def known_cities(aliases: DataFrame, areas: DataFrame) -> Lookup:
@@ -31,12 +32,11 @@ def infer_cities(raw: DataFrame, cities: Lookup, cutoff: datetime) -> DataFrame:
     rows = cities.find(rows, {"known_city": "spelling"})
     is_past = F.coalesce(F.col("created_date") < dates.wall_clock(cutoff), F.lit(False))
     is_training = F.isnotnull("known_city") & is_past
-    votes = materialize(_votes(rows.where(is_training)))
+    votes = SizedTable.measure(_votes(rows.where(is_training)))
 
     scored = rows.where(~is_training)
     for clue in _clues():
-        of_clue = votes.where(F.col("clue") == clue).select("value", "vote")
-        scored = join_by_key(scored, of_clue.toDF(clue, f"{clue}_vote"), [clue], "left")
+        scored = votes.with_names(clue, f"{clue}_vote").join_to(scored, [clue], "left")
     surest = F.greatest(*(f"{clue}_vote" for clue in _clues()))
     return scored.select(
         "request_id", "location_city", "known_city", surest["city"].alias("predicted_city")
@@ -44,23 +44,25 @@ def infer_cities(raw: DataFrame, cities: Lookup, cutoff: datetime) -> DataFrame:
 
 
 def _clues() -> dict[str, Column]:
-    return {
+    """Each clue by name. A value carries that name in front, so one table can hold all votes."""
+    values = {
         "zip_code": F.col("location_zip_code"),
         "map_cell": geo.map_cell_label(zoom=6),
         "county": F.upper(F.trim("location_county")),
-        "anywhere": F.lit(""),
+        _NO_CLUE: F.lit(""),
     }
+    return {name: F.concat(F.lit(name), value) for name, value in values.items()}
 
 
 def _votes(training: DataFrame) -> DataFrame:
     favorite = F.min(F.struct(-F.col("count"), "known_city"))["known_city"]
     share = F.max("count") / (F.sum("count") + 1)
-    confidence = F.when(F.col("clue") == "anywhere", 0.0).otherwise(share)
+    confidence = F.when(F.col("clue") == _NO_CLUE, 0.0).otherwise(share)
     return (
-        training.unpivot("known_city", list(_clues()), "clue", "value")
-        .dropna(subset="value")
-        .groupBy("clue", "value", "known_city")
+        training.select("known_city", F.explode(F.array(*_clues())).alias("clue"))
+        .dropna(subset="clue")
+        .groupBy("clue", "known_city")
         .count()
-        .groupBy("clue", "value")
+        .groupBy("clue")
         .agg(F.struct(confidence.alias("confidence"), favorite.alias("city")).alias("vote"))
     )

@@ -100,7 +100,8 @@ def with_neighbor_age(requests: DataFrame) -> DataFrame:
     points = located_points(requests)
     hours = F.col("match.gap") / dates.MICROS_PER_HOUR
     ages = latest_neighbors(points, points, DUPLICATE_REACH, strictly_earlier=True).select(
-        F.struct("type_desc", *POINT).alias("point"), F.floor(F.log2(1 + hours)).alias("neighbor_age")
+        F.struct("type_desc", *POINT).alias("point"),
+        F.floor(F.log2(1 + hours)).alias("neighbor_age"),
     )
     keyed = requests.withColumn("point", F.struct("type_desc", *point_fields()))
     return join_by_key(keyed, ages, ["point"], "left").drop("point").fillna({"neighbor_age": -1})

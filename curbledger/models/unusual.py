@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from curbledger.functions import geo
 from curbledger.functions.dates import calendar_days
-from curbledger.operators.joins import join_by_key
-from curbledger.storage import materialize
+from curbledger.operators.joins import SizedTable
 
 _NOISE_BITS = 1e-9
 _HOURS_PER_BAND = 3
@@ -20,14 +19,12 @@ def unusual_scores(requests: DataFrame) -> DataFrame:
     are on average, so a context in which anything is common makes nothing stand out.
     """
     aspects = _aspects()
-    surprises = materialize(_surprises(requests, aspects))
+    surprises = SizedTable.measure(_surprises(requests, aspects))
     scored = requests
-    for name, pair in aspects.items():
-        of_aspect = surprises.where(F.col("aspect") == name).select("pair", F.col("bits").alias(name))
-        scored = join_by_key(scored.withColumn("pair", pair), of_aspect, ["pair"], "left")
-    strongest = F.greatest(
-        *(F.struct(F.col(name).alias("bits"), F.lit(name).alias("aspect")) for name in aspects)
-    )
+    for name, hashes in aspects.items():
+        keyed = scored.withColumn("pair", hashes["pair"])
+        scored = surprises.with_names("pair", name).join_to(keyed, ["pair"], "left")
+    is_strongest = {name: F.col(name) == F.greatest(*aspects) for name in aspects}
     return scored.select(
         "request_id",
         "created_date",
@@ -36,12 +33,12 @@ def unusual_scores(requests: DataFrame) -> DataFrame:
         "method_received",
         "case_duration_days",
         sum(F.coalesce(name, F.lit(0.0)) for name in aspects).alias("unusual_score"),
-        F.when(strongest["bits"].isNotNull(), strongest["aspect"]).alias("main_reason"),
+        F.coalesce(*(F.when(is_strongest[name], name) for name in aspects)).alias("main_reason"),
     )
 
 
 def _aspects() -> dict[str, Column]:
-    """Each aspect by name, as hashes of its context and its value."""
+    """Each aspect by name, as a hash of its ``context`` and one of the ``pair`` with its value."""
     kind, zip_code, channel = "type_desc", "location_zip_code", "method_received"
     days_to_status = calendar_days(F.col("created_date"), F.col("status_date"))
     duration_band = F.when(days_to_status < 0, -1).otherwise(
@@ -57,22 +54,24 @@ def _aspects() -> dict[str, Column]:
         "point_for_zip": (zip_code, geo.map_cell_label(zoom=4)),
     }
     return {
-        name: F.struct(F.xxhash64(context).alias("context"), F.xxhash64(value).alias("value"))
+        name: F.struct(
+            F.xxhash64(F.lit(name), context).alias("context"),
+            F.xxhash64(F.lit(name), context, value).alias("pair"),
+        )
         for name, (context, value) in context_and_value.items()
     }
 
 
 def _surprises(requests: DataFrame, aspects: dict[str, Column]) -> DataFrame:
     """The pairs of each aspect that are rarer than is usual in their context, from one scan."""
-    pairs = requests.select(*(pair.alias(name) for name, pair in aspects.items()))
-    in_context = Window.partitionBy("aspect", "context")
+    in_context = Window.partitionBy("context")
     share = F.col("share")
     return (
-        pairs.unpivot([], list(aspects), "aspect", "pair")
-        .groupBy("aspect", "pair.context", "pair.value")
+        requests.select(F.inline(F.array(*aspects.values())))
+        .groupBy("context", "pair")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(in_context))
         .withColumn("bits", F.sum(share * F.log2(share)).over(in_context) - F.log2(share))
         .where(F.col("bits") > _NOISE_BITS)
-        .select("aspect", F.struct("context", "value").alias("pair"), "bits")
+        .select("pair", "bits")
     )

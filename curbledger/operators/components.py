@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbledger.operators.joins import join_by_key
 from curbledger.schemas import schema_of
 from curbledger.shipping import ship_with_tasks
 from curbledger.storage import materialize
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     components = levels.pop()
     for level in reversed(levels):
-        merged = level.join(components.toDF("component", "merged"), "component", "left")
+        merged = join_by_key(level, components.toDF("component", "merged"), ["component"], "left")
         components = merged.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 
@@ -44,8 +45,10 @@ def _label_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFram
         return map(_label_chunk, _chunks(batches, edges_per_chunk))
 
     node_type = edges.schema["src"].dataType
+    # Sorting keeps neighbors together, and makes a repeated task cut the very same chunks.
     labels = (
         edges.repartitionByRange("dst", "src")
+        .sortWithinPartitions("dst", "src")
         .select("src", "dst", *(F.xxhash64(F.lit(seed), end) for end in ("src", "dst")))
         .mapInArrow(label, schema_of(node=node_type, label=node_type))
     )

@@ -1,8 +1,10 @@
-"""Join many rows to a table with one row per key, whatever its size and however hot a key."""
+"""Join many rows to a table with few rows per key, whatever its size and however hot a key."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.storage import materialize
@@ -10,37 +12,66 @@ from curbledger.storage import materialize
 MAX_BROADCAST_SETTING = "spark.curbledger.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key is salted if it may hold this share of the rows; at most its inverse in keys qualify.
-_HOT_SHARE = 0.001
+# The most frequent keys are salted. Any other key then holds under a thousandth of the rows.
+_SALTED_KEYS = 1000
+_SALTS_PER_CORE = 4
 
 
-def join_by_key(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which ``table`` is computed once and measured.
+@dataclass(frozen=True)
+class SizedTable:
+    """A table that has been computed and measured, and can be joined any number of times."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> "SizedTable":
+        """Sizes are taken as JSON, which is near the size in memory and counts long texts fully."""
+        table = materialize(table)
+        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        limit = table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+        return cls(table, is_small=size <= int(limit))
+
+    def with_names(self, *names: str) -> "SizedTable":
+        return SizedTable(self.table.toDF(*names), self.is_small)
 
-    A small ``table`` is broadcast, so ``rows`` are not shuffled. Otherwise both are shuffled, with
-    the rows of hot keys spread over all cores; only a stream cannot be searched for hot keys.
-    """
-    table = materialize(table)
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-    if _size_in_bytes(table) <= int(limit):
-        return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(table, list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of ``rows`` with the table.
 
+        A small table is broadcast, so ``rows`` are not shuffled. Otherwise both are, with the
+        rows of hot keys spread over many tasks; only a stream cannot be searched for hot keys.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        if rows.isStreaming:
+            return rows.join(self.table, list(keys), how)
+        return _salted_join(rows, self.table, keys, how)
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """The size as JSON, which is of the order of the size in memory and counts long texts fully."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+def join_by_key(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Measure ``table`` and join it to ``rows`` once."""
+    return SizedTable.measure(table).join_to(rows, keys, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(key_hash.isin(hot_hashes), cores).otherwise(1)
+    """The salt is the input partition and not a random number, so a repeated task agrees."""
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} need the same types on both sides to hash alike")
+    salts = _salt_count(rows, F.xxhash64(*keys))
     spread = rows.withColumn("salt", F.spark_partition_id() % salts)
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
+    """Salts in proportion to a key's share of the rows, so the table gains few copies in all."""
+    most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
+    frequent, total = rows.agg(most_frequent, F.count("*")).first()
+    budget = rows.sparkSession.sparkContext.defaultParallelism * _SALTS_PER_CORE
+    hot = {key: math.ceil(budget * size / total) for key, size in frequent if budget * size > total}
+    if not hot:
+        return F.lit(1)
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1)

@@ -5,10 +5,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.operators.joins import join_by_key
+from curbledger.operators.joins import SizedTable
 
 MAX_INLINE_ENTRIES = 256
 
@@ -22,7 +22,7 @@ class Lookup(ABC):
         entries = table.take(max_inline + 1)
         if len(entries) <= max_inline:
             return InlineLookup(dict(entries))
-        return JoinedLookup(table)
+        return JoinedLookup(SizedTable.measure(table))
 
     @abstractmethod
     def find(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
@@ -43,19 +43,23 @@ class InlineLookup(Lookup):
 
     def find(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
         entries = F.from_json(F.lit(json.dumps(dict(self.entries))), "map<string,string>")
-        return rows.withColumns(
-            {found: F.try_element_at(entries, key) for found, key in targets.items()}
-        )
+        keys = [F.lit(key) for key in self.entries]
+
+        def value_of(name: str) -> Column:
+            # A map is searched entry by entry, so a hashed test first turns away unlisted text.
+            return F.when(F.col(name).isin(keys), F.try_element_at(entries, name))
+
+        return rows.withColumns({found: value_of(key) for found, key in targets.items()})
 
 
 @dataclass(frozen=True)
 class JoinedLookup(Lookup):
     """Any number of entries, attached by a join."""
 
-    table: DataFrame
+    table: SizedTable
 
     def find(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
         for found, key in targets.items():
-            joined = join_by_key(rows, self.table.toDF(key, found), [key], "left")
+            joined = self.table.with_names(key, found).join_to(rows, [key], "left")
             rows = joined.select(*rows.columns, found)
         return rows

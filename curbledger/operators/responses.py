@@ -11,12 +11,14 @@ _HTTP_OK = 200
 
 def with_payloads(responses: DataFrame) -> DataFrame:
     """Add ``payloads``: null for a bad response, else its elements, with null for a non-object."""
-    return with_parsed_column(responses, "payloads", _if_ok(strict_json.array_objects(F.col("body"))))
+    payloads = strict_json.array_objects(F.col("body"))
+    return with_parsed_column(responses, "payloads", _if_ok(payloads))
 
 
 def with_record_count(responses: DataFrame) -> DataFrame:
     """Add ``records``: null for a bad response, else the number of its elements."""
-    return with_parsed_column(responses, "records", _if_ok(strict_json.array_length(F.col("body"))))
+    records = strict_json.array_length(F.col("body"))
+    return with_parsed_column(responses, "records", _if_ok(records))
 
 
 def _if_ok(value: Column) -> Column:

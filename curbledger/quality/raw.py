@@ -8,6 +8,7 @@ from curbledger.functions.dates import month_start
 from curbledger.functions.flags import any_missing, is_missing, names_where
 from curbledger.functions.numbers import sum_where
 from curbledger.operators.constants import rows_of
+from curbledger.operators.joins import join_by_key
 
 _COLUMNS_BY_KIND = {
     "text": schemas.TEXT_COLUMNS,
@@ -17,7 +18,7 @@ _COLUMNS_BY_KIND = {
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Missing values, blanks, exact distinct values and longest text of each column, in one scan."""
+    """Missing, blank and distinct values and the longest text of each column, from one scan."""
 
     def cell(name: str) -> Column:
         slots = (
@@ -64,12 +65,14 @@ def losses_by_month(raw: DataFrame) -> DataFrame:
         _missing_columns().alias("missing_columns"),
         (~any_missing(schemas.PUBLISHED_RAW_COLUMNS)).alias("only_unpublished"),
     ).agg(F.count("*").alias("dropped_rows"))
-    month_rows = F.sum("dropped_rows").over(Window.partitionBy("created_month"))
-    return (
-        counts.withColumn("month_share", F.col("dropped_rows") / month_rows)
-        .where(F.col("missing_columns") != "")
-        .select("created_month", "missing_columns", "dropped_rows", "month_share", "only_unpublished")
-    )
+    share = F.col("dropped_rows") / F.sum("dropped_rows").over(Window.partitionBy("created_month"))
+    return counts.select(
+        "created_month",
+        "missing_columns",
+        "dropped_rows",
+        share.alias("month_share"),
+        "only_unpublished",
+    ).where(F.col("missing_columns") != "")
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -78,8 +81,9 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     Hashes of the numbers are counted first, so only the few suspects are compared in full.
     """
     keyed = raw.dropna(subset="request_id").withColumn("id_hash", F.xxhash64("request_id"))
-    suspects = keyed.groupBy("id_hash").count().where(F.col("count") > 1)
-    versions = keyed.join(suspects, "id_hash", "semi").groupBy(*schemas.RAW_COLUMNS).count()
+    suspects = keyed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
+    repeats = join_by_key(keyed, suspects, ["id_hash"], "semi")
+    versions = repeats.groupBy(*schemas.RAW_COLUMNS).count()
     disagree = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in schemas.VALUE_COLUMNS

@@ -107,8 +107,9 @@ def survival_curve(requests: DataFrame) -> DataFrame:
     )
     of_channel = Window.partitionBy("method_received")
     survived = (F.col("at_risk") - F.col("closures")) / F.col("at_risk")
+    at_risk = F.sum("exits").over(of_channel.orderBy(F.desc("duration_days")))
     return (
-        exits.withColumn("at_risk", F.sum("exits").over(of_channel.orderBy(F.desc("duration_days"))))
+        exits.withColumn("at_risk", at_risk)
         .where(F.col("closures") > 0)
         .select(
             "method_received",

@@ -54,7 +54,8 @@ def _chunk_offsets(rows: DataFrame) -> DataFrame:
     of_stratum = Window.partitionBy(*STRATUM)
     offset = F.sum("count").over(of_stratum.orderBy("chunk")) - F.col("count")
     total = F.sum("count").over(of_stratum)
-    return rows.groupBy(_CHUNK).count().select(*_CHUNK, offset.alias("offset"), total.alias("total"))
+    sizes = rows.groupBy(_CHUNK).count()
+    return sizes.select(*_CHUNK, offset.alias("offset"), total.alias("total"))
 
 
 def _position(*order: Column | str) -> Column:

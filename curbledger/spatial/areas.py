@@ -50,7 +50,8 @@ def _cell_size(outlines: DataFrame) -> float:
 
 def _grid(outlines: DataFrame, size: float) -> DataFrame:
     def indexes(degrees: Column) -> Column:
-        return F.sequence(F.floor(F.array_min(degrees) / size), F.floor(F.array_max(degrees) / size))
+        least, greatest = F.array_min(degrees), F.array_max(degrees)
+        return F.sequence(F.floor(least / size), F.floor(greatest / size))
 
     def edge(corner: Column, number: Column) -> Column:
         following = F.get("boundary", (number + 1) % F.size("boundary"))

@@ -24,7 +24,7 @@ _REPORT = ("request_id", "created_date", *_SITE)
 
 
 def match_originals(requests: DataFrame, reach: Reach = DUPLICATE_REACH) -> DataFrame:
-    """For each request marked as a duplicate, the most recent ordinary request that it may repeat."""
+    """For each request marked as a duplicate, the latest other request that it may repeat."""
     reports = materialize(requests.select(*_REPORT, has_status(DUPLICATE).alias("is_duplicate")))
     duplicates, originals = reports.where("is_duplicate"), reports.where(~F.col("is_duplicate"))
     matches = latest_neighbors(located_points(duplicates), located_points(originals), reach)
@@ -76,7 +76,9 @@ def repeat_episodes(requests: DataFrame, max_gap: timedelta = EPISODE_GAP) -> Da
     is_continued = dates.micros_between(F.col("last"), F.lead("first").over(in_order)) <= gap
     slots = (
         reports.groupBy(*_SITE, "slot")
-        .agg(F.min(created).alias("first"), F.max(created).alias("last"), F.count("*").alias("rows"))
+        .agg(
+            F.min(created).alias("first"), F.max(created).alias("last"), F.count("*").alias("rows")
+        )
         .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("has_company", (F.col("rows") > 1) | continues | is_continued)
         .where("has_company")

@@ -77,8 +77,9 @@ def _sites(placed: DataFrame) -> DataFrame:
 def _adjacent(cells: DataFrame, reach: Reach) -> DataFrame:
     """Pairs of nearby cells, each once. Geometry bounds how many cells a block can hold."""
     later, earlier = F.col("later"), F.col("earlier")
-    left = cells.select("type_desc", F.col("leader").alias("src"), F.col("extent").alias("later"))
-    right = cells.select("type_desc", F.col("leader").alias("dst"), F.col("extent").alias("earlier"))
+    leaders = cells.select("type_desc", "leader", "extent")
+    left = leaders.toDF("type_desc", "src", "later")
+    right = leaders.toDF("type_desc", "dst", "earlier")
     home = reach.block_of(earlier["low"], earlier["first"]["time"])
     return (
         reach.with_blocks_in_reach(left, later["low"], later["high"], later["first"]["time"])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.functions.numbers import floor_div
-from curbledger.operators.joins import join_by_key
+from curbledger.operators.joins import SizedTable, join_by_key
 from curbledger.spatial.reach import AXES, Reach, bounding_box, position
 from curbledger.storage import materialize
 
@@ -22,7 +22,7 @@ LEAF_SIZE = 256
 _BLOCK = ["type_desc", "block"]
 _PARENT = ["type_desc", "parent"]
 _MATCH_TYPE = "struct<gap: bigint, neighbor_id: string>"
-_TIME_SPLIT = 16
+_TIME_SPLIT = 8
 # At this depth a part is below a nanometer wide, and what is left in it is compared directly.
 _MAX_DEPTH = 40
 
@@ -47,12 +47,14 @@ def latest_neighbors(
     visits = reach.with_blocks_in_reach(
         _packed(probes, "probe"), position(probe), position(probe), probe["time"]
     )
-    crowded = materialize(members.groupBy(_BLOCK).count().where(F.col("count") > leaf_size))
-    if crowded.isEmpty():
-        found = [search.compare(visits, members)]
-    else:
-        found = search.descend(*(join_by_key(s, crowded, _BLOCK, "semi") for s in (visits, members)))
-        found.append(search.compare(visits, join_by_key(members, crowded, _BLOCK, "anti")))
+    crowded = SizedTable.measure(members.groupBy(_BLOCK).count().where(F.col("count") > leaf_size))
+
+    def both_sides(how: str) -> list[DataFrame]:
+        return [crowded.join_to(side, _BLOCK, how) for side in (visits, members)]
+
+    found = [search.compare(*both_sides("anti"))]
+    if not crowded.table.isEmpty():
+        found += search.descend(*both_sides("semi"))
     return (
         reduce(DataFrame.union, found)
         .groupBy("type_desc", *(f"probe.{name}" for name in POINT))
@@ -125,8 +127,7 @@ class _Search:
         witnessed = F.least(*(self._match(F.col(name)) for name in ("latest", "first", "last")))
         best = F.min(F.least("match", "best")).over(Window.partitionBy("type_desc", "probe"))
         return (
-            visits.withColumnRenamed("block", "parent")
-            .join(_summaries(members), _PARENT)
+            join_by_key(visits.withColumnRenamed("block", "parent"), _summaries(members), _PARENT)
             .where(in_reach)
             .withColumns({"match": witnessed, "best_possible": best_possible})
             .withColumn("best", best)

@@ -21,7 +21,7 @@ _GAPS_PER_BLOCK = 2
 
 
 def located_points(requests: DataFrame) -> DataFrame:
-    """The requests with a valid point as ``type_desc``, ``request_id``, ``time``, ``lat``, ``lon``."""
+    """The type and the :func:`point_fields` of each request that has a valid point."""
     return requests.where(geo.has_valid_point()).select("type_desc", *point_fields())
 
 
