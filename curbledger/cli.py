@@ -1,4 +1,4 @@
-"""Run the weekly load, one of its stages, or a named query."""
+"""Run the weekly load, one of its stages, a streaming job or a named query."""
 
 import argparse
 import inspect
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from curbledger.dataset import Dataset
 from curbledger.history import queries as history
 from curbledger.models import queries as models
-from curbledger.operators.curate import GENTLE, STANDARD
+from curbledger.operators.curate import GENTLE, STANDARD, Rules
 from curbledger.plans import queries as loads
 from curbledger.plans import steps
 from curbledger.plans.ingest import ingest
 from curbledger.plans.landing import ExtractOptions
+from curbledger.plans.layout import Layout
 from curbledger.plans.publish import publish
-from curbledger.plans.refresh import STAGE_RETRY, Layout, full_refresh
+from curbledger.plans.reconcile import reconcile
+from curbledger.plans.refresh import STAGE_RETRY, full_refresh
 from curbledger.plans.stage import build_stage
 from curbledger.quality import queries as quality
 from curbledger.reports import queries as reports
@@ -26,10 +28,23 @@ from curbledger.sources.endpoints import Endpoint, HttpEndpoint
 from curbledger.sources.paged import Paging
 from curbledger.spatial import queries as spatial
 from curbledger.storage import Workspace, temporary_folder
+from curbledger.streaming import current, feed, lateness, overdue, redeliveries
 from curbledger.streaming import queries as streaming
+from curbledger.streaming.job import StreamJob, read_inbox
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAMS: dict[str, Callable[[Workspace, Rules], StreamJob]] = {
+    "feed-to-main": feed.FeedToMain,
+    "updates-to-main": current.LiveMainTable,
+    "monthly-summary": current.LiveMonthlySummary,
+    "current-requests": lambda workspace, _: current.LiveRequests(workspace),
+    "drop-redeliveries": lambda workspace, _: redeliveries.DropRedeliveries(workspace),
+    "surge-windows": lambda workspace, _: redeliveries.SurgeWindows(workspace),
+    "late-updates": lambda workspace, _: lateness.LateUpdates(workspace),
+    "overdue-alerts": lambda workspace, rules: overdue.OverdueAlerts(workspace, rules.statuses),
+}
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function that takes a session and a folder of input tables."""
@@ -50,7 +65,6 @@ def _refresh(options: argparse.Namespace) -> None:
     """Ingest, curate and publish in turn, with retries."""
     spark = start_session()
     full_refresh(
-        spark,
         _endpoint(spark, options),
         _layout(spark, options),
         Dataset(spark, options.rules).rules,
@@ -66,21 +80,46 @@ def _ingest(options: argparse.Namespace) -> None:
     endpoint, layout = _endpoint(spark, options), _layout(spark, options)
     with temporary_folder(spark, "landing") as scratch:
         landing = options.landing or scratch
-        ingest(spark, endpoint, landing, layout.raw, layout.quarantine, _extract_options(options))
+        ingest(endpoint, landing, layout.raw, layout.quarantine, _extract_options(options))
 
 
 def _curate(options: argparse.Namespace) -> None:
     """Replace the stage zone with the curated raw zone."""
     spark = start_session()
     layout, rules = _layout(spark, options), Dataset(spark, options.rules).rules
-    build_stage(spark, layout.raw, layout.stage, rules, options.curation, options.files)
+    build_stage(layout.raw.current(), layout.stage, rules, options.curation, options.files)
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Rebuild the main table from the stage zone."""
+    layout = _layout(start_session(), options)
+    publish(layout.stage.current(), layout.stage_table, layout.main)
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    """Fail unless the raw zone, the stage zone and the main table agree."""
     spark = start_session()
-    layout = _layout(spark, options)
-    publish(layout.stage, layout.stage_table, layout.open_main_table(spark))
+    layout, rules = _layout(spark, options), Dataset(spark, options.rules).rules
+    report = reconcile(layout, rules, options.curation)
+    months = report.where("NOT (stage_matches_raw AND main_matches_stage)").collect()
+    if months:
+        raise SystemExit("\n".join(["the stages disagree:", *map(str, months)]))
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders of earlier and failed loads, which can be expired."""
+    for folder in _layout(start_session(), options).unused_loads():
+        print(folder)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    spark = start_session()
+    name = options.name.replace("-", "_")
+    workspace = Workspace(spark, f"{options.root}/streams/{name}", f"{options.namespace}_{name}")
+    job = STREAMS[options.name](workspace, Dataset(spark, options.rules).rules)
+    inbox = read_inbox(spark, options.inbox, job.input_schema)
+    job.start(inbox, options.interval).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -130,8 +169,12 @@ def _add_feed_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on a malformed value")
 
 
-def _add_curation_arguments(parser: argparse.ArgumentParser) -> None:
+def _add_rule_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rules", required=True, help="folder with the three rule tables")
+
+
+def _add_curation_arguments(parser: argparse.ArgumentParser) -> None:
+    _add_rule_arguments(parser)
     parser.add_argument(
         "--gentle",
         dest="curation",
@@ -164,9 +207,15 @@ def _parser() -> argparse.ArgumentParser:
         "--files", type=int, help="number of stage files"
     )
     add("publish", _publish, zones)
+    add("reconcile", _reconcile, zones, curation)
+    add("unused", _unused, zones)
+    stream = add("stream", _stream, zones, _add_rule_arguments)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--output", help="folder for the result; without it a preview is printed")
+    query.add_argument("--output", help="new folder for the result; else a preview is printed")
     add("list", _list)
     return parser

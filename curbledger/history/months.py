@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from curbledger.functions.numbers import sum_where
 from curbledger.history.upsert import signed_rows
 from curbledger.operators.curate import Rules, curate
+from curbledger.operators.joins import join_by_key
 from curbledger.schemas import CURATED_COLUMNS
 from curbledger.sinks.main_table import PARTITION, MainTable, with_partition_month
 from curbledger.storage import materialize
 
+# Aliases also apply to request numbers, so a number alone need not identify a curated row.
+_ROW_KEY = ["request_id", "row_hash"]
+
 
 def apply_changes(main: MainTable, changes: DataFrame, rules: Rules) -> DataFrame:
     """Apply the changes of a merge to a main table that has one row per request.
@@ -19,8 +23,7 @@ def apply_changes(main: MainTable, changes: DataFrame, rules: Rules) -> DataFram
     failure, gives the same table.
 
     Returns:
-        For each month, its rows before and after, the rows added and removed, and whether it
-        was rewritten.
+        The ``rows_added`` and ``rows_removed`` of each month that was rewritten.
     """
     difference = materialize(_net_difference(changes, rules))
     net = F.col("net")
@@ -28,16 +31,20 @@ def apply_changes(main: MainTable, changes: DataFrame, rules: Rules) -> DataFram
         sum_where(net > 0, net).alias("rows_added"), sum_where(net < 0, -net).alias("rows_removed")
     )
     months = [row[PARTITION] for row in by_month.collect()]
-    before = materialize(_month_sizes(main, "rows_before"))
-
     stored = main.read().where(F.col(PARTITION).isin(months))
-    is_same_row = [stored[name].eqNullSafe(difference[name]) for name in CURATED_COLUMNS]
-    untouched = stored.join(difference, is_same_row, "anti")
+    changed = _with_row_hash(difference).select(_ROW_KEY)
+    untouched = join_by_key(_with_row_hash(stored), changed, _ROW_KEY, "anti").drop("row_hash")
     main.replace_months(untouched.unionByName(difference.where(net > 0).drop("net")), months)
+    return by_month
+
 
+def apply_and_report(main: MainTable, changes: DataFrame, rules: Rules) -> DataFrame:
+    """:func:`apply_changes`, with the stored rows of every month counted before and after."""
+    before = materialize(_month_sizes(main, "rows_before"))
+    rewritten = apply_changes(main, changes, rules)
     return (
         before.join(_month_sizes(main, "rows_after"), PARTITION, "full")
-        .join(by_month, PARTITION, "left")
+        .join(rewritten, PARTITION, "left")
         .fillna(0)
         .withColumn("rewritten", F.col("rows_added") + F.col("rows_removed") > 0)
     )
@@ -53,5 +60,9 @@ def _net_difference(changes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _with_row_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_hash", F.xxhash64(*CURATED_COLUMNS))
+
+
 def _month_sizes(main: MainTable, name: str) -> DataFrame:
     return main.read().groupBy(PARTITION).agg(F.count("*").alias(name))

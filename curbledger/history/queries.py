@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbledger.dataset import Dataset
 from curbledger.functions.dates import epoch_micros
 from curbledger.history import statuses, versions
-from curbledger.history.months import apply_changes
+from curbledger.history.months import apply_and_report
 from curbledger.history.upsert import CurrentRequests
 from curbledger.operators.curate import curate
 from curbledger.sinks.folders import write_folder
@@ -44,9 +44,9 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark, "months")
     current = CurrentRequests(workspace)
     current.start_from(data.table("raw_requests"))
-    main = MainTable(spark, workspace.table_name("requests"), workspace.folder("main"))
+    main = MainTable.within(workspace)
     main.replace(curate(current.read(), data.rules))
-    return apply_changes(main, current.merge(data.table("request_updates")), data.rules)
+    return apply_and_report(main, current.merge(data.table("request_updates")), data.rules)
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

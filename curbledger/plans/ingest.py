@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbledger.plans.landing import ExtractOptions, Landing
 from curbledger.schemas import RAW_COLUMNS
-from curbledger.sinks.folders import require_apart, write_folder
+from curbledger.sinks.folders import Zone
 from curbledger.sources.endpoints import Endpoint
 
 MAX_ROWS_PER_RAW_FILE = 100_000
@@ -17,7 +17,9 @@ class UnsettledFeedError(RuntimeError):
     """The feed changed during every pass, so no consistent extract could be taken."""
 
 
-def open_landing(spark: SparkSession, folder: str, revision: str | None, pass_no: int = 0) -> Landing:
+def open_landing(
+    spark: SparkSession, folder: str, revision: str | None, pass_no: int = 0
+) -> Landing:
     """The landing for one state of the feed, so that pages of different states never mix."""
     if revision is None:
         return Landing(spark, f"{folder}/pass-{pass_no}")
@@ -46,17 +48,16 @@ def extract_snapshot(
     raise UnsettledFeedError(f"the feed changed during each of {options.max_passes} passes")
 
 
-def write_raw_zone(rows: DataFrame, folder: str) -> DataFrame:
+def write_raw_zone(rows: DataFrame, raw: Zone) -> DataFrame:
     """Replace the raw zone with ``rows``, in files of bounded size."""
-    return write_folder(rows, folder, MAX_ROWS_PER_RAW_FILE)
+    return raw.replace(rows, MAX_ROWS_PER_RAW_FILE)
 
 
 def ingest(
-    spark: SparkSession,
     endpoint: Endpoint,
     landing: str,
-    raw: str,
-    quarantine: str,
+    raw: Zone,
+    quarantine: Zone,
     options: ExtractOptions = ExtractOptions(),
 ) -> None:
     """Replace the raw zone with the feed's records and the quarantine with all other payloads.
@@ -64,8 +65,7 @@ def ingest(
     The raw zone is not touched until the whole feed is in ``landing``. To resume an interrupted
     run, call again with the same ``landing`` folder. Raw rows keep their ``record_id``.
     """
-    require_apart(spark, landing, raw, quarantine)
-    landed = extract_snapshot(spark, endpoint, landing, options)
-    unreadable = landed.where(~F.col("is_record")).select("record_offset", "record_id", "payload")
-    write_folder(unreadable, quarantine)
+    landed = extract_snapshot(raw.spark, endpoint, landing, options)
+    unreadable = landed.where(~F.col("is_record"))
+    quarantine.replace(unreadable.select("record_offset", "record_id", "payload"))
     write_raw_zone(landed.where("is_record").select("record_id", *RAW_COLUMNS), raw)

@@ -9,12 +9,12 @@ from pyspark.sql.types import BooleanType
 from curbledger import storage
 from curbledger.operators.conform import conform, parse_records
 from curbledger.schemas import LONG, RAW_SCHEMA, schema_of
-from curbledger.sinks.folders import read_folders, write_folder
+from curbledger.sinks.folders import Zone, current_loads, read_folders
 from curbledger.sources.endpoints import Endpoint
 from curbledger.sources.paged import SCAN_SCHEMA, Paging, count_pages, scan_pages
 
 _TRACKING_SCHEMA = schema_of(SCAN_SCHEMA, fingerprint=LONG, is_record=BooleanType())
-_LANDED = "_landed-"
+_WAVE_PREFIX = "records-"
 _FINISHED = "_finished"
 
 
@@ -39,8 +39,8 @@ class ExtractOptions:
 class Landing:
     """One pass over a feed, with all of its progress kept in ``folder``.
 
-    A wave counts only once its marker exists, which is created after its files and names its
-    range of positions. An unfinished wave is ignored, and the next attempt writes it again.
+    Each wave is a zone named for its range of positions, so it counts only once it is completely
+    written. An unfinished wave is ignored, and the next attempt fetches its pages again.
     """
 
     spark: SparkSession
@@ -51,21 +51,21 @@ class Landing:
 
     def land_next_wave(self, endpoint: Endpoint, options: ExtractOptions) -> None:
         """Land the pages after the last complete wave. The page size may differ from before."""
-        start = max((end for _, end in self._waves()), default=options.paging.start_offset)
+        ends = (int(positions.partition("-")[2]) for positions in self._waves())
+        start = max(ends, default=options.paging.start_offset)
         paging = replace(options.paging, start_offset=start)
         remaining = count_pages(endpoint, paging)
         pages = min(remaining, options.pages_per_wave)
         if pages:
             records = scan_pages(self.spark, endpoint, paging, pages)
-            write_folder(_typed(records, options.strict), self._wave_folder(start))
-            end = start + pages * paging.page_size
-            storage.create_marker(self.spark, f"{self.folder}/{_LANDED}{start}-{end}")
+            wave = f"{self.folder}/{_WAVE_PREFIX}{start}-{start + pages * paging.page_size}"
+            Zone(self.spark, wave).replace(_typed(records, options.strict))
         if pages == remaining:
             storage.create_marker(self.spark, f"{self.folder}/{_FINISHED}")
 
     def read(self) -> DataFrame:
         """The landed records: raw columns where ``is_record`` holds, else the ``payload``."""
-        folders = [self._wave_folder(start) for start, _ in self._waves()]
+        folders = list(self._waves().values())
         return read_folders(self.spark, folders, schema_of(_TRACKING_SCHEMA, RAW_SCHEMA))
 
     def agrees_with(self, endpoint: Endpoint, paging: Paging) -> bool:
@@ -74,12 +74,8 @@ class Landing:
         checksum = (F.count("*"), F.bit_xor("fingerprint"))
         return served.agg(*checksum).first() == self.read().agg(*checksum).first()
 
-    def _waves(self) -> list[tuple[int, ...]]:
-        markers = storage.list_names(self.spark, self.folder, _LANDED)
-        return [tuple(map(int, name.removeprefix(_LANDED).split("-"))) for name in markers]
-
-    def _wave_folder(self, start: int) -> str:
-        return f"{self.folder}/from-{start}"
+    def _waves(self) -> dict[str, str]:
+        return current_loads(self.spark, self.folder, _WAVE_PREFIX)
 
 
 def _fingerprint() -> Column:

@@ -6,22 +6,20 @@ from pyspark.sql import functions as F
 from curbledger.functions.flags import CLOSED, has_status
 from curbledger.schemas import CURATED_SCHEMA
 from curbledger.sinks import catalog
-from curbledger.sinks.folders import require_apart
 from curbledger.sinks.main_table import PARTITION, MainTable
 from curbledger.sources.zones import STAGE_FILES
 
 
-def expose_stage(spark: SparkSession, stage: str, stage_table: str) -> DataFrame:
+def expose_stage(spark: SparkSession, stage_files: str, stage_table: str) -> DataFrame:
     """Create or replace the external table over the stage files."""
-    return catalog.external_table(spark, stage_table, stage, CURATED_SCHEMA, STAGE_FILES)
+    return catalog.external_table(spark, stage_table, stage_files, CURATED_SCHEMA, STAGE_FILES)
 
 
-def publish(stage: str, stage_table: str, main: MainTable) -> None:
-    """Rebuild ``main`` from all rows of the ``stage`` folder. Safe to repeat after a failure."""
+def publish(stage_files: str, stage_table: str, main: MainTable) -> None:
+    """Rebuild ``main`` from all rows of a folder of stage files. Safe to repeat after a failure."""
     if stage_table.lower() == main.name.lower():
         raise ValueError(f"{stage_table} cannot be both the source and the target")
-    require_apart(main.spark, stage, main.location)
-    main.replace(expose_stage(main.spark, stage, stage_table))
+    main.replace(expose_stage(main.spark, stage_files, stage_table))
 
 
 def control_totals(main: MainTable) -> DataFrame:

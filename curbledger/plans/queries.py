@@ -9,7 +9,9 @@ from curbledger.dataset import Dataset
 from curbledger.operators.curate import GENTLE, curate
 from curbledger.plans.ingest import ingest, open_landing
 from curbledger.plans.landing import ExtractOptions
-from curbledger.plans.refresh import Layout, full_refresh
+from curbledger.plans.layout import Layout
+from curbledger.plans.reconcile import reconcile
+from curbledger.plans.refresh import full_refresh
 from curbledger.plans.responses import land_responses
 from curbledger.plans.stage import build_stage
 from curbledger.retry import Retry
@@ -33,7 +35,7 @@ def archived_feed(data: Dataset) -> ArchiveEndpoint:
 
 def published(data: Dataset) -> MainTable:
     """A new main table that holds the curated extract."""
-    main = scratch_layout(data.spark).open_main_table(data.spark)
+    main = scratch_layout(data.spark).main
     main.replace(data.curated())
     return main
 
@@ -54,8 +56,8 @@ def ingest_feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after a full extract in which malformed values become null."""
     endpoint, layout = archived_feed(Dataset(spark, data_dir)), scratch_layout(spark)
     with temporary_folder(spark, "landing") as landing:
-        ingest(spark, endpoint, landing, layout.raw, layout.quarantine)
-    return read_raw(spark, layout.raw)
+        ingest(endpoint, landing, layout.raw, layout.quarantine)
+    return read_raw(spark, layout.raw.current())
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,8 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "landing") as landing:
         first_attempt = open_landing(spark, landing, endpoint.revision())
         first_attempt.land_next_wave(endpoint, replace(options, pages_per_wave=first_wave))
-        ingest(spark, endpoint, landing, layout.raw, layout.quarantine, options)
-    return read_raw(spark, layout.raw, with_record_id=True)
+        ingest(endpoint, landing, layout.raw, layout.quarantine, options)
+    return read_raw(spark, layout.raw.current(), with_record_id=True)
 
 
 def land_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +82,9 @@ def land_page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_raw_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage zone built from the latest extract."""
-    data, stage = Dataset(spark, data_dir), scratch_folder(spark, "stage")
-    build_stage(spark, data.path("raw_requests"), stage, data.rules)
-    return read_stage(spark, stage)
+    data, stage = Dataset(spark, data_dir), scratch_layout(spark).stage
+    build_stage(data.path("raw_requests"), stage, data.rules)
+    return read_stage(spark, stage.current())
 
 
 def curate_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +95,13 @@ def curate_usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main table after a reload of the whole feed."""
+    return _refreshed(Dataset(spark, data_dir)).main.read()
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows at each stage of a reload, and whether the stages agree."""
     data = Dataset(spark, data_dir)
-    layout = scratch_layout(spark)
-    return full_refresh(spark, archived_feed(data), layout, data.rules, retry=Retry()).read()
+    return reconcile(_refreshed(data), data.rules)
 
 
 def main_table_range_read(
@@ -107,3 +113,9 @@ def main_table_range_read(
 ) -> DataFrame:
     """One channel's requests in a time range, read from only the months that it touches."""
     return published(Dataset(spark, data_dir)).read_range(start, end, channel)
+
+
+def _refreshed(data: Dataset) -> Layout:
+    layout = scratch_layout(data.spark)
+    full_refresh(archived_feed(data), layout, data.rules, retry=Retry())
+    return layout

@@ -1,71 +1,33 @@
 """The weekly reload, from the feed to the main table."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import SparkSession
-
 from curbledger.operators.curate import STANDARD, CurationOptions, Rules
 from curbledger.plans.ingest import ingest
 from curbledger.plans.landing import ExtractOptions
+from curbledger.plans.layout import Layout
 from curbledger.plans.publish import publish
 from curbledger.plans.stage import build_stage
 from curbledger.retry import Retry
-from curbledger.sinks.folders import require_apart
-from curbledger.sinks.main_table import MainTable
 from curbledger.sources.endpoints import Endpoint
-from curbledger.storage import Workspace, temporary_folder
+from curbledger.storage import temporary_folder
 
 STAGE_RETRY = Retry(attempts=3, delay_seconds=300)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The folders and table names of one installation."""
-
-    raw: str
-    quarantine: str
-    stage: str
-    main: str
-    stage_table: str
-    main_table: str
-
-    @classmethod
-    def within(cls, workspace: Workspace) -> "Layout":
-        """The usual layout under one root folder."""
-        return cls(
-            raw=workspace.folder("raw"),
-            quarantine=workspace.folder("quarantine"),
-            stage=workspace.folder("stage"),
-            main=workspace.folder("main"),
-            stage_table=f"{workspace.namespace}_stage.requests",
-            main_table=workspace.table_name("requests"),
-        )
-
-    def open_main_table(self, spark: SparkSession) -> MainTable:
-        return MainTable(spark, self.main_table, self.main)
-
-
 def full_refresh(
-    spark: SparkSession,
     endpoint: Endpoint,
     layout: Layout,
     rules: Rules,
     extract: ExtractOptions = ExtractOptions(),
     curation: CurationOptions = STANDARD,
     retry: Retry = STAGE_RETRY,
-) -> MainTable:
+) -> None:
     """Ingest, curate and publish, starting each stage only when the one before has succeeded.
 
     A failed stage is retried, and a retried ingest keeps the pages that it has landed. The main
     table shows the previous load until the new one is complete.
     """
-    require_apart(spark, layout.raw, layout.quarantine, layout.stage, layout.main)
-    main = layout.open_main_table(spark)
-    with temporary_folder(spark, "landing") as landing:
-        retry.run(
-            "ingest",
-            lambda: ingest(spark, endpoint, landing, layout.raw, layout.quarantine, extract),
-        )
-    retry.run("curate", lambda: build_stage(spark, layout.raw, layout.stage, rules, curation))
-    retry.run("publish", lambda: publish(layout.stage, layout.stage_table, main))
-    return main
+    raw, stage = layout.raw, layout.stage
+    with temporary_folder(raw.spark, "landing") as landing:
+        retry.run("ingest", lambda: ingest(endpoint, landing, raw, layout.quarantine, extract))
+    retry.run("curate", lambda: build_stage(raw.current(), stage, rules, curation))
+    retry.run("publish", lambda: publish(stage.current(), layout.stage_table, layout.main))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbledger.operators.conform import conform, parse_records
 from curbledger.operators.responses import with_payloads, with_record_count
 from curbledger.plans.ingest import write_raw_zone
-from curbledger.sinks.folders import require_apart, write_folder
+from curbledger.sinks.folders import Zone
 
 _POSITION = ("run_id", "record_offset")
 
@@ -34,8 +34,7 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return with_record_count(responses).where(F.isnull("records")).drop("records")
 
 
-def land_responses(responses: DataFrame, raw: str, quarantine: str) -> DataFrame:
+def land_responses(responses: DataFrame, raw: Zone, quarantine: Zone) -> DataFrame:
     """Write the winning records and the failed responses, and return the stored records."""
-    require_apart(responses.sparkSession, raw, quarantine)
-    write_folder(failed_responses(responses), quarantine)
+    quarantine.replace(failed_responses(responses))
     return write_raw_zone(winning_records(responses), raw)

@@ -1,10 +1,7 @@
 """Curate the raw zone into the stage zone."""
 
-from pyspark.sql import SparkSession
-
-from curbledger import storage
 from curbledger.operators.curate import STANDARD, CurationOptions, Rules, curate
-from curbledger.sinks.folders import require_apart, write_folder
+from curbledger.sinks.folders import Zone
 from curbledger.sources.zones import read_raw
 
 
@@ -13,25 +10,22 @@ class EmptyCurationError(RuntimeError):
 
 
 def build_stage(
-    spark: SparkSession,
-    raw: str,
-    stage: str,
+    raw_files: str,
+    stage: Zone,
     rules: Rules,
     options: CurationOptions = STANDARD,
     num_files: int | None = None,
     allow_empty: bool = False,
 ) -> None:
-    """Replace the ``stage`` folder with the curated rows of ``raw``.
+    """Replace ``stage`` with the curated rows of a folder or glob pattern of raw files.
 
     Args:
         num_files: Write this many files, for consumers that need a single one. It costs a
             shuffle; by default each task writes its own file.
         allow_empty: Replace an existing stage zone even if all raw rows were dropped.
     """
-    require_apart(spark, raw, stage)
-    raw_rows = read_raw(spark, raw)
-    curated = curate(raw_rows, rules, options)
-    at_risk = not allow_empty and not storage.is_empty(spark, stage)
-    if at_risk and curated.isEmpty() and not raw_rows.isEmpty():
-        raise EmptyCurationError(f"no row of {raw} is complete; {stage} was left as it is")
-    write_folder(curated if num_files is None else curated.repartition(num_files), stage)
+    raw = read_raw(stage.spark, raw_files)
+    curated = curate(raw, rules, options)
+    if not allow_empty and stage.is_loaded() and curated.isEmpty() and not raw.isEmpty():
+        raise EmptyCurationError(f"no row of {raw_files} is complete; the stage zone was kept")
+    stage.replace(curated if num_files is None else curated.repartition(num_files))

@@ -12,9 +12,9 @@ from curbledger.dataset import Dataset
 from curbledger.functions import dates
 from curbledger.operators import conform, curate
 from curbledger.plans.ingest import write_raw_zone
+from curbledger.plans.layout import Layout
 from curbledger.plans.publish import expose_stage, publish
 from curbledger.plans.queries import published, scratch_layout
-from curbledger.plans.refresh import Layout
 from curbledger.plans.stage import build_stage
 from curbledger.sinks.main_table import PARTITION
 from curbledger.sources.zones import read_raw, read_stage
@@ -134,22 +134,21 @@ def stage_overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage zone after this week's extract has replaced last week's."""
     data = Dataset(spark, data_dir)
     layout = _staged(data, "prior_requests")
-    build_stage(spark, data.path("raw_requests"), layout.stage, data.rules, allow_empty=True)
-    return read_stage(spark, layout.stage)
+    build_stage(data.path("raw_requests"), layout.stage, data.rules, allow_empty=True)
+    return read_stage(spark, layout.stage.current())
 
 
 def external_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage zone read through its external table."""
     layout = _staged(Dataset(spark, data_dir))
-    return expose_stage(spark, layout.stage, layout.stage_table)
+    return expose_stage(spark, layout.stage.current(), layout.stage_table)
 
 
 def replace_table_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main table rebuilt from the external table."""
     layout = _staged(Dataset(spark, data_dir))
-    main = layout.open_main_table(spark)
-    publish(layout.stage, layout.stage_table, main)
-    return main.read()
+    publish(layout.stage.current(), layout.stage_table, layout.main)
+    return layout.main.read()
 
 
 def month_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,5 +193,5 @@ def _calendar_column(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def _staged(data: Dataset, extract: str = "raw_requests") -> Layout:
     layout = scratch_layout(data.spark)
-    build_stage(data.spark, data.path(extract), layout.stage, data.rules)
+    build_stage(data.path(extract), layout.stage, data.rules)
     return layout

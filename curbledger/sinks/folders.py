@@ -1,4 +1,8 @@
-"""Parquet folders that a job can safely write again."""
+"""Parquet outputs that are replaced by writing anew, and never by overwriting.
+
+A folder counts once Spark has marked its write as complete. So a failed write changes nothing,
+running readers keep their files, and no job needs the right to delete.
+"""
 
 from dataclasses import dataclass
 from itertools import permutations
@@ -8,24 +12,16 @@ from pyspark.sql.types import StructType
 
 from curbledger import storage
 
+_LOAD_PREFIX = "load-"
 _COMPLETE = "_SUCCESS"
-_IN_PROGRESS = "_temporary"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_folder(rows: DataFrame, folder: str, max_rows_per_file: int = 0) -> DataFrame:
-    """Make ``rows`` the content of ``folder`` and return them as read back from it.
-
-    Only the output of an earlier Spark write is overwritten. Any other folder that has content
-    is refused, so a mistyped path costs nobody their files.
-    """
-    spark = rows.sparkSession
-    is_output = any(storage.exists(spark, f"{folder}/{mark}") for mark in (_COMPLETE, _IN_PROGRESS))
-    if not is_output and not storage.is_empty(spark, folder):
-        raise FileExistsError(f"{folder} holds files that are not the output of a Spark job")
-    writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, True)
-    writer.option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Write ``rows`` to the new ``folder`` and return them as read back from it."""
+    writer = rows.write.option(_MARK_COMPLETE, True).option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_folders(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
@@ -36,16 +32,57 @@ def read_folders(spark: SparkSession, folders: list[str], schema: StructType | s
 
 
 def require_apart(spark: SparkSession, *folders: str) -> None:
-    """Fail if one folder equals or holds another, as writing it would destroy the other."""
+    """Fail if one folder equals or holds another, as their contents would be mixed up."""
     paths = [storage.qualified(spark, folder).rstrip("/") + "/" for folder in folders]
     for outer, inner in permutations(paths, 2):
         if inner.startswith(outer):
             raise ValueError(f"the folders {outer} and {inner} overlap")
 
 
+@dataclass(frozen=True)
+class Zone:
+    """A place whose content is replaced as a whole: it is its newest complete load."""
+
+    spark: SparkSession
+    folder: str
+
+    def replace(self, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
+        """Make ``rows`` the whole content, and return them as read back."""
+        names = storage.find(self.spark, self.folder, f"{_LOAD_PREFIX}*")
+        number = int(names[-1].removeprefix(_LOAD_PREFIX)) + 1 if names else 1
+        return write_folder(rows, f"{self.folder}/{_LOAD_PREFIX}{number:08d}", max_rows_per_file)
+
+    def is_loaded(self) -> bool:
+        return bool(self._complete_loads())
+
+    def current(self) -> str:
+        """The folder with the zone's files."""
+        loads = self._complete_loads()
+        if not loads:
+            raise FileNotFoundError(f"{self.folder} has no complete load")
+        return loads[-1]
+
+    def unused_loads(self) -> list[str]:
+        """The folders of earlier and failed loads, which can be expired."""
+        current = max(self._complete_loads(), default="")
+        names = storage.find(self.spark, self.folder, f"{_LOAD_PREFIX}*")
+        return [load for name in names if (load := f"{self.folder}/{name}") < current]
+
+    def _complete_loads(self) -> list[str]:
+        markers = storage.find(self.spark, self.folder, f"{_LOAD_PREFIX}*/{_COMPLETE}")
+        return [f"{self.folder}/{marker.partition('/')[0]}" for marker in markers]
+
+
+def current_loads(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
+    """For each loaded zone in ``folder`` named ``prefix`` plus a label, label and current load."""
+    markers = storage.find(spark, folder, f"{prefix}*/{_LOAD_PREFIX}*/{_COMPLETE}")
+    parts = (marker.split("/") for marker in markers)
+    return {zone.removeprefix(prefix): f"{folder}/{zone}/{load}" for zone, load, _ in parts}
+
+
 @dataclass(frozen=True)
 class BatchFolders:
-    """An append-only output with a folder per batch, so a repeated batch is stored once."""
+    """An append-only output with a zone per batch, so a repeated batch counts once."""
 
     spark: SparkSession
     folder: str
@@ -53,25 +90,16 @@ class BatchFolders:
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as read back."""
-        return write_folder(rows, self._path(batch_no))
+        return Zone(self.spark, f"{self.folder}/batch-{batch_no:010d}").replace(rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below ``before``."""
-        return read_folders(self.spark, self._complete(before), self.schema)
+        return read_folders(self.spark, self._loads(before), self.schema)
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch, or of the last one numbered below ``before``."""
-        return read_folders(self.spark, self._complete(before)[-1:], self.schema)
-
-    def _path(self, batch_no: int) -> str:
-        return f"{self.folder}/batch-{batch_no:010d}"
-
-    def _complete(self, before: int | None) -> list[str]:
-        names = storage.list_names(self.spark, self.folder, "batch-")
-        paths = [f"{self.folder}/{name}" for name in names]
-        if before is not None:
-            paths = [path for path in paths if path < self._path(before)]
-        # Batches are written in order, so only the last one can be unfinished.
-        if paths and not storage.exists(self.spark, f"{paths[-1]}/{_COMPLETE}"):
-            paths.pop()
-        return paths
+        return read_folders(self.spark, self._loads(before)[-1:], self.schema)
+
+    def _loads(self, before: int | None) -> list[str]:
+        loads = current_loads(self.spark, self.folder, "batch-")
+        return [load for number, load in loads.items() if before is None or int(number) < before]

@@ -1,6 +1,7 @@
 """A stored table with one current row per key, to which batches of changed rows are added."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from curbledger.sinks import catalog
 _BUCKETS_PREFIX = "buckets-"
 
 
+class _Partition(NamedTuple):
+    write_no: int
+    batch_no: int
+    is_full: bool
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table partitioned by batch and bucketed by key, in which the newest row counts.
@@ -45,14 +52,15 @@ class KeyedTable:
         folder name, so the files can be registered again if the catalog does not persist.
         """
         spark, name, root = workspace.spark, workspace.table_name(label), workspace.folder(label)
-        earlier = storage.list_names(spark, root, _BUCKETS_PREFIX)
+        earlier = storage.find(spark, root, f"{_BUCKETS_PREFIX}*")
         if earlier:
             buckets = int(earlier[0].removeprefix(_BUCKETS_PREFIX))
         buckets = buckets or spark.sparkContext.defaultParallelism
         if not spark.catalog.tableExists(name):
-            stored_schema = schema_of(schema, batch_no=LONG, is_full=BooleanType())
+            stored_schema = schema_of(schema, write_no=LONG, batch_no=LONG, is_full=BooleanType())
             layout = [
-                "PARTITIONED BY (batch_no, is_full)",
+                "OPTIONS (partitionOverwriteMode 'dynamic')",
+                "PARTITIONED BY (write_no, batch_no, is_full)",
                 f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS",
             ]
             folder = f"{root}/{_BUCKETS_PREFIX}{buckets}"
@@ -62,38 +70,41 @@ class KeyedTable:
         return cls(spark, name, schema, key, buckets, compact_after)
 
     def next_batch_no(self) -> int:
-        return max(self._live_batches(), default=-1) + 1
+        return max((partition.batch_no for partition in self._partitions()), default=-1) + 1
 
     def put(self, batch_no: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have one row per key. A batch can be put again."""
+        """Insert or replace ``rows``, which have one row per key.
+
+        Every call adds a new partition, which appears whole or not at all. If a batch is put
+        again, its last write counts.
+        """
         rows = rows.select(self.schema.names)
-        is_full = len(self._live_batches(before=batch_no)) >= self.compact_after
+        is_full = len(self._live_writes(before=batch_no)) >= self.compact_after
         if is_full:
             rows = storage.materialize(rows)
-            unchanged = self.read(before=batch_no).join(rows, self.key, "anti")
-            rows = storage.materialize(rows.unionByName(unchanged))
-        # The rows of a streaming batch belong to a session of their own.
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {catalog.quote_name(self.name)} "
-            f"PARTITION (batch_no = {batch_no}, is_full = {str(is_full).lower()}) "
-            "SELECT * FROM {rows}",
-            rows=rows.repartition(self.buckets, self.key),
-        )
+            rows = rows.unionByName(self.read(before=batch_no).join(rows, self.key, "anti"))
+        write_no = max((partition.write_no for partition in self._partitions()), default=-1) + 1
+        partition = _Partition(write_no, batch_no, is_full)._asdict()
+        batch = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
+        batch.repartition(self.buckets, self.key).write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current until batch ``before``."""
-        batches = self._live_batches(before)
-        rows = self.spark.table(self.name).where(F.col("batch_no").isin(batches))
-        if len(batches) > 1:
+        writes = self._live_writes(before)
+        rows = self.spark.table(self.name).where(F.col("write_no").isin(writes))
+        if len(writes) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("batch_no"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.select(self.schema.names)
 
-    def _live_batches(self, before: int | None = None) -> list[int]:
+    def _partitions(self) -> list[_Partition]:
         listing = self.spark.sql(f"SHOW PARTITIONS {catalog.quote_name(self.name)}").collect()
-        partitions = [dict(part.split("=") for part in row[0].split("/")) for row in listing]
-        is_full = {int(values["batch_no"]): values["is_full"] == "true" for values in partitions}
-        numbers = [number for number in is_full if before is None or number < before]
-        oldest = max((number for number in numbers if is_full[number]), default=0)
-        return sorted(number for number in numbers if number >= oldest)
+        values = ([part.partition("=")[2] for part in row[0].split("/")] for row in listing)
+        return sorted(_Partition(int(w), int(b), full == "true") for w, b, full in values)
+
+    def _live_writes(self, before: int | None) -> list[int]:
+        earlier = (p for p in self._partitions() if before is None or p.batch_no < before)
+        batches = {partition.batch_no: partition for partition in earlier}
+        oldest = max((number for number, p in batches.items() if p.is_full), default=0)
+        return [p.write_no for number, p in batches.items() if number >= oldest]

@@ -47,6 +47,11 @@ class MainTable:
     name: str
     location: str
 
+    @classmethod
+    def within(cls, workspace: storage.Workspace) -> "MainTable":
+        """The table under its usual name and folder."""
+        return cls(workspace.spark, workspace.table_name("requests"), workspace.folder("main"))
+
     def replace(self, rows: DataFrame) -> None:
         """Create the table from the curated ``rows``, or replace all of its content."""
         self.switch_to(self.write_load(rows))
@@ -110,7 +115,7 @@ class MainTable:
     def unused_loads(self) -> list[str]:
         """Load folders to which no partition points. Ask only while no write is running."""
         in_use = {self._folder_of(month).split("/")[-2] for month in self.months()}
-        names = storage.list_names(self.spark, self.location, _LOAD_PREFIX)
+        names = storage.find(self.spark, self.location, f"{_LOAD_PREFIX}*")
         return [f"{self.location}/{name}" for name in names if name not in in_use]
 
     def _folder_of(self, month: date) -> str:
@@ -120,7 +125,7 @@ class MainTable:
         return next(fact.data_type for fact in facts if fact.col_name == "Location")
 
     def _months_in(self, load: str) -> set[date]:
-        return {_month_of(name) for name in storage.list_names(self.spark, load, PARTITION)}
+        return {_month_of(name) for name in storage.find(self.spark, load, f"{PARTITION}=*")}
 
     def _add_months(self, table: str, months: set[date], load: str) -> None:
         if months:

@@ -86,16 +86,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is absent or has no entries."""
-    file_system, path = _resolve(spark, folder)
-    return not (file_system.exists(path) and file_system.listStatusIterator(path).hasNext())
-
-
-def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Sorted names of the entries of ``folder`` that start with ``prefix``."""
-    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern) or [])
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match the glob ``pattern``, sorted and relative to ``folder``."""
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    matches = (entry.getPath().toString() for entry in file_system.globStatus(path) or [])
+    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbledger.functions.flags import CLOSED, has_status
+from curbledger.history.months import apply_changes
 from curbledger.history.upsert import CurrentRequests, signed_rows
 from curbledger.history.versions import latest_updates
 from curbledger.operators.curate import Rules, curate
@@ -12,6 +13,7 @@ from curbledger.reports.dashboard import MONTH_AND_CHANNEL
 from curbledger.schemas import INT, LONG, RAW_SCHEMA, TEXT, schema_of
 from curbledger.sinks.folders import BatchFolders
 from curbledger.sinks.keyed_table import KeyedTable
+from curbledger.sinks.main_table import MainTable
 from curbledger.storage import Workspace
 from curbledger.streaming.job import StreamJob
 
@@ -42,6 +44,36 @@ class LiveRequests(StreamJob):
         self._table.put(batch_no, changed)
 
 
+class LiveMainTable(StreamJob):
+    """Keeps a main table with one row per request current, rewriting only the changed months."""
+
+    def __init__(self, workspace: Workspace, rules: Rules, buckets: int | None = None) -> None:
+        super().__init__(workspace)
+        self._rules = rules
+        self._current = CurrentRequests(workspace, buckets)
+        self._main = MainTable.within(workspace)
+
+    def start_from(self, raw: DataFrame) -> None:
+        """Take a full extract as the starting point, before the first batch."""
+        self._current.start_from(raw)
+        self._publish_all()
+
+    def result(self) -> DataFrame:
+        return self._main.read()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if not self.spark.catalog.tableExists(self._main.name):
+            self._publish_all()
+        return stream.writeStream.foreachBatch(self._update)
+
+    def _publish_all(self) -> None:
+        self._main.replace(curate(self._current.read(), self._rules))
+
+    def _update(self, updates: DataFrame, batch_no: int) -> None:
+        # Batch 0 of the current requests is the starting extract.
+        apply_changes(self._main, self._current.merge(updates, batch_no + 1), self._rules)
+
+
 class LiveMonthlySummary(StreamJob):
     """Keeps the month-by-channel summary current as requests close, reopen or are corrected.
 
@@ -56,8 +88,8 @@ class LiveMonthlySummary(StreamJob):
         self._summaries = BatchFolders(self.spark, workspace.folder("summary"), _SUMMARY_SCHEMA)
 
     def result(self) -> DataFrame:
-        mean = F.try_divide("duration_days", "closed_requests")
-        return self._summaries.read_last().withColumn("mean_duration_days", mean).drop("duration_days")
+        mean = F.try_divide("duration_days", "closed_requests").alias("mean_duration_days")
+        return self._summaries.read_last().select("*", mean).drop("duration_days")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._update)

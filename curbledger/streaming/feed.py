@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbledger import storage
 from curbledger.operators.conform import raw_rows
 from curbledger.operators.curate import Rules, curate
-from curbledger.schemas import LONG, schema_of
+from curbledger.schemas import FEED_SCHEMA, LONG, schema_of
 from curbledger.sinks.folders import read_folders
 from curbledger.sinks.main_table import MAIN_SCHEMA, PARTITION, with_partition_month
 from curbledger.streaming.job import StreamJob
@@ -19,6 +19,8 @@ class FeedToMain(StreamJob):
     every record is in the table exactly once, wherever the stream was interrupted.
     """
 
+    input_schema = FEED_SCHEMA
+
     def __init__(self, workspace: storage.Workspace, rules: Rules) -> None:
         super().__init__(workspace)
         self._rules = rules
@@ -33,4 +35,5 @@ class FeedToMain(StreamJob):
         curated = curate(raw_rows(stream, keep=["record_id"]), self._rules, keep=["record_id"])
         # Rebalancing gathers a quiet month into one file and splits a busy one over tasks.
         by_month = with_partition_month(curated).hint("rebalance", PARTITION)
-        return by_month.writeStream.format("parquet").partitionBy(PARTITION).option("path", self._folder)
+        writer = by_month.writeStream.format("parquet").partitionBy(PARTITION)
+        return writer.option("path", self._folder)

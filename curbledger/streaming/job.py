@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbledger.schemas import UPDATE_SCHEMA
 from curbledger.storage import Workspace
 
 # No row is ever too late, so state grows with the requests and must not live on the heap.
@@ -31,6 +32,8 @@ class StreamJob(ABC):
     interrupted is repeated, and every output takes a repeated batch without doubling it.
     """
 
+    input_schema = UPDATE_SCHEMA
+
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
         self.spark = workspace.spark

@@ -12,6 +12,8 @@ from curbledger.sinks.folders import BatchFolders
 from curbledger.storage import Workspace
 from curbledger.streaming.job import StreamJob
 
+ALLOWED_DELAY = timedelta(hours=72)
+
 _COUNTS = ("delivered_rows", "late_rows", "undated_rows")
 _REPORT_SCHEMA = schema_of(
     delivered_at=TIME, cutoff=TIME, newest=TIME, **dict.fromkeys(_COUNTS, LONG)
@@ -26,7 +28,7 @@ class LateUpdates(StreamJob):
     so it does not matter how the deliveries, which must come in order, fall into batches.
     """
 
-    def __init__(self, workspace: Workspace, allowed_delay: timedelta = timedelta(hours=72)) -> None:
+    def __init__(self, workspace: Workspace, allowed_delay: timedelta = ALLOWED_DELAY) -> None:
         super().__init__(workspace)
         self._allowed_delay = allowed_delay
         self._report = BatchFolders(self.spark, workspace.folder("report"), _REPORT_SCHEMA)
@@ -64,9 +66,11 @@ class LateUpdates(StreamJob):
             .withColumn("day", F.col("delivered_at").cast("date"))
         )
         before = (Window.unboundedPreceding, -1)
+        # All days share one window, which the calendar bounds at 366 rows a year.
         earlier_days = Window.partitionBy(F.isnull("day")).orderBy("day").rowsBetween(*before)
         earlier_today = Window.partitionBy("day").orderBy("delivered_at").rowsBetween(*before)
-        days = deliveries.groupBy("day").agg(F.max(F.max("newest")).over(earlier_days).alias("past"))
+        past = F.max(F.max("newest")).over(earlier_days)
+        days = deliveries.groupBy("day").agg(past.alias("past"))
         seen = F.greatest("past", F.max("newest").over(earlier_today))
         cutoff = seen - F.lit(self._allowed_delay)
         return deliveries.join(days, "day").select("delivered_at", cutoff.alias("cutoff"))

@@ -17,6 +17,7 @@ from curbledger.streaming.job import StreamJob
 
 _ALERT_SCHEMA = schema_of(request_id=TEXT, type_desc=TEXT, first_seen_at=TIME, due_at=TIME)
 _WATCH_SCHEMA = schema_of(_ALERT_SCHEMA, settled_at=TIME, last_seen_at=TIME)
+_CLOCK_SCHEMA = schema_of(clock=TIME, previous_clock=TIME)
 
 
 class OverdueAlerts(StreamJob):
@@ -34,6 +35,7 @@ class OverdueAlerts(StreamJob):
         self._statuses = statuses
         self._deadline = deadline
         self._notes = BatchFolders(self.spark, workspace.folder("watch_list"), _WATCH_SCHEMA)
+        self._clocks = BatchFolders(self.spark, workspace.folder("clock"), _CLOCK_SCHEMA)
         self._alerts = BatchFolders(self.spark, workspace.folder("alerts"), _ALERT_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -57,8 +59,8 @@ class OverdueAlerts(StreamJob):
         return standings.writeStream.outputMode("update").foreachBatch(self._alert)
 
     def _alert(self, standings: DataFrame, batch_no: int) -> None:
-        clock = _clock(self._notes.write(batch_no, standings))
-        previous_clock = _clock(self._notes.read(before=batch_no))
+        notes = self._notes.write(batch_no, standings)
+        previous_clock, clock = self._advance_clock(notes, batch_no)
         due_at, settled_at = F.col("due_at"), F.col("settled_at")
         alerts = (
             self._notes.read()
@@ -69,6 +71,12 @@ class OverdueAlerts(StreamJob):
         )
         self._alerts.write(batch_no, alerts.drop("settled_at"))
 
-
-def _clock(notes: DataFrame) -> Column:
-    return wall_clock(notes.agg(F.max("last_seen_at")).first()[0] or datetime.min)
+    def _advance_clock(self, notes: DataFrame, batch_no: int) -> tuple[Column, Column]:
+        """Store the clock, and return its readings before and after this batch."""
+        previous = self._clocks.read_last(before=batch_no)
+        tick = notes.unionByName(previous, allowMissingColumns=True).agg(
+            F.max(F.coalesce("last_seen_at", "clock")).alias("clock"),
+            F.max("clock").alias("previous_clock"),
+        )
+        clock, previous_clock = self._clocks.write(batch_no, tick).first()
+        return wall_clock(previous_clock or datetime.min), wall_clock(clock or datetime.min)

@@ -7,7 +7,7 @@ from curbledger.dataset import Dataset
 from curbledger.functions.dates import epoch_micros
 from curbledger.sinks.main_table import PARTITION
 from curbledger.storage import Workspace
-from curbledger.streaming.current import LiveMonthlySummary, LiveRequests
+from curbledger.streaming.current import LiveMainTable, LiveMonthlySummary, LiveRequests
 from curbledger.streaming.feed import FeedToMain
 from curbledger.streaming.job import StreamJob
 from curbledger.streaming.lateness import LateUpdates
@@ -35,6 +35,14 @@ def stream_current_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_updates(Dataset(spark, data_dir), job)
 
 
+def stream_updates_to_main(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main table, started from the extract and kept current by the deliveries."""
+    data = Dataset(spark, data_dir)
+    job = LiveMainTable(Workspace.scratch(spark, "live_main"), data.rules)
+    job.start_from(data.table("raw_requests"))
+    return _replay_updates(data, job)
+
+
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live month-by-channel summary of the latest versions."""
     data = Dataset(spark, data_dir)

@@ -71,8 +71,9 @@ class SurgeWindows(StreamJob):
             .select(F.window("created_date", *self._spans), "type_desc", "request_id")
             .select("window.start", "window.end", "type_desc", "request_id")
             .toDF(*_WINDOW_SCHEMA.names, "request_id")
+            .transform(first_arrivals)
         )
-        return first_arrivals(memberships).writeStream.outputMode("update").foreachBatch(self._count)
+        return memberships.writeStream.outputMode("update").foreachBatch(self._count)
 
     def _count(self, memberships: DataFrame, batch_no: int) -> None:
         increments = memberships.groupBy(_WINDOW_SCHEMA.names).agg(F.count("*").alias("requests"))

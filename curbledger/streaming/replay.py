@@ -20,7 +20,7 @@ def replay(rows: DataFrame, position: Column, job: StreamJob, batches: int = 3)
     part = sum(((position > limit).cast("int") for limit in limits[:-1]), F.lit(0))
     rows.withColumn("part", F.lpad(part, 6, "0")).write.partitionBy("part").parquet(pending)
 
-    for name in storage.list_names(spark, pending, "part="):
+    for name in storage.find(spark, pending, "part=*"):
         storage.move(spark, f"{pending}/{name}", f"{inbox}/{name.replace('=', '-')}")
         job.catch_up(read_inbox(spark, inbox, rows.schema))
     return job.result()

@@ -33,7 +33,7 @@ class ListEndpoint(Endpoint):
 
 @dataclass(frozen=True)
 class FailingEndpoint(ListEndpoint):
-    """Fails the first ``failures`` requests for the page at ``bad_offset``; ``tally`` counts them."""
+    """Fails the first ``failures`` requests for one page, counting them in the file ``tally``."""
 
     bad_offset: int
     failures: int

@@ -9,7 +9,11 @@ from tests.support import at, record, request
 NAN, INF = float("nan"), float("inf")
 
 VALUES = {
-    "request_id": [*(f"SR-{n}" for n in range(60)), *["SR-hot"] * 30, "sr-1", "SR-1 ", "", "V", "é"],
+    "request_id": [
+        *(f"SR-{n}" for n in range(60)),
+        *["SR-hot"] * 30,
+        *("sr-1", "SR-1 ", "", "V", "é"),
+    ],
     "status_desc": ["Closed", "Resolved", "Open", "New", "Duplicate (closed)", "closed", "", "V"],
     "type_desc": ["Pothole", "Pothole", "Pothole", "Café \"noise\"\n", "", "V", "𝒳" * 700, "￮"],
     "method_received_desc": ["Phone", "Mobile Device", "E-Mail", "Web", "phone", "", "Velm"],
@@ -99,7 +103,8 @@ def _object(choose):
 
 def _payload(choose):
     text = _object(choose)
-    broken = [None, "", " \n", "null", "[]", "{}", "7", f"[{text}]", text[:-9], text + " x", text * 2]
+    broken = [None, "", " \n", "null", "[]", "{}", "7"]
+    broken += [f"[{text}]", text[:-9], text + " x", text * 2]
     return choose.choice(broken) if choose.random() < 0.2 else choose.choice([text, f" {text}\r\n"])
 
 

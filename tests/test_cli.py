@@ -1,6 +1,8 @@
+import pytest
+
 from curbledger.cli import main, named_queries
 from curbledger.definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, update, update_frame, values
 
 
 def zones(workspace):
@@ -13,7 +15,8 @@ def assert_is_published(workspace, data_dir):
 
 
 def test_refresh(workspace, odd_dir):
-    main(["refresh", *zones(workspace), "--archive", odd_dir, "--rules", odd_dir, "--page-size", "7"])
+    feed = ["--archive", odd_dir, "--page-size", "7"]
+    main(["refresh", *zones(workspace), *feed, "--rules", odd_dir])
     assert_is_published(workspace, odd_dir)
 
 
@@ -24,6 +27,29 @@ def test_each_stage_can_be_started_alone(workspace, odd_dir):
     assert_is_published(workspace, odd_dir)
 
 
+def test_a_skipped_stage_is_noticed_and_old_loads_are_listed(workspace, odd_dir, capsys):
+    gentle = [*zones(workspace), "--rules", odd_dir, "--gentle"]
+    main(["refresh", *zones(workspace), "--archive", odd_dir, "--rules", odd_dir])
+    with pytest.raises(SystemExit, match="stage_matches_raw=False"):
+        main(["reconcile", *gentle])
+    main(["curate", *gentle])
+    with pytest.raises(SystemExit, match="main_matches_stage=False"):
+        main(["reconcile", *gentle])
+    main(["publish", *zones(workspace)])
+    main(["reconcile", *gentle])
+    main(["unused", *zones(workspace)])
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["stage", "main"]
+
+
+def test_a_stream_goes_on_in_a_session_with_an_empty_catalog(spark, workspace, odd_dir):
+    inbox, table = workspace.folder("inbox"), f"{workspace.namespace}_updates_to_main.requests"
+    for number in (1, 2):
+        update_frame(spark, update(number, request_id=str(number))).write.parquet(inbox, "append")
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        main(["stream", "updates-to-main", *zones(workspace), "--inbox", inbox, "--rules", odd_dir])
+    assert values(spark.table(table), "request_id") == ["1", "2"]
+
+
 def test_a_query_is_written_where_asked(spark, workspace, odd_dir):
     main(["query", "place_rollup", "--data", odd_dir, "--output", workspace.root])
     assert_matches_sql(spark.read.parquet(workspace.root), sql_definition("place_levels"), odd_dir)

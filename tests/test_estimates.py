@@ -42,7 +42,8 @@ def test_a_location_of_several_years_counts_once(spark):
         (F.col("id") % 250_000 / 1e6).alias("location_lat"),
         F.when(F.col("id") < 300_000, 0.0).otherwise(-0.0).alias("location_long"),
     )
-    estimates = dict(values(distinct_locations(location_sketches(requests)), "year", "approx_locations"))
+    report = distinct_locations(location_sketches(requests))
+    estimates = dict(values(report, "year", "approx_locations"))
     assert estimates == pytest.approx({None: 250_000, 0: 200_000, 1: 200_000, 2: 200_000}, rel=0.03)
 
 

@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from curbledger.history.months import apply_changes
+from curbledger.history.months import apply_and_report, apply_changes
 from curbledger.history.statuses import status_periods
 from curbledger.history.upsert import CurrentRequests
 from curbledger.history.versions import extract_diff, latest_versions
@@ -59,7 +59,7 @@ def test_only_months_with_a_visible_change_are_rewritten(spark, workspace):
 
     current = CurrentRequests(workspace, buckets=2)
     current.start_from(raw_frame(spark, *(request(**of_month(month)) for month in (1, 2, 3))))
-    main = MainTable(spark, workspace.table_name("requests"), workspace.folder("main"))
+    main = MainTable.within(workspace)
     main.replace(curate(current.read(), RULES))
     changes = current.merge(
         update_frame(
@@ -69,7 +69,7 @@ def test_only_months_with_a_visible_change_are_rewritten(spark, workspace):
             update(3, request_id="SR-3", created_date="2024-04-01"),
         )
     )
-    report = apply_changes(main, changes, RULES)
+    report = apply_and_report(main, changes, RULES)
     assert [row[1:] for row in values(report, *report.columns)] == [
         (1, 1, 0, 0, False),
         (1, 0, 0, 1, True),

@@ -1,13 +1,14 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from curbledger import storage
 from curbledger.plans.ingest import UnsettledFeedError, ingest, open_landing, write_raw_zone
 from curbledger.plans.landing import ExtractOptions
+from curbledger.plans.layout import Layout
 from curbledger.plans.publish import control_totals, publish
-from curbledger.plans.refresh import Layout, full_refresh
+from curbledger.plans.refresh import full_refresh
 from curbledger.plans.responses import land_responses
 from curbledger.plans.stage import EmptyCurationError, build_stage
 from curbledger.quality.pages import run_audit
@@ -34,8 +35,8 @@ def layout(workspace):
 @pytest.fixture
 def run_ingest(spark, workspace, layout):
     def run(endpoint, options=SMALL_WAVES):
-        ingest(spark, endpoint, workspace.folder("landing"), layout.raw, layout.quarantine, options)
-        return read_raw(spark, layout.raw, with_record_id=True)
+        ingest(endpoint, workspace.folder("landing"), layout.raw, layout.quarantine, options)
+        return read_raw(spark, layout.raw.current(), with_record_id=True)
 
     return run
 
@@ -43,7 +44,7 @@ def run_ingest(spark, workspace, layout):
 def test_unreadable_payloads_are_quarantined(spark, layout, run_ingest):
     raw = run_ingest(ListEndpoint(((1, record()), (2, "[]"), (3, None), (4, record()))))
     assert values(raw, "record_id") == [1, 4]
-    quarantined = spark.read.parquet(layout.quarantine)
+    quarantined = spark.read.parquet(layout.quarantine.current())
     assert values(quarantined, "record_id", "payload") == [(2, "[]"), (3, None)]
 
 
@@ -54,9 +55,10 @@ def test_a_shorter_extract_leaves_nothing_of_the_longer_one(run_ingest):
 
 def test_a_strict_failure_leaves_the_raw_zone_as_it_was(spark, layout, run_ingest):
     run_ingest(ListEndpoint(numbered_records(range(3))))
+    malformed = ListEndpoint(((9, record(sr_created_date="2024")),))
     with pytest.raises(Exception, match="malformed value in created_date"):
-        run_ingest(ListEndpoint(((9, record(sr_created_date="2024")),)), ExtractOptions(strict=True))
-    assert read_raw(spark, layout.raw).count() == 3
+        run_ingest(malformed, ExtractOptions(strict=True))
+    assert read_raw(spark, layout.raw.current()).count() == 3
 
 
 def test_a_restart_fetches_only_what_is_missing(tmp_path, run_ingest):
@@ -69,13 +71,12 @@ def test_a_restart_fetches_only_what_is_missing(tmp_path, run_ingest):
         assert values(raw, "record_id") == list(range(20))
 
 
-def test_a_wave_without_its_marker_does_not_count(spark, workspace, monkeypatch, run_ingest):
+def test_a_wave_without_its_marker_does_not_count(spark, workspace, run_ingest):
     endpoint = ListEndpoint(numbered_records(range(20)))
     landing = open_landing(spark, workspace.folder("landing"), endpoint.revision())
     landing.land_next_wave(endpoint, SMALL_WAVES)
-    with monkeypatch.context() as patch:
-        patch.setattr(storage, "create_marker", lambda *_: None)
-        landing.land_next_wave(endpoint, SMALL_WAVES)
+    landing.land_next_wave(endpoint, SMALL_WAVES)
+    next(Path(landing.folder.removeprefix("file:")).glob("records-6-12/*/_SUCCESS")).unlink()
     assert landing.read().count() == 6
     assert values(run_ingest(endpoint, ExtractOptions(paging(4))), "record_id") == list(range(20))
 
@@ -105,44 +106,44 @@ def test_failed_responses_are_set_aside(spark, sample, layout):
     responses = sample.table("feed_pages")
     land_responses(responses, layout.raw, layout.quarantine)
     bad = sum(values(run_audit(responses), "bad_responses"))
-    assert spark.read.parquet(layout.quarantine).count() == bad > 0
+    assert spark.read.parquet(layout.quarantine.current()).count() == bad > 0
 
 
 def test_a_single_stage_file_can_be_asked_for(spark, layout):
     write_raw_zone(raw_frame(spark, *[request()] * 8).repartition(4), layout.raw)
-    build_stage(spark, layout.raw, layout.stage, RULES, num_files=1)
-    stage = read_stage(spark, layout.stage)
+    build_stage(layout.raw.current(), layout.stage, RULES, num_files=1)
+    stage = read_stage(spark, layout.stage.current())
     assert (stage.count(), len(stage.inputFiles())) == (8, 1)
 
 
 def test_a_vanished_field_does_not_empty_the_stage_zone(spark, layout):
     write_raw_zone(raw_frame(spark, request()), layout.raw)
-    build_stage(spark, layout.raw, layout.stage, RULES)
+    build_stage(layout.raw.current(), layout.stage, RULES)
     write_raw_zone(raw_frame(spark, request(location_y=None)), layout.raw)
     with pytest.raises(EmptyCurationError):
-        build_stage(spark, layout.raw, layout.stage, RULES)
-    assert read_stage(spark, layout.stage).count() == 1
+        build_stage(layout.raw.current(), layout.stage, RULES)
+    assert read_stage(spark, layout.stage.current()).count() == 1
 
 
-def test_overlapping_places_are_refused(spark, layout):
+def test_overlapping_places_are_refused(layout):
     with pytest.raises(ValueError, match="overlap"):
-        build_stage(spark, f"{layout.stage}/raw", layout.stage, RULES)
+        replace(layout, raw=layout.stage)
     with pytest.raises(ValueError, match="source and the target"):
-        publish(layout.stage, layout.main_table, layout.open_main_table(spark))
+        publish(layout.stage.folder, layout.main.name, layout.main)
 
 
-def test_a_refresh_retries_a_failed_stage_and_can_be_repeated(spark, layout, tmp_path):
+def test_a_refresh_retries_a_failed_stage_and_can_be_repeated(layout, tmp_path):
     endpoint = FailingEndpoint(numbered_records(range(10)), 6, 6, tmp_path / "tally")
     for _ in range(2):
-        main = full_refresh(spark, endpoint, layout, RULES, SMALL_WAVES, retry=AT_ONCE)
-        assert values(control_totals(main), "requests", "total_duration_days") == [(10, 30)]
+        full_refresh(endpoint, layout, RULES, SMALL_WAVES, retry=AT_ONCE)
+        assert values(control_totals(layout.main), "requests", "total_duration_days") == [(10, 30)]
 
 
 def test_a_refresh_gives_up_after_three_attempts(spark, layout, tmp_path):
     endpoint = FailingEndpoint(numbered_records(range(4)), 0, 99, tmp_path / "tally")
     options = ExtractOptions(replace(paging(9), retry=Retry(attempts=1)))
     with pytest.raises(PySparkException):
-        full_refresh(spark, endpoint, layout, RULES, options, retry=AT_ONCE)
+        full_refresh(endpoint, layout, RULES, options, retry=AT_ONCE)
     assert endpoint.tally.read_text() == "xxx"
-    assert not storage.exists(spark, layout.stage)
-    assert not spark.catalog.tableExists(layout.main_table)
+    assert not layout.stage.is_loaded()
+    assert not spark.catalog.tableExists(layout.main.name)

@@ -65,9 +65,10 @@ def test_later_outcomes_do_not_reach_the_model(sample, workspace):
     requests = sample.curated().where("case_duration_days >= 0")
     is_later = F.col("created_date") >= wall_clock(CUTOFF)
     days = F.when(is_later, 999).otherwise(F.col("case_duration_days"))
+    variants = {"true": requests, "altered": requests.withColumn("case_duration_days", days)}
     predictions = [
         values(predict_durations(rows, CUTOFF, workspace.folder(name)), "predicted_days")
-        for name, rows in {"a": requests, "b": requests.withColumn("case_duration_days", days)}.items()
+        for name, rows in variants.items()
     ]
     assert predictions[0] == pytest.approx(predictions[1], rel=1e-3)
 
@@ -86,7 +87,8 @@ def test_duplicates_are_ranked(spark, sample_dir):
 def test_only_earlier_requests_make_a_neighbor(spark):
     times = {"a": "10:00", "b": "10:00", "c": "10:30", "d": "15:00"}
     rows = [request(request_id=name, created_date=f"2024-03-01 {at}") for name, at in times.items()]
-    aged = with_neighbor_age(curated_frame(spark, *rows, request(request_id="e", location_lat=99.0)))
+    rows.append(request(request_id="e", location_lat=99.0))
+    aged = with_neighbor_age(curated_frame(spark, *rows))
     ages = dict(values(aged, "request_id", "neighbor_age"))
     assert ages == {"a": -1, "b": -1, "c": 0, "d": 2, "e": -1}
 

@@ -48,7 +48,7 @@ def hub(size):
 
 def scattered(size):
     choose = random.Random(3)
-    return [(f"é{choose.randrange(2 * size)}", f"é{choose.randrange(2 * size)}") for _ in range(size)]
+    return [tuple(f"é{choose.randrange(2 * size)}" for _ in "ab") for _ in range(size)]
 
 
 def shuffled_chain(size):

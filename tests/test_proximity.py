@@ -23,10 +23,11 @@ Point = Row("type_desc", "request_id", "time", "lat", "lon")
 def crowd(seed, size, spread_meters, hours):
     """Clumps of points in a town, at a pole and on the date line, with many ties and repeats."""
     choose = random.Random(seed)
+    spread = spread_meters / METERS_PER_DEGREE
+    places = [(36.25, -41.0, spread), (90.0, 0.0, 180), (-3.0, 180.0, spread)]
     clumps = [
         (lat + choose.uniform(-1, 0) * spread, lon + choose.uniform(-1, 1) * width, choose.random())
-        for spread in [spread_meters / METERS_PER_DEGREE]
-        for lat, lon, width in [(36.25, -41.0, spread), (90.0, 0.0, 180), (-3.0, 180.0, spread)] * 25
+        for lat, lon, width in places * 25
     ]
     points = []
     for number in range(size):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from curbledger.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LONG, schema_of
 from curbledger.sinks import catalog
-from curbledger.sinks.folders import BatchFolders, write_folder
+from curbledger.sinks.folders import BatchFolders, Zone, write_folder
 from curbledger.sinks.keyed_table import KeyedTable
 from curbledger.sinks.main_table import MainTable, cluster_by_channel, with_partition_month
 from tests.support import at, curated_frame, final_plan, request, settings, values
@@ -25,11 +25,18 @@ def main(spark, workspace):
     return table
 
 
-def test_a_folder_with_foreign_files_is_not_overwritten(spark, tmp_path):
+def test_a_zone_is_its_last_complete_load_and_removes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
-        write_folder(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    zone = Zone(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        zone.current()
+    zone.replace(spark.range(10))
+    with pytest.raises(Exception, match="boom"):
+        zone.replace(spark.range(5).where(F.assert_true(F.col("id") < 4, "boom").isNull()))
+    assert spark.read.parquet(zone.current()).count() == 10
+    zone.replace(spark.range(3))
+    assert spark.read.parquet(zone.current()).count() == 3
+    assert len(zone.unused_loads()) == 2 and (tmp_path / "notes.txt").exists()
 
 
 def test_an_external_table_sees_only_matching_files(spark, workspace, tmp_path):
@@ -124,7 +131,7 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(workspace, compact_after
         put(table, batch_no, batch_no, batch_no + 2)
     assert values(table.read(), "id", "seen") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert values(table.read(before=2), "id", "seen") == [(0, 0), (1, 1), (2, 1)]
-    assert ("batch_no=0" in str(table.read().inputFiles())) == (compact_after == 30)
+    assert ("batch_no=0/" in str(table.read().inputFiles())) == (compact_after == 30)
 
 
 def test_a_keyed_table_outlives_its_catalog_and_is_read_without_a_shuffle(spark, workspace):

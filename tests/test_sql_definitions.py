@@ -22,6 +22,7 @@ DEFINED = [
     (loads.json_files_scan, "json_lines"),
     (loads.curate_usable_rows, "gently_curated_requests"),
     (loads.main_table_range_read, "app_requests_in_range"),
+    (loads.load_reconciliation, "reconciled_load"),
     (quality.record_width_check, "record_widths"),
     (quality.page_schema_check, "page_columns"),
     (quality.strict_cast_failures, "cast_failures"),
@@ -70,6 +71,7 @@ DEFINED = [
     (streaming.stream_surge_windows, "surge_windows"),
     (streaming.stream_late_updates, "delivery_lateness"),
     (streaming.stream_overdue_requests, "overdue_alerts"),
+    (streaming.stream_updates_to_main, "updated_main_table"),
     (steps.json_records_to_table, "feed_fields"),
     (steps.parquet_glob_scan, "both_extracts"),
     (steps.external_table_scan, "curated_requests"),

@@ -9,7 +9,7 @@ from curbledger.definitions import sql_definition
 from curbledger.functions.dates import epoch_micros
 from curbledger.sinks.folders import BatchFolders
 from curbledger.sinks.keyed_table import KeyedTable
-from curbledger.streaming.current import LiveMonthlySummary, LiveRequests
+from curbledger.streaming.current import LiveMainTable, LiveMonthlySummary, LiveRequests
 from curbledger.streaming.feed import FeedToMain
 from curbledger.streaming.lateness import LateUpdates
 from curbledger.streaming.overdue import OverdueAlerts
@@ -73,6 +73,14 @@ def test_odd_cuts_and_crashes_change_nothing(spark, odd_dir, workspace, monkeypa
     assert {batch_no for _, batch_no in crashes} == {0, 1, 2, 3}
 
 
+def test_the_main_table_follows_updates_through_crashes(spark, odd_dir, workspace, monkeypatch):
+    data, job = Dataset(spark, odd_dir), LiveMainTable(workspace, RULES)
+    job.start_from(data.table("raw_requests"))
+    crash_after_each_first_write(monkeypatch, job)
+    table = replay(data.table("request_updates"), at_random(), job)
+    assert_matches_sql(table, sql_definition("updated_main_table"), odd_dir)
+
+
 def test_feed_records_may_come_in_any_order(spark, odd_dir, workspace):
     feed = Dataset(spark, odd_dir).table("feed_records")
     table = replay(feed, F.hash("record_id"), FeedToMain(workspace, RULES), batches=4)
