@@ -41,11 +41,8 @@ class Dataset:
 
     @cached_property
     def rules(self) -> Rules:
-        return Rules(
-            cities=self.lookup("city_aliases"),
-            statuses=self.lookup("status_rules"),
-            channels=self.lookup("channel_rules"),
-        )
+        names = ("city_aliases", "status_rules", "channel_rules")
+        return Rules(*Lookup.from_tables([self.table(name) for name in names]))
 
     def curated(self) -> DataFrame:
         """The latest extract as the main table would hold it."""

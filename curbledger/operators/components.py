@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     ship_with_tasks()
     levels = []
     for seed in count():
-        labels = materialize(_label_chunks(edges, seed, edges_per_chunk))
+        labels = materialize(_label_chunks(materialize(edges), seed, edges_per_chunk))
         levels.append(labels.where("is_chosen").select("node", "component"))
         links = labels.where(F.col("label") != F.col("component"))
         if links.isEmpty():

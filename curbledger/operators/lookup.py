@@ -4,6 +4,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,21 @@ class Lookup(ABC):
     @staticmethod
     def from_table(table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES) -> "Lookup":
         """The lookup for a table of unique keys and their non-null values, in that order."""
-        entries = table.take(max_inline + 1)
-        if len(entries) <= max_inline:
-            return InlineLookup(dict(entries))
-        return JoinedLookup(SizedTable.measure(table))
+        return Lookup.from_tables([table], max_inline)[0]
+
+    @staticmethod
+    def from_tables(
+        tables: Sequence[DataFrame], max_inline: int = MAX_INLINE_ENTRIES
+    ) -> list["Lookup"]:
+        """The lookups for several tables, read in one job if together they are tiny."""
+        numbered = (table.select(F.lit(number), "*") for number, table in enumerate(tables))
+        entries = reduce(DataFrame.union, numbered).coalesce(1).take(max_inline + 1)
+        if len(entries) > max_inline:
+            return [JoinedLookup(SizedTable.measure(table)) for table in tables]
+        return [
+            InlineLookup({key: value for owner, key, value in entries if owner == number})
+            for number in range(len(tables))
+        ]
 
     @abstractmethod
     def find(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:

@@ -58,6 +58,9 @@ class Landing:
         pages = min(remaining, options.pages_per_wave)
         if pages:
             records = scan_pages(self.spark, endpoint, paging, pages)
+            if 2 * pages <= self.spark.sparkContext.defaultParallelism:
+                # Parsing costs more than a shuffle, so a few pages are shared among all cores.
+                records = records.repartition("record_offset")
             wave = f"{self.folder}/{_WAVE_PREFIX}{start}-{start + pages * paging.page_size}"
             Zone(self.spark, wave).replace(_typed(records, options.strict))
         if pages == remaining:

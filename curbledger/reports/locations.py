@@ -7,8 +7,8 @@ from curbledger.functions.numbers import is_finite
 
 POINT = ("location_lat", "location_long")
 
-# 2**14 registers: about 8 kB per sketch and a standard error of 0.8%.
-SKETCH_PRECISION = 14
+# 2**13 registers: at most about 8 kB per sketch, and a standard error of 1.2%.
+SKETCH_PRECISION = 13
 
 
 def location_sketches(requests: DataFrame) -> DataFrame:

@@ -20,19 +20,17 @@ def stratified_sample(requests: DataFrame, one_in: int = 100, seed: int = 0) ->
     turn a row's position in its chunk into its position in the stratum.
     """
     ticket = F.xxhash64(F.lit(seed), *STRATUM, "request_id")
-    entrants = (
-        requests.select(*STRATUM, "request_id")
-        .distinct()
-        .withColumn("chunk", F.shiftright(ticket, 64 - _TICKET_CHUNK_BITS))
-    )
+    chunk = F.shiftright(ticket, 64 - _TICKET_CHUNK_BITS)
+    entrants = requests.select(*STRATUM, "request_id", chunk.alias("chunk"))
     quota = F.ceil(F.col("stratum_size") / one_in)
     winning_chunks = (
-        _chunk_offsets(entrants)
+        _chunk_offsets(entrants.distinct())
         .withColumnRenamed("total", "stratum_size")
         .where(F.col("offset") < quota)
     )
     drawn = (
         join_by_key(entrants, winning_chunks, _CHUNK)
+        .distinct()
         .withColumn("position", _position(ticket, "request_id"))
         .where(F.col("position") <= quota)
         .select(*STRATUM, "request_id", "stratum_size")

@@ -21,7 +21,7 @@ MAX_DIRECT_COMPARISONS = 4096
 
 _CELL = ["type_desc", "cell"]
 _EDGE = ["src", "dst"]
-# At this depth a cell is below a nanometer wide, and what is left in it is compared directly.
+# At this depth a cell is about a nanometer wide, and what is left in it is compared directly.
 _MAX_DEPTH = 36
 
 
@@ -30,13 +30,11 @@ def spanning_links(
 ) -> DataFrame:
     """Edges ``src``-``dst`` between the request numbers of located ``points``."""
     spot = F.struct("time", "lat", "lon")
-    placed = points.withColumn("cell", _cell(spot, reach, depth=0))
-    cells = materialize(
-        placed.groupBy(_CELL).agg(F.min("request_id").alias("leader"), _extent(spot, spot))
-    )
-    shared = cells.where(F.col("extent.size") > 1).select(*_CELL, F.col("leader").alias("dst"))
-    within = join_by_key(placed, shared, _CELL).select(F.col("request_id").alias("src"), "dst")
-    between = _settle(_adjacent(cells, reach), _sites(placed), reach, max_comparisons)
+    sites = points.withColumns({"cell": _cell(spot, reach, depth=0), "first": spot, "last": spot})
+    cells = materialize(sites.groupBy(_CELL).agg(F.min("request_id").alias("leader"), _extent()))
+    shared = cells.where(F.col("extent.size") > 1).select(*_CELL, "leader")
+    within = join_by_key(sites, shared, _CELL).select("request_id", "leader").toDF(*_EDGE)
+    between = _settle(_adjacent(cells, reach), sites, reach, max_comparisons)
     return reduce(DataFrame.union, between, within).where(F.col("src") != F.col("dst"))
 
 
@@ -49,29 +47,15 @@ def _cell(spot: Column, reach: Reach, depth: int) -> Column:
     )
 
 
-def _extent(first: Column, last: Column) -> Column:
-    """Aggregate: a cell's size and box, and its earliest and latest spot as witnesses."""
-    place = position(first)
-    return F.struct(
-        "cell",
-        F.count("*").alias("size"),
-        *bounding_box(place, place),
-        F.min(first).alias("first"),
-        F.max(last).alias("last"),
-    ).alias("extent")
+def _witnesses() -> list[Column]:
+    """Aggregates: the earliest and the latest spot, which best reach back and forward in time."""
+    return [F.min("first").alias("first"), F.max("last").alias("last")]
 
 
-def _sites(placed: DataFrame) -> DataFrame:
-    """One row per address and cell: only its first and last time matter to other cells."""
-
-    def spot(time: Column) -> Column:
-        return F.struct(time.alias("time"), "lat", "lon")
-
-    return (
-        placed.groupBy(*_CELL, "lat", "lon")
-        .agg(spot(F.min("time")).alias("first"), spot(F.max("time")).alias("last"))
-        .drop("lat", "lon")
-    )
+def _extent() -> Column:
+    """Aggregate: a cell with its size, box and witnesses."""
+    box = bounding_box(position(F.col("first")))
+    return F.struct("cell", F.count("*").alias("size"), *box, *_witnesses()).alias("extent")
 
 
 def _adjacent(cells: DataFrame, reach: Reach) -> DataFrame:
@@ -83,7 +67,7 @@ def _adjacent(cells: DataFrame, reach: Reach) -> DataFrame:
     home = reach.block_of(earlier["low"], earlier["first"]["time"])
     return (
         reach.with_blocks_in_reach(left, later["low"], later["high"], later["first"]["time"])
-        .join(right.withColumn("block", home), ["type_desc", "block"])
+        .join(right.withColumn("block", home), ["block", "type_desc"])
         .where((later["cell"] > earlier["cell"]) & (F.col("src") != F.col("dst")))
         .drop("block")
     )
@@ -103,22 +87,31 @@ def _settle(
         pairs = materialize(pairs.where(in_time & may_link))
         linked, undecided = pairs.where(is_linked).select(_EDGE), pairs.where(~is_linked)
         yield linked
+        if undecided.isEmpty():
+            return
+
+        sites = materialize(_sites_in(undecided, sites))
         undecided = undecided.join(linked, _EDGE, "anti")
-        direct = is_small | F.lit(depth == _MAX_DEPTH)
+        is_direct = is_small | F.lit(depth == _MAX_DEPTH)
         members = sites.select(*_CELL, F.struct("first", "last"))
-        yield _parts(undecided.where(direct), members).where(is_linked).select(_EDGE).distinct()
-
-        large = undecided.where(~direct)
+        yield _parts(undecided.where(is_direct), members).where(is_linked).select(_EDGE).distinct()
+        large = undecided.where(~is_direct)
         if large.isEmpty():
             return
-        wanted = large.select("type_desc", F.explode(F.array(later["cell"], earlier["cell"])))
-        sites = materialize(
-            join_by_key(sites, wanted.toDF(*_CELL).distinct(), _CELL, "semi").withColumns(
-                {"parent": F.col("cell"), "cell": _cell(F.col("first"), reach, depth)}
-            )
-        )
-        halves = sites.groupBy(*_CELL, "parent").agg(_extent(F.col("first"), F.col("last")))
-        pairs = _parts(large, halves.select("type_desc", "parent", "extent"))
+
+        finer = {"parent": F.col("cell"), "cell": _cell(F.col("first"), reach, depth)}
+        sites = sites.withColumns(finer)
+        pairs = _parts(large, sites.groupBy(*_CELL, "parent").agg(_extent()).drop("cell"))
+
+
+def _sites_in(pairs: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per address in the paired cells; only its first and last time matter to others."""
+    cells = pairs.select("type_desc", F.explode(F.array("later.cell", "earlier.cell")))
+    return (
+        join_by_key(sites, cells.toDF(*_CELL).distinct(), _CELL, "semi")
+        .groupBy(*_CELL, "first.lat", "first.lon")
+        .agg(*_witnesses())
+    )
 
 
 def _parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:

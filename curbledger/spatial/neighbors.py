@@ -19,8 +19,8 @@ from curbledger.storage import materialize
 POINT = ("request_id", "time", "lat", "lon")
 LEAF_SIZE = 256
 
-_BLOCK = ["type_desc", "block"]
-_PARENT = ["type_desc", "parent"]
+_BLOCK = ["block", "type_desc"]
+_PARENT = ["parent", "type_desc"]
 _MATCH_TYPE = "struct<gap: bigint, neighbor_id: string>"
 _TIME_SPLIT = 8
 # At this depth a part is below a nanometer wide, and what is left in it is compared directly.
@@ -143,10 +143,9 @@ def _summaries(members: DataFrame) -> DataFrame:
     If a part has any request other than the probe's own, one of the last two is such a request.
     """
     candidate = F.col("candidate")
-    place = position(candidate)
     return members.groupBy(*_PARENT, "block").agg(
         F.count("*").alias("size"),
-        *bounding_box(place, place),
+        *bounding_box(position(candidate)),
         F.min(candidate["time"]).alias("earliest_time"),
         F.min_by(candidate, F.struct(-candidate["time"], candidate)).alias("latest"),
         F.min(candidate).alias("first"),

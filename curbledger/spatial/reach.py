@@ -40,11 +40,11 @@ def position(point: Column) -> dict[str, Column]:
     return geo.cartesian_meters(point["lat"], point["lon"])
 
 
-def bounding_box(low: Corner, high: Corner) -> list[Column]:
-    """Aggregates: the ``low`` and ``high`` corner of the box around a group's boxes or points."""
+def bounding_box(place: Corner) -> list[Column]:
+    """Aggregates: the ``low`` and ``high`` corner of the box around a group's points."""
     return [
-        F.struct(*(F.min(low[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(high[axis]).alias(axis) for axis in AXES)).alias("high"),
+        F.struct(*(F.min(place[axis]).alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(place[axis]).alias(axis) for axis in AXES)).alias("high"),
     ]
 
 

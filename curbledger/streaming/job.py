@@ -42,7 +42,9 @@ class StreamJob(ABC):
         """Process ``stream`` every ``interval``, or else what it holds now and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        # The first run fixes the number of state partitions for good.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}):
             return writer.start(checkpointLocation=self.workspace.folder("progress"))
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -145,6 +145,8 @@ def final_plan(rows):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
         return connection.sql(sql).to_arrow_table()
