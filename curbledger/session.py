@@ -3,9 +3,6 @@
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Checkpoints are removed once no DataFrame uses them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.checkpoint.compress": "true",
     # A hot key in a join is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",

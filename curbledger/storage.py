@@ -1,4 +1,4 @@
-"""Folders and checkpoints on the file system that the whole cluster shares.
+"""Folders and intermediate tables on the file system that the whole cluster shares.
 
 Paths go through Hadoop's file system layer, so any scheme that Spark can write to works here.
 """
@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_table_root: ContextVar[str | None] = ContextVar("table_root", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data; only a local session may leave it unconfigured."""
@@ -21,16 +24,24 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="curbledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="curbledger-"))
+    return root or context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a scratch table, which outlives any executor.
+
+    ``checkpoint`` would keep the plan's size estimate, and a loop of joins multiplies such
+    estimates until planning stalls. A table has its real size, and can be read by column.
+    """
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch_table(rows))
+
+
+def write_scratch_table(rows: DataFrame) -> str:
+    """Write ``rows`` to a new scratch folder and return its path."""
+    folder = f"{_table_root.get() or shared_root(rows.sparkSession)}/{unique_name('table')}"
+    rows.write.parquet(folder)
+    return folder
 
 
 def unique_name(prefix: str) -> str:
@@ -54,6 +65,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block writes when it ends."""
+    with temporary_folder(spark, "tables") as folder:
+        token = _table_root.set(folder)
+        try:
+            yield
+        finally:
+            _table_root.reset(token)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A root folder and a catalog namespace in which a job keeps what it writes."""
@@ -86,6 +108,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match the glob ``pattern``, sorted and relative to ``folder``."""
     file_system, path = _resolve(spark, f"{folder}/{pattern}")

@@ -73,6 +73,13 @@ def test_scratch_data_lies_under_the_configured_folder(spark):
     assert not storage.exists(spark, folder)
 
 
+def test_only_the_tables_of_a_block_are_removed_with_it(spark):
+    kept = storage.materialize(spark.range(3))
+    with storage.temporary_tables(spark):
+        files = storage.materialize(spark.range(3)).inputFiles()
+    assert kept.count() == 3 and files and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_cluster_needs_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
