@@ -1,11 +1,15 @@
 """For each request, the most recent earlier request of its type nearby. The search is exact.
 
 A probe is compared directly only with blocks that hold few candidates. A crowded block is split
-in space and time, again and again. Each part offers a few witnesses, and a probe goes on only
+in time and space, again and again. Each part offers a few witnesses, and a probe goes on only
 into the parts that could still beat its best witness. So an address with a mass of requests
 costs each of them a short descent, and not a comparison with all the others.
+
+A *member* is a candidate in its block, and a *visit* is a probe in a block within its reach.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +28,7 @@ _PARENT = ["parent", "type_desc"]
 _MATCH_TYPE = "struct<gap: bigint, neighbor_id: string>"
 _TIME_SPLIT = 8
 # At this depth a part is below a nanometer wide, and what is left in it is compared directly.
-_MAX_DEPTH = 40
+_MAX_DEPTH = 80
 
 
 def latest_neighbors(
@@ -49,12 +53,10 @@ def latest_neighbors(
     )
     crowded = SizedTable.measure(members.groupBy(_BLOCK).count().where(F.col("count") > leaf_size))
 
-    def both_sides(how: str) -> list[DataFrame]:
-        return [crowded.join_to(side, _BLOCK, how) for side in (visits, members)]
-
-    found = [search.compare(*both_sides("anti"))]
+    quiet_visits, quiet_members = (crowded.join_to(s, _BLOCK, "anti") for s in (visits, members))
+    found = [search.compare(quiet_visits.join(quiet_members, _BLOCK))]
     if not crowded.table.isEmpty():
-        found += search.descend(*both_sides("semi"))
+        found += search.descend(*(crowded.join_to(s, _BLOCK, "semi") for s in (visits, members)))
     return (
         reduce(DataFrame.union, found)
         .groupBy("type_desc", *(f"probe.{name}" for name in POINT))
@@ -62,46 +64,50 @@ def latest_neighbors(
     )
 
 
+@dataclass(frozen=True)
 class _Search:
-    def __init__(self, reach: Reach, min_gap: int, leaf_size: int) -> None:
-        self._reach, self._min_gap, self._leaf_size = reach, min_gap, leaf_size
-        self._probe = F.col("probe")
+    reach: Reach
+    min_gap: int
+    leaf_size: int
 
-    def compare(self, visits: DataFrame, members: DataFrame) -> DataFrame:
-        """Test probes against all members of the small blocks that they visit."""
-        tested = visits.join(members, _BLOCK).withColumn("match", self._match(F.col("candidate")))
-        return _matches(tested)
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        """The matches among visits that are joined to the members of their block."""
+        return _matches(pairs.withColumn("match", self._match(F.col("candidate"))))
 
-    def descend(self, visits: DataFrame, members: DataFrame) -> list[DataFrame]:
+    def descend(self, visits: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
         """Matches from crowded blocks, among which is the best one of each probe."""
         visits = visits.distinct().withColumn("best", F.lit(None).cast(_MATCH_TYPE))
         members = _two_per_spot(members)
-        found = []
         for depth in range(1, _MAX_DEPTH + 1):
             members = materialize(self._split(members, depth))
             visits = materialize(self._enter_parts(visits, members))
-            is_leaf = (F.col("size") <= self._leaf_size) | F.lit(depth == _MAX_DEPTH)
-            promising = visits.where("promising")
-            found += [_matches(visits), self.compare(promising.where(is_leaf), members)]
-            visits = promising.where(~is_leaf).select(*_BLOCK, "probe", "best")
+            yield _matches(visits)
+
+            visits = visits.where("promising")
+            members = join_by_key(members, visits.select(*_BLOCK, "size").distinct(), _BLOCK)
+            is_leaf = (F.col("size") <= self.leaf_size) | F.lit(depth == _MAX_DEPTH)
+            leaves = members.where(is_leaf).select(*_BLOCK, "candidate")
+            yield self.compare(join_by_key(visits.where(is_leaf), leaves, _BLOCK))
+
+            visits, members = (side.where(~is_leaf).drop("size") for side in (visits, members))
             if visits.isEmpty():
-                break
-            members = join_by_key(members, visits.select(_BLOCK).distinct(), _BLOCK, "semi")
-        return found
+                return
 
     def _match(self, candidate: Column) -> Column:
-        gap = self._probe["time"] - candidate["time"]
+        probe = F.col("probe")
+        gap = probe["time"] - candidate["time"]
         is_neighbor = (
-            gap.between(self._min_gap, self._reach.micros)
-            & (self._probe["request_id"] != candidate["request_id"])
-            & self._reach.covers(self._probe, candidate)
+            gap.between(self.min_gap, self.reach.micros)
+            & (probe["request_id"] != candidate["request_id"])
+            & self.reach.covers(probe, candidate)
         )
         return F.when(is_neighbor, _ranked(gap, candidate["request_id"]))
 
     def _split(self, members: DataFrame, depth: int) -> DataFrame:
+        """Time is split faster than space, because a recent witness rules out the most."""
+        micros = max(1, self.reach.block_micros // _TIME_SPLIT**depth)
+        meters = self.reach.block_meters / 2 ** (depth // 2)
         place = position(F.col("candidate"))
-        meters = self._reach.block_meters / 2**depth
-        micros = max(1, self._reach.block_micros // _TIME_SPLIT**depth)
         part = F.xxhash64(
             "block",
             *(F.floor(place[axis] / meters) for axis in AXES),
@@ -111,21 +117,22 @@ class _Search:
 
     def _enter_parts(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Move each visit to the parts of its block that hold its best match or may beat it."""
-        probe, place = self._probe, position(self._probe)
-        own_id, latest = probe["request_id"], F.col("latest")
+        probe, latest = F.col("probe"), F.col("latest")
+        own_id, place = probe["request_id"], position(probe)
         first_id, last_id = F.col("first.request_id"), F.col("last.request_id")
         least_gap = probe["time"] - latest["time"]
         in_reach = (
-            (probe["time"] - F.col("earliest_time") >= self._min_gap)
-            & (least_gap <= F.coalesce(F.col("best.gap"), F.lit(self._reach.micros)))
+            (probe["time"] - F.col("earliest_time") >= self.min_gap)
+            & (least_gap <= F.coalesce(F.col("best.gap"), F.lit(self.reach.micros)))
             & ((first_id != own_id) | (last_id != own_id))
-            & self._reach.may_cover(place, place, F.col("low"), F.col("high"))
+            & self.reach.may_cover(place, place, F.col("low"), F.col("high"))
         )
         best_possible = F.when(
-            least_gap >= self._min_gap, _ranked(least_gap, latest["request_id"])
-        ).otherwise(_ranked(F.lit(self._min_gap).cast("long"), first_id))
+            least_gap >= self.min_gap, _ranked(least_gap, latest["request_id"])
+        ).otherwise(_ranked(F.lit(self.min_gap).cast("long"), first_id))
         witnessed = F.least(*(self._match(F.col(name)) for name in ("latest", "first", "last")))
-        best = F.min(F.least("match", "best")).over(Window.partitionBy("type_desc", "probe"))
+        of_probe = Window.partitionBy("probe.time", "probe", "type_desc")
+        best = F.min(F.least("match", "best")).over(of_probe)
         return (
             join_by_key(visits.withColumnRenamed("block", "parent"), _summaries(members), _PARENT)
             .where(in_reach)
@@ -156,7 +163,7 @@ def _summaries(members: DataFrame) -> DataFrame:
 def _two_per_spot(members: DataFrame) -> DataFrame:
     """Of requests with one place and time only the first can win, or the second for the first."""
     by_number = Window.partitionBy(
-        "type_desc", "candidate.time", "candidate.lat", "candidate.lon"
+        "candidate.time", "candidate.lat", "candidate.lon", "type_desc"
     ).orderBy("candidate.request_id")
     ranked = members.distinct().withColumn("rank", F.row_number().over(by_number))
     return ranked.where(F.col("rank") <= 2).drop("rank")
