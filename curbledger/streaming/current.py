@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from curbledger.functions.flags import CLOSED, has_status
 from curbledger.history.months import apply_changes
@@ -15,7 +15,7 @@ from curbledger.sinks.folders import BatchFolders
 from curbledger.sinks.keyed_table import KeyedTable
 from curbledger.sinks.main_table import MainTable
 from curbledger.storage import Workspace
-from curbledger.streaming.job import StreamJob
+from curbledger.streaming.job import BatchwiseJob
 
 _TOTALS = ("requests", "closed_requests", "duration_days")
 _SUMMARY_SCHEMA = schema_of(
@@ -23,7 +23,7 @@ _SUMMARY_SCHEMA = schema_of(
 )
 
 
-class LiveRequests(StreamJob):
+class LiveRequests(BatchwiseJob):
     """Keeps a table of each request's latest version and number of deliveries.
 
     The state store decides which version wins, so a batch costs only as much as its own rows.
@@ -37,14 +37,14 @@ class LiveRequests(StreamJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return latest_updates(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return latest_updates(stream)
 
-    def _upsert(self, changed: DataFrame, batch_no: int) -> None:
-        self._table.put(batch_no, changed)
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self._table.put(batch_no, rows)
 
 
-class LiveMainTable(StreamJob):
+class LiveMainTable(BatchwiseJob):
     """Keeps a main table with one row per request current, rewriting only the changed months."""
 
     def __init__(self, workspace: Workspace, rules: Rules, buckets: int | None = None) -> None:
@@ -61,20 +61,21 @@ class LiveMainTable(StreamJob):
     def result(self) -> DataFrame:
         return self._main.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the job, first building the table from the current requests if it is absent."""
         if not self.spark.catalog.tableExists(self._main.name):
             self._publish_all()
-        return stream.writeStream.foreachBatch(self._update)
+        return super().start(stream, interval)
 
     def _publish_all(self) -> None:
         self._main.replace(curate(self._current.read(), self._rules))
 
-    def _update(self, updates: DataFrame, batch_no: int) -> None:
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
         # Batch 0 of the current requests is the starting extract.
-        apply_changes(self._main, self._current.merge(updates, batch_no + 1), self._rules)
+        apply_changes(self._main, self._current.merge(rows, batch_no + 1), self._rules)
 
 
-class LiveMonthlySummary(StreamJob):
+class LiveMonthlySummary(BatchwiseJob):
     """Keeps the month-by-channel summary current as requests close, reopen or are corrected.
 
     Each batch adds its winning versions to the stored totals and takes away those they replace.
@@ -91,11 +92,8 @@ class LiveMonthlySummary(StreamJob):
         mean = F.try_divide("duration_days", "closed_requests").alias("mean_duration_days")
         return self._summaries.read_last().select("*", mean).drop("duration_days")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._update)
-
-    def _update(self, updates: DataFrame, batch_no: int) -> None:
-        changes = self._current.merge(updates, batch_no)
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        changes = self._current.merge(rows, batch_no)
         sign = F.col("sign")
         differences = curate(signed_rows(changes), self._rules, keep=["sign"]).select(
             *MONTH_AND_CHANNEL,

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbledger.schemas import UPDATE_SCHEMA
-from curbledger.storage import Workspace
+from curbledger.storage import Workspace, temporary_tables
 
 # No row is ever too late, so state grows with the requests and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -60,6 +60,25 @@ class StreamJob(ABC):
         """The transformations and the sink."""
 
 
+class BatchwiseJob(StreamJob):
+    """A job that writes each batch itself, for outputs that Spark's own sinks cannot keep."""
+
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part. Of an aggregation, each batch gets the groups that it touched."""
+        return stream
+
+    @abstractmethod
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Store one batch, in such a way that storing it again changes nothing."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        def write(rows: DataFrame, batch_no: int) -> None:
+            with temporary_tables(self.spark):
+                self._write_batch(rows, batch_no)
+
+        return self._transform(stream).writeStream.outputMode("update").foreachBatch(write)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them when it starts."""

@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbledger.operators.joins import join_by_key
 from curbledger.schemas import LONG, TIME, UPDATE_SCHEMA, schema_of
 from curbledger.sinks.folders import BatchFolders
 from curbledger.storage import Workspace
-from curbledger.streaming.job import StreamJob
+from curbledger.streaming.job import BatchwiseJob
 
 ALLOWED_DELAY = timedelta(hours=72)
 
@@ -20,7 +19,7 @@ _REPORT_SCHEMA = schema_of(
 )
 
 
-class LateUpdates(StreamJob):
+class LateUpdates(BatchwiseJob):
     """Routes each update to ``late`` or ``on_time``, and reports on each delivery.
 
     An update is late if earlier deliveries had one that is newer by more than ``allowed_delay``.
@@ -39,11 +38,8 @@ class LateUpdates(StreamJob):
         deliveries = self._report.read().groupBy("delivered_at", "cutoff")
         return deliveries.agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._route)
-
-    def _route(self, updates: DataFrame, batch_no: int) -> None:
-        judged = join_by_key(updates, self._cutoffs(updates, batch_no), ["delivered_at"])
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        judged = join_by_key(rows, self._cutoffs(rows, batch_no), ["delivered_at"])
         is_late = F.coalesce(F.col("updated_date") < F.col("cutoff"), F.lit(False))
         self.late.write(batch_no, judged.where(is_late).select(UPDATE_SCHEMA.names))
         self.on_time.write(batch_no, judged.where(~is_late).select(UPDATE_SCHEMA.names))

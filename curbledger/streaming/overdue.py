@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbledger.functions.dates import wall_clock
 from curbledger.functions.flags import OPEN, has_status
@@ -13,14 +12,14 @@ from curbledger.operators.lookup import Lookup
 from curbledger.schemas import TEXT, TIME, schema_of
 from curbledger.sinks.folders import BatchFolders
 from curbledger.storage import Workspace
-from curbledger.streaming.job import StreamJob
+from curbledger.streaming.job import BatchwiseJob
 
 _ALERT_SCHEMA = schema_of(request_id=TEXT, type_desc=TEXT, first_seen_at=TIME, due_at=TIME)
 _WATCH_SCHEMA = schema_of(_ALERT_SCHEMA, settled_at=TIME, last_seen_at=TIME)
 _CLOCK_SCHEMA = schema_of(clock=TIME, previous_clock=TIME)
 
 
-class OverdueAlerts(StreamJob):
+class OverdueAlerts(BatchwiseJob):
     """Alerts once for a request that was only ever open until ``deadline`` after it was first seen.
 
     Updates must come in order of delivery, and the latest delivery is the clock. Each batch notes
@@ -41,11 +40,11 @@ class OverdueAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _transform(self, stream: DataFrame) -> DataFrame:
         delivered = F.col("delivered_at")
         # Rows without a number or a status share the null key, which only moves the clock.
         request_id = F.when(F.isnotnull("status_desc"), F.col("request_id"))
-        standings = (
+        return (
             fold_status(stream, self._statuses)
             .groupBy(request_id.alias("request_id"))
             .agg(
@@ -56,10 +55,9 @@ class OverdueAlerts(StreamJob):
             )
             .withColumn("due_at", F.col("first_seen_at") + F.lit(self._deadline))
         )
-        return standings.writeStream.outputMode("update").foreachBatch(self._alert)
 
-    def _alert(self, standings: DataFrame, batch_no: int) -> None:
-        notes = self._notes.write(batch_no, standings)
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        notes = self._notes.write(batch_no, rows)
         previous_clock, clock = self._advance_clock(notes, batch_no)
         due_at, settled_at = F.col("due_at"), F.col("settled_at")
         alerts = (

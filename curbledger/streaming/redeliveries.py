@@ -4,12 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from curbledger.schemas import LONG, RAW_COLUMNS, RAW_SCHEMA, TEXT, TIME, schema_of
 from curbledger.sinks.folders import BatchFolders
 from curbledger.storage import Workspace
-from curbledger.streaming.job import StreamJob
+from curbledger.streaming.job import BatchwiseJob
 
 _WINDOW_SCHEMA = schema_of(window_start=TIME, window_end=TIME, type_desc=TEXT)
 
@@ -29,7 +28,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-class DropRedeliveries(StreamJob):
+class DropRedeliveries(BatchwiseJob):
     """Stores each delivered version of a request once."""
 
     def __init__(self, workspace: Workspace) -> None:
@@ -39,15 +38,14 @@ class DropRedeliveries(StreamJob):
     def result(self) -> DataFrame:
         return self._versions.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        versions = first_arrivals(stream.select(*RAW_COLUMNS))
-        return versions.writeStream.outputMode("update").foreachBatch(self._store)
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(stream.select(*RAW_COLUMNS))
 
-    def _store(self, versions: DataFrame, batch_no: int) -> None:
-        self._versions.write(batch_no, versions)
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        self._versions.write(batch_no, rows)
 
 
-class SurgeWindows(StreamJob):
+class SurgeWindows(BatchwiseJob):
     """Counts the different requests of each type in sliding windows of their creation time."""
 
     def __init__(
@@ -65,16 +63,15 @@ class SurgeWindows(StreamJob):
         windows = self._increments.read().groupBy(_WINDOW_SCHEMA.names)
         return windows.agg(F.sum("requests").alias("requests"))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        memberships = (
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return (
             stream.dropna(subset=["request_id", "type_desc", "created_date"])
             .select(F.window("created_date", *self._spans), "type_desc", "request_id")
             .select("window.start", "window.end", "type_desc", "request_id")
             .toDF(*_WINDOW_SCHEMA.names, "request_id")
             .transform(first_arrivals)
         )
-        return memberships.writeStream.outputMode("update").foreachBatch(self._count)
 
-    def _count(self, memberships: DataFrame, batch_no: int) -> None:
-        increments = memberships.groupBy(_WINDOW_SCHEMA.names).agg(F.count("*").alias("requests"))
+    def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
+        increments = rows.groupBy(_WINDOW_SCHEMA.names).agg(F.count("*").alias("requests"))
         self._increments.write(batch_no, increments)

@@ -22,5 +22,5 @@ def replay(rows: DataFrame, position: Column, job: StreamJob, batches: int = 3)
 
     for name in storage.find(spark, pending, "part=*"):
         storage.move(spark, f"{pending}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        job.catch_up(read_inbox(spark, inbox, rows.schema))
+        job.catch_up(read_inbox(spark, inbox, job.input_schema))
     return job.result()
