@@ -26,8 +26,9 @@ from curbledger.session import start_session
 from curbledger.sinks.folders import write_folder
 from curbledger.sources.endpoints import Endpoint, HttpEndpoint
 from curbledger.sources.paged import Paging
+from curbledger.sources.zones import read_raw
 from curbledger.spatial import queries as spatial
-from curbledger.storage import Workspace, temporary_folder
+from curbledger.storage import Workspace, temporary_folder, temporary_tables
 from curbledger.streaming import current, feed, lateness, overdue, redeliveries
 from curbledger.streaming import queries as streaming
 from curbledger.streaming.job import StreamJob, read_inbox
@@ -118,17 +119,23 @@ def _stream(options: argparse.Namespace) -> None:
     name = options.name.replace("-", "_")
     workspace = Workspace(spark, f"{options.root}/streams/{name}", f"{options.namespace}_{name}")
     job = STREAMS[options.name](workspace, Dataset(spark, options.rules).rules)
+    if options.start_from:
+        if not isinstance(job, current.LiveMainTable):
+            raise SystemExit("only updates-to-main can start from an extract")
+        job.start_from(read_raw(spark, options.start_from))
     inbox = read_inbox(spark, options.inbox, job.input_schema)
     job.start(inbox, options.interval).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[options.name](start_session(), options.data)
-    if options.output:
-        write_folder(result, options.output)
-    else:
-        result.show()
+    spark = start_session()
+    with temporary_tables(spark):
+        result = named_queries()[options.name](spark, options.data)
+        if options.output:
+            write_folder(result, options.output)
+        else:
+            result.show()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -144,7 +151,7 @@ def _layout(spark: SparkSession, options: argparse.Namespace) -> Layout:
 def _endpoint(spark: SparkSession, options: argparse.Namespace) -> Endpoint:
     if options.archive:
         return loads.archived_feed(Dataset(spark, options.archive))
-    return HttpEndpoint(options.url, options.sort_key, options.id_field)
+    return HttpEndpoint(options.url, options.sort_key, options.id_field, options.revision_header)
 
 
 def _extract_options(options: argparse.Namespace) -> ExtractOptions:
@@ -163,6 +170,11 @@ def _add_feed_arguments(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--archive", help="folder with feed_records.parquet, to load from instead")
     parser.add_argument("--sort-key", default="record_id", help="unique field that orders pages")
     parser.add_argument("--id-field", help="numeric field to keep as record_id")
+    parser.add_argument(
+        "--revision-header",
+        default=HttpEndpoint.revision_header,
+        help="response header that changes with the feed; if empty, the feed is read twice",
+    )
     parser.add_argument("--page-size", type=int, default=Paging.page_size)
     parser.add_argument("--start-offset", type=int, default=Paging.start_offset)
     parser.add_argument("--max-parallel-requests", type=int)
@@ -196,11 +208,11 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    zones, feed, curation = _add_zone_arguments, _add_feed_arguments, _add_curation_arguments
-    add("refresh", _refresh, zones, feed, curation).add_argument(
+    zones, source, curation = _add_zone_arguments, _add_feed_arguments, _add_curation_arguments
+    add("refresh", _refresh, zones, source, curation).add_argument(
         "--retry-delay", type=float, default=STAGE_RETRY.delay_seconds, help="in seconds"
     )
-    add("ingest", _ingest, zones, feed).add_argument(
+    add("ingest", _ingest, zones, source).add_argument(
         "--landing", help="folder for the progress; name it again to resume"
     )
     add("curate", _curate, zones, curation).add_argument(
@@ -213,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+    stream.add_argument("--start-from", help="raw files of a full extract, for the first run")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of input tables")

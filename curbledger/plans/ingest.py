@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbledger import storage
 from curbledger.plans.landing import ExtractOptions, Landing
 from curbledger.schemas import RAW_COLUMNS
 from curbledger.sinks.folders import Zone
@@ -36,7 +37,8 @@ def extract_snapshot(
     stayed the same throughout or, where it offers none, if a second reading finds the same data.
     """
     retry = options.paging.retry
-    for pass_no in range(options.max_passes):
+    resumed_pass = max(len(storage.find(spark, folder, "pass-*")) - 1, 0)
+    for pass_no in range(resumed_pass, resumed_pass + options.max_passes):
         revision = retry.run("revision check", endpoint.revision)
         landing = open_landing(spark, folder, revision, pass_no)
         unchanged = True

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from curbledger import storage
 
 _LOAD_PREFIX = "load-"
+_LOADS = _LOAD_PREFIX + "[0-9]" * 8
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -48,7 +49,7 @@ class Zone:
 
     def replace(self, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
-        names = storage.find(self.spark, self.folder, f"{_LOAD_PREFIX}*")
+        names = storage.find(self.spark, self.folder, _LOADS)
         number = int(names[-1].removeprefix(_LOAD_PREFIX)) + 1 if names else 1
         return write_folder(rows, f"{self.folder}/{_LOAD_PREFIX}{number:08d}", max_rows_per_file)
 
@@ -65,17 +66,17 @@ class Zone:
     def unused_loads(self) -> list[str]:
         """The folders of earlier and failed loads, which can be expired."""
         current = max(self._complete_loads(), default="")
-        names = storage.find(self.spark, self.folder, f"{_LOAD_PREFIX}*")
+        names = storage.find(self.spark, self.folder, _LOADS)
         return [load for name in names if (load := f"{self.folder}/{name}") < current]
 
     def _complete_loads(self) -> list[str]:
-        markers = storage.find(self.spark, self.folder, f"{_LOAD_PREFIX}*/{_COMPLETE}")
+        markers = storage.find(self.spark, self.folder, f"{_LOADS}/{_COMPLETE}")
         return [f"{self.folder}/{marker.partition('/')[0]}" for marker in markers]
 
 
 def current_loads(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
     """For each loaded zone in ``folder`` named ``prefix`` plus a label, label and current load."""
-    markers = storage.find(spark, folder, f"{prefix}*/{_LOAD_PREFIX}*/{_COMPLETE}")
+    markers = storage.find(spark, folder, f"{prefix}*/{_LOADS}/{_COMPLETE}")
     parts = (marker.split("/") for marker in markers)
     return {zone.removeprefix(prefix): f"{folder}/{zone}/{load}" for zone, load, _ in parts}
 

@@ -42,6 +42,7 @@ class HttpEndpoint(Endpoint):
         url: Address of the resource, with any further query parameters.
         sort_key: A unique field. Without an order, pages can repeat or miss records.
         id_field: The numeric field that supplies ``record_id``, if there is one.
+        revision_header: The response header that changes exactly when the feed does, if any.
         headers: Sent with every request, for example an access token.
         timeout_seconds: How long a silent server is waited for.
     """
@@ -49,6 +50,7 @@ class HttpEndpoint(Endpoint):
     url: str
     sort_key: str
     id_field: str | None = None
+    revision_header: str | None = "Last-Modified"
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 300.0
 
@@ -62,8 +64,10 @@ class HttpEndpoint(Endpoint):
         return pa.table([ids, payloads], schema=PAGE_SCHEMA)
 
     def revision(self) -> str | None:
+        if not self.revision_header:
+            return None
         with self._open(offset=0, limit=1) as response:
-            return response.headers.get("Last-Modified")
+            return response.headers.get(self.revision_header)
 
     def _open(self, offset: int, limit: int):
         paging = {"$limit": limit, "$offset": offset, "$order": self.sort_key}

@@ -2,7 +2,7 @@ import pytest
 
 from curbledger.cli import main, named_queries
 from curbledger.definitions import sql_definition
-from tests.support import assert_matches_sql, update, update_frame, values
+from tests.support import assert_matches_sql, raw_frame, request, update, update_frame, values
 
 
 def zones(workspace):
@@ -43,11 +43,13 @@ def test_a_skipped_stage_is_noticed_and_old_loads_are_listed(workspace, odd_dir,
 
 def test_a_stream_goes_on_in_a_session_with_an_empty_catalog(spark, workspace, odd_dir):
     inbox, table = workspace.folder("inbox"), f"{workspace.namespace}_updates_to_main.requests"
-    for number in (1, 2):
+    command = ["stream", "updates-to-main", *zones(workspace), "--inbox", inbox, "--rules", odd_dir]
+    raw_frame(spark, request(request_id="0")).write.parquet(workspace.folder("extract"))
+    for number, options in enumerate([["--start-from", workspace.folder("extract")], []], start=1):
         update_frame(spark, update(number, request_id=str(number))).write.parquet(inbox, "append")
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        main(["stream", "updates-to-main", *zones(workspace), "--inbox", inbox, "--rules", odd_dir])
-    assert values(spark.table(table), "request_id") == ["1", "2"]
+        spark.sql(f"DROP DATABASE IF EXISTS {table.partition('.')[0]} CASCADE")
+        main([*command, *options])
+    assert values(spark.table(table), "request_id") == ["0", "1", "2"]
 
 
 def test_a_query_is_written_where_asked(spark, workspace, odd_dir):

@@ -90,10 +90,12 @@ def test_a_feed_that_changes_midway_is_extracted_in_one_state(tmp_path, run_inge
     assert values(raw, "record_id", "status_desc") == [(n, "Closed") for n in range(16)]
 
 
-def test_a_feed_that_never_settles_is_an_error(tmp_path, run_ingest):
-    states = tuple(ListEndpoint(numbered_records([n])) for n in range(20))
+def test_a_restless_feed_is_an_error_until_it_settles(tmp_path, run_ingest):
+    states = tuple(ListEndpoint(numbered_records([n])) for n in range(10))
+    endpoint = ShiftingEndpoint(states, tmp_path / "tally", tells_revision=False)
     with pytest.raises(UnsettledFeedError):
-        run_ingest(ShiftingEndpoint(states, tmp_path / "tally", tells_revision=False))
+        run_ingest(endpoint)
+    assert values(run_ingest(endpoint), "record_id") == [9]
 
 
 def test_raw_files_are_bounded(spark, layout):
