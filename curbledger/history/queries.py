@@ -46,7 +46,8 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     current.start_from(data.table("raw_requests"))
     main = MainTable.within(workspace)
     main.replace(curate(current.read(), data.rules))
-    return apply_and_report(main, current.merge(data.table("request_updates")), data.rules)
+    changes = current.merge_tracked(data.table("request_updates"))
+    return apply_and_report(main, changes, data.rules)
 
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:

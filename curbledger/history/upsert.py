@@ -59,8 +59,12 @@ class CurrentRequests:
             raise ValueError(f"{self._table.name} has been started already")
         self._table.put(0, starting_rows(raw))
 
-    def merge(self, updates: DataFrame, batch_no: int | None = None) -> DataFrame:
-        """Merge a batch of updates and return its :func:`winning_changes`.
+    def merge(self, updates: DataFrame) -> None:
+        """Merge a batch of updates."""
+        self._table.put(self._table.next_batch_no(), winning_changes(self.read(), updates))
+
+    def merge_tracked(self, updates: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Merge a batch and return its :func:`winning_changes`, for tables derived from this one.
 
         A stream passes its own ``batch_no``, so that a repeated batch gives the same changes.
         """

@@ -1,7 +1,9 @@
 """Sort zip codes into segments with a similar mix of request types."""
 
+from decimal import Decimal
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.functions.numbers import sum_where
@@ -21,11 +23,7 @@ def segment_zips(requests: DataFrame, count: int = 4, seed: int = 0) -> DataFram
     This is k-means weighted by requests, run as joins on sparse profiles over all zip codes and
     types. Only its starting point comes from the busiest ones, where many restarts are cheap.
     """
-    counts = materialize(requests.groupBy(_ZIP, "type_desc").count())
-    zips = counts.groupBy(_ZIP).agg(F.sum("count").alias("requests"))
-    profiles = materialize(
-        counts.join(zips, _ZIP).withColumn("share", F.col("count") / F.col("requests"))
-    )
+    profiles = _profiles(requests)
     assignment = _starting_segments(profiles, count, seed)
     own, nearest = F.col("own"), F.col("nearest")
     for _ in range(_MAX_PASSES):
@@ -48,7 +46,19 @@ def segment_zips(requests: DataFrame, count: int = 4, seed: int = 0) -> DataFram
     return _numbered(measured)
 
 
+def _profiles(requests: DataFrame) -> DataFrame:
+    """A row per zip code and type: its ``count``, and its ``share`` of the code's ``requests``."""
+    return materialize(
+        requests.groupBy(_ZIP, "type_desc")
+        .count()
+        .withColumn("requests", F.sum("count").over(Window.partitionBy(_ZIP)))
+        .withColumn("share", F.col("count") / F.col("requests"))
+    )
+
+
 def _starting_segments(profiles: DataFrame, count: int, seed: int) -> DataFrame:
+    """Segments for the busiest zip codes, judged by the busiest types."""
+
     def busiest(key: str, limit: int) -> DataFrame:
         totals = profiles.groupBy(key).agg(F.sum("count").alias("total"))
         return F.broadcast(totals.orderBy(F.desc("total"), key).limit(limit))
@@ -73,37 +83,35 @@ def _starting_segments(profiles: DataFrame, count: int, seed: int) -> DataFrame:
 def _measure(profiles: DataFrame, assignment: DataFrame, count: int) -> DataFrame:
     """Each zip code's squared distance to its ``own`` segment and to the ``nearest`` one."""
     names = [f"segment_{number}" for number in range(count)]
-    by_type = materialize(
-        profiles.join(assignment, _ZIP, "left")
-        .groupBy("type_desc")
-        .agg(
-            *(
-                sum_where(F.col("segment") == number, F.col("count")).alias(name)
-                for number, name in enumerate(names)
-            )
-        )
-    )
-    totals = by_type.agg(
-        *(F.struct(F.sum(name), _sum_of_squares(name)).alias(name) for name in names)
+    in_segment = (sum_where(F.col("segment") == number, F.col("count")) for number in range(count))
+    by_type = profiles.join(assignment, _ZIP, "left").groupBy("type_desc").agg(*in_segment)
+    by_type = materialize(by_type.toDF("type_desc", *names))
+    sizes, squares = by_type.agg(
+        F.array(*map(F.sum, names)), F.array(*map(_sum_of_squares, names))
     ).first()
-
-    def distance(name: str) -> Column:
-        # The types that a zip code lacks have no rows; their part is the rest of the whole.
-        size, squares = (F.lit(value or None).cast("decimal(38,0)") for value in totals[name])
-        size = size.cast("double")
-        shared = F.sum(F.pow(F.col("share") - F.col(name) / size, 2))
-        return shared + (squares - _sum_of_squares(name)) / (size * size)
-
     return (
         profiles.join(by_type, "type_desc")
         .groupBy(_ZIP, "requests")
-        .agg(F.array(*map(distance, names)).alias("distances"))
+        .agg(F.array(*map(_squared_distance, names, sizes, squares)).alias("distances"))
         .join(assignment, _ZIP, "left")
         .withColumn("own", F.get("distances", "segment"))
         .withColumn("nearest", F.array_min("distances"))
     )
 
 
+def _squared_distance(name: str, size: int | None, all_squares: Decimal | None) -> Column:
+    """Aggregate: from a zip code's profile to the segment whose counts are in the column ``name``.
+
+    The types that the zip code lacks have no rows, so their part is what remains of the segment's
+    sum of squares. That is taken in whole numbers, which puts equal profiles at exactly zero.
+    """
+    if not size:
+        return F.lit(None).cast("double")
+    present = F.sum(F.pow(F.col("share") - F.col(name) / size, 2))
+    absent = (F.lit(all_squares) - _sum_of_squares(name)) / float(size) ** 2
+    return present + absent
+
+
 def _sum_of_squares(name: str) -> Column:
     exact = F.col(name).cast("decimal(15,0)")
     return F.sum(exact * exact)

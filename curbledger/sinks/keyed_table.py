@@ -59,6 +59,7 @@ class KeyedTable:
         if not spark.catalog.tableExists(name):
             stored_schema = schema_of(schema, write_no=LONG, batch_no=LONG, is_full=BooleanType())
             layout = [
+                # In this mode a partition is written aside and then moved into place.
                 "OPTIONS (partitionOverwriteMode 'dynamic')",
                 "PARTITIONED BY (write_no, batch_no, is_full)",
                 f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS",

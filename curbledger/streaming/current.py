@@ -72,7 +72,7 @@ class LiveMainTable(BatchwiseJob):
 
     def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
         # Batch 0 of the current requests is the starting extract.
-        apply_changes(self._main, self._current.merge(rows, batch_no + 1), self._rules)
+        apply_changes(self._main, self._current.merge_tracked(rows, batch_no + 1), self._rules)
 
 
 class LiveMonthlySummary(BatchwiseJob):
@@ -93,7 +93,7 @@ class LiveMonthlySummary(BatchwiseJob):
         return self._summaries.read_last().select("*", mean).drop("duration_days")
 
     def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        changes = self._current.merge(rows, batch_no)
+        changes = self._current.merge_tracked(rows, batch_no)
         sign = F.col("sign")
         differences = curate(signed_rows(changes), self._rules, keep=["sign"]).select(
             *MONTH_AND_CHANNEL,

@@ -9,13 +9,13 @@ from curbledger.functions.dates import wall_clock
 from curbledger.functions.flags import OPEN, has_status
 from curbledger.operators.curate import fold_status
 from curbledger.operators.lookup import Lookup
-from curbledger.schemas import TEXT, TIME, schema_of
+from curbledger.schemas import LONG, TEXT, TIME, schema_of
 from curbledger.sinks.folders import BatchFolders
 from curbledger.storage import Workspace
 from curbledger.streaming.job import BatchwiseJob
 
 _ALERT_SCHEMA = schema_of(request_id=TEXT, type_desc=TEXT, first_seen_at=TIME, due_at=TIME)
-_WATCH_SCHEMA = schema_of(_ALERT_SCHEMA, settled_at=TIME, last_seen_at=TIME)
+_WATCH_SCHEMA = schema_of(_ALERT_SCHEMA, rows_seen=LONG, settled_at=TIME, last_seen_at=TIME)
 _CLOCK_SCHEMA = schema_of(clock=TIME, previous_clock=TIME)
 
 
@@ -50,6 +50,7 @@ class OverdueAlerts(BatchwiseJob):
             .agg(
                 F.min_by("type_desc", F.struct(delivered, "update_id")).alias("type_desc"),
                 F.min(delivered).alias("first_seen_at"),
+                F.count("*").alias("rows_seen"),
                 F.min(F.when(~has_status(OPEN), delivered)).alias("settled_at"),
                 F.max(delivered).alias("last_seen_at"),
             )
@@ -63,11 +64,11 @@ class OverdueAlerts(BatchwiseJob):
         alerts = (
             self._notes.read()
             .where(F.isnotnull("request_id") & (due_at >= previous_clock) & (due_at < clock))
-            .groupBy(_ALERT_SCHEMA.names)
-            .agg(F.min(settled_at).alias("settled_at"))
+            .groupBy("request_id", "first_seen_at", "due_at")
+            .agg(*(F.max_by(name, "rows_seen").alias(name) for name in ("type_desc", "settled_at")))
             .where(settled_at.isNull() | (settled_at > due_at))
         )
-        self._alerts.write(batch_no, alerts.drop("settled_at"))
+        self._alerts.write(batch_no, alerts.select(_ALERT_SCHEMA.names))
 
     def _advance_clock(self, notes: DataFrame, batch_no: int) -> tuple[Column, Column]:
         """Store the clock, and return its readings before and after this batch."""

@@ -61,7 +61,7 @@ def test_only_months_with_a_visible_change_are_rewritten(spark, workspace):
     current.start_from(raw_frame(spark, *(request(**of_month(month)) for month in (1, 2, 3))))
     main = MainTable.within(workspace)
     main.replace(curate(current.read(), RULES))
-    changes = current.merge(
+    changes = current.merge_tracked(
         update_frame(
             spark,
             update(1, **of_month(1), status_desc="Resolved"),

@@ -120,3 +120,14 @@ def test_the_deadline_is_inclusive_and_an_alert_is_final(spark, workspace):
     job = OverdueAlerts(workspace, RULES.statuses)
     alerts = replay(update_frame(spark, *updates), F.col("update_id"), job, batches=7)
     assert values(alerts, "request_id") == ["silent", "too late"]
+
+
+def test_a_first_delivery_that_is_split_gives_one_alert(spark, workspace):
+    updates = update_frame(
+        spark,
+        update(9, "2024-03-01", status_desc="Open", type_desc="read first"),
+        update(8, "2024-03-01", status_desc="Open", type_desc="numbered first"),
+        update(7, "2024-04-01", request_id=None),
+    )
+    alerts = replay(updates, -F.col("update_id"), OverdueAlerts(workspace, RULES.statuses))
+    assert values(alerts, "type_desc") == ["numbered first"]
