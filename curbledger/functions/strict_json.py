@@ -35,15 +35,28 @@ def object_keys(text: Column) -> Column:
     return F.array_distinct(F.map_keys(_parse_members(text)))
 
 
-def object_value_types(text: Column) -> Column:
-    """``(field_name, value_type)`` for each top-level name; null if ``text`` is no JSON object."""
-    members = _let(F.map_entries(_parse_members(_tag_strings(text))), _last_of_each_name)
-    return F.transform(
-        members,
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(len(_STRING_TAG) + 1)).alias("field_name"),
-            _value_type(member["value"]).alias("value_type"),
-        ),
+def object_members(text: Column) -> Column:
+    """One member per top-level name of a JSON object; null if ``text`` is anything else.
+
+    Read a member with :func:`member_name` and :func:`member_type`.
+    """
+    return _let(F.map_entries(_parse_members(_tag_strings(text))), _last_of_each_name)
+
+
+def member_name(member: Column) -> Column:
+    return F.substr(member["key"], F.lit(len(_STRING_TAG) + 1))
+
+
+def member_type(member: Column) -> Column:
+    """The JSON type of a member's value."""
+    value = member["value"]
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
@@ -93,17 +106,6 @@ def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1')
 
 
-def _value_type(tagged_value: Column) -> Column:
-    return (
-        F.when(tagged_value.isNull(), "null")
-        .when(tagged_value.startswith(_STRING_TAG), "string")
-        .when(tagged_value.startswith("{"), "object")
-        .when(tagged_value.startswith("["), "array")
-        .when(tagged_value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
 def _last_of_each_name(members: Column) -> Column:
     names, count = members["key"], F.size(members)
     last_ones = F.filter(

@@ -62,6 +62,7 @@ def _extrapolate(history: np.ndarray, horizon_days: int) -> list[float | None]:
     """Expected counts for the days after ``history``. Recent days weigh more, storms are capped."""
     if not len(history):
         return [None] * horizon_days
+    history = _since_last_long_silence(history)
     days = np.arange(-len(history), horizon_days)
     past, future = np.split(_design(days), [len(history)])
     recency = 0.5 ** (-days[: len(history)] / _HALF_LIFE_DAYS)
@@ -76,6 +77,13 @@ def _extrapolate(history: np.ndarray, horizon_days: int) -> list[float | None]:
     return np.exp(future @ effects).tolist()
 
 
+def _since_last_long_silence(history: np.ndarray) -> np.ndarray:
+    """One misdated request must not add decades of empty days, which would look like growth."""
+    active_days = np.flatnonzero(history)
+    restarts = active_days[1:][np.diff(active_days) > _DAYS_PER_YEAR]
+    return history[restarts.max(initial=0) :]
+
+
 def _design(days: np.ndarray) -> np.ndarray:
     """Level and weekdays; trend and season only where a year of history can tell them apart."""
     columns = [np.ones(len(days)), *(days % 7 == weekday for weekday in range(7))]

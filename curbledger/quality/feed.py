@@ -42,13 +42,14 @@ def schema_drift(feed: DataFrame) -> DataFrame:
 
     A declared field that never occurs is listed with the type ``absent``.
     """
-    typed = with_parsed_column(feed, "members", strict_json.object_value_types(F.col("payload")))
-    members = typed.dropna(subset="members").select(
+    parsed = with_parsed_column(feed, "members", strict_json.object_members(F.col("payload")))
+    members = parsed.dropna(subset="members").select(
         "record_id", F.posexplode_outer("members").alias("index", "member")
     )
+    name, kind = strict_json.member_name(F.col("member")), strict_json.member_type(F.col("member"))
     # Counting each record at its first member gives the total without a second parse.
     counts = materialize(
-        members.groupBy("member.field_name", "member.value_type").agg(
+        members.groupBy(name.alias("field_name"), kind.alias("value_type")).agg(
             F.count("*").alias("records"),
             F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("first_members"),
             F.min("record_id").alias("first_record_id"),

@@ -1,6 +1,6 @@
 """Models are judged on held-out rows, and groupings against the best possible one."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -130,6 +130,15 @@ def test_the_forecast_beats_the_recent_mean_and_ignores_the_future(spark, large_
     assert blind == pytest.approx(sorted(forecast.forecast_requests))
 
 
+def test_a_storm_and_a_misdated_request_do_not_bend_the_forecast(spark):
+    start = date(2024, 3, 1)
+    days = [start - timedelta(back) for back in range(1, 731)] * 10
+    days += [date(2024, 2, 27)] * 500 + [date(1970, 1, 1)]
+    requests = curated_frame(spark, *(request(created_date=str(day)) for day in days))
+    forecast = values(forecast_volume(requests, start), "forecast_requests")
+    assert forecast == pytest.approx([10] * 28, rel=0.05)
+
+
 def test_planted_entry_errors_stand_out(spark, large_sample_dir):
     requests = Dataset(spark, large_sample_dir).curated()
     common_type = requests.agg(F.mode("type_desc")).first()[0]
