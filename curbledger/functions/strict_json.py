@@ -2,7 +2,8 @@
 
 ``from_json`` alone stops after the first value, so it takes ``{"a": 1} junk`` for a record. The
 text is therefore parsed as the first item of an array that ends with a known marker: anything
-extra or missing breaks the array or displaces the marker.
+extra or missing breaks the array or displaces the marker. That array lies in an object, because
+only for an object does Spark report that it has skipped over a syntax error.
 """
 
 import json
@@ -12,7 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
+_FAULT = "envelope_fault"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": "100000",
+    "columnNameOfCorruptRecord": _FAULT,
+}
 _END_MARKER = "\x03end of text\x03"
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -82,13 +89,14 @@ def array_objects(text: Column) -> Column:
 def _parse_whole(
     text: Column, kind: DataType, marker: object, marker_text: Callable[[Column], Column]
 ) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(marker)}]"))
-    return _let(
-        F.from_json(wrapped, ArrayType(kind), _OPTIONS),
-        lambda items: F.when(
-            (F.size(items) == 2) & (marker_text(F.get(items, 1)) == _END_MARKER), F.get(items, 0)
-        ),
-    )
+    def only_item(envelope: Column) -> Column:
+        items = envelope["envelope_items"]
+        is_intact = (F.size(items) == 2) & (marker_text(F.get(items, 1)) == _END_MARKER)
+        return F.when(envelope[_FAULT].isNull() & is_intact, F.get(items, 0))
+
+    wrapped = F.concat(F.lit('{"envelope_items":['), text, F.lit(f",{json.dumps(marker)}]}}"))
+    schema = StructType().add("envelope_items", ArrayType(kind)).add(_FAULT, StringType())
+    return _let(F.from_json(wrapped, schema, _OPTIONS), only_item)
 
 
 def _parse_members(text: Column) -> Column:

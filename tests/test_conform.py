@@ -26,6 +26,7 @@ NOT_ONE_OBJECT = [
     '{"sr_number":"1",}',
     "{'sr_number':'1'}",
     '{"sr_number":NaN}',
+    '{"sr_number":"1","sr_number":"2 ,"":3}',
     '{"sr_number":"line\nbreak"}',
     '{"other":"\\x","sr_number":"1"}',
 ]
