@@ -27,7 +27,7 @@ def place_centers(rows: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
 
     In each pass Spark assigns all points to the present centers and sums them up in rings and
     sectors around each. The summary has a few thousand cells whatever the input, and it keeps
-    far points apart, so k-means with many restarts on it proposes the next centers. About three
+    far points apart, so a thorough k-means search on it proposes the next centers. About three
     passes reach centers that a proposal improves by less than one percent.
     """
     x, y = F.col("location_x"), F.col("location_y")

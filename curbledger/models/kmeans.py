@@ -1,8 +1,11 @@
 """Weighted k-means on a summary of fixed size. Spark then checks and refines on all the data."""
 
+from functools import partial
+
 import numpy as np
 
-_RESTARTS = 24
+_RESTARTS = 4
+_SWAPS = 48
 _MAX_STEPS = 100
 _MIN_GAIN = 1e-4
 
@@ -10,7 +13,7 @@ _MIN_GAIN = 1e-4
 def best_centers(
     points: np.ndarray, weights: np.ndarray, count: int, seed: int, start: np.ndarray | None = None
 ) -> np.ndarray:
-    """The cheapest of several runs, one of them from ``start``.
+    """The cheapest of a few runs, one of them from ``start``, improved by moving single centers.
 
     There are fewer than ``count`` centers only if there are fewer different points.
     """
@@ -18,7 +21,12 @@ def best_centers(
     firsts = random.choice(len(points), _RESTARTS, p=weights / weights.sum())
     starts = [points[[first]] for first in firsts] + ([] if start is None else [start])
     runs = (_improve(points, weights, centers, count, random) for centers in starts)
-    return min(runs, key=lambda centers: cost(points, weights, centers))
+    cost_of = partial(cost, points, weights)
+    best = min(runs, key=cost_of)
+    for swap in range(_SWAPS if len(best) > 1 else 0):
+        others = np.delete(best, swap % len(best), axis=0)
+        best = min(best, _improve(points, weights, others, count, random), key=cost_of)
+    return best
 
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:

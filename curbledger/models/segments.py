@@ -21,7 +21,7 @@ def segment_zips(requests: DataFrame, count: int = 4, seed: int = 0) -> DataFram
     """Each zip code's segment, and the distance from its mix of types to the segment's.
 
     This is k-means weighted by requests, run as joins on sparse profiles over all zip codes and
-    types. Only its starting point comes from the busiest ones, where many restarts are cheap.
+    types. Only its starting point comes from the busiest ones, where a thorough search is cheap.
     """
     profiles = _profiles(requests)
     assignment = _starting_segments(profiles, count, seed)
