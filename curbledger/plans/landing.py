@@ -64,7 +64,7 @@ class Landing:
             wave = f"{self.folder}/{_WAVE_PREFIX}{start}-{start + pages * paging.page_size}"
             Zone(self.spark, wave).replace(_typed(records, options.strict))
         if pages == remaining:
-            storage.create_marker(self.spark, f"{self.folder}/{_FINISHED}")
+            storage.write_text(self.spark, f"{self.folder}/{_FINISHED}")
 
     def read(self) -> DataFrame:
         """The landed records: raw columns where ``is_record`` holds, else the ``payload``."""

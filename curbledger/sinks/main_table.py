@@ -1,5 +1,6 @@
 """The published table: partitioned by month and clustered by channel."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -19,6 +20,9 @@ MAIN_SCHEMA = schema_of(CURATED_SCHEMA, partition_month=DateType())
 _ROW_ORDER = (PARTITION, "method_received", "created_date")
 _LOAD_PREFIX = "load"
 
+# For the first day of each month, the name of the load that holds its files.
+Version = dict[date, str]
+
 
 def with_partition_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PARTITION, month_start(F.col("created_date")))
@@ -38,9 +42,10 @@ def cluster_by_channel(rows: DataFrame) -> DataFrame:
 class MainTable:
     """A catalog table whose files are never changed once written.
 
-    Each write goes to a new load folder under ``location``, and the catalog is pointed there only
-    when it is complete. So a failed write leaves the table as it was, and running queries keep
-    their files. :meth:`unused_loads` names the folders that can be expired.
+    Each write goes to a new load folder under ``location``. Only when it is complete does a small
+    version file say which load holds each month, and the catalog is pointed there. So a failed
+    write leaves the table as it was, running queries keep their files, and the table can be found
+    again without a lasting catalog.
     """
 
     spark: SparkSession
@@ -56,42 +61,47 @@ class MainTable:
         """Create the table from the curated ``rows``, or replace all of its content."""
         self.switch_to(self.write_load(rows))
 
-    def write_load(self, rows: DataFrame) -> str:
-        """Write curated ``rows`` to a new load folder, not yet visible, and return its path."""
-        load = storage.qualified(self.spark, f"{self.location}/{storage.unique_name(_LOAD_PREFIX)}")
-        laid_out = cluster_by_channel(with_partition_month(rows.select(*CURATED_COLUMNS)))
-        laid_out.write.partitionBy(PARTITION).parquet(load)
-        return load
-
-    def switch_to(self, load: str) -> None:
-        """Make a load folder the table's content. With an earlier full load this rolls back.
-
-        The table is built under another name first and is absent only during the rename.
-        """
-        incoming = f"{self.name}_incoming"
-        catalog.register(self.spark, incoming, load, MAIN_SCHEMA, [f"PARTITIONED BY ({PARTITION})"])
-        self._add_months(incoming, self._months_in(load), load)
-        catalog.unregister(self.spark, self.name)
-        self._alter(incoming, f"RENAME TO {catalog.quote_name(self.name)}")
-
     def replace_months(self, rows: DataFrame, months: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``months``; a month without rows leaves the table."""
         months = set(months)
         if not months:
             return
-        load = self.write_load(rows)
-        written, present = self._months_in(load), self.months()
-        if written - months:
-            raise ValueError(f"rows lie outside the months to replace: {sorted(written - months)}")
-        self._add_months(self.name, written - present, load)
-        for month in sorted(written & present):
-            self._alter(self.name, f"{_partition(month)} SET {_location(load, month)}")
-        for month in sorted(months - written):
-            self._alter(self.name, f"DROP IF EXISTS {_partition(month)}")
-        self.spark.catalog.refreshTable(self.name)
+        written = self.write_load(rows)
+        if strays := written.keys() - months:
+            raise ValueError(f"rows lie outside the months to replace: {sorted(strays)}")
+        kept = {month: load for month, load in self.version().items() if month not in months}
+        self.switch_to(kept | written)
+
+    def write_load(self, rows: DataFrame) -> Version:
+        """Write curated ``rows`` to a new load folder, not yet visible, and return its months."""
+        load = storage.unique_name(_LOAD_PREFIX)
+        laid_out = cluster_by_channel(with_partition_month(rows.select(*CURATED_COLUMNS)))
+        laid_out.write.partitionBy(PARTITION).parquet(f"{self.location}/{load}")
+        folders = storage.find(self.spark, f"{self.location}/{load}", f"{PARTITION}=*")
+        return {date.fromisoformat(folder.partition("=")[2]): load for folder in folders}
+
+    def switch_to(self, version: Version) -> None:
+        """Make ``version`` the table's content. ``switch_to(version(back=1))`` rolls back."""
+        number = max(self._version_numbers(), default=0) + 1
+        text = json.dumps({str(month): load for month, load in sorted(version.items())}, indent=0)
+        storage.write_text(self.spark, self._version_file(number), text)
+        self._register(version)
+
+    def is_published(self) -> bool:
+        return bool(self._version_numbers())
+
+    def version(self, back: int = 0) -> Version:
+        """The months that the table has, or that it had ``back`` switches ago."""
+        numbers = self._version_numbers()
+        if len(numbers) <= back:
+            raise FileNotFoundError(f"{self.location} has only {len(numbers)} published versions")
+        loads = json.loads(storage.read_text(self.spark, self._version_file(numbers[-1 - back])))
+        return {date.fromisoformat(month): load for month, load in loads.items()}
 
     def read(self) -> DataFrame:
         """All rows, with ``partition_month`` as the last column."""
+        if not self.spark.catalog.tableExists(self.name):
+            self._register(self.version())
         return self.spark.table(self.name)
 
     def read_range(self, start: datetime, end: datetime, channel: str | None = None) -> DataFrame:
@@ -107,42 +117,30 @@ class MainTable:
             wanted &= F.col("method_received") == channel
         return self.read().where(wanted).drop(PARTITION)
 
-    def months(self) -> set[date]:
-        """The first days of the months that the table has."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {catalog.quote_name(self.name)}").collect()
-        return {_month_of(row.partition) for row in partitions}
-
     def unused_loads(self) -> list[str]:
-        """Load folders to which no partition points. Ask only while no write is running."""
-        in_use = {self._folder_of(month).split("/")[-2] for month in self.months()}
-        names = storage.find(self.spark, self.location, f"{_LOAD_PREFIX}*")
+        """Load folders that no month needs. Ask only after a write has succeeded."""
+        in_use = set(self.version().values())
+        names = storage.find(self.spark, self.location, f"{_LOAD_PREFIX}_*")
         return [f"{self.location}/{name}" for name in names if name not in in_use]
 
-    def _folder_of(self, month: date) -> str:
-        facts = self.spark.sql(
-            f"DESCRIBE EXTENDED {catalog.quote_name(self.name)} {_partition(month)}"
-        ).collect()
-        return next(fact.data_type for fact in facts if fact.col_name == "Location")
-
-    def _months_in(self, load: str) -> set[date]:
-        return {_month_of(name) for name in storage.find(self.spark, load, f"{PARTITION}=*")}
-
-    def _add_months(self, table: str, months: set[date], load: str) -> None:
-        if months:
-            partitions = (f"{_partition(m)} {_location(load, m)}" for m in sorted(months))
-            self._alter(table, f"ADD {' '.join(partitions)}")
-
-    def _alter(self, table: str, action: str) -> None:
-        self.spark.sql(f"ALTER TABLE {catalog.quote_name(table)} {action}")
-
-
-def _partition(month: date) -> str:
-    return f"PARTITION ({PARTITION} = '{month}')"
-
-
-def _location(load: str, month: date) -> str:
-    return "LOCATION " + catalog.quote_text(f"{load}/{PARTITION}={month}")
-
-
-def _month_of(partition_name: str) -> date:
-    return date.fromisoformat(partition_name.partition("=")[2])
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/versions/{number}.json"
+
+    def _version_numbers(self) -> list[int]:
+        names = storage.find(self.spark, f"{self.location}/versions", "*.json")
+        return sorted(int(name.removesuffix(".json")) for name in names)
+
+    def _register(self, version: Version) -> None:
+        """The table is built under another name first, and is absent only during the rename."""
+        root, incoming = storage.qualified(self.spark, self.location), f"{self.name}_incoming"
+        catalog.register(self.spark, incoming, root, MAIN_SCHEMA, [f"PARTITIONED BY ({PARTITION})"])
+        partitions = [
+            f"PARTITION ({PARTITION} = '{month}') "
+            f"LOCATION {catalog.quote_text(f'{root}/{load}/{PARTITION}={month}')}"
+            for month, load in version.items()
+        ]
+        alter = f"ALTER TABLE {catalog.quote_name(incoming)}"
+        if partitions:
+            self.spark.sql(f"{alter} ADD {' '.join(partitions)}")
+        catalog.unregister(self.spark, self.name)
+        self.spark.sql(f"{alter} RENAME TO {catalog.quote_name(self.name)}")

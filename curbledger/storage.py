@@ -6,7 +6,7 @@ Paths go through Hadoop's file system layer, so any scheme that Spark can write
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -121,18 +121,27 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. Having no content, it cannot be half written."""
+def write_text(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small new file. It is written under another name first, so it appears whole."""
+    draft = f"{location.rpartition('/')[0]}/{unique_name('_draft')}"
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
-    file_system.create(path).close()
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to ``target``, creating the parent folders of ``target``."""
+    """Rename ``source`` to the new path ``target``, creating its parent folders."""
     file_system, source_path = _resolve(spark, source)
     _, target_path = _resolve(spark, target)
     file_system.mkdirs(target_path.getParent())
-    if not file_system.rename(source_path, target_path):
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
         raise OSError(f"could not move {source} to {target}")
 
 

@@ -63,7 +63,7 @@ class LiveMainTable(BatchwiseJob):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job, first building the table from the current requests if it is absent."""
-        if not self.spark.catalog.tableExists(self._main.name):
+        if not self._main.is_published():
             self._publish_all()
         return super().start(stream, interval)
 

@@ -77,7 +77,7 @@ def test_only_months_with_a_visible_change_are_rewritten(spark, workspace):
         (0, 1, 1, 0, True),
     ]
     apply_changes(main, changes, RULES)
-    assert main.months() == {date(2024, 1, 1), date(2024, 4, 1)}
+    assert set(main.version()) == {date(2024, 1, 1), date(2024, 4, 1)}
     assert values(main.read(), "request_id") == ["SR-1", "SR-3"]
 
 

@@ -68,7 +68,7 @@ def test_components_across_many_chunks(spark, graph):
 
 def test_scratch_data_lies_under_the_configured_folder(spark):
     with storage.temporary_folder(spark, "trial") as folder:
-        storage.create_marker(spark, f"{folder}/marker")
+        storage.write_text(spark, f"{folder}/marker")
         assert spark.conf.get("spark.checkpoint.dir") in folder and storage.exists(spark, folder)
     assert not storage.exists(spark, folder)
 

@@ -59,9 +59,9 @@ def test_a_managed_table_is_never_dropped(spark, workspace, main):
 
 def test_a_new_load_hides_all_of_the_old_one_until_rolled_back(spark, main):
     main.replace(created_in(spark, APRIL))
-    assert values(main.read(), "partition_month") == [APRIL] and main.months() == {APRIL}
-    (old_load,) = main.unused_loads()
-    main.switch_to(old_load)
+    assert values(main.read(), "partition_month") == [APRIL] and set(main.version()) == {APRIL}
+    assert len(main.unused_loads()) == 1
+    main.switch_to(main.version(back=1))
     assert values(main.read(), "partition_month") == [JANUARY, FEBRUARY, MARCH]
 
 
@@ -79,7 +79,7 @@ def test_replacing_months_leaves_the_files_of_the_others(spark, main):
     untouched = files_of(JANUARY)
     main.replace_months(created_in(spark, MARCH, APRIL, request_id="new"), [FEBRUARY, MARCH, APRIL])
     assert files_of(JANUARY) == untouched
-    assert main.months() == {JANUARY, MARCH, APRIL} and main.unused_loads() == []
+    assert set(main.version()) == {JANUARY, MARCH, APRIL} and main.unused_loads() == []
     assert values(main.read(), "month", "request_id") == [
         ("April", "new"),
         ("January", "SR-1"),
@@ -89,6 +89,12 @@ def test_replacing_months_leaves_the_files_of_the_others(spark, main):
         main.replace_months(created_in(spark, JANUARY), [MARCH])
 
 
+def test_the_main_table_outlives_its_catalog(spark, main):
+    main.replace_months(created_in(spark, APRIL), [FEBRUARY, APRIL])
+    spark.sql(f"DROP DATABASE {main.name.partition('.')[0]} CASCADE")
+    assert values(main.read(), "partition_month") == [JANUARY, MARCH, APRIL]
+
+
 def test_a_range_is_half_open_and_reads_only_its_months(main):
     rows = main.read_range(at("2024-01-01 00:01"), at("2024-03-01"), "phone")
     assert tuple(rows.columns) == CURATED_COLUMNS and values(rows, "month") == ["February"]
