@@ -25,7 +25,7 @@ def is_missing(name: str) -> Column:
 
 
 def any_missing(names: Iterable[str]) -> Column:
-    return reduce(or_, map(is_missing, names))
+    return reduce(or_, map(is_missing, names), F.lit(False))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

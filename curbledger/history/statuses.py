@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.functions import dates
+from curbledger.functions.flags import any_missing
 from curbledger.functions.numbers import floor_div
 from curbledger.operators.curate import fold_status
 from curbledger.operators.lookup import Lookup
@@ -26,8 +27,9 @@ def status_periods(updates: DataFrame, statuses: Lookup) -> DataFrame:
     runs = _runs_within_hours(_observations(updates, statuses))
     following = F.coalesce("next_in_hour", "next_after_hour")
     goes_on = (F.col("run_no") == 1) & F.col("continues")
+    # Every run has its hour. A left join lets Spark compute the runs once for both sides.
     return (
-        runs.join(_links_between_hours(runs), _SLICE)
+        runs.join(_links_between_hours(runs), _SLICE, "left")
         .where(~goes_on)
         .select(
             "request_id",
@@ -77,7 +79,7 @@ def weekly_known_counts(updates: DataFrame, statuses: Lookup) -> DataFrame:
     last_week = updates.agg(F.max(floor_div(since_anchor, week_micros))).scalar()
     of_request = Window.partitionBy("request_id").orderBy("week")
     stays = (
-        fold_status(updates.dropna(subset="request_id"), statuses)
+        fold_status(updates.where(F.isnotnull("request_id")), statuses)
         .groupBy("request_id", (-floor_div(-since_anchor, week_micros)).alias("week"))
         .agg(F.max(F.struct("updated_date", "update_id", "status_desc")).alias("newest"))
         .withColumn("status", F.max("newest").over(of_request)["status_desc"])
@@ -104,7 +106,7 @@ def _report_time(week: Column) -> Column:
 
 def _observations(updates: DataFrame, statuses: Lookup) -> DataFrame:
     """One status per request and time: that of the last update which speaks of them."""
-    usable = updates.dropna(subset=["request_id", "status_desc", "updated_date"])
+    usable = updates.where(~any_missing(["request_id", "status_desc", "updated_date"]))
     return (
         fold_status(usable, statuses)
         .groupBy("request_id", F.col("updated_date").alias("valid_from"))
@@ -130,8 +132,10 @@ def _runs_within_hours(observations: DataFrame) -> DataFrame:
 
 
 def _links_between_hours(runs: DataFrame) -> DataFrame:
-    """For each hour of a request: whether its first run ``continues`` an earlier one, the
-    ``shift`` from its run numbers to period numbers, and the first period that starts after it.
+    """How each hour of a request fits between the others.
+
+    ``continues`` tells whether its first run goes on from an earlier hour, ``shift`` turns its run
+    numbers into period numbers, and ``next_after_hour`` is the first period that starts later.
     """
     hours = runs.groupBy(*_SLICE).agg(
         F.count("*").alias("runs"),

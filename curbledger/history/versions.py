@@ -26,7 +26,7 @@ def delivered_version() -> Column:
 def latest_versions(raw: DataFrame) -> DataFrame:
     """The newest row of each request in an extract, and the request's ``row_count``."""
     return (
-        raw.dropna(subset="request_id")
+        raw.where(F.isnotnull("request_id"))
         .groupBy("request_id")
         .agg(F.max(extract_version()).alias("latest"), F.count("*").alias("row_count"))
         .select("request_id", *(f"latest.{name}" for name in VALUE_COLUMNS), "row_count")
@@ -37,7 +37,7 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     """The newest delivered row of each request, batch or streaming, and its ``deliveries``."""
     values = (f"latest.{name}" for name in (*VALUE_COLUMNS, "update_id"))
     return (
-        updates.dropna(subset="request_id")
+        updates.where(F.isnotnull("request_id"))
         .groupBy("request_id")
         .agg(F.max(delivered_version()).alias("latest"), F.count("*").alias("deliveries"))
         .select("request_id", *values, "deliveries")
@@ -53,7 +53,7 @@ def extract_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     pairs = (
         old.withColumn("is_new", F.lit(False))
         .unionByName(new.withColumn("is_new", F.lit(True)))
-        .dropna(subset="request_id")
+        .where(F.isnotnull("request_id"))
         .groupBy("request_id")
         .agg(
             F.max(F.when(~is_new, extract_version())).alias("before"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbledger import schemas
 from curbledger.functions import dates
-from curbledger.functions.flags import CLOSED, has_status
+from curbledger.functions.flags import CLOSED, any_missing, has_status
 from curbledger.operators.lookup import Lookup
 
 OTHER_CHANNEL = "other"
@@ -47,7 +47,7 @@ GENTLE = CurationOptions(
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str] = schemas.RAW_COLUMNS) -> DataFrame:
     """Drop rows with a null or NaN in a required column. Empty strings stay."""
-    return rows.dropna(subset=list(required))
+    return rows.where(~any_missing(required))
 
 
 def title_case_city(rows: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 
     Hashes of the numbers are counted first, so only the few suspects are compared in full.
     """
-    keyed = raw.dropna(subset="request_id").withColumn("id_hash", F.xxhash64("request_id"))
+    keyed = raw.where(F.isnotnull("request_id")).withColumn("id_hash", F.xxhash64("request_id"))
     suspects = keyed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
     repeats = join_by_key(keyed, suspects, ["id_hash"], "semi")
     versions = repeats.groupBy(*schemas.RAW_COLUMNS).count()

@@ -22,7 +22,7 @@ def duration_percentiles(requests: DataFrame, percentiles: Mapping[str, int]) ->
 
     They are read off a histogram of whole days, so the requests of a type are never sorted.
     """
-    histogram = requests.dropna(subset=_DAYS).groupBy("type_desc", _DAYS).count()
+    histogram = requests.where(F.isnotnull(_DAYS)).groupBy("type_desc", _DAYS).count()
     of_type = Window.partitionBy("type_desc")
     ranked = histogram.withColumns(
         {
@@ -65,16 +65,24 @@ def open_aging(requests: DataFrame) -> DataFrame:
 
     Ages count up to the day on which the newest request of any status was created.
     """
-    created = F.col("created_date")
-    today = requests.agg(F.max(created)).scalar()
+    created, size = F.col("created_date"), F.col("requests")
+    days = materialize(
+        requests.groupBy(
+            created.cast("date").alias("day"),
+            F.when(has_status(OPEN), F.col("type_desc")).alias("type_desc"),
+        ).agg(
+            F.count("*").alias("requests"),
+            F.min(F.when(has_status(OPEN), F.struct(created, "request_id"))).alias("oldest"),
+        )
+    )
     return (
-        requests.where(has_status(OPEN))
-        .withColumn("age", dates.calendar_days(created, today))
+        days.withColumn("age", F.datediff(days.agg(F.max("day")).scalar(), "day"))
+        .dropna(subset="oldest")
         .groupBy("type_desc", _age_band(F.col("age")).alias("age_band"))
         .agg(
-            F.count("*").alias("open_requests"),
-            F.avg("age").alias("mean_age_days"),
-            F.min(F.struct(created, "request_id"))["request_id"].alias("oldest_request_id"),
+            F.sum(size).alias("open_requests"),
+            (F.sum(F.col("age") * size) / F.sum(size)).alias("mean_age_days"),
+            F.min("oldest")["request_id"].alias("oldest_request_id"),
         )
     )
 

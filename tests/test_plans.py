@@ -75,6 +75,11 @@ def test_a_merge_shuffles_only_the_updates(sample, workspace):
     assert shuffles(final_plan(winning_changes(current.read(), updates))) == 1
 
 
+def test_status_runs_are_computed_once(spark, sample_dir):
+    plan = final_plan(history.status_transitions(spark, sample_dir))
+    assert plan.count("request_updates.parquet") == 1
+
+
 def test_refetched_positions_are_reduced_before_the_shuffle(sample):
     plan = final_plan(winning_records(sample.table("feed_pages")))
     assert re.search(r"WindowGroupLimit .* Partial", plan) and shuffles(plan) == 1
