@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbledger import storage
+from curbledger.session import parallelism
 
 MAX_BROADCAST_SETTING = "spark.curbledger.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -72,7 +73,7 @@ def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
     """Salts in proportion to a key's share of the rows, so the table gains few copies in all."""
     most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
     frequent, total = rows.agg(most_frequent, F.count("*")).first()
-    budget = rows.sparkSession.sparkContext.defaultParallelism * _SALTS_PER_CORE
+    budget = parallelism(rows.sparkSession) * _SALTS_PER_CORE
     hot = {key: math.ceil(budget * size / total) for key, size in frequent if budget * size > total}
     if not hot:
         return F.lit(1)

@@ -1,4 +1,4 @@
-"""A session for the command line. Library callers bring their own."""
+"""Facts about a session, and a session for the command line. Library callers bring their own."""
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +13,19 @@ def start_session(name: str = "curbledger") -> SparkSession:
     """The active session, or a new one. Master, memory and catalog come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over.
+
+    A cluster that allocates executors on demand has few cores while idle, so there the number of
+    shuffle partitions counts as well.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from curbledger import storage
 from curbledger.schemas import LONG, schema_of
+from curbledger.session import parallelism
 from curbledger.sinks import catalog
 
 _BUCKETS_PREFIX = "buckets-"
@@ -48,14 +49,14 @@ class KeyedTable:
     ) -> "KeyedTable":
         """Create the table, or attach to the one that an earlier run left in ``workspace``.
 
-        A new table gets ``buckets`` buckets, by default one per core. The number is part of the
-        folder name, so the files can be registered again if the catalog does not persist.
+        A new table gets ``buckets`` buckets, by default one per parallel task. The number is part
+        of the folder name, so the files can be registered again if the catalog does not persist.
         """
         spark, name, root = workspace.spark, workspace.table_name(label), workspace.folder(label)
         earlier = storage.find(spark, root, f"{_BUCKETS_PREFIX}*")
         if earlier:
             buckets = int(earlier[0].removeprefix(_BUCKETS_PREFIX))
-        buckets = buckets or spark.sparkContext.defaultParallelism
+        buckets = buckets or parallelism(spark)
         if not spark.catalog.tableExists(name):
             stored_schema = schema_of(schema, write_no=LONG, batch_no=LONG, is_full=BooleanType())
             layout = [

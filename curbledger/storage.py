@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbledger.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _table_root: ContextVar[str | None] = ContextVar("table_root", default=None)
@@ -22,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="curbledger-"))
     return root or context.getCheckpointDir()

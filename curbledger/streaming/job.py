@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbledger.schemas import UPDATE_SCHEMA
+from curbledger.session import parallelism
 from curbledger.storage import Workspace, temporary_tables
 
 # No row is ever too late, so state grows with the requests and must not live on the heap.
@@ -43,8 +44,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
         # The first run fixes the number of state partitions for good.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with _defaults(self.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}):
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        with _defaults(self.spark, _STATE_DEFAULTS | partitions):
             return writer.start(checkpointLocation=self.workspace.folder("progress"))
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -59,15 +59,19 @@ def stream_surge_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each delivery came more than 72 hours behind the newest one seen."""
     job = LateUpdates(Workspace.scratch(spark, "lateness"))
-    return _replay_updates(Dataset(spark, data_dir), job)
+    return _replay_deliveries(Dataset(spark, data_dir), job)
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for requests that stayed open for 14 days after they were first seen."""
     data = Dataset(spark, data_dir)
     job = OverdueAlerts(Workspace.scratch(spark, "overdue"), data.lookup("status_rules"))
-    return _replay_updates(data, job)
+    return _replay_deliveries(data, job)
 
 
 def _replay_updates(data: Dataset, job: StreamJob) -> DataFrame:
+    return replay(data.table("request_updates"), F.col("update_id"), job)
+
+
+def _replay_deliveries(data: Dataset, job: StreamJob) -> DataFrame:
     return replay(data.table("request_updates"), epoch_micros(F.col("delivered_at")), job)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from curbledger import storage
 from curbledger.operators.components import connected_components
 from curbledger.operators.joins import MAX_BROADCAST_SETTING, join_by_key
+from curbledger.session import parallelism
 from tests.support import final_plan, groups_of, settings, values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -84,3 +85,9 @@ def test_a_cluster_needs_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_an_idle_cluster_is_not_taken_for_a_small_one():
+    cluster = SimpleNamespace(master="yarn", defaultParallelism=2)
+    session = SimpleNamespace(conf={"spark.sql.shuffle.partitions": "4000"}, sparkContext=cluster)
+    assert parallelism(session) == 4000
