@@ -1,6 +1,7 @@
 """Endpoints that serve a feed in slices, by offset and limit."""
 
 import json
+import re
 import urllib.parse
 import urllib.request
 from abc import ABC, abstractmethod
@@ -20,6 +21,8 @@ from curbledger.schemas import FEED_SCHEMA
 PAGE_SCHEMA = pa.schema([("record_id", pa.int64()), ("payload", pa.string())])
 
 _ARCHIVE_ROW_GROUP_BYTES = 4 * 1024 * 1024
+_ARRAY_START = re.compile(r"\s*\[\s*(?P<end>\]\s*\Z)?")
+_AFTER_ELEMENT = re.compile(r"\s*(?:,\s*|(?P<end>\]\s*\Z))")
 
 
 class Endpoint(ABC):
@@ -56,11 +59,11 @@ class HttpEndpoint(Endpoint):
 
     def fetch(self, offset: int, limit: int) -> pa.Table:
         with self._open(offset, limit) as response:
-            records = json.load(response)
-        if not isinstance(records, list):
-            raise ValueError(f"the page at offset {offset} is not a JSON array")
-        ids = [self._record_id(record) for record in records]
-        payloads = [json.dumps(record, separators=(",", ":")) for record in records]
+            body = response.read().decode("utf-8-sig")
+        ids, payloads = [], []
+        for record, text in _array_elements(body):
+            ids.append(self._record_id(record))
+            payloads.append(text)
         return pa.table([ids, payloads], schema=PAGE_SCHEMA)
 
     def revision(self) -> str | None:
@@ -128,6 +131,17 @@ class ArchiveEndpoint(Endpoint):
         return self.folder
 
 
+def _array_elements(body: str) -> Iterator[tuple[object, str]]:
+    """Each element of a JSON array with its text. Decoding a page at once takes far more memory."""
+    decoder, separator = json.JSONDecoder(), _ARRAY_START.match(body)
+    while separator and not separator["end"]:
+        element, stop = decoder.raw_decode(body, separator.end())
+        yield element, body[separator.end() : stop]
+        separator = _AFTER_ELEMENT.match(body, stop)
+    if not separator:
+        raise ValueError("the answer is not one complete JSON array")
+
+
 def _read_rows(uri: str, start: int, stop: int) -> Iterator[pa.Table]:
     """Rows ``start`` to ``stop`` of a Parquet file, touching only the row groups that hold them."""
     file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

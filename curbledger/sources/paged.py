@@ -15,6 +15,7 @@ from curbledger.sources.endpoints import Endpoint
 SCAN_SCHEMA = schema_of(schema_of(record_offset=LONG, page_offset=LONG), FEED_SCHEMA)
 
 _RECORDS_PER_BATCH = 10_000
+_MAX_OFFSET = 2**62
 
 
 class ShortPageError(RuntimeError):
@@ -52,6 +53,8 @@ def count_pages(endpoint: Endpoint, paging: Paging) -> int:
     bound = 1
     while not is_past_end(bound):
         bound *= 2
+        if bound * paging.page_size > _MAX_OFFSET:
+            raise ValueError("the feed has no end; the endpoint seems to ignore the offset")
     return bisect_left(range(bound), True, lo=bound // 2, key=is_past_end)
 
 

@@ -3,6 +3,7 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
@@ -52,6 +53,11 @@ def test_a_server_that_caps_its_pages_fails_the_scan(spark):
         scan_pages(spark, CappedEndpoint(numbered_records(range(9)), 3), paging(100)).collect()
 
 
+def test_an_endpoint_that_ignores_the_offset_is_noticed():
+    with pytest.raises(ValueError, match="no end"):
+        count_pages(SimpleNamespace(fetch=lambda offset, limit: ["the first record"]), paging(10))
+
+
 def test_impossible_paging_is_refused():
     with pytest.raises(ValueError):
         Paging(page_size=0)
@@ -96,8 +102,17 @@ def test_a_web_request_carries_its_slice_and_order(monkeypatch):
     assert endpoint.revision() == "Sun, 07 Apr 2024 04:00:00 GMT"
 
 
+@pytest.mark.parametrize("elements", [[], ['{"x": 1.50, "x": "],"}', "[]"]])
+def test_a_web_answer_is_split_without_changing_its_records(monkeypatch, elements):
+    Answers(monkeypatch, f" [ {' , '.join(elements)} ]\n")
+    page = HttpEndpoint("https://feed.example/requests.json", "row").fetch(0, 10)
+    assert page["payload"].to_pylist() == elements
+
+
 # Failed and corrupted answers, made up for the test.
-@pytest.mark.parametrize("body", [None, '{"error":true}', '[{"sr_number":'])
+@pytest.mark.parametrize(
+    "body", [None, "", '{"error":true}', '[{"sr_number":', "[", "[{}", "[{},]", "[{} {}]", "[]x"]
+)
 def test_a_bad_web_answer_is_an_error(monkeypatch, body):
     Answers(monkeypatch, body)
     with pytest.raises((ValueError, urllib.error.HTTPError)):

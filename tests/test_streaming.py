@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from curbledger import storage
 from curbledger.dataset import Dataset
 from curbledger.definitions import sql_definition
 from curbledger.functions.dates import epoch_micros
@@ -88,6 +89,13 @@ def test_feed_records_may_come_in_any_order(spark, odd_dir, workspace):
     assert all("/partition_month=20" in file for file in table.inputFiles())
 
 
+def test_state_is_kept_off_the_heap_and_the_session_is_left_alone(spark, workspace):
+    before = spark.conf.getAll
+    replay(update_frame(spark, update(1)), F.col("update_id"), DropRedeliveries(workspace))
+    assert "RocksDB" in storage.read_text(spark, workspace.folder("progress/offsets/0"))
+    assert spark.conf.getAll == before
+
+
 def test_each_update_goes_to_exactly_one_output(spark, workspace):
     updates = update_frame(
         spark,
