@@ -42,8 +42,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What curation drops, by month and cause. The rows themselves go to a quarantine folder."""
     rows = Dataset(spark, data_dir).table("raw_requests")
-    write_folder(raw.incomplete_rows(rows), scratch_folder(spark, "incomplete_rows"))
-    return raw.losses_by_month(rows)
+    dropped = write_folder(raw.incomplete_rows(rows), scratch_folder(spark, "incomplete_rows"))
+    return raw.losses_by_month(rows, dropped)
 
 
 def repeated_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:

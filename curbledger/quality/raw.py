@@ -51,28 +51,33 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def incomplete_rows(raw: DataFrame) -> DataFrame:
     """The rows that standard curation drops, each with its ``missing_columns``."""
-    dropped = raw.where(any_missing(schemas.RAW_COLUMNS))
-    return dropped.withColumn("missing_columns", _missing_columns())
+    missing = names_where({name: is_missing(name) for name in schemas.RAW_COLUMNS})
+    return raw.where(any_missing(schemas.RAW_COLUMNS)).withColumn("missing_columns", missing)
 
 
-def losses_by_month(raw: DataFrame) -> DataFrame:
-    """How many rows of each month curation drops, and for which missing columns.
+def losses_by_month(raw: DataFrame, dropped: DataFrame) -> DataFrame:
+    """How many rows of each month are among its :func:`incomplete_rows`, and for which columns.
 
-    ``only_unpublished`` marks the rows that gentle curation would have kept.
+    ``only_unpublished`` marks the rows that gentle curation would have kept. Of ``raw`` only the
+    creation time is read, for the size of each month.
     """
-    counts = raw.groupBy(
-        month_start(F.col("created_date")).alias("created_month"),
-        _missing_columns().alias("missing_columns"),
-        (~any_missing(schemas.PUBLISHED_RAW_COLUMNS)).alias("only_unpublished"),
-    ).agg(F.count("*").alias("dropped_rows"))
-    share = F.col("dropped_rows") / F.sum("dropped_rows").over(Window.partitionBy("created_month"))
+    month = month_start(F.col("created_date")).alias("created_month")
+    is_usable = ~any_missing(schemas.PUBLISHED_RAW_COLUMNS)
+    causes = dropped.select(month, "missing_columns", is_usable.alias("only_unpublished"))
+    counts = (
+        causes.unionByName(raw.select(month), allowMissingColumns=True)
+        .groupBy(causes.columns)
+        .count()
+    )
+    is_total = F.isnull("missing_columns")
+    month_rows = F.max(F.when(is_total, F.col("count"))).over(Window.partitionBy("created_month"))
     return counts.select(
         "created_month",
         "missing_columns",
-        "dropped_rows",
-        share.alias("month_share"),
+        F.col("count").alias("dropped_rows"),
+        (F.col("count") / month_rows).alias("month_share"),
         "only_unpublished",
-    ).where(F.col("missing_columns") != "")
+    ).where(~is_total)
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
@@ -97,7 +102,3 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
-
-
-def _missing_columns() -> Column:
-    return names_where({name: is_missing(name) for name in schemas.RAW_COLUMNS})

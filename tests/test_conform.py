@@ -142,3 +142,11 @@ def test_a_string_that_spells_an_object_is_no_object(spark):
     feed = feed_frame(spark, '["{}", "\\u007b}", {"a": "\\"{"}, 1, null]')
     elements = feed.select(strict_json.array_objects(F.col("payload"))).first()[0]
     assert elements == [None, None, '{"a":"\\"{"}', None, None]
+
+
+def test_a_very_long_text_full_of_escapes_is_read_whole(spark):
+    text = 'é"{\\' * 200_000
+    feed = feed_frame(spark, record(sr_type_desc=text), record(sr_type_desc=text)[:900_000])
+    assert values(conform.raw_rows(feed), "type_desc") == [text]
+    drift = schema_drift(feed).where("field_name = 'sr_type_desc'")
+    assert values(drift, "value_type", "records") == [("string", 1)]

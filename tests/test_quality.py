@@ -8,9 +8,9 @@ from tests.support import raw_frame, request, values
 
 def test_dropped_and_curated_rows_add_up(sample):
     raw = sample.table("raw_requests")
-    dropped = incomplete_rows(raw).count()
-    assert dropped + sample.curated().count() == raw.count()
-    assert losses_by_month(raw).agg(F.sum("dropped_rows")).first()[0] == dropped
+    dropped = incomplete_rows(raw)
+    assert dropped.count() + sample.curated().count() == raw.count()
+    assert losses_by_month(raw, dropped).agg(F.sum("dropped_rows")).first()[0] == dropped.count()
 
 
 def test_a_quarantined_row_names_its_missing_columns(spark):
