@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.functions import dates
@@ -26,25 +26,35 @@ from curbledger.storage import materialize
 SLOW_AFTER_DAYS = 14
 
 _WORKLOAD_FEATURES = ("type_desc", "method_received_desc", "location_zip_code", "weekday", "shift")
+_REPEAT_FEATURES = ("method_received", "neighbor_age")
 _HASHED_FEATURES = 1 << 16
 _HOURS_PER_SHIFT = 4
+# Token examples have no features, so any real weight would tie the intercept to their labels.
+_PRIOR_WEIGHT = 0.001
 
 
 @dataclass(frozen=True)
 class IntakeModel:
-    """A kind of model: the estimator and the categorical columns that it learns from."""
+    """A kind of model.
+
+    Attributes:
+        estimator: Logistic for a yes-or-no label, linear for the ``log1p`` of an amount.
+        features: The categorical columns that it learns from.
+        output: The name of the column with its estimate.
+    """
 
     estimator: type[LinearRegression] | type[LogisticRegression]
     features: tuple[str, ...]
+    output: str
 
     def train(self, examples: DataFrame, folder: str) -> None:
         """Fit on the ``label`` of ``examples`` and save the model in the new ``folder``.
 
         Equal examples are merged into weights first, so the passes of the fit do not grow with
-        the requests. Half an example of each label keeps it defined on one-sided or no data.
+        the requests. A token example of each label keeps it defined on one-sided or no data.
         """
         prior = examples.sparkSession.range(2, numPartitions=1).select(
-            F.col("id").alias("label"), F.lit(0.5).alias("weight")
+            F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
         weighted = materialize(self._merge(examples).unionByName(prior, allowMissingColumns=True))
         hasher = FeatureHasher(
@@ -61,11 +71,20 @@ class IntakeModel:
         )
         PipelineModel([hasher, estimator.fit(hasher.transform(weighted))]).save(folder)
 
+    def score(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Add the estimate of the model saved in ``folder``. The rows need only its features."""
+        if self.estimator is LinearRegression:
+            estimate = F.greatest(F.expm1("prediction"), F.lit(0.0))
+        else:
+            estimate = vector_to_array(F.col("probability"))[1]
+        scored = PipelineModel.load(folder).transform(rows)
+        return scored.select(*rows.columns, estimate.alias(self.output))
+
     def backtest(self, examples: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
         """Train on the examples created before ``cutoff``; score the rest with the saved model."""
         is_past = F.col("created_date") < dates.wall_clock(cutoff)
         self.train(examples.where(is_past), folder)
-        return score(examples.where(~is_past), folder)
+        return self.score(examples.where(~is_past), folder)
 
     def _merge(self, examples: DataFrame) -> DataFrame:
         weight = F.count("*").alias("weight")
@@ -74,14 +93,9 @@ class IntakeModel:
         return examples.groupBy(*self.features, "label").agg(weight)
 
 
-DURATION_MODEL = IntakeModel(LinearRegression, _WORKLOAD_FEATURES)
-SLOW_CLOSURE_MODEL = IntakeModel(LogisticRegression, _WORKLOAD_FEATURES)
-DUPLICATE_MODEL = IntakeModel(LogisticRegression, ("method_received", "neighbor_age"))
-
-
-def score(rows: DataFrame, folder: str) -> DataFrame:
-    """Apply the model saved in ``folder`` to rows that have its features."""
-    return PipelineModel.load(folder).transform(rows)
+DURATION_MODEL = IntakeModel(LinearRegression, _WORKLOAD_FEATURES, "predicted_days")
+SLOW_CLOSURE_MODEL = IntakeModel(LogisticRegression, _WORKLOAD_FEATURES, "slow_probability")
+DUPLICATE_MODEL = IntakeModel(LogisticRegression, _REPEAT_FEATURES, "duplicate_probability")
 
 
 def with_time_features(requests: DataFrame) -> DataFrame:
@@ -111,9 +125,8 @@ def predict_durations(requests: DataFrame, cutoff: datetime, folder: str) -> Dat
     """The expected days to close of each closed request created from ``cutoff`` on."""
     closed = with_time_features(requests.where(F.col("case_duration_days") >= 0))
     examples = closed.withColumn("label", F.log1p("case_duration_days"))
-    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return DURATION_MODEL.backtest(examples, cutoff, folder).select(
-        "request_id", "created_date", "case_duration_days", days.alias("predicted_days")
+        "request_id", "created_date", "case_duration_days", "predicted_days"
     )
 
 
@@ -126,7 +139,7 @@ def predict_slow_closures(requests: DataFrame, cutoff: datetime, folder: str) ->
     decided = with_time_features(requests.where((has_status(OPEN) | (days >= 0)) & is_decided))
     examples = decided.withColumn("label", is_slow.cast("double"))
     return SLOW_CLOSURE_MODEL.backtest(examples, cutoff, folder).select(
-        "request_id", created, is_slow.alias("is_slow"), _probability().alias("slow_probability")
+        "request_id", created, is_slow.alias("is_slow"), "slow_probability"
     )
 
 
@@ -143,9 +156,5 @@ def predict_duplicates(requests: DataFrame, cutoff: datetime, folder: str) -> Da
     )
     examples = with_neighbor_age(reports).withColumn("label", F.col("is_duplicate").cast("double"))
     return DUPLICATE_MODEL.backtest(examples, cutoff, folder).select(
-        "request_id", "created_date", "is_duplicate", _probability().alias("duplicate_probability")
+        "request_id", "created_date", "is_duplicate", "duplicate_probability"
     )
-
-
-def _probability() -> Column:
-    return vector_to_array(F.col("probability"))[1]

@@ -13,7 +13,12 @@ from curbledger.functions.dates import wall_clock
 from curbledger.models import queries
 from curbledger.models.centers import place_centers
 from curbledger.models.forecast import forecast_volume
-from curbledger.models.intake import predict_durations, with_neighbor_age
+from curbledger.models.intake import (
+    DURATION_MODEL,
+    predict_durations,
+    with_neighbor_age,
+    with_time_features,
+)
 from curbledger.models.segments import segment_zips
 from curbledger.models.unusual import unusual_scores
 from tests.odd_tables import odd_tables
@@ -73,6 +78,19 @@ def test_later_outcomes_do_not_reach_the_model(sample, workspace):
     assert predictions[0] == pytest.approx(predictions[1], rel=1e-3)
 
 
+def test_a_saved_model_scores_open_requests_of_unseen_types(spark, workspace):
+    def closed(kind, day):
+        return [request(type_desc=kind, created_date="2023-01-01", status_date=day)] * 200
+
+    folder = workspace.folder("model")
+    past = curated_frame(spark, *closed("quick", "2023-01-02"), *closed("slow", "2023-02-20"))
+    predict_durations(past, CUTOFF, folder)
+    new = (request(type_desc=kind, status_desc="New") for kind in ("quick", "slow", "unseen"))
+    scored = DURATION_MODEL.score(with_time_features(curated_frame(spark, *new)), folder)
+    days = dict(values(scored, "type_desc", "predicted_days"))
+    assert days == pytest.approx({"quick": 1, "slow": 50, "unseen": 9}, rel=0.25)
+
+
 def test_slow_closures_are_ranked_and_calibrated(spark, sample_dir):
     scored = table(queries.predict_slow_closure(spark, sample_dir))
     assert area_under_roc(scored.is_slow, scored.slow_probability) >= 0.8
