@@ -156,7 +156,7 @@ def _endpoint(spark: SparkSession, options: argparse.Namespace) -> Endpoint:
 
 def _extract_options(options: argparse.Namespace) -> ExtractOptions:
     paging = Paging(options.page_size, options.start_offset, options.max_parallel_requests)
-    return ExtractOptions(paging, options.strict)
+    return ExtractOptions(paging, options.strict, options.pages_per_wave)
 
 
 def _add_zone_arguments(parser: argparse.ArgumentParser) -> None:
@@ -175,9 +175,10 @@ def _add_feed_arguments(parser: argparse.ArgumentParser) -> None:
         default=HttpEndpoint.revision_header,
         help="response header that changes with the feed; if empty, the feed is read twice",
     )
-    parser.add_argument("--page-size", type=int, default=Paging.page_size)
-    parser.add_argument("--start-offset", type=int, default=Paging.start_offset)
-    parser.add_argument("--max-parallel-requests", type=int)
+    parser.add_argument("--page-size", type=int, default=Paging.page_size, help="in records")
+    parser.add_argument("--start-offset", type=int, default=Paging.start_offset, help="from 0")
+    parser.add_argument("--max-parallel-requests", type=int, help="to spare the source")
+    parser.add_argument("--pages-per-wave", type=int, help="pages between two saves of progress")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed value")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType
 from curbledger import storage
 from curbledger.operators.conform import conform, parse_records
 from curbledger.schemas import LONG, RAW_SCHEMA, schema_of
+from curbledger.session import parallelism
 from curbledger.sinks.folders import Zone, current_loads, read_folders
 from curbledger.sources.endpoints import Endpoint
 from curbledger.sources.paged import SCAN_SCHEMA, Paging, count_pages, scan_pages
@@ -25,13 +26,14 @@ class ExtractOptions:
     Attributes:
         paging: How the feed is cut into requests.
         strict: Fail on a malformed time or coordinate instead of landing a null.
-        pages_per_wave: Pages landed together, and so the most that an interruption loses.
+        pages_per_wave: Pages landed together, and so the most that an interruption loses. By
+            default two for each request that can run at a time.
         max_passes: How often to start from the first page before giving up on a changing feed.
     """
 
     paging: Paging = Paging()
     strict: bool = False
-    pages_per_wave: int = 20_000
+    pages_per_wave: int | None = None
     max_passes: int = 4
 
 
@@ -55,7 +57,8 @@ class Landing:
         start = max(ends, default=options.paging.start_offset)
         paging = replace(options.paging, start_offset=start)
         remaining = count_pages(endpoint, paging)
-        pages = min(remaining, options.pages_per_wave)
+        at_a_time = paging.max_parallel_requests or parallelism(self.spark)
+        pages = min(remaining, options.pages_per_wave or 2 * at_a_time)
         if pages:
             records = scan_pages(self.spark, endpoint, paging, pages)
             if 2 * pages <= self.spark.sparkContext.defaultParallelism:
