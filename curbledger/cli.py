@@ -10,6 +10,7 @@ from curbledger.dataset import Dataset
 from curbledger.history import queries as history
 from curbledger.models import queries as models
 from curbledger.operators.curate import GENTLE, STANDARD, Rules
+from curbledger.operators.lookup import InlineLookup
 from curbledger.plans import queries as loads
 from curbledger.plans import steps
 from curbledger.plans.ingest import ingest
@@ -109,16 +110,20 @@ def _reconcile(options: argparse.Namespace) -> None:
 
 def _unused(options: argparse.Namespace) -> None:
     """List the folders of earlier and failed loads, which can be expired."""
-    for folder in _layout(start_session(), options).unused_loads():
+    spark = start_session()
+    if options.name:
+        no_rules = Rules(*[InlineLookup({})] * 3)
+        folders = _stream_job(spark, options, no_rules).unused_folders()
+    else:
+        folders = _layout(spark, options).unused_loads()
+    for folder in folders:
         print(folder)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     spark = start_session()
-    name = options.name.replace("-", "_")
-    workspace = Workspace(spark, f"{options.root}/streams/{name}", f"{options.namespace}_{name}")
-    job = STREAMS[options.name](workspace, Dataset(spark, options.rules).rules)
+    job = _stream_job(spark, options, Dataset(spark, options.rules).rules)
     if options.start_from:
         if not isinstance(job, current.LiveMainTable):
             raise SystemExit("only updates-to-main can start from an extract")
@@ -148,6 +153,12 @@ def _layout(spark: SparkSession, options: argparse.Namespace) -> Layout:
     return Layout.within(Workspace(spark, options.root, options.namespace))
 
 
+def _stream_job(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> StreamJob:
+    name = options.name.replace("-", "_")
+    workspace = Workspace(spark, f"{options.root}/streams/{name}", f"{options.namespace}_{name}")
+    return STREAMS[options.name](workspace, rules)
+
+
 def _endpoint(spark: SparkSession, options: argparse.Namespace) -> Endpoint:
     if options.archive:
         return loads.archived_feed(Dataset(spark, options.archive))
@@ -221,7 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("publish", _publish, zones)
     add("reconcile", _reconcile, zones, curation)
-    add("unused", _unused, zones)
+    add("unused", _unused, zones).add_argument(
+        "--stream", dest="name", choices=STREAMS, help="list those of a streaming job instead"
+    )
     stream = add("stream", _stream, zones, _add_rule_arguments)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")

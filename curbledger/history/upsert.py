@@ -51,17 +51,17 @@ class CurrentRequests:
     """The stored latest version of every request. Nothing is ever deleted from it."""
 
     def __init__(self, workspace: Workspace, buckets: int | None = None) -> None:
-        self._table = KeyedTable.open(workspace, "current", CURRENT_SCHEMA, buckets=buckets)
+        self.table = KeyedTable.open(workspace, "current", CURRENT_SCHEMA, buckets=buckets)
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill the still empty table from a full extract."""
-        if self._table.next_batch_no() > 0:
-            raise ValueError(f"{self._table.name} has been started already")
-        self._table.put(0, starting_rows(raw))
+        if self.table.next_batch_no() > 0:
+            raise ValueError(f"{self.table.name} has been started already")
+        self.table.put(0, starting_rows(raw))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of updates."""
-        self._table.put(self._table.next_batch_no(), winning_changes(self.read(), updates))
+        self.table.put(self.table.next_batch_no(), winning_changes(self.read(), updates))
 
     def merge_tracked(self, updates: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Merge a batch and return its :func:`winning_changes`, for tables derived from this one.
@@ -69,10 +69,10 @@ class CurrentRequests:
         A stream passes its own ``batch_no``, so that a repeated batch gives the same changes.
         """
         if batch_no is None:
-            batch_no = self._table.next_batch_no()
-        changes = materialize(winning_changes(self._table.read(before=batch_no), updates))
-        self._table.put(batch_no, changes)
+            batch_no = self.table.next_batch_no()
+        changes = materialize(winning_changes(self.table.read(before=batch_no), updates))
+        self.table.put(batch_no, changes)
         return changes
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()

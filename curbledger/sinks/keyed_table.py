@@ -32,6 +32,7 @@ class KeyedTable:
 
     spark: SparkSession
     name: str
+    folder: str
     schema: StructType
     key: str
     buckets: int
@@ -57,6 +58,7 @@ class KeyedTable:
         if earlier:
             buckets = int(earlier[0].removeprefix(_BUCKETS_PREFIX))
         buckets = buckets or parallelism(spark)
+        folder = f"{root}/{_BUCKETS_PREFIX}{buckets}"
         if not spark.catalog.tableExists(name):
             stored_schema = schema_of(schema, write_no=LONG, batch_no=LONG, is_full=BooleanType())
             layout = [
@@ -65,11 +67,10 @@ class KeyedTable:
                 "PARTITIONED BY (write_no, batch_no, is_full)",
                 f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS",
             ]
-            folder = f"{root}/{_BUCKETS_PREFIX}{buckets}"
             catalog.register(spark, name, folder, stored_schema, layout)
             if earlier:
                 spark.catalog.recoverPartitions(name)
-        return cls(spark, name, schema, key, buckets, compact_after)
+        return cls(spark, name, folder, schema, key, buckets, compact_after)
 
     def next_batch_no(self) -> int:
         return max((partition.batch_no for partition in self._partitions()), default=-1) + 1
@@ -100,6 +101,12 @@ class KeyedTable:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.select(self.schema.names)
 
+    def unused_writes(self) -> list[str]:
+        """Folders that can be expired: neither readers nor a repeat of the last batch need them."""
+        needed = self._live_writes(before=self.next_batch_no() - 1) + self._live_writes(None)
+        names = storage.find(self.spark, self.folder, "write_no=*")
+        return [f"{self.folder}/{n}" for n in names if int(n.partition("=")[2]) not in needed]
+
     def _partitions(self) -> list[_Partition]:
         listing = self.spark.sql(f"SHOW PARTITIONS {catalog.quote_name(self.name)}").collect()
         values = ([part.partition("=")[2] for part in row[0].split("/")] for row in listing)

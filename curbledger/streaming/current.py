@@ -37,6 +37,9 @@ class LiveRequests(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def unused_folders(self) -> list[str]:
+        return self._table.unused_writes()
+
     def _transform(self, stream: DataFrame) -> DataFrame:
         return latest_updates(stream)
 
@@ -61,6 +64,9 @@ class LiveMainTable(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._main.read()
 
+    def unused_folders(self) -> list[str]:
+        return self._current.table.unused_writes() + self._main.unused_loads()
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job, first building the table from the current requests if it is absent."""
         if not self._main.is_published():
@@ -92,6 +98,9 @@ class LiveMonthlySummary(BatchwiseJob):
         mean = F.try_divide("duration_days", "closed_requests").alias("mean_duration_days")
         return self._summaries.read_last().select("*", mean).drop("duration_days")
 
+    def unused_folders(self) -> list[str]:
+        return self._current.table.unused_writes()
+
     def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
         changes = self._current.merge_tracked(rows, batch_no)
         sign = F.col("sign")

@@ -52,6 +52,10 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and wait for that."""
         self.start(stream).awaitTermination()
 
+    def unused_folders(self) -> list[str]:
+        """Large outputs that have been superseded and can be expired while the job is stopped."""
+        return []
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main output as it is stored now."""

@@ -41,7 +41,7 @@ def test_a_skipped_stage_is_noticed_and_old_loads_are_listed(workspace, odd_dir,
     assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["stage", "main"]
 
 
-def test_a_stream_goes_on_in_a_session_with_an_empty_catalog(spark, workspace, odd_dir):
+def test_a_stream_goes_on_in_a_session_with_an_empty_catalog(spark, workspace, odd_dir, capsys):
     inbox, table = workspace.folder("inbox"), f"{workspace.namespace}_updates_to_main.requests"
     command = ["stream", "updates-to-main", *zones(workspace), "--inbox", inbox, "--rules", odd_dir]
     raw_frame(spark, request(request_id="0")).write.parquet(workspace.folder("extract"))
@@ -50,6 +50,8 @@ def test_a_stream_goes_on_in_a_session_with_an_empty_catalog(spark, workspace, o
         spark.sql(f"DROP DATABASE IF EXISTS {table.partition('.')[0]} CASCADE")
         main([*command, *options])
     assert values(spark.table(table), "request_id") == ["0", "1", "2"]
+    main(["unused", *zones(workspace), "--stream", "updates-to-main"])
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["main", "main"]
 
 
 def test_a_query_is_written_where_asked(spark, workspace, odd_dir):

@@ -148,3 +148,12 @@ def test_a_keyed_table_outlives_its_catalog_and_is_read_without_a_shuffle(spark,
     put(table, table.next_batch_no(), 25, 50)
     assert table.buckets == 3 and values(table.read(), "seen") == [0] * 25 + [1] * 25
     assert "Exchange" not in final_plan(table.read())
+
+
+def test_writes_are_unused_once_no_repeat_can_need_them(workspace):
+    table = open_counter(workspace, compact_after=2)
+    for batch_no in range(3):
+        put(table, batch_no, batch_no, batch_no + 1)
+    assert table.unused_writes() == []
+    put(table, 3, 3, 4)
+    assert [folder.rpartition("=")[2] for folder in table.unused_writes()] == ["0", "1"]
