@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbledger.operators.joins import join_by_key
 from curbledger.schemas import schema_of
 from curbledger.shipping import ship_with_tasks
-from curbledger.storage import materialize
+from curbledger.storage import materialize, materialize_measured
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -24,14 +24,14 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     Names are picked by a fresh hash each time, so even a long chain needs few passes.
     """
     ship_with_tasks()
-    levels = []
+    levels, is_link = [], F.col("label") != F.col("component")
     for seed in count():
-        labels = materialize(_label_chunks(materialize(edges), seed, edges_per_chunk))
+        labels = _label_chunks(materialize(edges), seed, edges_per_chunk)
+        labels, links = materialize_measured(labels, F.count_if(is_link))
         levels.append(labels.where("is_chosen").select("node", "component"))
-        links = labels.where(F.col("label") != F.col("component"))
-        if links.isEmpty():
+        if not links:
             break
-        edges = links.select("label", "component").toDF("src", "dst").distinct()
+        edges = labels.where(is_link).select("label", "component").toDF("src", "dst").distinct()
 
     components = levels.pop()
     for level in reversed(levels):
@@ -82,11 +82,12 @@ def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
     priorities[codes] = np.concatenate([src_priority, dst_priority])
     order = np.argsort(priorities)
     nodes = ends.dictionary.take(order)
-    roots = _lowest_connected(*np.split(np.argsort(order)[codes], 2), len(nodes))
+    roots = lowest_connected(*np.split(np.argsort(order)[codes], 2), len(nodes))
     return pa.record_batch([nodes, nodes.take(roots)], names=["node", "label"])
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the lowest that the edges connect it to."""
     parent = np.arange(size)
     while len(left):
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))

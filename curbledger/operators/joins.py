@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbledger import storage
 from curbledger.session import parallelism
+from curbledger.storage import materialize_measured
 
 MAX_BROADCAST_SETTING = "spark.curbledger.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -27,14 +27,10 @@ class SizedTable:
 
     @classmethod
     def measure(cls, table: DataFrame) -> "SizedTable":
-        """Small files do not prove a small table, so their rows are measured as JSON as well."""
-        spark, folder = table.sparkSession, storage.write_scratch_table(table)
-        table = spark.read.schema(table.schema).parquet(folder)
-        limit = int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        if storage.stored_bytes(spark, folder) > limit:
-            return cls(table, is_small=False)
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(table, is_small=size <= limit)
+        """Small files do not prove a small table, so the rows are measured as JSON."""
+        limit = table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+        table, size = materialize_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        return cls(table, is_small=(size or 0) < int(limit))
 
     def with_names(self, *names: str) -> "SizedTable":
         return SizedTable(self.table.toDF(*names), self.is_small)

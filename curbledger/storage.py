@@ -5,12 +5,14 @@ Paths go through Hadoop's file system layer, so any scheme that Spark can write
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from curbledger.session import is_local
 
@@ -39,13 +41,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch_table(rows))
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """The scratch table of ``rows``, then the value of each aggregate, taken during the write."""
+    observation = Observation()
+    named = [measure.alias(f"measure_{number}") for number, measure in enumerate(measures)]
+    table = materialize(rows.observe(observation, *named))
+    return table, *observation.get.values()
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measured(rows, F.count("*"))
+
+
 def write_scratch_table(rows: DataFrame) -> str:
     """Write ``rows`` to a new scratch folder and return its path."""
-    folder = f"{_table_root.get() or shared_root(rows.sparkSession)}/{unique_name('table')}"
+    folder = scratch_table_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return folder
 
 
+def scratch_table_folder(spark: SparkSession) -> str:
+    """The path of a new folder that goes when the enclosing ``temporary_tables`` block ends."""
+    return f"{_table_root.get() or shared_root(spark)}/{unique_name('table')}"
+
+
 def unique_name(prefix: str) -> str:
     """A name that no other run uses, valid for both folders and catalog objects."""
     return f"{prefix}_{uuid.uuid4().hex[:16]}"
@@ -78,6 +97,21 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _table_root.reset(token)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have ``job`` store its result and remove the scratch tables that led to it."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        spark = SparkSession.active()
+        folder = scratch_table_folder(spark)
+        with temporary_tables(spark):
+            result = job(*arguments, **options)
+            result.write.parquet(folder)
+        return result.sparkSession.read.schema(result.schema).parquet(folder)
+
+    return run
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A root folder and a catalog namespace in which a job keeps what it writes."""
