@@ -1,12 +1,16 @@
 """JSON parsing that accepts exactly one well-formed value of the expected kind.
 
 ``from_json`` alone stops after the first value, so it takes ``{"a": 1} junk`` for a record. The
-text is therefore parsed as the first item of an array that ends with a known marker: anything
+text is therefore parsed as the first item of an array that ends with a random marker: anything
 extra or missing breaks the array or displaces the marker. That array lies in an object, because
 only for an object does Spark report that it has skipped over a syntax error.
+
+``from_json`` also reads a bare number as a double and spells it anew. Numbers are therefore put in
+tagged quotes before the parse, and taken out of them afterwards.
 """
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,21 +24,38 @@ _OPTIONS = {
     "maxNumLen": "100000",
     "columnNameOfCorruptRecord": _FAULT,
 }
-_END_MARKER = "\x03end of text\x03"
+_END_MARKER = uuid.uuid4().hex
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_THAT_OPENS_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 _STRING_TAG = "s"
 
+_MAY_BE_RESPELLED = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?\d++[.eE])'
+# Only a well-formed number in the place of a value is quoted, which never mends a broken text.
+_UP_TO_A_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+_NUMBER_TAG = uuid.uuid4().hex
+
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """The fields of a JSON object as a struct of strings; null if ``text`` is anything else.
 
     Names are case-sensitive and the last of a repeated name counts. A value that is no string
-    comes as compact JSON text.
+    comes as compact JSON text, in which every number keeps its spelling.
     """
     first = schema.names[0]
-    return _parse_whole(text, schema, {first: _END_MARKER}, lambda marker: marker[first])
+
+    def parse(source: Column) -> Column:
+        return _parse_whole(source, schema, {first: _END_MARKER}, lambda marker: marker[first])
+
+    def unquoted(record: Column) -> Column:
+        fields = (_unquote_numbers(record[name]).alias(name) for name in schema.names)
+        return F.when(record.isNotNull(), F.struct(*fields))
+
+    with_numbers = _let(parse(_quote_numbers(text)), unquoted)
+    return F.when(text.rlike(_MAY_BE_RESPELLED), with_numbers).otherwise(parse(text))
 
 
 def object_keys(text: Column) -> Column:
@@ -74,7 +95,8 @@ def array_length(text: Column) -> Column:
 
 def array_objects(text: Column) -> Column:
     """The elements of a JSON array: objects as JSON text, every other element as null."""
-    elements = _parse_elements(text)
+    with_numbers = F.transform(_parse_elements(_quote_numbers(text)), _unquote_numbers)
+    elements = F.when(text.rlike(_MAY_BE_RESPELLED), with_numbers).otherwise(_parse_elements(text))
 
     def if_object(element: Column, evidence: Column) -> Column:
         return F.when(evidence.startswith("{"), element)
@@ -114,6 +136,15 @@ def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1')
 
 
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+
+
+def _unquote_numbers(value: Column) -> Column:
+    unquoted = F.regexp_replace(value, f'"?{_NUMBER_TAG}([^"]++)"?', "$1")
+    return F.when(value.contains(_NUMBER_TAG), unquoted).otherwise(value)
+
+
 def _last_of_each_name(members: Column) -> Column:
     names, count = members["key"], F.size(members)
     last_ones = F.filter(

@@ -2,25 +2,35 @@
 
 import json
 import random
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import functions as F
 
 from curbledger.functions import strict_json
+from curbledger.plans import queries as loads
+from curbledger.quality.queries import strict_cast_failures
 from curbledger.schemas import TEXT, schema_of
-from tests.support import feed_frame
+from tests.support import feed_frame, values, write_tables
 
 # Texts made up for the test, and the pieces with which they are deliberately corrupted.
 ORIGINALS = [
     '{"a":"x","b":[1,{"a":"\\"{"}],"c":null}',
     '{"a":"\\u00e9\\\\","a":"true","":-1.5e3,"é":false}',
     '[{"a":"1"},"{}",2,[],null]',
+    '{"b":"1.50, -0","a":[1.50, -0,{"a":1e999}]}',
+    '[{"a":1.0E+2},{"a":"1.0"},0.10]',
+    '{"a" : 1.50 }',
     " {} ",
 ]
 PIECES = [*'{}[]",:\\ \n\t\'-.0e/', "", "", "null", '"a"', "NaN", "\ufeff", "\x00", "},{", "]}"]
 TYPE_NAMES = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
 
 
+class Number(NamedTuple):
+    spelling: str
+
+
 def damaged(choose):
     text = choose.choice(ORIGINALS)
     for _ in range(choose.randrange(3)):
@@ -32,7 +42,7 @@ def damaged(choose):
 def parsed(text):
     try:
         # ``int`` rejects NaN and Infinity, which Python would otherwise accept.
-        return json.loads(text, parse_constant=int)
+        return json.loads(text, parse_constant=int, parse_int=Number, parse_float=Number)
     except ValueError:
         return None
 
@@ -54,6 +64,8 @@ def test_objects(results):
         assert (row is not None) == isinstance(value, dict), text
         if row is not None and isinstance(value.get("a"), str | None):
             assert row.a == value.get("a"), text
+        elif row is not None:
+            assert parsed(row.a) == value["a"], text
 
 
 def test_keys(results):
@@ -77,6 +89,30 @@ def test_member_types(results):
 def test_arrays(results):
     for text, value, elements in results(strict_json.array_objects):
         if isinstance(value, list):
-            assert [e is not None for e in elements] == [isinstance(v, dict) for v in value], text
+            objects = [each if isinstance(each, dict) else None for each in value]
+            assert [each and parsed(each) for each in elements] == objects, text
         else:
             assert elements is None, text
+
+
+def test_the_end_marker_cannot_be_forged(spark):
+    forged = '{"a":"x"},{"a":"\\u0003end of text\\u0003"}]} junk'
+    record = strict_json.parse_object(F.col("payload"), schema_of(a=TEXT))
+    assert feed_frame(spark, forged).select(record).first()[0] is None
+
+
+def test_bare_numbers_keep_their_text_through_every_load(spark, tmp_path):
+    numbers = sorted(["1e999", "1.50", "1e3", "12345678901234567890.5", "12345678901234567891.5"])
+    payloads = [f'{{"sr_number":{n},"sr_location_x":{n},"sr_status_date":{n}}}' for n in numbers]
+    page = {"response_id": 1, "run_id": 1, "page_offset": 0, "http_status": 200}
+    folder = write_tables(
+        tmp_path,
+        feed_records=[{"record_id": n, "payload": text} for n, text in enumerate(payloads)],
+        feed_pages=[page | {"body": f"[{','.join(payloads)}]"}],
+    )
+    for load in (loads.ingest_feed_to_raw, loads.land_page_responses):
+        landed = values(load(spark, folder), "request_id", "location_x")
+        assert landed == [(number, float(number)) for number in numbers]
+    assert values(loads.json_files_scan(spark, folder), "sr_number") == numbers
+    failures = values(strict_cast_failures(spark, folder), "field_name", "bad_value")
+    assert failures == [("sr_status_date", number) for number in numbers]
