@@ -20,6 +20,7 @@ _RING_RATIO = 1.4
 _INNER_RING_SHARE = 0.25
 _MIN_GAIN = 0.008
 _MAX_PASSES = 50
+_SAFE_EXPONENT = 508
 
 
 def place_centers(rows: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
@@ -32,11 +33,18 @@ def place_centers(rows: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
     """
     x, y = F.col("location_x"), F.col("location_y")
     usable = rows.where(is_finite(x) & is_finite(y) & ((x != 0) | (y != 0)))
-    points = usable.select(x.alias("x"), y.alias("y"))
-    *mean, variance = points.agg(F.avg("x"), F.avg("y"), F.var_pop("x") + F.var_pop("y")).first()
-    if variance is None:
+    size, largest = usable.agg(F.count("*"), F.max(F.greatest(F.abs(x), F.abs(y)))).first()
+    if not size:
         return rows.sparkSession.createDataFrame([], CENTER_SCHEMA)
+    # Dividing by a power of two is exact, and keeps the sum of all squared distances finite.
+    unit = 2.0 ** max(0, math.frexp(largest)[1] + size.bit_length() // 2 - _SAFE_EXPONENT)
+    centers, cells = _search(usable.select(x / unit, y / unit).toDF("x", "y"), count, seed)
+    return rows.sparkSession.createDataFrame(_describe(centers, cells, unit), CENTER_SCHEMA)
+
 
+def _search(points: DataFrame, count: int, seed: int) -> tuple[np.ndarray, pd.DataFrame]:
+    """Centers that a proposal hardly improves, and the summary around them."""
+    *mean, variance = points.agg(F.avg("x"), F.avg("y"), F.var_pop("x") + F.var_pop("y")).first()
     proposal, radius = np.array([mean]), math.sqrt(variance)
     for _ in range(_MAX_PASSES):
         centers = np.unique(proposal, axis=0)
@@ -46,9 +54,9 @@ def place_centers(rows: DataFrame, count: int = 12, seed: int = 0) -> DataFrame:
         cost = cells["cost"].sum()
         gain = kmeans.cost(spots, weights, centers) - kmeans.cost(spots, weights, proposal)
         if cost == 0 or (cells["center"].nunique() == count and gain <= _MIN_GAIN * cost):
-            break
+            return centers, cells
         radius = math.sqrt(max(cost - gain, 0) / weights.sum())
-    return rows.sparkSession.createDataFrame(_describe(centers, cells), CENTER_SCHEMA)
+    raise RuntimeError(f"the centers did not settle in {_MAX_PASSES} passes")
 
 
 def _summarize(points: DataFrame, centers: np.ndarray, radius: float) -> pd.DataFrame:
@@ -72,14 +80,14 @@ def _summarize(points: DataFrame, centers: np.ndarray, radius: float) -> pd.Data
     )
 
 
-def _describe(centers: np.ndarray, cells: pd.DataFrame) -> pa.Table:
+def _describe(centers: np.ndarray, cells: pd.DataFrame, unit: float) -> pa.Table:
     served = cells.groupby("center")[["rows", "cost"]].sum()
     return pa.table(
         {
             "center_no": np.arange(1, len(served) + 1),
-            "center_x": centers[served.index, 0],
-            "center_y": centers[served.index, 1],
+            "center_x": unit * centers[served.index, 0],
+            "center_y": unit * centers[served.index, 1],
             "requests": served["rows"].to_numpy(),
-            "rms_distance_feet": np.sqrt(served["cost"] / served["rows"]).to_numpy(),
+            "rms_distance_feet": unit * np.sqrt(served["cost"] / served["rows"]).to_numpy(),
         }
     )

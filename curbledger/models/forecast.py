@@ -4,16 +4,26 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.shipping import ship_with_tasks
 
 _DAYS_PER_YEAR = 365.25
-_HALF_LIFE_DAYS = 365
+_HALF_LIVES_DAYS = (21, 91, 365)
+_BACKTESTS = 6
+_TRUST_SHARPNESS = 8
 _YEARLY_HARMONICS = 2
+_TREND_YEARS = 5
+_SILENCE_DAYS = 91
 _OUTLIER_DEVIATIONS = 3.0
-_FIT_STEPS = 25
+_LEVEL_PENALTY = 1e-3
+_SEASON_PENALTY = 10
+_TOLERANCE = 1e-9
+
+# Columns of the design: those of the season, and those of trend and season.
+_SEASON, _SMOOTH = slice(-2 * _YEARLY_HARMONICS, None), slice(-2 * _YEARLY_HARMONICS - 1, None)
 
 
 def forecast_volume(requests: DataFrame, first_day: date, horizon_days: int = 28) -> DataFrame:
@@ -59,43 +69,91 @@ def forecast_volume(requests: DataFrame, first_day: date, horizon_days: int = 28
 
 
 def _extrapolate(history: np.ndarray, horizon_days: int) -> list[float | None]:
-    """Expected counts for the days after ``history``. Recent days weigh more, storms are capped."""
+    """Expected counts for the days after ``history``, from fits with short and long memories.
+
+    Each fit counts by how well it would have forecast the last few horizons of the history.
+    """
     if not len(history):
         return [None] * horizon_days
-    history = _since_last_long_silence(history)
-    days = np.arange(-len(history), horizon_days)
-    past, future = np.split(_design(days), [len(history)])
-    recency = 0.5 ** (-days[: len(history)] / _HALF_LIFE_DAYS)
-    penalty = np.diag([0.0] + [1.0] * (past.shape[1] - 1))
-    effects = np.zeros(past.shape[1])
-    effects[0] = np.log(history.mean())
-    for _ in range(_FIT_STEPS):
-        expected = np.exp(past @ effects)
-        curvature = past.T @ (past * (recency * expected)[:, None]) + penalty
-        slope = past.T @ (recency * _capped_errors(history, expected)) - penalty @ effects
-        effects += np.clip(np.linalg.solve(curvature, slope), -1, 1)
-    return np.exp(future @ effects).tolist()
+    errors = np.ones(len(_HALF_LIVES_DAYS))
+    for age, cut in enumerate(range(len(history) - horizon_days, 0, -horizon_days)[:_BACKTESTS]):
+        misses = _forecasts(history[:cut], horizon_days) - history[cut : cut + horizon_days]
+        errors += np.abs(misses).sum(axis=1) * cut / len(history) / (1 + age)
+    trust = (errors.min() / errors) ** _TRUST_SHARPNESS
+    return np.average(_forecasts(history, horizon_days), axis=0, weights=trust).tolist()
 
 
-def _since_last_long_silence(history: np.ndarray) -> np.ndarray:
-    """One misdated request must not add decades of empty days, which would look like growth."""
-    active_days = np.flatnonzero(history)
-    restarts = active_days[1:][np.diff(active_days) > _DAYS_PER_YEAR]
-    return history[restarts.max(initial=0) :]
+def _forecasts(history: np.ndarray, horizon_days: int) -> np.ndarray:
+    """A row per half-life. Storms are capped by the weeks around them, and then by a first fit."""
+    days = np.arange(-len(history), horizon_days)
+    past, future = np.split(_design(days), [len(history)])
+    four_weeks = sliding_window_view(np.pad(history, 14, "reflect"), 29)
+    rows, evidence, busy_day = [], _evidence(history), np.quantile(four_weeks, 0.75, axis=1)
+    for half_life in _HALF_LIVES_DAYS:
+        weights = evidence * 0.5 ** (-days[: len(history)] / half_life)
+        effects = _fit(past, _capped(history, busy_day, weights), weights)
+        effects = _fit(past, _capped(history, np.exp(past @ effects), weights), weights)
+        # Growth goes on in a straight line; compounded, a sudden rise would run away.
+        growth = ((future - past[-1])[:, _SMOOTH] @ effects[_SMOOTH]).clip(min=0)
+        rows.append(np.exp(future @ effects - growth) * (1 + growth))
+    return np.array(rows)
+
+
+def _evidence(history: np.ndarray) -> np.ndarray:
+    """Each day's weight. A silence of any length weighs less than a quarter of a year in all.
+
+    One misdated request adds decades of empty days, which would otherwise look like growth.
+    """
+    spell = np.cumsum(history > 0)
+    silent_days = np.bincount(spell, history == 0)[spell]
+    return np.where(history > 0, 1, 1 / (1 + silent_days / _SILENCE_DAYS))
 
 
 def _design(days: np.ndarray) -> np.ndarray:
-    """Level and weekdays; trend and season only where a year of history can tell them apart."""
-    columns = [np.ones(len(days)), *(days % 7 == weekday for weekday in range(7))]
+    """Level, weekdays, season, and a trend that levels off in the distant past."""
     years = days / _DAYS_PER_YEAR
-    if years[0] <= -1:
-        angles = [2 * np.pi * (harmonic + 1) * years for harmonic in range(_YEARLY_HARMONICS)]
-        columns += [years, *map(np.sin, angles), *map(np.cos, angles)]
-    return np.column_stack(columns)
+    angles = [2 * np.pi * (harmonic + 1) * years for harmonic in range(_YEARLY_HARMONICS)]
+    trend = _TREND_YEARS * np.tanh(years / _TREND_YEARS)
+    weekdays = (days % 7 == weekday for weekday in range(7))
+    seasons = (*map(np.sin, angles), *map(np.cos, angles))
+    return np.column_stack([np.ones(len(days)), *weekdays, trend, *seasons])
 
 
-def _capped_errors(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    errors, noise = counts - expected, np.sqrt(expected + 1)
+def _fit(design: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Penalized Poisson regression. Its loss is strictly convex, so damped Newton steps converge.
+
+    The penalty on the season grows with the volume, as more requests a day do not make a short
+    history any better at telling season from trend.
+    """
+    volume = np.average(counts, weights=weights)
+    penalty = np.ones(design.shape[1])
+    penalty[0], penalty[_SEASON] = _LEVEL_PENALTY, _SEASON_PENALTY * (1 + volume)
+
+    def loss(effects: np.ndarray) -> float:
+        logs = design @ effects
+        with np.errstate(over="ignore", invalid="ignore"):
+            return weights @ (np.exp(logs) - counts * logs) + penalty @ effects**2 / 2
+
+    effects = np.zeros(design.shape[1])
+    effects[0] = np.log(volume + _LEVEL_PENALTY)
+    while True:
+        expected, before = np.exp(design @ effects), loss(effects)
+        curvature = design.T @ (design * (weights * expected)[:, None]) + np.diag(penalty)
+        slope = design.T @ (weights * (counts - expected)) - penalty * effects
+        step = np.linalg.solve(curvature, slope)
+        while not (after := loss(effects + step)) <= before:
+            step /= 2
+        effects += step
+        if before - after <= _TOLERANCE * (1 + abs(before)):
+            return effects
+
+
+def _capped(counts: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The counts, with an excess beyond the usual spread counting the less the larger it is."""
+    noise = np.sqrt(expected + 1)
+    errors = np.abs(counts - expected) / noise
+    order = np.argsort(errors)
+    median = errors[order[np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]]
     # 1.4826 turns a median absolute error into a standard deviation.
-    spread = max(1.0, 1.4826 * np.median(np.abs(errors) / noise))
-    return np.minimum(errors, _OUTLIER_DEVIATIONS * spread * noise)
+    limit = _OUTLIER_DEVIATIONS * max(1.0, 1.4826 * median) * noise
+    return np.minimum(counts, expected + limit**2 / np.maximum(counts - expected, limit))

@@ -6,7 +6,6 @@ import numpy as np
 
 _RESTARTS = 4
 _SWAPS = 48
-_MAX_STEPS = 100
 _MIN_GAIN = 1e-4
 
 
@@ -46,9 +45,9 @@ def _improve(
     count: int,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """Lloyd's algorithm; missing centers are drawn by the k-means++ rule."""
+    """Lloyd's algorithm until it stops gaining; missing centers are drawn as in k-means++."""
     previous_cost = np.inf
-    for _ in range(_MAX_STEPS + count):
+    while True:
         distances = squared_distances(points, centers)
         costs = weights * distances.min(axis=0)
         if len(centers) < count and costs.sum() > 0:
@@ -60,5 +59,4 @@ def _improve(
             centers = (members / members.sum(axis=1, keepdims=True)) @ points
             previous_cost = costs.sum()
         else:
-            break
-    return centers
+            return centers

@@ -1,49 +1,51 @@
 """Sort zip codes into segments with a similar mix of request types."""
 
+import json
 from decimal import Decimal
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from curbledger.functions.numbers import sum_where
 from curbledger.models import kmeans
-from curbledger.storage import materialize
+from curbledger.operators.joins import join_by_key
+from curbledger.storage import keeps_only_result, materialize, materialize_measured
 
 _ZIP = "location_zip_code"
-_SEED_ZIPS = 500
-_SEED_TYPES = 500
+_DRAW_PASSES = 3
+_DRAWS_PER_SEGMENT = 6
 _MIN_GAIN = 0.001
-_MAX_PASSES = 50
 
 
+@keeps_only_result
 def segment_zips(requests: DataFrame, count: int = 4, seed: int = 0) -> DataFrame:
     """Each zip code's segment, and the distance from its mix of types to the segment's.
 
-    This is k-means weighted by requests, run as joins on sparse profiles over all zip codes and
-    types. Only its starting point comes from the busiest ones, where a thorough search is cheap.
+    This is k-means weighted by requests, seeded and run as joins on the sparse profiles of all zip
+    codes and types. Every pass lowers the cost, and passes go on until they stop gaining.
     """
     profiles = _profiles(requests)
     assignment = _starting_segments(profiles, count, seed)
     own, nearest = F.col("own"), F.col("nearest")
-    for _ in range(_MAX_PASSES):
-        measured = materialize(_measure(profiles, assignment, count))
-        state = measured.agg(
-            F.count_if(own.isNull()).alias("unassigned"),
-            F.collect_set("segment").alias("segments"),
-            F.sum(F.col("requests") * own).alias("cost"),
-            F.sum(F.col("requests") * (own - nearest)).alias("gain"),
-            F.max(F.struct(F.col("requests") * own, _ZIP))[_ZIP].alias("worst_fit"),
-        ).first()
-        unused = sorted(set(range(count)) - set(state.segments))
-        if state.unassigned or (state.cost and state.gain > _MIN_GAIN * state.cost):
-            segment = (F.array_position("distances", nearest) - 1).cast("int")
-        elif state.cost and unused:
-            segment = F.when(F.col(_ZIP) == state.worst_fit, unused[0]).otherwise(F.col("segment"))
+    best_segment = (F.array_position("distances", nearest) - 1).cast("int")
+    while True:
+        measured, movers, used, cost, gain, worst_fit = materialize_measured(
+            _measure(profiles, assignment, count),
+            F.count_if(F.col("segment") != best_segment),
+            F.to_json(F.collect_set("segment")),
+            F.sum(F.col("requests") * own),
+            F.sum(F.col("requests") * (own - nearest)),
+            F.max(F.struct(F.col("requests") * own, _ZIP))[_ZIP],
+        )
+        unused = sorted(set(range(count)) - set(json.loads(used)))
+        if movers and gain >= _MIN_GAIN * cost:
+            segment = best_segment
+        elif cost and unused:
+            segment = F.when(F.col(_ZIP) == worst_fit, unused[0]).otherwise(F.col("segment"))
         else:
-            break
+            return _numbered(measured)
         assignment = measured.select(_ZIP, segment.alias("segment"))
-    return _numbered(measured)
 
 
 def _profiles(requests: DataFrame) -> DataFrame:
@@ -57,34 +59,76 @@ def _profiles(requests: DataFrame) -> DataFrame:
 
 
 def _starting_segments(profiles: DataFrame, count: int, seed: int) -> DataFrame:
-    """Segments for the busiest zip codes, judged by the busiest types."""
-
-    def busiest(key: str, limit: int) -> DataFrame:
-        totals = profiles.groupBy(key).agg(F.sum("count").alias("total"))
-        return F.broadcast(totals.orderBy(F.desc("total"), key).limit(limit))
+    """Scalable k-means++ (Bahmani and others, 2012).
 
-    core = (
-        profiles.join(busiest(_ZIP, _SEED_ZIPS), _ZIP, "semi")
-        .join(busiest("type_desc", _SEED_TYPES), "type_desc", "semi")
-        .toArrow()
-        .to_pandas()
-    )
-    if core.empty:
-        return profiles.select(_ZIP, F.lit(0).alias("segment")).distinct()
-    shares = core.pivot(index=[_ZIP, "requests"], columns="type_desc", values="share").fillna(0.0)
-    zip_codes, weights = (shares.index.get_level_values(level).to_numpy() for level in (0, 1))
-    centers = kmeans.best_centers(shares.to_numpy(), weights.astype(float), count, seed)
-    segments = kmeans.squared_distances(shares.to_numpy(), centers).argmin(axis=0)
-    return profiles.sparkSession.createDataFrame(
-        pa.table({_ZIP: zip_codes, "segment": pa.array(segments, pa.int32())})
-    )
+    Each pass draws a few dozen zip codes with chances in proportion to their cost, and every zip
+    code joins the ``cell`` of the nearest one drawn so far. The cells sum up all the data, and a
+    search with several starts and swaps groups them into segments.
+    """
+    squares = _sum_of_squares("count") / F.pow("requests", 2)
+    zips = profiles.groupBy(_ZIP, "requests").agg(squares.alias("squares"))
+    # No two profiles are further apart than the root of 2.
+    zips = zips.withColumn("home", F.struct(F.lit(3.0).alias("distance"), F.lit(0).alias("cell")))
+    draws = _DRAWS_PER_SEGMENT * count
+    for number in range(_DRAW_PASSES):
+        chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), _ZIP), 2**40) + 0.5) / 2**40
+        wait = -F.log(chance) / (F.col("requests") * F.col("home.distance"))
+        drawn = zips.where("home.distance > 0").orderBy(wait, _ZIP).take(draws)
+        if not drawn:
+            break
+        zips = materialize(_move_to_nearest(zips, profiles, drawn, number * draws))
+    cells = zips.select(_ZIP, "requests", "home.cell")
+    segments = F.lit(_group_cells(cells, profiles, count, seed)).cast("array<int>")
+    return cells.select(_ZIP, F.get(segments, "cell").alias("segment"))
+
+
+def _move_to_nearest(
+    zips: DataFrame, profiles: DataFrame, drawn: list[Row], first_cell: int
+) -> DataFrame:
+    """Products are taken of whole counts, so equal profiles get the very same distances."""
+    names = [row[_ZIP] for row in drawn]
+    counts = F.array(*(sum_where(F.col(_ZIP) == name, F.col("count")) for name in names))
+    by_type = profiles.where(F.col(_ZIP).isin(names)).groupBy("type_desc")
+    paired = join_by_key(profiles, by_type.agg(counts.alias("counts")), ["type_desc"], "left")
+    products = ", ".join(f"sum(double(count) * counts[{place}])" for place in range(len(drawn)))
+    products = paired.groupBy(_ZIP).agg(F.expr(f"array({products})").alias("products"))
+    sizes, squares = (F.lit([row[name] for row in drawn]) for name in ("requests", "squares"))
+
+    def offer(product: Column, place: Column) -> Column:
+        overlap = F.zeroifnull(product) / (F.col("requests").cast("double") * sizes[place])
+        distance = F.col("squares") + squares[place] - 2 * overlap
+        return F.struct(distance.alias("distance"), (first_cell + place).alias("cell"))
+
+    nearest = F.least("home", F.array_min(F.transform("products", offer)))
+    return zips.join(products, _ZIP).withColumn("home", nearest).drop("products")
+
+
+def _group_cells(cells: DataFrame, profiles: DataFrame, count: int, seed: int) -> list[int]:
+    """Each cell's segment. The products of the cells' profiles fix all distances between them."""
+    sizes = sorted(cells.groupBy("cell").agg(F.sum("requests")).collect())
+    if not sizes:
+        return []
+    numbers, weights = np.array(sizes).T
+    pooled = profiles.join(cells, _ZIP).groupBy("type_desc", "cell")
+    pooled = pooled.agg(F.sum("count").cast("double").alias("count"))
+    pairs = pooled.join(pooled.toDF("type_desc", "other", "other_count"), "type_desc")
+    sums = pairs.groupBy("cell", "other").agg(F.sum(F.col("count") * F.col("other_count")))
+    products = np.zeros((numbers[-1] + 1, numbers[-1] + 1))
+    for cell, other, product in sums.collect():
+        products[cell, other] = product
+    spread, axes = np.linalg.eigh(products[np.ix_(numbers, numbers)] / weights / weights[:, None])
+    points = axes * np.sqrt(spread.clip(min=0))
+    centers = kmeans.best_centers(points, weights.astype(float), count, seed)
+    segments = np.zeros(len(products), int)
+    segments[numbers] = kmeans.squared_distances(points, centers).argmin(axis=0)
+    return segments.tolist()
 
 
 def _measure(profiles: DataFrame, assignment: DataFrame, count: int) -> DataFrame:
     """Each zip code's squared distance to its ``own`` segment and to the ``nearest`` one."""
     names = [f"segment_{number}" for number in range(count)]
     in_segment = (sum_where(F.col("segment") == number, F.col("count")) for number in range(count))
-    by_type = profiles.join(assignment, _ZIP, "left").groupBy("type_desc").agg(*in_segment)
+    by_type = profiles.join(assignment, _ZIP).groupBy("type_desc").agg(*in_segment)
     by_type = materialize(by_type.toDF("type_desc", *names))
     sizes, squares = by_type.agg(
         F.array(*map(F.sum, names)), F.array(*map(_sum_of_squares, names))
@@ -93,7 +137,7 @@ def _measure(profiles: DataFrame, assignment: DataFrame, count: int) -> DataFram
         profiles.join(by_type, "type_desc")
         .groupBy(_ZIP, "requests")
         .agg(F.array(*map(_squared_distance, names, sizes, squares)).alias("distances"))
-        .join(assignment, _ZIP, "left")
+        .join(assignment, _ZIP)
         .withColumn("own", F.get("distances", "segment"))
         .withColumn("nearest", F.array_min("distances"))
     )

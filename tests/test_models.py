@@ -261,3 +261,45 @@ def test_equal_profiles_share_a_segment(spark):
 def test_zip_codes_beyond_the_busiest_are_segmented_too(spark):
     counts = np.array([[3, 0, 0, 0], [0, 3, 0, 0]] * 300 + [[0, 0, 1, 0], [0, 0, 0, 1]] * 20)
     assert checked_segment_cost(spark, counts) == 0
+
+
+def test_many_small_zip_codes_weigh_as_much_as_the_busiest(spark):
+    busy = np.tile(np.hstack([4 + 4 * np.eye(4, dtype=int), np.zeros((4, 3), int)]), (125, 1))
+    small = np.tile(np.hstack([np.zeros((3, 4), int), 19 * np.eye(3, dtype=int)]), (200, 1))
+    assert checked_segment_cost(spark, np.vstack([busy, small])) == pytest.approx(300)
+
+
+def test_a_point_whose_square_overflows_gets_its_own_center(spark):
+    places = [1e200, 1000.0, 1002.0, 5000.0, 5004.0]
+    rows = raw_frame(spark, *(request(location_x=x, location_y=1.0) for x in places))
+    found = values(place_centers(rows, 3), "center_x", "requests", "rms_distance_feet")
+    assert found == [(1001, 2, 1), (5002, 2, 2), (1e200, 1, 0)]
+
+
+def forecasts_of(spark, **daily_counts):
+    """Each channel's forecast for the 28 days after the given ones."""
+    start = date(2024, 3, 1)
+    days = [
+        (channel, start - timedelta(len(counts) - day), int(count))
+        for channel, counts in daily_counts.items()
+        for day, count in enumerate(counts)
+    ]
+    counted = spark.createDataFrame(days, "method_received string, created_date date, count int")
+    requests = counted.withColumn("copy", F.explode(F.array_repeat("count", "count")))
+    found = table(forecast_volume(requests, start)).sort_values("forecast_day")
+    return found.groupby("method_received").forecast_requests.apply(np.array)
+
+
+def test_a_trend_is_followed_at_every_length_of_history(spark):
+    past, actual = np.split(np.linspace(10, 200, 328).round(), [300])
+    ramps = {f"days_{days}": np.linspace(10, 200, days).round() for days in (365, 366)}
+    forecasts = forecasts_of(spark, rising=past, **ramps)
+    naive_error = np.abs(past[-28:].mean() - actual).sum()
+    assert np.abs(forecasts["rising"] - actual).sum() <= 0.5 * naive_error
+    assert forecasts["days_365"] == pytest.approx(forecasts["days_366"], rel=0.01)
+
+
+def test_a_slightly_longer_silence_changes_the_forecast_only_slightly(spark):
+    histories = {f"gap_{days}": [20] * 1000 + [0] * days + [1] for days in (360, 370)}
+    forecasts = forecasts_of(spark, **histories)
+    assert forecasts["gap_360"] == pytest.approx(forecasts["gap_370"], rel=0.1)
