@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words and rows without an id are in no group, and stay.
     """
-    groups = jaccard_components(docs, queries.SHINGLE_WORDS, queries.SIMILARITY_PERCENT)
+    groups = jaccard_components(docs, shingle_words=5, percent=80)
     leads = F.col("doc_id") == F.col("component_id")
     ids = groups.groupBy("doc_id").agg(F.count_if(leads).alias("copies"))
     kept = with_copies(docs, ids.where("copies = 0"))
