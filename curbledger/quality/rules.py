@@ -1,9 +1,12 @@
 """Keep the rule tables in step with the data."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.operators.curate import OTHER_CHANNEL, Rules, drop_incomplete, title_case_city
+from curbledger.operators.joins import join_by_key
 from curbledger.schemas import TEXT_COLUMNS
 
 MAX_EDIT_DISTANCE = 2
@@ -47,7 +50,8 @@ def alias_suggestions(
 ) -> DataFrame:
     """City spellings that no rule knows, each with the nearest known city if one is near enough.
 
-    Spellings are counted first, and each meets only the cities of about its own length.
+    A city's name is cut into one piece more than there may be edits, so one piece survives them.
+    Spellings are counted first, and each meets only the cities of which it holds such a piece.
     """
     cities = areas.select("city", _fold("city").alias("name")).distinct()
     known = cities.select("name").union(aliases.select(_fold("spelling"))).toDF("spelling")
@@ -57,18 +61,58 @@ def alias_suggestions(
         .where(F.col("spelling") != "")
         .join(known, "spelling", "anti")
     )
-    lengths = F.sequence(F.length("name") - max_distance, F.length("name") + max_distance)
-    distance = F.levenshtein("spelling", "name")
-    near = (F.length("spelling") == F.col("length")) & (distance <= max_distance)
-    suggestion = F.struct(distance.alias("edit_distance"), F.col("city").alias("suggested_city"))
+    probes = unknown.withColumn("piece", F.explode(_possible_pieces(max_distance)))
+    pairs = join_by_key(probes, _name_pieces(cities, max_distance), ["piece"], "left")
+    distance = F.levenshtein("spelling", "name", max_distance)
+    suggestion = F.struct("edit_distance", F.col("city").alias("suggested_city"))
     return (
-        unknown.join(cities.withColumn("length", F.explode(lengths)), near, "left")
+        pairs.withColumn("edit_distance", distance)
         .groupBy("spelling", "row_count")
-        .agg(F.min(suggestion).alias("best"))
+        .agg(F.min(F.when(F.col("edit_distance") >= 0, suggestion)).alias("best"))
         .select("spelling", "row_count", "best.suggested_city", "best.edit_distance")
     )
 
 
+def _name_pieces(cities: DataFrame, max_distance: int) -> DataFrame:
+    """A row for each ``piece`` of each city's name.
+
+    A very short name has empty pieces, which every short spelling holds. Where no other piece
+    matches, all names of that length are equally far, so the first one stands for them.
+    """
+    number, length = F.col("number"), F.length("name")
+    text = _piece_text("name", length, number, F.lit(0), max_distance)
+    return (
+        cities.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+        .groupBy(F.xxhash64(length, number, text).alias("piece"), F.when(text != "", F.col("name")))
+        .agg(F.min(F.struct("city", "name")).alias("first"))
+        .select("piece", "first.*")
+    )
+
+
+def _possible_pieces(max_distance: int) -> Column:
+    """What each piece of a name would be that is near enough to the spelling, had it survived."""
+    steps = range(-max_distance, max_distance + 1)
+
+    def piece(growth: int, number: int, shift: int) -> Column:
+        length = F.greatest(F.length("spelling") - growth, F.lit(0))
+        text = _piece_text("spelling", length, F.lit(number), F.lit(shift), max_distance)
+        return F.xxhash64(length, F.lit(number), text)
+
+    # Some piece survives with no more edits before it than pieces, and no more after it.
+    pieces = (
+        piece(growth, number, shift)
+        for growth, number, shift in product(steps, range(max_distance + 1), steps)
+        if abs(shift) <= number and abs(growth - shift) <= max_distance - number
+    )
+    return F.array_distinct(F.array(*pieces))
+
+
+def _piece_text(text: str, length: Column, number: Column, shift: Column, edits: int) -> Column:
+    """The part of ``text`` at ``shift`` from where a name of this length has this piece."""
+    start, end = ((cut * length / (edits + 1)).cast("int") for cut in (number, number + 1))
+    return F.substr(text, start + shift + 1, end - start)
+
+
 def _outcome(rule_set: str, value: Column, default: Column) -> Column:
     return F.struct(
         F.lit(rule_set).alias("rule_set"),

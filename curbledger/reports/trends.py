@@ -82,16 +82,17 @@ def daily_backlog(requests: DataFrame) -> DataFrame:
 
 def _fill_calendar(counts: DataFrame, key: str, period: str, unit: str) -> DataFrame:
     """Give each key a row, with zeros if need be, for every period that the whole table spans."""
-    counts = materialize(counts)
+    counts, step = materialize(counts), F.expr(f"INTERVAL 1 {unit}")
+    first, last = F.col("span.first"), F.col("span.last")
+    span = counts.agg(F.struct(F.min(period).alias("first"), F.max(period).alias("last")))
+    start = F.greatest(first, F.make_date("year", F.lit(1), F.lit(1)))
+    end = F.least(last, F.make_date("year", F.lit(12), F.lit(31)))
     return (
         counts.select(key)
         .distinct()
-        .withColumn("calendar", counts.agg(_calendar(period, unit)).scalar())
-        .select(key, F.explode("calendar").alias(period))
+        .withColumn("span", span.scalar())
+        .withColumn("year", F.explode(F.sequence(F.year(first), F.year(last))))
+        .select(key, F.explode(F.sequence(start, end, step)).alias(period))
         .join(counts, [key, period], "left")
         .fillna(0)
     )
-
-
-def _calendar(period: str, unit: str) -> Column:
-    return F.sequence(F.min(period), F.max(period), F.expr(f"INTERVAL 1 {unit}"))

@@ -7,23 +7,17 @@ from curbledger.functions.numbers import is_finite
 from curbledger.operators.joins import join_by_key
 
 _CELL = ["cell_row", "cell_col"]
-_CELLS_ACROSS_AN_AREA = 4
 
+# The cells of level n are 4 ** n degrees wide. An area takes the level at which it is two to eight
+# cells across; the finest one has cells of about a decimeter.
+_LEVEL_RATIO = 4.0
+_FINEST_LEVEL = -10
 
-def locate_zips(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add ``located_zip``, and a ``verdict`` on the zip code that was entered.
 
-    The outlines are spread over a grid, so a point is tested only against the areas in its cell,
-    and only against those of their edges that cross its row of the grid.
-    """
-    outlines = areas.where(
-        (F.size("boundary") >= 3)
-        & F.forall("boundary", lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
-    )
-    size = _cell_size(outlines)
+def locate_zips(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add ``located_zip``, and a ``verdict`` on the zip code that was entered."""
     lat, lon = F.col("location_lat"), F.col("location_long")
-    placed = rows.withColumns({"cell_row": F.floor(lat / size), "cell_col": F.floor(lon / size)})
-    holding = F.filter("areas", lambda area: _is_inside(lat, lon, area["edges"]))
+    holding = F.filter("candidates", lambda area: _is_inside(lat, lon, area["edges"]))
     located, entered = F.col("located_zip"), F.col("location_zip_code")
     verdict = (
         F.when(located.isNull(), "unlocated")
@@ -33,19 +27,36 @@ def locate_zips(rows: DataFrame, areas: DataFrame) -> DataFrame:
     )
     has_point = is_finite(lat) & is_finite(lon)
     return (
-        join_by_key(placed, _grid(outlines, size), _CELL, "left")
+        with_candidate_areas(rows, areas)
         .withColumn("located_zip", F.when(has_point, F.array_min(holding["zip_code"])))
         .select(*rows.columns, "located_zip", verdict.alias("verdict"))
     )
 
 
-def _cell_size(outlines: DataFrame) -> float:
-    """A fraction of the root mean square extent, which keeps the grid linear in the areas."""
-    extent = F.greatest(
-        *(F.array_max(axis) - F.array_min(axis) for axis in ("boundary.lat", "boundary.lon"))
+def with_candidate_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Add ``candidates``: the areas whose box holds the point, with their edges at its latitude.
+
+    Each outline is spread over a grid that suits its own extent, and a point is looked up once in
+    each grid. A huge outline therefore adds one candidate, and leaves the others' cells small.
+    """
+    outlines = areas.where(
+        (F.size("boundary") >= 3)
+        & F.forall("boundary", lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
     )
-    typical = outlines.agg(F.sqrt(F.avg(extent * extent))).first()[0]
-    return (typical or 1.0) / _CELLS_ACROSS_AN_AREA
+    axes = ("boundary.lat", "boundary.lon")
+    half_extent = F.greatest(*(F.array_max(axis) / 2 - F.array_min(axis) / 2 for axis in axes))
+    level = F.greatest(F.floor(F.log(_LEVEL_RATIO, half_extent)), F.lit(_FINEST_LEVEL))
+    levels = outlines.agg(F.collect_set(level)).first()[0] or [0]
+    lat, lon = F.col("location_lat"), F.col("location_long")
+    names = [f"areas_{number}" for number in range(len(levels))]
+    for name, number in zip(names, levels):
+        size = _LEVEL_RATIO**number
+        cell = {"cell_row": F.floor(lat / size), "cell_col": F.floor(lon / size)}
+        grid = _grid(outlines.where(level == number), size).withColumnRenamed("areas", name)
+        rows = join_by_key(rows.withColumns(cell), grid, _CELL, "left").drop(*_CELL)
+    nearby = F.flatten(F.array_compact(F.array(*names)))
+    candidates = F.filter(nearby, lambda area: lon.between(area["west"], area["east"]))
+    return rows.withColumn("candidates", candidates).drop(*names)
 
 
 def _grid(outlines: DataFrame, size: float) -> DataFrame:
@@ -63,12 +74,14 @@ def _grid(outlines: DataFrame, size: float) -> DataFrame:
         first, last = (F.floor(edge[end]["lat"] / size) for end in ("south", "north"))
         return F.col("cell_row").between(first, last)
 
+    lons = F.concat("edges.south.lon", "edges.north.lon")
+    box = F.array_min(lons).alias("west"), F.array_max(lons).alias("east")
     return (
         outlines.withColumn("cell_row", F.explode(indexes(F.col("boundary.lat"))))
         .withColumn("edges", F.filter(F.transform("boundary", edge), crosses_row))
-        .withColumn("cell_col", F.explode(indexes(F.concat("edges.south.lon", "edges.north.lon"))))
+        .withColumn("cell_col", F.explode(indexes(lons)))
         .groupBy(_CELL)
-        .agg(F.collect_list(F.struct("zip_code", "edges")).alias("areas"))
+        .agg(F.collect_list(F.struct("zip_code", "edges", *box)).alias("areas"))
     )
 
 

@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

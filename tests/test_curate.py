@@ -36,6 +36,7 @@ CASES = [
     ({"location_city": "velm "}, {"location_city": "Velm "}),
     ({"location_city": "VELMARRA,ZQ"}, {"location_city": "Velmarra,zq"}),
     ({"location_city": "éSTREL\tCOVE  o'FENN"}, {"location_city": "Éstrel\tcove  O'fenn"}),
+    ({"location_city": "ßA ǆB"}, {"location_city": "Ssa ǅb"}),
     ({"location_city": ""}, {"location_city": ""}),
     (
         {"type_desc": "V", "location_county": "Osperan County"},
