@@ -13,6 +13,7 @@ from curbledger.operators.curate import GENTLE, STANDARD, Rules
 from curbledger.operators.lookup import InlineLookup
 from curbledger.plans import queries as loads
 from curbledger.plans import steps
+from curbledger.plans.compact import MAX_ROWS_PER_FILE, compact
 from curbledger.plans.ingest import ingest
 from curbledger.plans.landing import ExtractOptions
 from curbledger.plans.layout import Layout
@@ -23,6 +24,7 @@ from curbledger.plans.stage import build_stage
 from curbledger.quality import queries as quality
 from curbledger.reports import queries as reports
 from curbledger.retry import Retry
+from curbledger.schemas import REQUIRED_FIELDS
 from curbledger.session import start_session
 from curbledger.sinks.folders import write_folder
 from curbledger.sources.endpoints import Endpoint, HttpEndpoint
@@ -98,6 +100,17 @@ def _publish(options: argparse.Namespace) -> None:
     publish(layout.stage.current(), layout.stage_table, layout.main)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of the main table, and list the months that were rewritten."""
+    for month in compact(_layout(start_session(), options).main, options.max_rows_per_file):
+        print(month)
+
+
+def _stage_folder(options: argparse.Namespace) -> None:
+    """Print the folder that holds the current stage files."""
+    print(_layout(start_session(), options).stage.current())
+
+
 def _reconcile(options: argparse.Namespace) -> None:
     """Fail unless the raw zone, the stage zone and the main table agree."""
     spark = start_session()
@@ -167,7 +180,8 @@ def _endpoint(spark: SparkSession, options: argparse.Namespace) -> Endpoint:
 
 def _extract_options(options: argparse.Namespace) -> ExtractOptions:
     paging = Paging(options.page_size, options.start_offset, options.max_parallel_requests)
-    return ExtractOptions(paging, options.strict, options.pages_per_wave)
+    required = REQUIRED_FIELDS if options.require_fields else ()
+    return ExtractOptions(paging, options.strict, options.pages_per_wave, required_fields=required)
 
 
 def _add_zone_arguments(parser: argparse.ArgumentParser) -> None:
@@ -191,6 +205,9 @@ def _add_feed_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-parallel-requests", type=int, help="to spare the source")
     parser.add_argument("--pages-per-wave", type=int, help="pages between two saves of progress")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed value")
+    parser.add_argument(
+        "--require-fields", action="store_true", help="fail if no record has a required field"
+    )
 
 
 def _add_rule_arguments(parser: argparse.ArgumentParser) -> None:
@@ -231,6 +248,10 @@ def _parser() -> argparse.ArgumentParser:
         "--files", type=int, help="number of stage files"
     )
     add("publish", _publish, zones)
+    add("compact", _compact, zones).add_argument(
+        "--max-rows-per-file", type=int, default=MAX_ROWS_PER_FILE, help="the size of a full file"
+    )
+    add("stage-folder", _stage_folder, zones)
     add("reconcile", _reconcile, zones, curation)
     add("unused", _unused, zones).add_argument(
         "--stream", dest="name", choices=STREAMS, help="list those of a streaming job instead"

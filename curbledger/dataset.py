@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "prior_requests": schemas.RAW_SCHEMA,
     "request_updates": schemas.UPDATE_SCHEMA,
     "feed_records": schemas.FEED_SCHEMA,
+    "next_feed_records": schemas.FEED_SCHEMA,
     "feed_pages": schemas.RESPONSE_SCHEMA,
     "zip_areas": schemas.ZIP_AREA_SCHEMA,
     "city_aliases": schema_of(spelling=TEXT, city=TEXT),

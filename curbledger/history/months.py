@@ -9,7 +9,7 @@ from curbledger.operators.curate import Rules, curate
 from curbledger.operators.joins import join_by_key
 from curbledger.schemas import CURATED_COLUMNS
 from curbledger.sinks.main_table import PARTITION, MainTable, with_partition_month
-from curbledger.storage import materialize
+from curbledger.storage import keeps_only_result, materialize
 
 # Aliases also apply to request numbers, so a number alone need not identify a curated row.
 _ROW_KEY = ["request_id", "row_hash"]
@@ -38,6 +38,7 @@ def apply_changes(main: MainTable, changes: DataFrame, rules: Rules) -> DataFram
     return by_month
 
 
+@keeps_only_result
 def apply_and_report(main: MainTable, changes: DataFrame, rules: Rules) -> DataFrame:
     """:func:`apply_changes`, with the stored rows of every month counted before and after."""
     before = materialize(_month_sizes(main, "rows_before"))

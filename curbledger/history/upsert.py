@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from curbledger.history.versions import latest_updates, latest_versions
 from curbledger.schemas import LONG, RAW_COLUMNS, RAW_SCHEMA, TEXT, schema_of
-from curbledger.sinks.keyed_table import KeyedTable
-from curbledger.storage import Workspace, materialize
+from curbledger.sinks.keyed_table import BUCKET_BYTES, KeyedTable
+from curbledger.storage import Workspace, keeps_only_result, temporary_tables
 
 CURRENT_SCHEMA = schema_of(RAW_SCHEMA, last_update_id=LONG, outcome=TEXT)
 
+_DECIDING_COLUMNS = ("request_id", "updated_date", "last_update_id", "outcome")
+
 
 def starting_rows(raw: DataFrame) -> DataFrame:
     """An extract as current requests that no update has touched."""
@@ -23,7 +25,7 @@ def winning_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     The later ``updated_date`` wins and then the greater ``update_id``, null being lowest. So the
     order and cut of batches do not matter, and a batch that is merged again changes nothing.
     """
-    stored = current.select("request_id", F.struct(*CURRENT_SCHEMA.names).alias("replaces"))
+    stored = current.select("request_id", F.struct("*").alias("replaces"))
     replaces = F.col("replaces")
     offered = F.struct("updated_date", "last_update_id")
     held = F.struct(replaces["updated_date"], replaces["last_update_id"])
@@ -50,18 +52,20 @@ def signed_rows(changes: DataFrame) -> DataFrame:
 class CurrentRequests:
     """The stored latest version of every request. Nothing is ever deleted from it."""
 
-    def __init__(self, workspace: Workspace, buckets: int | None = None) -> None:
-        self.table = KeyedTable.open(workspace, "current", CURRENT_SCHEMA, buckets=buckets)
+    def __init__(self, workspace: Workspace, bucket_bytes: int = BUCKET_BYTES) -> None:
+        self.table = KeyedTable(workspace, "current", CURRENT_SCHEMA, bucket_bytes=bucket_bytes)
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill the still empty table from a full extract."""
         if self.table.next_batch_no() > 0:
-            raise ValueError(f"{self.table.name} has been started already")
+            raise ValueError(f"{self.table.folder} has been started already")
         self.table.put(0, starting_rows(raw))
 
     def merge(self, updates: DataFrame) -> None:
-        """Merge a batch of updates."""
-        self.table.put(self.table.next_batch_no(), winning_changes(self.read(), updates))
+        """Merge a batch of updates, reading only four columns of the requests that it names."""
+        with temporary_tables(updates.sparkSession):
+            stored = self.table.look_up(updates).select(*_DECIDING_COLUMNS)
+            self.table.put(self.table.next_batch_no(), winning_changes(stored, updates))
 
     def merge_tracked(self, updates: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Merge a batch and return its :func:`winning_changes`, for tables derived from this one.
@@ -70,9 +74,13 @@ class CurrentRequests:
         """
         if batch_no is None:
             batch_no = self.table.next_batch_no()
-        changes = materialize(winning_changes(self.table.read(before=batch_no), updates))
+        changes = self._changes(updates, batch_no)
         self.table.put(batch_no, changes)
         return changes
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    @keeps_only_result
+    def _changes(self, updates: DataFrame, batch_no: int) -> DataFrame:
+        return winning_changes(self.table.look_up(updates, before=batch_no), updates)

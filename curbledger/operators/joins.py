@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbledger.session import parallelism
@@ -18,6 +18,15 @@ _SALTED_KEYS = 1000
 _SALTS_PER_CORE = 4
 
 
+def total_bytes() -> Column:
+    """Aggregate: the size of the rows as JSON. Small files would not prove a small table."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    return size < int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class SizedTable:
     """A table that has been computed and measured, and can be joined any number of times."""
@@ -27,10 +36,8 @@ class SizedTable:
 
     @classmethod
     def measure(cls, table: DataFrame) -> "SizedTable":
-        """Small files do not prove a small table, so the rows are measured as JSON."""
-        limit = table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-        table, size = materialize_measured(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-        return cls(table, is_small=(size or 0) < int(limit))
+        table, size = materialize_measured(table, total_bytes())
+        return cls(table, may_broadcast(table.sparkSession, size))
 
     def with_names(self, *names: str) -> "SizedTable":
         return SizedTable(self.table.toDF(*names), self.is_small)

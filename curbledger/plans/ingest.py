@@ -1,6 +1,7 @@
 """Extract the whole feed into the raw zone."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ class UnsettledFeedError(RuntimeError):
     """The feed changed during every pass, so no consistent extract could be taken."""
 
 
+class VanishedFieldsError(ValueError):
+    """None of the feed's ``records`` has any of the required ``fields``."""
+
+    def __init__(self, fields: list[str], records: int) -> None:
+        super().__init__(f"none of the feed's {records} records has {', '.join(fields)}")
+        self.fields, self.records = fields, records
+
+
 def open_landing(
     spark: SparkSession, folder: str, revision: str | None, pass_no: int = 0
 ) -> Landing:
@@ -41,15 +50,21 @@ def extract_snapshot(
     for pass_no in range(resumed_pass, resumed_pass + options.max_passes):
         revision = retry.run("revision check", endpoint.revision)
         landing = open_landing(spark, folder, revision, pass_no)
-        unchanged = True
-        while unchanged and not landing.is_finished():
-            landing.land_next_wave(endpoint, options)
-            unchanged = retry.run("revision check", endpoint.revision) == revision
+        waves = landing.land_waves(endpoint, options)
+        unchanged = all(retry.run("revision check", endpoint.revision) == revision for _ in waves)
         if unchanged and (revision is not None or landing.agrees_with(endpoint, options.paging)):
             return landing.read()
     raise UnsettledFeedError(f"the feed changed during each of {options.max_passes} passes")
 
 
+def require_fields(landed: DataFrame, fields: Sequence[str]) -> None:
+    """Fail unless each of ``fields`` is in at least one landed record."""
+    is_sent = (F.bool_or(F.array_contains("fields", name)) for name in fields)
+    records, *sent = landed.agg(F.count_if("is_record"), *is_sent).first()
+    if missing := sorted(name for name, seen in zip(fields, sent) if not seen):
+        raise VanishedFieldsError(missing, records)
+
+
 def write_raw_zone(rows: DataFrame, raw: Zone) -> DataFrame:
     """Replace the raw zone with ``rows``, in files of bounded size."""
     return raw.replace(rows, MAX_ROWS_PER_RAW_FILE)
@@ -64,10 +79,15 @@ def ingest(
 ) -> None:
     """Replace the raw zone with the feed's records and the quarantine with all other payloads.
 
-    The raw zone is not touched until the whole feed is in ``landing``. To resume an interrupted
-    run, call again with the same ``landing`` folder. Raw rows keep their ``record_id``.
+    Neither zone is touched until the whole feed is in ``landing`` and has the required fields. To
+    resume an interrupted run, call again with the same ``landing`` folder. Raw rows keep their
+    ``record_id``.
     """
+    # Only a run that checks the fields notes them, so it cannot go on from any other.
+    landing = f"{landing}/with-fields" if options.required_fields else landing
     landed = extract_snapshot(raw.spark, endpoint, landing, options)
+    if options.required_fields:
+        require_fields(landed, options.required_fields)
     unreadable = landed.where(~F.col("is_record"))
     quarantine.replace(unreadable.select("record_offset", "record_id", "payload"))
     write_raw_zone(landed.where("is_record").select("record_id", *RAW_COLUMNS), raw)

@@ -1,20 +1,24 @@
 """Fetch and type a feed in waves of pages, so that an interrupted extract can go on."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from curbledger import storage
+from curbledger.functions import strict_json
 from curbledger.operators.conform import conform, parse_records
-from curbledger.schemas import LONG, RAW_SCHEMA, schema_of
+from curbledger.schemas import LONG, RAW_SCHEMA, TEXT, schema_of
 from curbledger.session import parallelism
-from curbledger.sinks.folders import Zone, current_loads, read_folders
+from curbledger.sinks.folders import current_loads, read_folders, write_load
 from curbledger.sources.endpoints import Endpoint
 from curbledger.sources.paged import SCAN_SCHEMA, Paging, count_pages, scan_pages
 
-_TRACKING_SCHEMA = schema_of(SCAN_SCHEMA, fingerprint=LONG, is_record=BooleanType())
+_TRACKING_SCHEMA = schema_of(
+    SCAN_SCHEMA, fingerprint=LONG, is_record=BooleanType(), fields=ArrayType(TEXT)
+)
 _WAVE_PREFIX = "records-"
 _FINISHED = "_finished"
 
@@ -29,19 +33,22 @@ class ExtractOptions:
         pages_per_wave: Pages landed together, and so the most that an interruption loses. By
             default two for each request that can run at a time.
         max_passes: How often to start from the first page before giving up on a changing feed.
+        required_fields: Refuse the load if no record has one of these fields, even as null. This
+            costs a second parse of each record. Sparse records are kept either way.
     """
 
     paging: Paging = Paging()
     strict: bool = False
     pages_per_wave: int | None = None
     max_passes: int = 4
+    required_fields: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
 class Landing:
     """One pass over a feed, with all of its progress kept in ``folder``.
 
-    Each wave is a zone named for its range of positions, so it counts only once it is completely
+    Each wave is a folder named for its range of positions, and counts only once it is completely
     written. An unfinished wave is ignored, and the next attempt fetches its pages again.
     """
 
@@ -52,22 +59,32 @@ class Landing:
         return storage.exists(self.spark, f"{self.folder}/{_FINISHED}")
 
     def land_next_wave(self, endpoint: Endpoint, options: ExtractOptions) -> None:
-        """Land the pages after the last complete wave. The page size may differ from before."""
+        next(self.land_waves(endpoint, options), None)
+
+    def land_waves(self, endpoint: Endpoint, options: ExtractOptions) -> Iterator[None]:
+        """Land the pages after the last complete wave, pausing after each wave and at the end.
+
+        The page size may differ from before. The end of the feed is searched for only once.
+        """
+        if self.is_finished():
+            return
         ends = (int(positions.partition("-")[2]) for positions in self._waves())
         start = max(ends, default=options.paging.start_offset)
         paging = replace(options.paging, start_offset=start)
         remaining = count_pages(endpoint, paging)
         at_a_time = paging.max_parallel_requests or parallelism(self.spark)
-        pages = min(remaining, options.pages_per_wave or 2 * at_a_time)
-        if pages:
+        while pages := min(remaining, options.pages_per_wave or 2 * at_a_time):
             records = scan_pages(self.spark, endpoint, paging, pages)
             if 2 * pages <= self.spark.sparkContext.defaultParallelism:
                 # Parsing costs more than a shuffle, so a few pages are shared among all cores.
                 records = records.repartition("record_offset")
-            wave = f"{self.folder}/{_WAVE_PREFIX}{start}-{start + pages * paging.page_size}"
-            Zone(self.spark, wave).replace(_typed(records, options.strict))
-        if pages == remaining:
-            storage.write_text(self.spark, f"{self.folder}/{_FINISHED}")
+            start, end = paging.start_offset, paging.start_offset + pages * paging.page_size
+            write_load(_typed(records, options), f"{self.folder}/{_WAVE_PREFIX}{start}-{end}")
+            paging, remaining = replace(paging, start_offset=end), remaining - pages
+            if remaining:
+                yield
+        storage.write_text(self.spark, f"{self.folder}/{_FINISHED}")
+        yield
 
     def read(self) -> DataFrame:
         """The landed records: raw columns where ``is_record`` holds, else the ``payload``."""
@@ -88,8 +105,12 @@ def _fingerprint() -> Column:
     return F.xxhash64("record_offset", "record_id", "payload")
 
 
-def _typed(records: DataFrame, strict: bool) -> DataFrame:
-    parsed = parse_records(records).withColumns(
-        {"fingerprint": _fingerprint(), "payload": F.when(~F.col("is_record"), F.col("payload"))}
-    )
-    return conform(parsed, keep=_TRACKING_SCHEMA.names, strict=strict)
+def _typed(records: DataFrame, options: ExtractOptions) -> DataFrame:
+    payload = F.col("payload")
+    tracking = {
+        "fingerprint": _fingerprint(),
+        "fields": F.when(F.lit(bool(options.required_fields)), strict_json.object_keys(payload)),
+        "payload": F.when(~F.col("is_record"), payload),
+    }
+    parsed = parse_records(records).withColumns(tracking)
+    return conform(parsed, keep=_TRACKING_SCHEMA.names, strict=options.strict)

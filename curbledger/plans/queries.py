@@ -4,9 +4,12 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbledger.dataset import Dataset
 from curbledger.operators.curate import GENTLE, curate
+from curbledger.operators.joins import join_by_key
+from curbledger.plans.compact import compact, month_files
 from curbledger.plans.ingest import ingest, open_landing
 from curbledger.plans.landing import ExtractOptions
 from curbledger.plans.layout import Layout
@@ -15,12 +18,18 @@ from curbledger.plans.refresh import full_refresh
 from curbledger.plans.responses import land_responses
 from curbledger.plans.stage import build_stage
 from curbledger.retry import Retry
-from curbledger.sinks.main_table import MainTable
+from curbledger.sinks.main_table import MAIN_SCHEMA, PARTITION, MainTable
 from curbledger.sources.endpoints import ArchiveEndpoint
 from curbledger.sources.json_lines import read_json_lines, write_json_lines
 from curbledger.sources.paged import Paging, scan_pages
 from curbledger.sources.zones import read_raw, read_stage
-from curbledger.storage import Workspace, scratch_folder, temporary_folder
+from curbledger.storage import (
+    Workspace,
+    materialize,
+    scratch_folder,
+    temporary_folder,
+    temporary_tables,
+)
 
 
 def scratch_layout(spark: SparkSession) -> Layout:
@@ -115,6 +124,19 @@ def main_table_range_read(
     return published(Dataset(spark, data_dir)).read_range(start, end, channel)
 
 
+def compact_main_table(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
+    """The main table, filled by eight appends and then compacted, with each month's file count."""
+    main = scratch_layout(spark).main
+    with temporary_tables(spark):
+        curated = materialize(Dataset(spark, data_dir).curated())
+        batch = F.pmod(F.xxhash64(*curated.columns), batches)
+        for batch_no in range(batches):
+            main.append(batch_no, curated.where(batch == batch_no))
+    compact(main)
+    files = month_files(main).select(PARTITION, F.col("files").cast("int").alias("month_files"))
+    return join_by_key(main.read(), files, [PARTITION]).select(*MAIN_SCHEMA.names, "month_files")
+
+
 def _refreshed(data: Dataset) -> Layout:
     layout = scratch_layout(data.spark)
     full_refresh(archived_feed(data), layout, data.rules, retry=Retry())

@@ -21,6 +21,13 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """The value of a property; None if the table or the property is absent."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()).get(name)
+
+
 def unregister(spark: SparkSession, table: str) -> None:
     """Take an external table out of the catalog, if it is there."""
     if spark.catalog.tableExists(table):

@@ -15,6 +15,7 @@ from curbledger import storage
 _LOAD_PREFIX = "load-"
 _LOADS = _LOAD_PREFIX + "[0-9]" * 8
 _COMPLETE = "_SUCCESS"
+_POINTER = "_current"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -40,50 +41,68 @@ def require_apart(spark: SparkSession, *folders: str) -> None:
             raise ValueError(f"the folders {outer} and {inner} overlap")
 
 
+def write_load(rows: DataFrame, folder: str, max_rows_per_file: int = 0) -> str:
+    """Write ``rows`` to the next numbered load in ``folder``, and return the load's name."""
+    names = storage.find(rows.sparkSession, folder, _LOADS)
+    number = int(names[-1].removeprefix(_LOAD_PREFIX)) + 1 if names else 1
+    name = f"{_LOAD_PREFIX}{number:08d}"
+    write_folder(rows, f"{folder}/{name}", max_rows_per_file)
+    return name
+
+
+def current_loads(
+    spark: SparkSession, folder: str, prefix: str, label: str = "*"
+) -> dict[str, str]:
+    """For each subfolder named ``prefix`` plus a label, the label and its newest complete load."""
+    markers = storage.find(spark, folder, f"{prefix}{label}/{_LOADS}/{_COMPLETE}")
+    parts = (marker.split("/") for marker in markers)
+    return {name.removeprefix(prefix): f"{folder}/{name}/{load}" for name, load, _ in parts}
+
+
 @dataclass(frozen=True)
 class Zone:
-    """A place whose content is replaced as a whole: it is its newest complete load."""
+    """A place whose content is replaced as a whole: it is the load that its pointer names."""
 
     spark: SparkSession
     folder: str
 
+    @property
+    def address(self) -> str:
+        """For any reader: a text file with the name of the folder beside it that is current."""
+        return f"{self.folder}/{_POINTER}"
+
     def replace(self, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
-        names = storage.find(self.spark, self.folder, _LOADS)
-        number = int(names[-1].removeprefix(_LOAD_PREFIX)) + 1 if names else 1
-        return write_folder(rows, f"{self.folder}/{_LOAD_PREFIX}{number:08d}", max_rows_per_file)
+        name = write_load(rows, self.folder, max_rows_per_file)
+        storage.update_text(self.spark, self.address, name)
+        return read_folders(self.spark, [f"{self.folder}/{name}"], rows.schema)
 
     def is_loaded(self) -> bool:
-        return bool(self._complete_loads())
+        return bool(self._current_name())
 
     def current(self) -> str:
         """The folder with the zone's files."""
-        loads = self._complete_loads()
-        if not loads:
+        name = self._current_name()
+        if not name:
             raise FileNotFoundError(f"{self.folder} has no complete load")
-        return loads[-1]
+        return f"{self.folder}/{name}"
 
     def unused_loads(self) -> list[str]:
         """The folders of earlier and failed loads, which can be expired."""
-        current = max(self._complete_loads(), default="")
-        names = storage.find(self.spark, self.folder, _LOADS)
-        return [load for name in names if (load := f"{self.folder}/{name}") < current]
+        current, names = self._current_name(), storage.find(self.spark, self.folder, _LOADS)
+        return [f"{self.folder}/{name}" for name in names if name < current]
 
-    def _complete_loads(self) -> list[str]:
+    def _current_name(self) -> str:
+        """A zone that has no pointer yet is its newest complete load."""
+        if storage.exists(self.spark, self.address):
+            return storage.read_text(self.spark, self.address)
         markers = storage.find(self.spark, self.folder, f"{_LOADS}/{_COMPLETE}")
-        return [f"{self.folder}/{marker.partition('/')[0]}" for marker in markers]
-
-
-def current_loads(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
-    """For each loaded zone in ``folder`` named ``prefix`` plus a label, label and current load."""
-    markers = storage.find(spark, folder, f"{prefix}*/{_LOADS}/{_COMPLETE}")
-    parts = (marker.split("/") for marker in markers)
-    return {zone.removeprefix(prefix): f"{folder}/{zone}/{load}" for zone, load, _ in parts}
+        return max(markers, default="").partition("/")[0]
 
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """An append-only output with a zone per batch, so a repeated batch counts once."""
+    """An append-only output. Only a batch's newest complete load counts, so it can be repeated."""
 
     spark: SparkSession
     folder: str
@@ -91,16 +110,26 @@ class BatchFolders:
 
     def write(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as read back."""
-        return Zone(self.spark, f"{self.folder}/batch-{batch_no:010d}").replace(rows)
+        folder = f"{self.folder}/batch-{batch_no:010d}"
+        load = write_load(rows, folder)
+        return read_folders(rows.sparkSession, [f"{folder}/{load}"], rows.schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        return read_folders(self.spark, self._loads(before), self.schema)
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return read_folders(self.spark, self._loads(), self.schema)
 
     def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of the last complete batch, or of the last one numbered below ``before``."""
-        return read_folders(self.spark, self._loads(before)[-1:], self.schema)
+        """The rows of the last complete batch, or of the last one numbered below ``before``.
+
+        A stream numbers its batches without gaps, so it finds its last one without a listing.
+        """
+        loads = self._loads(label=f"{before - 1:010d}") if before else []
+        return read_folders(self.spark, loads or self._loads(before)[-1:], self.schema)
+
+    def superseded(self) -> list[str]:
+        """For an output of which only the last batch is read: the loads that can be expired."""
+        return self._loads()[:-2]
 
-    def _loads(self, before: int | None) -> list[str]:
-        loads = current_loads(self.spark, self.folder, "batch-")
+    def _loads(self, before: int | None = None, label: str = "*") -> list[str]:
+        loads = current_loads(self.spark, self.folder, "batch-", label)
         return [load for number, load in loads.items() if before is None or int(number) < before]

@@ -1,119 +1,151 @@
 """A stored table with one current row per key, to which batches of changed rows are added."""
 
+import json
+import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from curbledger import storage
+from curbledger.operators.joins import may_broadcast, total_bytes
 from curbledger.schemas import LONG, schema_of
-from curbledger.session import parallelism
 from curbledger.sinks import catalog
+from curbledger.sinks.folders import read_folders
 
-_BUCKETS_PREFIX = "buckets-"
+BUCKET_BYTES = 128 << 20
 
+# So many keys are written into the scan's filter, which then skips the buckets that have none.
+_MAX_LISTED_KEYS = 1000
 
-class _Partition(NamedTuple):
-    write_no: int
-    batch_no: int
-    is_full: bool
+
+class _Content(NamedTuple):
+    """The folders that make up the table after one batch, and the size of their files."""
+
+    batch_no: int = -1
+    base: str | None = None
+    buckets: int = 0
+    base_bytes: int = 0
+    changes: tuple[str, ...] = ()
+    change_bytes: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table partitioned by batch and bucketed by key, in which the newest row counts.
+    """A Parquet table bucketed by key, the base, and a folder of changes for each batch since.
 
-    A batch writes only the rows that it changes. Bucketing lets Spark pick the newest rows and
-    join new ones to them without shuffling what is stored. After ``compact_after`` batches the
-    next one holds all current rows, and older partitions are no longer read.
+    A batch writes only the rows that it changes, and the base is never shuffled to read them back.
+    Once there are ``compact_after`` folders of changes, or they outgrow the base, all is written as
+    a new base with one bucket for each ``bucket_bytes``. A small file names the folders that count
+    after the last batch and the one before, so a batch appears whole and can be repeated.
     """
 
-    spark: SparkSession
-    name: str
-    folder: str
+    workspace: storage.Workspace
+    label: str
     schema: StructType
-    key: str
-    buckets: int
-    compact_after: int
-
-    @classmethod
-    def open(
-        cls,
-        workspace: storage.Workspace,
-        label: str,
-        schema: StructType,
-        key: str = "request_id",
-        buckets: int | None = None,
-        compact_after: int = 30,
-    ) -> "KeyedTable":
-        """Create the table, or attach to the one that an earlier run left in ``workspace``.
-
-        A new table gets ``buckets`` buckets, by default one per parallel task. The number is part
-        of the folder name, so the files can be registered again if the catalog does not persist.
-        """
-        spark, name, root = workspace.spark, workspace.table_name(label), workspace.folder(label)
-        earlier = storage.find(spark, root, f"{_BUCKETS_PREFIX}*")
-        if earlier:
-            buckets = int(earlier[0].removeprefix(_BUCKETS_PREFIX))
-        buckets = buckets or parallelism(spark)
-        folder = f"{root}/{_BUCKETS_PREFIX}{buckets}"
-        if not spark.catalog.tableExists(name):
-            stored_schema = schema_of(schema, write_no=LONG, batch_no=LONG, is_full=BooleanType())
-            layout = [
-                # In this mode a partition is written aside and then moved into place.
-                "OPTIONS (partitionOverwriteMode 'dynamic')",
-                "PARTITIONED BY (write_no, batch_no, is_full)",
-                f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS",
-            ]
-            catalog.register(spark, name, folder, stored_schema, layout)
-            if earlier:
-                spark.catalog.recoverPartitions(name)
-        return cls(spark, name, folder, schema, key, buckets, compact_after)
+    key: str = "request_id"
+    bucket_bytes: int = BUCKET_BYTES
+    compact_after: int = 30
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.workspace.spark
+
+    @property
+    def folder(self) -> str:
+        return self.workspace.folder(self.label)
 
     def next_batch_no(self) -> int:
-        return max((partition.batch_no for partition in self._partitions()), default=-1) + 1
+        return self._content().batch_no + 1
 
     def put(self, batch_no: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have one row per key.
-
-        Every call adds a new partition, which appears whole or not at all. If a batch is put
-        again, its last write counts.
-        """
-        rows = rows.select(self.schema.names)
-        is_full = len(self._live_writes(before=batch_no)) >= self.compact_after
-        if is_full:
-            rows = storage.materialize(rows)
-            rows = rows.unionByName(self.read(before=batch_no).join(rows, self.key, "anti"))
-        write_no = max((partition.write_no for partition in self._partitions()), default=-1) + 1
-        partition = _Partition(write_no, batch_no, is_full)._asdict()
-        batch = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
-        batch.repartition(self.buckets, self.key).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        """Insert or replace ``rows``, which have one row per key. A batch's last put counts."""
+        before, name = self._content(batch_no), storage.unique_name("write")
+        batch = rows.select(*self.schema.names, F.lit(batch_no).cast(LONG).alias("batch_no"))
+        batch.sortWithinPartitions(self.key).write.parquet(f"{self.folder}/{name}")
+        size = before.change_bytes + storage.stored_bytes(self.spark, f"{self.folder}/{name}")
+        changes = (*before.changes, name)
+        after = before._replace(batch_no=batch_no, changes=changes, change_bytes=size)
+        if len(changes) >= self.compact_after or size > self.bucket_bytes + before.base_bytes:
+            after = self._compacted(after)
+        storage.update_text(self.spark, f"{self.folder}/_content", json.dumps([before, after]))
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current until batch ``before``."""
-        writes = self._live_writes(before)
-        rows = self.spark.table(self.name).where(F.col("write_no").isin(writes))
-        if len(writes) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("batch_no"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.select(self.schema.names)
+        """The current rows, or those that were current until ``before``, the last batch."""
+        return self._rows(self._content(before)).drop("batch_no")
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of ``read`` whose key is in ``wanted``. No other row is ranked or shuffled.
+
+        Files are sorted by key, so their statistics let the scan skip what lies outside the keys.
+        """
+        key = F.col(self.key)
+        keys, count, size, least, greatest = storage.materialize_measured(
+            wanted.select(key).distinct(), F.count("*"), total_bytes(), F.min(key), F.max(key)
+        )
+        parts = self._parts(self._content(before))
+        if count <= _MAX_LISTED_KEYS:
+            listed = [value for (value,) in keys.collect()]
+            parts = [part.where(key.isin(listed)) for part in parts]
+        else:
+            keys = F.broadcast(keys) if may_broadcast(self.spark, size) else keys
+            in_range = (part.where(key.between(least, greatest)) for part in parts)
+            parts = [part.join(keys, self.key, "semi") for part in in_range]
+        return self._newest(reduce(DataFrame.unionByName, parts)).select(self.schema.names)
 
     def unused_writes(self) -> list[str]:
         """Folders that can be expired: neither readers nor a repeat of the last batch need them."""
-        needed = self._live_writes(before=self.next_batch_no() - 1) + self._live_writes(None)
-        names = storage.find(self.spark, self.folder, "write_no=*")
-        return [f"{self.folder}/{n}" for n in names if int(n.partition("=")[2]) not in needed]
-
-    def _partitions(self) -> list[_Partition]:
-        listing = self.spark.sql(f"SHOW PARTITIONS {catalog.quote_name(self.name)}").collect()
-        values = ([part.partition("=")[2] for part in row[0].split("/")] for row in listing)
-        return sorted(_Partition(int(w), int(b), full == "true") for w, b, full in values)
-
-    def _live_writes(self, before: int | None) -> list[int]:
-        earlier = (p for p in self._partitions() if before is None or p.batch_no < before)
-        batches = {partition.batch_no: partition for partition in earlier}
-        oldest = max((number for number, p in batches.items() if p.is_full), default=0)
-        return [p.write_no for number, p in batches.items() if number >= oldest]
+        needed = {name for each in self._contents() for name in (each.base, *each.changes)}
+        names = storage.find(self.spark, self.folder, "write_*")
+        return [f"{self.folder}/{name}" for name in names if name not in needed]
+
+    def _contents(self) -> list[_Content]:
+        if not storage.exists(self.spark, f"{self.folder}/_content"):
+            return [_Content()]
+        stored = json.loads(storage.read_text(self.spark, f"{self.folder}/_content"))
+        return [_Content(*fields) for fields in stored]
+
+    def _content(self, before: int | None = None) -> _Content:
+        earlier = [each for each in self._contents() if before is None or each.batch_no < before]
+        if not earlier:
+            raise ValueError(f"{self.folder} has gone on beyond batch {before}")
+        return earlier[-1]
+
+    def _rows(self, content: _Content) -> DataFrame:
+        changes, *base = self._parts(content)
+        newest = self._newest(changes) if len(content.changes) > 1 else changes
+        return newest.unionByName(base[0].join(changes, self.key, "anti")) if base else newest
+
+    def _parts(self, content: _Content) -> list[DataFrame]:
+        """All changes, and then the base if there is one."""
+        folders = [f"{self.folder}/{name}" for name in content.changes]
+        changes = read_folders(self.spark, folders, schema_of(self.schema, batch_no=LONG))
+        return [changes, self.spark.table(self._registered(content))] if content.base else [changes]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch_no")))
+        return rows.withColumn("age", age).where("age = 1").drop("age")
+
+    def _compacted(self, content: _Content) -> _Content:
+        wanted = math.ceil((content.base_bytes + content.change_bytes) / self.bucket_bytes)
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        fresh = _Content(content.batch_no, storage.unique_name("write"), min(wanted, allowed))
+        rows = self._rows(content).repartition(fresh.buckets, self.key)
+        rows.write.insertInto(self._registered(fresh))
+        if content.base:
+            catalog.unregister(self.spark, self._registered(content))
+        size = storage.stored_bytes(self.spark, f"{self.folder}/{fresh.base}")
+        return fresh._replace(base_bytes=size)
+
+    def _registered(self, content: _Content) -> str:
+        """The base's name in the catalog, which alone can tell Spark about the buckets."""
+        name = self.workspace.table_name(f"{self.label}_{content.base}")
+        if not self.spark.catalog.tableExists(name):
+            folder, schema = f"{self.folder}/{content.base}", schema_of(self.schema, batch_no=LONG)
+            keys = f"(`{self.key}`)"
+            layout = f"CLUSTERED BY {keys} SORTED BY {keys} INTO {content.buckets} BUCKETS"
+            catalog.register(self.spark, name, folder, schema, [layout])
+        return name

@@ -19,6 +19,7 @@ MAIN_SCHEMA = schema_of(CURATED_SCHEMA, partition_month=DateType())
 
 _ROW_ORDER = (PARTITION, "method_received", "created_date")
 _LOAD_PREFIX = "load"
+_VERSION_PROPERTY = "curbledger.version"
 
 # For the first day of each month, the name of the load that holds its files.
 Version = dict[date, str]
@@ -42,10 +43,10 @@ def cluster_by_channel(rows: DataFrame) -> DataFrame:
 class MainTable:
     """A catalog table whose files are never changed once written.
 
-    Each write goes to a new load folder under ``location``. Only when it is complete does a small
-    version file say which load holds each month, and the catalog is pointed there. So a failed
-    write leaves the table as it was, running queries keep their files, and the table can be found
-    again without a lasting catalog.
+    Each write goes to a new load folder under ``location``. When it is complete the catalog is
+    pointed there, and last of all a small version file says which load holds each month. That file
+    alone decides: a catalog that disagrees with it is corrected. So a failed write leaves the table
+    as it was, running queries keep their files, and no lasting catalog is needed.
     """
 
     spark: SparkSession
@@ -72,20 +73,50 @@ class MainTable:
         kept = {month: load for month, load in self.version().items() if month not in months}
         self.switch_to(kept | written)
 
+    def append(self, batch_no: int, rows: DataFrame) -> None:
+        """Add curated ``rows`` as new files in the folders of their months.
+
+        The files are written aside and then moved in. Appending a batch number again only finishes
+        what an interrupted call left, so no row is doubled.
+        """
+        batch = f"{self.location}/appends/batch-{batch_no}"
+        if not storage.exists(self.spark, batch):
+            draft = f"{self.location}/{storage.unique_name(_LOAD_PREFIX)}"
+            _laid_out(rows).write.partitionBy(PARTITION).parquet(draft)
+            storage.move(self.spark, draft, batch)
+        files = storage.find(self.spark, batch, f"{PARTITION}=*/part*")
+        version = self.version() if self.is_published() else None
+        homes = dict.fromkeys(map(_month_of, files), storage.unique_name(_LOAD_PREFIX))
+        if (homes := homes | (version or {})) != version:
+            self.switch_to(homes)
+        for file in files:
+            target = f"{self.location}/{homes[_month_of(file)]}/{file}"
+            storage.move(self.spark, f"{batch}/{file}", target)
+        self._align_catalog()
+        self.spark.catalog.refreshTable(self.name)
+
     def write_load(self, rows: DataFrame) -> Version:
         """Write curated ``rows`` to a new load folder, not yet visible, and return its months."""
+        return self.write_as_laid_out(_laid_out(rows))
+
+    def write_as_laid_out(self, rows: DataFrame, max_rows_per_file: int = 0) -> Version:
+        """Likewise for rows that have their month, and are sorted by it within each task."""
         load = storage.unique_name(_LOAD_PREFIX)
-        laid_out = cluster_by_channel(with_partition_month(rows.select(*CURATED_COLUMNS)))
-        laid_out.write.partitionBy(PARTITION).parquet(f"{self.location}/{load}")
+        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file).partitionBy(PARTITION)
+        writer.parquet(f"{self.location}/{load}")
         folders = storage.find(self.spark, f"{self.location}/{load}", f"{PARTITION}=*")
-        return {date.fromisoformat(folder.partition("=")[2]): load for folder in folders}
+        return dict.fromkeys(map(_month_of, folders), load)
 
     def switch_to(self, version: Version) -> None:
         """Make ``version`` the table's content. ``switch_to(version(back=1))`` rolls back."""
         number = max(self._version_numbers(), default=0) + 1
         text = json.dumps({str(month): load for month, load in sorted(version.items())}, indent=0)
-        storage.write_text(self.spark, self._version_file(number), text)
-        self._register(version)
+        try:
+            self._register(version, number)
+            storage.write_text(self.spark, self._version_file(number), text)
+        except Exception:
+            self._align_catalog()
+            raise
 
     def is_published(self) -> bool:
         return bool(self._version_numbers())
@@ -100,8 +131,7 @@ class MainTable:
 
     def read(self) -> DataFrame:
         """All rows, with ``partition_month`` as the last column."""
-        if not self.spark.catalog.tableExists(self.name):
-            self._register(self.version())
+        self._align_catalog()
         return self.spark.table(self.name)
 
     def read_range(self, start: datetime, end: datetime, channel: str | None = None) -> DataFrame:
@@ -118,8 +148,10 @@ class MainTable:
         return self.read().where(wanted).drop(PARTITION)
 
     def unused_loads(self) -> list[str]:
-        """Load folders that no month needs. Ask only after a write has succeeded."""
-        in_use = set(self.version().values())
+        """Load folders that neither readers nor a rollback need. Do not ask during a write."""
+        self._align_catalog()
+        kept = range(min(2, len(self._version_numbers())))
+        in_use = {load for back in kept for load in self.version(back).values()}
         names = storage.find(self.spark, self.location, f"{_LOAD_PREFIX}_*")
         return [f"{self.location}/{name}" for name in names if name not in in_use]
 
@@ -130,10 +162,21 @@ class MainTable:
         names = storage.find(self.spark, f"{self.location}/versions", "*.json")
         return sorted(int(name.removesuffix(".json")) for name in names)
 
-    def _register(self, version: Version) -> None:
+    def _align_catalog(self) -> None:
+        """Have the catalog show the newest version file, wherever an earlier job stopped."""
+        registered = catalog.table_property(self.spark, self.name, _VERSION_PROPERTY)
+        number = max(self._version_numbers(), default=None)
+        if number and registered != str(number):
+            self._register(self.version(), number)
+        elif registered and not number:
+            catalog.unregister(self.spark, self.name)
+
+    def _register(self, version: Version, number: int) -> None:
         """The table is built under another name first, and is absent only during the rename."""
         root, incoming = storage.qualified(self.spark, self.location), f"{self.name}_incoming"
-        catalog.register(self.spark, incoming, root, MAIN_SCHEMA, [f"PARTITIONED BY ({PARTITION})"])
+        mark = f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')"
+        layout = f"PARTITIONED BY ({PARTITION})"
+        catalog.register(self.spark, incoming, root, MAIN_SCHEMA, [layout, mark])
         partitions = [
             f"PARTITION ({PARTITION} = '{month}') "
             f"LOCATION {catalog.quote_text(f'{root}/{load}/{PARTITION}={month}')}"
@@ -144,3 +187,12 @@ class MainTable:
             self.spark.sql(f"{alter} ADD {' '.join(partitions)}")
         catalog.unregister(self.spark, self.name)
         self.spark.sql(f"{alter} RENAME TO {catalog.quote_name(self.name)}")
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return cluster_by_channel(with_partition_month(rows.select(*CURATED_COLUMNS)))
+
+
+def _month_of(path: str) -> date:
+    """The month of a partition's folder, or of a file in it."""
+    return date.fromisoformat(path.partition("/")[0].partition("=")[2])

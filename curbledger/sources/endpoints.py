@@ -91,14 +91,19 @@ class ArchiveEndpoint(Endpoint):
         folder: Where the sorted copy of the export lies.
         files: Its files in ``record_id`` order; there is one per shuffle partition at most.
         starts: The position of each file's first record, then the number of records.
+        file_system: Has ``folder`` as its root. PyArrow does not read Hadoop's settings, so give
+            one where the store needs them. By default the scheme of the folder decides.
     """
 
     folder: str
     files: tuple[str, ...]
     starts: tuple[int, ...]
+    file_system: pyarrow.fs.FileSystem | None = field(default=None, repr=False)
 
     @classmethod
-    def build(cls, feed: DataFrame, folder: str) -> "ArchiveEndpoint":
+    def build(
+        cls, feed: DataFrame, folder: str, file_system: pyarrow.fs.FileSystem | None = None
+    ) -> "ArchiveEndpoint":
         """Sort ``feed`` by ``record_id`` into the new ``folder`` and serve it from there."""
         writer = feed.select(FEED_SCHEMA.names).orderBy("record_id").write
         writer.option("parquet.block.size", _ARCHIVE_ROW_GROUP_BYTES)
@@ -112,7 +117,7 @@ class ArchiveEndpoint(Endpoint):
             key=lambda file: file.first_id,
         )
         starts = accumulate((file.records for file in files), initial=0)
-        return cls(folder, tuple(file.uri for file in files), tuple(starts))
+        return cls(folder, tuple(file.uri for file in files), tuple(starts), file_system)
 
     @property
     def record_count(self) -> int:
@@ -124,12 +129,18 @@ class ArchiveEndpoint(Endpoint):
             first = offset - self.starts[number]
             if first + limit <= 0:
                 break
-            pieces.extend(_read_rows(self.files[number], first, first + limit))
+            pieces.extend(_read_rows(self._open(self.files[number]), first, first + limit))
         return pa.concat_tables(pieces)
 
     def revision(self) -> str:
         return self.folder
 
+    def _open(self, uri: str) -> pq.ParquetFile:
+        if self.file_system:
+            return pq.ParquetFile(uri.rpartition("/")[2], filesystem=self.file_system)
+        file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        return pq.ParquetFile(path, filesystem=file_system)
+
 
 def _array_elements(body: str) -> Iterator[tuple[object, str]]:
     """Each element of a JSON array with its text. Decoding a page at once takes far more memory."""
@@ -142,10 +153,9 @@ def _array_elements(body: str) -> Iterator[tuple[object, str]]:
         raise ValueError("the answer is not one complete JSON array")
 
 
-def _read_rows(uri: str, start: int, stop: int) -> Iterator[pa.Table]:
+def _read_rows(file: pq.ParquetFile, start: int, stop: int) -> Iterator[pa.Table]:
     """Rows ``start`` to ``stop`` of a Parquet file, touching only the row groups that hold them."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with pq.ParquetFile(path, filesystem=file_system) as file:
+    with file:
         position = 0
         for group in range(file.num_row_groups):
             size = file.metadata.row_group(group).num_rows

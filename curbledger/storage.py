@@ -98,11 +98,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Have ``job`` store its result and remove the scratch tables that led to it."""
+    """Have ``job`` store its result and remove the scratch tables that led to it.
+
+    One of its arguments has to be a session or a DataFrame.
+    """
 
     @wraps(job)
     def run(*arguments, **options) -> DataFrame:
-        spark = SparkSession.active()
+        given = (getattr(each, "sparkSession", each) for each in (*arguments, *options.values()))
+        spark = next(each for each in given if isinstance(each, SparkSession))
         folder = scratch_table_folder(spark)
         with temporary_tables(spark):
             result = job(*arguments, **options)
@@ -159,11 +163,18 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small new file. It is written under another name first, so it appears whole."""
-    draft = f"{location.rpartition('/')[0]}/{unique_name('_draft')}"
-    file_system, path = _resolve(spark, draft)
-    with closing(file_system.create(path)) as stream:
-        stream.write(text.encode())
-    move(spark, draft, location)
+    move(spark, _write_draft(spark, location, text), location)
+
+
+def update_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small pointer file its new content in one step, creating it if need be."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = qualified(spark, _write_draft(spark, location, text))
+    source, target = hadoop.Path(draft), hadoop.Path(qualified(spark, location))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -181,6 +192,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _write_draft(spark: SparkSession, beside: str, text: str) -> str:
+    draft = f"{beside.rpartition('/')[0]}/{unique_name('_draft')}"
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    return draft
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

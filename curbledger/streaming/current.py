@@ -29,10 +29,10 @@ class LiveRequests(BatchwiseJob):
     The state store decides which version wins, so a batch costs only as much as its own rows.
     """
 
-    def __init__(self, workspace: Workspace, buckets: int | None = None) -> None:
+    def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         schema = schema_of(RAW_SCHEMA, update_id=LONG, deliveries=LONG)
-        self._table = KeyedTable.open(workspace, "live", schema, buckets=buckets)
+        self._table = KeyedTable(workspace, "live", schema)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -50,10 +50,10 @@ class LiveRequests(BatchwiseJob):
 class LiveMainTable(BatchwiseJob):
     """Keeps a main table with one row per request current, rewriting only the changed months."""
 
-    def __init__(self, workspace: Workspace, rules: Rules, buckets: int | None = None) -> None:
+    def __init__(self, workspace: Workspace, rules: Rules) -> None:
         super().__init__(workspace)
         self._rules = rules
-        self._current = CurrentRequests(workspace, buckets)
+        self._current = CurrentRequests(workspace)
         self._main = MainTable.within(workspace)
 
     def start_from(self, raw: DataFrame) -> None:
@@ -88,10 +88,10 @@ class LiveMonthlySummary(BatchwiseJob):
     The totals are whole numbers, so a replaced version leaves no trace.
     """
 
-    def __init__(self, workspace: Workspace, rules: Rules, buckets: int | None = None) -> None:
+    def __init__(self, workspace: Workspace, rules: Rules) -> None:
         super().__init__(workspace)
         self._rules = rules
-        self._current = CurrentRequests(workspace, buckets)
+        self._current = CurrentRequests(workspace)
         self._summaries = BatchFolders(self.spark, workspace.folder("summary"), _SUMMARY_SCHEMA)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbledger.operators.joins import join_by_key
+from curbledger.operators.joins import SizedTable
 from curbledger.schemas import LONG, TIME, UPDATE_SCHEMA, schema_of
 from curbledger.sinks.folders import BatchFolders
 from curbledger.storage import Workspace
@@ -14,9 +14,8 @@ from curbledger.streaming.job import BatchwiseJob
 ALLOWED_DELAY = timedelta(hours=72)
 
 _COUNTS = ("delivered_rows", "late_rows", "undated_rows")
-_REPORT_SCHEMA = schema_of(
-    delivered_at=TIME, cutoff=TIME, newest=TIME, **dict.fromkeys(_COUNTS, LONG)
-)
+_REPORT_SCHEMA = schema_of(delivered_at=TIME, cutoff=TIME, **dict.fromkeys(_COUNTS, LONG))
+_DELIVERY_SCHEMA = schema_of(delivered_at=TIME, newest=TIME, newest_before=TIME)
 
 
 class LateUpdates(BatchwiseJob):
@@ -24,13 +23,15 @@ class LateUpdates(BatchwiseJob):
 
     An update is late if earlier deliveries had one that is newer by more than ``allowed_delay``.
     Spark's watermark moves once per batch and drops rows; this cutoff moves once per delivery,
-    so it does not matter how the deliveries, which must come in order, fall into batches.
+    so it does not matter how the deliveries, which must come in order, fall into batches. All that
+    a batch needs of the past is one row, which its predecessor hands on.
     """
 
     def __init__(self, workspace: Workspace, allowed_delay: timedelta = ALLOWED_DELAY) -> None:
         super().__init__(workspace)
         self._allowed_delay = allowed_delay
         self._report = BatchFolders(self.spark, workspace.folder("report"), _REPORT_SCHEMA)
+        self._last = BatchFolders(self.spark, workspace.folder("last_delivery"), _DELIVERY_SCHEMA)
         self.late = BatchFolders(self.spark, workspace.folder("late"), UPDATE_SCHEMA)
         self.on_time = BatchFolders(self.spark, workspace.folder("on_time"), UPDATE_SCHEMA)
 
@@ -39,34 +40,39 @@ class LateUpdates(BatchwiseJob):
         return deliveries.agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        judged = join_by_key(rows, self._cutoffs(rows, batch_no), ["delivered_at"])
+        deliveries = SizedTable.measure(_deliveries(rows, self._last.read_last(before=batch_no)))
+        self._last.write(batch_no, deliveries.table.orderBy(F.desc("delivered_at")).limit(1))
+        cutoff = F.col("newest_before") - F.lit(self._allowed_delay)
+        judged = deliveries.join_to(rows, ["delivered_at"]).withColumn("cutoff", cutoff)
         is_late = F.coalesce(F.col("updated_date") < F.col("cutoff"), F.lit(False))
         self.late.write(batch_no, judged.where(is_late).select(UPDATE_SCHEMA.names))
         self.on_time.write(batch_no, judged.where(~is_late).select(UPDATE_SCHEMA.names))
         report = judged.groupBy("delivered_at", "cutoff").agg(
-            F.max("updated_date").alias("newest"),
             F.count("*").alias("delivered_rows"),
             F.count_if(is_late).alias("late_rows"),
             F.count_if(F.isnull("updated_date")).alias("undated_rows"),
         )
         self._report.write(batch_no, report)
 
-    def _cutoffs(self, updates: DataFrame, batch_no: int) -> DataFrame:
-        """The cutoff of each delivery: a running maximum within its day, and one over the days."""
-        earlier = self._report.read(before=batch_no).select("delivered_at", "newest")
-        deliveries = (
-            updates.select("delivered_at", F.col("updated_date").alias("newest"))
-            .unionByName(earlier)
-            .groupBy("delivered_at")
-            .agg(F.max("newest").alias("newest"))
-            .withColumn("day", F.col("delivered_at").cast("date"))
-        )
-        before = (Window.unboundedPreceding, -1)
-        # All days share one window, which the calendar bounds at 366 rows a year.
-        earlier_days = Window.partitionBy(F.isnull("day")).orderBy("day").rowsBetween(*before)
-        earlier_today = Window.partitionBy("day").orderBy("delivered_at").rowsBetween(*before)
-        past = F.max(F.max("newest")).over(earlier_days)
-        days = deliveries.groupBy("day").agg(past.alias("past"))
-        seen = F.greatest("past", F.max("newest").over(earlier_today))
-        cutoff = seen - F.lit(self._allowed_delay)
-        return deliveries.join(days, "day").select("delivered_at", cutoff.alias("cutoff"))
+
+def _deliveries(updates: DataFrame, last: DataFrame) -> DataFrame:
+    """The newest update of and before each delivery, going on from the ``last`` one so far.
+
+    The running maximum is taken within each day, and over the days of the batch.
+    """
+    deliveries = (
+        updates.select("delivered_at", F.col("updated_date").alias("newest"))
+        .unionByName(last, allowMissingColumns=True)
+        .groupBy("delivered_at")
+        .agg(F.max("newest").alias("newest"), F.max("newest_before").alias("carried"))
+        .withColumn("day", F.col("delivered_at").cast("date"))
+    )
+    seen, before = F.greatest("newest", "carried"), (Window.unboundedPreceding, -1)
+    # All days of the batch share one window, which the calendar bounds at 366 rows a year.
+    earlier_days = Window.partitionBy(F.isnull("day")).orderBy("day").rowsBetween(*before)
+    earlier_today = Window.partitionBy("day").orderBy("delivered_at").rowsBetween(*before)
+    days = deliveries.groupBy("day").agg(F.max(F.max(seen)).over(earlier_days).alias("past"))
+    newest_before = F.greatest("carried", "past", F.max(seen).over(earlier_today))
+    return deliveries.join(days, "day").select(
+        "delivered_at", "newest", newest_before.alias("newest_before")
+    )

@@ -9,22 +9,21 @@ from curbledger.functions.dates import wall_clock
 from curbledger.functions.flags import OPEN, has_status
 from curbledger.operators.curate import fold_status
 from curbledger.operators.lookup import Lookup
-from curbledger.schemas import LONG, TEXT, TIME, schema_of
+from curbledger.schemas import TEXT, TIME, schema_of
 from curbledger.sinks.folders import BatchFolders
-from curbledger.storage import Workspace
+from curbledger.storage import Workspace, materialize
 from curbledger.streaming.job import BatchwiseJob
 
 _ALERT_SCHEMA = schema_of(request_id=TEXT, type_desc=TEXT, first_seen_at=TIME, due_at=TIME)
-_WATCH_SCHEMA = schema_of(_ALERT_SCHEMA, rows_seen=LONG, settled_at=TIME, last_seen_at=TIME)
 _CLOCK_SCHEMA = schema_of(clock=TIME, previous_clock=TIME)
 
 
 class OverdueAlerts(BatchwiseJob):
     """Alerts once for a request that was only ever open until ``deadline`` after it was first seen.
 
-    Updates must come in order of delivery, and the latest delivery is the clock. Each batch notes
-    the standing of the requests it touches, then alerts for the due times that the clock has just
-    passed. Parquet statistics let that lookup skip the notes on other due times.
+    Updates must come in order of delivery, and the latest delivery is the clock. Each batch hands
+    the next one a watch list of the open requests that are not yet due, and alerts for the due
+    times that the clock has just passed. No batch looks further back than its predecessor.
     """
 
     def __init__(
@@ -33,13 +32,16 @@ class OverdueAlerts(BatchwiseJob):
         super().__init__(workspace)
         self._statuses = statuses
         self._deadline = deadline
-        self._notes = BatchFolders(self.spark, workspace.folder("watch_list"), _WATCH_SCHEMA)
+        self._watched = BatchFolders(self.spark, workspace.folder("watch_list"), _ALERT_SCHEMA)
         self._clocks = BatchFolders(self.spark, workspace.folder("clock"), _CLOCK_SCHEMA)
         self._alerts = BatchFolders(self.spark, workspace.folder("alerts"), _ALERT_SCHEMA)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def unused_folders(self) -> list[str]:
+        return self._watched.superseded()
+
     def _transform(self, stream: DataFrame) -> DataFrame:
         delivered = F.col("delivered_at")
         # Rows without a number or a status share the null key, which only moves the clock.
@@ -50,7 +52,6 @@ class OverdueAlerts(BatchwiseJob):
             .agg(
                 F.min_by("type_desc", F.struct(delivered, "update_id")).alias("type_desc"),
                 F.min(delivered).alias("first_seen_at"),
-                F.count("*").alias("rows_seen"),
                 F.min(F.when(~has_status(OPEN), delivered)).alias("settled_at"),
                 F.max(delivered).alias("last_seen_at"),
             )
@@ -58,17 +59,14 @@ class OverdueAlerts(BatchwiseJob):
         )
 
     def _write_batch(self, rows: DataFrame, batch_no: int) -> None:
-        notes = self._notes.write(batch_no, rows)
+        notes = materialize(rows)
         previous_clock, clock = self._advance_clock(notes, batch_no)
         due_at, settled_at = F.col("due_at"), F.col("settled_at")
-        alerts = (
-            self._notes.read()
-            .where(F.isnotnull("request_id") & (due_at >= previous_clock) & (due_at < clock))
-            .groupBy("request_id", "first_seen_at", "due_at")
-            .agg(*(F.max_by(name, "rows_seen").alias(name) for name in ("type_desc", "settled_at")))
-            .where(settled_at.isNull() | (settled_at > due_at))
-        )
-        self._alerts.write(batch_no, alerts.select(_ALERT_SCHEMA.names))
+        is_open = F.isnotnull("request_id") & (settled_at.isNull() | (settled_at > due_at))
+        untouched = self._watched.read_last(before=batch_no).join(notes, "request_id", "anti")
+        watched = notes.where(is_open).select(_ALERT_SCHEMA.names).union(untouched)
+        watched = self._watched.write(batch_no, watched.where(due_at >= previous_clock))
+        self._alerts.write(batch_no, watched.where(due_at < clock))
 
     def _advance_clock(self, notes: DataFrame, batch_no: int) -> tuple[Column, Column]:
         """Store the clock, and return its readings before and after this batch."""

@@ -20,10 +20,15 @@ def test_refresh(workspace, odd_dir):
     assert_is_published(workspace, odd_dir)
 
 
-def test_each_stage_can_be_started_alone(workspace, odd_dir):
+def test_each_stage_can_be_started_alone(workspace, odd_dir, capsys):
+    with pytest.raises(ValueError, match="sr_location_map_page"):
+        main(["ingest", *zones(workspace), "--archive", odd_dir, "--require-fields"])
     main(["ingest", *zones(workspace), "--archive", odd_dir])
     main(["curate", *zones(workspace), "--rules", odd_dir, "--files", "1"])
+    main(["stage-folder", *zones(workspace)])
+    assert capsys.readouterr().out == f"{workspace.root}/stage/load-00000001\n"
     main(["publish", *zones(workspace)])
+    main(["compact", *zones(workspace), "--max-rows-per-file", "5"])
     assert_is_published(workspace, odd_dir)
 
 
@@ -37,6 +42,7 @@ def test_a_skipped_stage_is_noticed_and_old_loads_are_listed(workspace, odd_dir,
         main(["reconcile", *gentle])
     main(["publish", *zones(workspace)])
     main(["reconcile", *gentle])
+    main(["publish", *zones(workspace)])
     main(["unused", *zones(workspace)])
     assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["stage", "main"]
 
@@ -51,7 +57,7 @@ def test_a_stream_goes_on_in_a_session_with_an_empty_catalog(spark, workspace, o
         main([*command, *options])
     assert values(spark.table(table), "request_id") == ["0", "1", "2"]
     main(["unused", *zones(workspace), "--stream", "updates-to-main"])
-    assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["main", "main"]
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.split()] == ["main"]
 
 
 def test_a_query_is_written_where_asked(spark, workspace, odd_dir):

@@ -40,7 +40,7 @@ def test_merging_does_not_depend_on_order_or_repeats(spark, workspace, seed):
         update(6, request_id=None),
     ] * 2
     random.Random(seed).shuffle(updates)
-    current = CurrentRequests(workspace, buckets=2)
+    current = CurrentRequests(workspace, bucket_bytes=3000)
     current.start_from(raw_frame(spark, request(request_id="stale"), request(request_id="tied")))
     for start in range(0, len(updates), 3):
         current.merge(update_frame(spark, *updates[start : start + 3]))
@@ -57,7 +57,7 @@ def test_only_months_with_a_visible_change_are_rewritten(spark, workspace):
     def of_month(month):
         return {"request_id": f"SR-{month}", "created_date": f"2024-0{month}-01"}
 
-    current = CurrentRequests(workspace, buckets=2)
+    current = CurrentRequests(workspace, bucket_bytes=3000)
     current.start_from(raw_frame(spark, *(request(**of_month(month)) for month in (1, 2, 3))))
     main = MainTable.within(workspace)
     main.replace(curate(current.read(), RULES))

@@ -4,7 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from curbledger.plans.ingest import UnsettledFeedError, ingest, open_landing, write_raw_zone
+from curbledger.plans.ingest import (
+    UnsettledFeedError,
+    VanishedFieldsError,
+    ingest,
+    open_landing,
+    write_raw_zone,
+)
 from curbledger.plans.landing import ExtractOptions
 from curbledger.plans.layout import Layout
 from curbledger.plans.publish import control_totals, publish
@@ -61,6 +67,21 @@ def test_a_strict_failure_leaves_the_raw_zone_as_it_was(spark, layout, run_inges
     assert read_raw(spark, layout.raw.current()).count() == 3
 
 
+def test_a_vanished_field_refuses_a_load_before_any_zone_changes(spark, layout, run_ingest):
+    options = replace(SMALL_WAVES, required_fields=("sr_number", "sr_location", "sr_area"))
+    nested = record(sr_other={"sr_area": "1"}, SR_Location="x")
+    lacking = ListEndpoint(((1, nested), (2, '{"sr_area": "1", "sr_location": "cut off')))
+    with pytest.raises(VanishedFieldsError, match="feed's 1 records has sr_area, sr_location$"):
+        run_ingest(lacking, options)
+    assert not layout.raw.is_loaded() and not layout.quarantine.is_loaded()
+    sparse = ListEndpoint(((1, record(sr_area="1")), (2, '{"sr_location": null}'), (3, "{}")))
+    assert values(run_ingest(sparse, options), "record_id") == [1, 2, 3]
+    with pytest.raises(VanishedFieldsError):
+        run_ingest(lacking, options)
+    assert read_raw(spark, layout.raw.current()).count() == 3
+    assert values(run_ingest(lacking), "record_id") == [1]
+
+
 def test_a_restart_fetches_only_what_is_missing(tmp_path, run_ingest):
     records = numbered_records(range(20))
     with pytest.raises(PySparkException):

@@ -1,12 +1,20 @@
 import shutil
+from contextlib import suppress
 from datetime import date
+from itertools import count
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from curbledger import storage
+from curbledger.operators.joins import MAX_BROADCAST_SETTING
+from curbledger.plans.compact import compact
 from curbledger.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LONG, schema_of
 from curbledger.sinks import catalog
-from curbledger.sinks.folders import BatchFolders, Zone, write_folder
+from curbledger.sinks.folders import BatchFolders, Zone, write_folder, write_load
 from curbledger.sinks.keyed_table import KeyedTable
 from curbledger.sinks.main_table import MainTable, cluster_by_channel, with_partition_month
 from tests.support import at, curated_frame, final_plan, request, settings, values
@@ -60,9 +68,88 @@ def test_a_managed_table_is_never_dropped(spark, workspace, main):
 def test_a_new_load_hides_all_of_the_old_one_until_rolled_back(spark, main):
     main.replace(created_in(spark, APRIL))
     assert values(main.read(), "partition_month") == [APRIL] and set(main.version()) == {APRIL}
-    assert len(main.unused_loads()) == 1
+    assert main.unused_loads() == []
     main.switch_to(main.version(back=1))
     assert values(main.read(), "partition_month") == [JANUARY, FEBRUARY, MARCH]
+    main.switch_to(main.version())
+    assert main.unused_loads() == [f"{main.location}/{main.version(back=2)[APRIL]}"]
+
+
+@pytest.mark.parametrize("failure", [ConnectionError, SystemExit])
+def test_a_switch_that_fails_or_is_killed_at_any_step_changes_nothing(spark, main, failure):
+    old, new = main.version(), main.write_load(created_in(spark, APRIL))
+
+    def failing(action):
+        def act(*arguments):
+            if next(steps) == fatal_step:
+                raise failure
+            return action(*arguments)
+
+        return act
+
+    for fatal_step in count():
+        with pytest.MonkeyPatch.context() as patch, suppress(failure):
+            steps = count()
+            patch.setattr(spark, "sql", failing(spark.sql))
+            patch.setattr(storage, "write_text", failing(storage.write_text))
+            main.switch_to(new)
+            break
+        if failure is ConnectionError:
+            assert spark.table(main.name).count() == 3
+        assert main.unused_loads() == [f"{main.location}/{new[APRIL]}"]
+        assert main.read().count() == 3 and main.version() == old
+    assert fatal_step >= 6 and values(spark.table(main.name), "partition_month") == [APRIL]
+
+
+def test_an_outside_reader_finds_the_current_load_by_one_address(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path))
+
+    def rows_seen():
+        return len(pq.read_table(tmp_path / Path(zone.address).read_text()))
+
+    zone.replace(spark.range(10))
+    write_load(spark.range(5), zone.folder)
+    assert rows_seen() == 10 == spark.read.parquet(zone.current()).count()
+    assert zone.unused_loads() == []
+    zone.replace(spark.range(3))
+    assert rows_seen() == 3
+
+
+def test_an_interrupted_append_is_finished_and_never_doubled(spark, main, monkeypatch):
+    def move_all_but_april(session, source, target, move=storage.move):
+        if str(APRIL) in target:
+            raise ConnectionError
+        move(session, source, target)
+
+    rows = created_in(spark, MARCH, APRIL)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "move", move_all_but_april)
+        main.append(0, rows)
+    for _ in range(2):
+        main.append(0, rows)
+        assert values(main.read(), "partition_month") == [JANUARY, FEBRUARY, MARCH, MARCH, APRIL]
+
+
+def test_compaction_fills_files_by_channel_and_spares_compact_months(spark, main, monkeypatch):
+    methods = ["Phone"] * 5 + ["Web", "E-Mail", "Mobile Device"]
+    batch = curated_frame(spark, *(request(method_received_desc=method) for method in methods))
+    for batch_no in range(3):
+        main.append(batch_no, batch)
+    rows, before = values(main.read(), *CURATED_COLUMNS), main.version()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "write_text", Mock(side_effect=ConnectionError))
+        compact(main, max_rows_per_file=10)
+    assert values(main.read(), *CURATED_COLUMNS) == rows
+
+    assert compact(main, max_rows_per_file=10) == [MARCH]
+    assert values(main.read(), *CURATED_COLUMNS) == rows
+    assert main.version()[JANUARY] == before[JANUARY] and compact(main, 10) == []
+    files = main.read().where("month = 'March'").groupBy("_metadata.file_path")
+    assert values(files.agg(F.collect_list("method_received").alias("channels")), "channels") == [
+        ["app"] * 3 + ["e-mail"] * 3 + ["phone"] * 4,
+        ["phone"] * 10,
+        ["phone"] * 2 + ["web"] * 3,
+    ]
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, main):
@@ -123,7 +210,7 @@ def test_batch_folders_take_a_batch_once_and_skip_an_unfinished_one(spark, tmp_p
 
 
 def open_counter(workspace, **options):
-    return KeyedTable.open(workspace, "counter", schema_of(id=LONG, seen=LONG), "id", **options)
+    return KeyedTable(workspace, "counter", schema_of(id=LONG, seen=LONG), "id", **options)
 
 
 def put(table, batch_no, start, end):
@@ -136,24 +223,46 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(workspace, compact_after
     for batch_no in (0, 1, 2, 2, 3):
         put(table, batch_no, batch_no, batch_no + 2)
     assert values(table.read(), "id", "seen") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
-    assert values(table.read(before=2), "id", "seen") == [(0, 0), (1, 1), (2, 1)]
-    assert ("batch_no=0/" in str(table.read().inputFiles())) == (compact_after == 30)
+    assert values(table.read(before=3), "id", "seen") == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert values(table.look_up(table.spark.range(2, 4), 3), "id", "seen") == [(2, 2), (3, 2)]
+    folders = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert len(folders) == (4 if compact_after == 30 else 1)
+    with pytest.raises(ValueError, match="gone on beyond batch 2"):
+        put(table, 2, 0, 1)
+
+
+def test_buckets_follow_the_stored_bytes_and_outlive_the_catalog(spark, workspace):
+    table = open_counter(workspace, bucket_bytes=50_000)
+    put(table, 0, 0, 30_000)
+    few = len(table.read().inputFiles())
+    spark.sql(f"DROP DATABASE {workspace.namespace} CASCADE")
+    put(table, table.next_batch_no(), 20_000, 150_000)
+    assert 1 < few < len(table.read().inputFiles()) / 3
+    assert values(table.read().groupBy("seen").count(), "count") == [20_000, 130_000]
+    assert "Exchange" not in final_plan(table.read())
+    assert "SelectedBucketsCount: 1 out of" in final_plan(table.look_up(spark.range(1)))
 
 
-def test_a_keyed_table_outlives_its_catalog_and_is_read_without_a_shuffle(spark, workspace):
-    table = open_counter(workspace, buckets=3)
-    put(table, 0, 0, 50)
-    catalog.unregister(spark, table.name)
-    table = open_counter(workspace)
-    put(table, table.next_batch_no(), 25, 50)
-    assert table.buckets == 3 and values(table.read(), "seen") == [0] * 25 + [1] * 25
-    assert "Exchange" not in final_plan(table.read())
+@pytest.mark.parametrize("max_broadcast", [0, 1 << 20])
+def test_a_look_up_shuffles_and_ranks_only_its_own_keys(spark, workspace, max_broadcast):
+    table = open_counter(workspace, bucket_bytes=50_000)
+    put(table, 0, 0, 100_000)
+    put(table, 1, 1500, 2500)
+    limits = {MAX_BROADCAST_SETTING: max_broadcast, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
+        found = table.look_up(spark.range(2000))
+        plan, whole_plan = final_plan(found), final_plan(table.read())
+    assert values(found, "seen") == [0] * 1500 + [1] * 500
+    assert plan.rindex("Window") < plan.index("LeftSemi") and plan.count("LeftSemi") == 2
+    assert "LessThanOrEqual(id,1999)" in plan and "Bucketed: true" in whole_plan
+    assert max_broadcast or "Bucketed: true" in plan
 
 
 def test_writes_are_unused_once_no_repeat_can_need_them(workspace):
     table = open_counter(workspace, compact_after=2)
-    for batch_no in range(3):
-        put(table, batch_no, batch_no, batch_no + 1)
-    assert table.unused_writes() == []
-    put(table, 3, 3, 4)
-    assert [folder.rpartition("=")[2] for folder in table.unused_writes()] == ["0", "1"]
+    put(table, 0, 0, 1)
+    [first] = (f"{table.folder}/{n}" for n in storage.find(table.spark, table.folder, "write_*"))
+    put(table, 1, 1, 2)
+    assert first not in table.unused_writes()
+    put(table, 2, 2, 3)
+    assert first in table.unused_writes() and len(table.unused_writes()) == 2

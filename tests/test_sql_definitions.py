@@ -23,6 +23,7 @@ DEFINED = [
     (loads.curate_usable_rows, "gently_curated_requests"),
     (loads.main_table_range_read, "app_requests_in_range"),
     (loads.load_reconciliation, "reconciled_load"),
+    (loads.compact_main_table, "compacted_main_table"),
     (quality.record_width_check, "record_widths"),
     (quality.page_schema_check, "page_columns"),
     (quality.strict_cast_failures, "cast_failures"),

@@ -12,6 +12,7 @@ from curbledger.sinks.folders import BatchFolders
 from curbledger.sinks.keyed_table import KeyedTable
 from curbledger.streaming.current import LiveMainTable, LiveMonthlySummary, LiveRequests
 from curbledger.streaming.feed import FeedToMain
+from curbledger.streaming.job import read_inbox
 from curbledger.streaming.lateness import LateUpdates
 from curbledger.streaming.overdue import OverdueAlerts
 from curbledger.streaming.redeliveries import DropRedeliveries, SurgeWindows
@@ -139,3 +140,23 @@ def test_a_first_delivery_that_is_split_gives_one_alert(spark, workspace):
     )
     alerts = replay(updates, -F.col("update_id"), OverdueAlerts(workspace, RULES.statuses))
     assert values(alerts, "type_desc") == ["numbered first"]
+
+
+@pytest.mark.parametrize("definition", ["delivery_lateness", "overdue_alerts"])
+def test_a_late_batch_lists_no_more_folders_than_an_early_one(
+    spark, workspace, monkeypatch, definition
+):
+    job, listed = JOBS[definition][0](workspace), []
+
+    def counting(*arguments, find=storage.find):
+        found = find(*arguments)
+        listed[-1] += len(found)
+        return found
+
+    monkeypatch.setattr(storage, "find", counting)
+    for day in range(1, 5):
+        rows = update_frame(spark, update(day, f"2024-03-0{day}", status_desc="Open"))
+        rows.write.parquet(workspace.folder("inbox"), "append")
+        listed.append(0)
+        job.catch_up(read_inbox(spark, workspace.folder("inbox"), job.input_schema))
+    assert 0 < listed[1] == listed[3] <= 2
