@@ -21,7 +21,12 @@ from curbledger.operators.joins import join_by_key
 from curbledger.spatial.incidents import DUPLICATE_REACH
 from curbledger.spatial.neighbors import POINT, latest_neighbors
 from curbledger.spatial.reach import located_points, point_fields
-from curbledger.storage import materialize
+from curbledger.storage import (
+    keeps_only_result,
+    materialize,
+    materialize_measured,
+    temporary_tables,
+)
 
 SLOW_AFTER_DAYS = 14
 
@@ -56,20 +61,19 @@ class IntakeModel:
         prior = examples.sparkSession.range(2, numPartitions=1).select(
             F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
-        weighted = materialize(self._merge(examples).unionByName(prior, allowMissingColumns=True))
         hasher = FeatureHasher(
             inputCols=list(self.features),
             categoricalCols=list(self.features),
             outputCol="features",
             numFeatures=_HASHED_FEATURES,
         )
-        estimator = self.estimator(
-            weightCol="weight",
-            regParam=1 / weighted.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            tol=1e-4,
-        )
-        PipelineModel([hasher, estimator.fit(hasher.transform(weighted))]).save(folder)
+        merged = self._merge(examples).unionByName(prior, allowMissingColumns=True)
+        with temporary_tables(examples.sparkSession):
+            weighted, weight = materialize_measured(merged, F.sum("weight"))
+            estimator = self.estimator(
+                weightCol="weight", regParam=1 / weight, standardization=False, tol=1e-4
+            )
+            PipelineModel([hasher, estimator.fit(hasher.transform(weighted))]).save(folder)
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the estimate of the model saved in ``folder``. The rows need only its features."""
@@ -143,6 +147,7 @@ def predict_slow_closures(requests: DataFrame, cutoff: datetime, folder: str) ->
     )
 
 
+@keeps_only_result
 def predict_duplicates(requests: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """The chance that staff will mark each request from ``cutoff`` on as a duplicate."""
     reports = requests.select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.operators.joins import join_by_key
-from curbledger.storage import materialize
+from curbledger.storage import keeps_only_result, materialize
 
 STRATUM = ("year", "method_received")
 
@@ -12,6 +12,7 @@ _CHUNK = [*STRATUM, "chunk"]
 _TICKET_CHUNK_BITS = 12
 
 
+@keeps_only_result
 def stratified_sample(requests: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Exactly one in ``one_in`` of the requests of each year and channel, and at least one.
 

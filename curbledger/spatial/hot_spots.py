@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from curbledger.functions import geo
 from curbledger.operators.components import connected_components
 from curbledger.operators.joins import join_by_key
-from curbledger.storage import materialize
+from curbledger.storage import keeps_only_result, materialize
 
 # A cell itself and half of its neighbors; the other half see it from their side.
 _STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
 
+@keeps_only_result
 def hot_regions(requests: DataFrame, zoom: int = 8, times_mean: int = 2) -> DataFrame:
     """Each cell with at least ``times_mean`` the requests of a mean cell, and its region.
 

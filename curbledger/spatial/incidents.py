@@ -13,7 +13,7 @@ from curbledger.operators.joins import join_by_key
 from curbledger.spatial.links import spanning_links
 from curbledger.spatial.neighbors import latest_neighbors
 from curbledger.spatial.reach import Reach, located_points
-from curbledger.storage import materialize
+from curbledger.storage import keeps_only_result, materialize
 
 DUPLICATE_REACH = Reach(meters=100, max_gap=timedelta(hours=72))
 INCIDENT_REACH = Reach(meters=100, max_gap=timedelta(hours=24))
@@ -23,6 +23,7 @@ _SITE = ("location_lat", "location_long", "type_desc")
 _REPORT = ("request_id", "created_date", *_SITE)
 
 
+@keeps_only_result
 def match_originals(requests: DataFrame, reach: Reach = DUPLICATE_REACH) -> DataFrame:
     """For each request marked as a duplicate, the latest other request that it may repeat."""
     reports = materialize(requests.select(*_REPORT, has_status(DUPLICATE).alias("is_duplicate")))
@@ -39,6 +40,7 @@ def match_originals(requests: DataFrame, reach: Reach = DUPLICATE_REACH) -> Data
     )
 
 
+@keeps_only_result
 def cluster_incidents(requests: DataFrame, reach: Reach = INCIDENT_REACH) -> DataFrame:
     """Each request's incident: all requests joined to it by chains of nearby ones of one type."""
     reports = materialize(requests.select(*_REPORT))
@@ -59,6 +61,7 @@ def cluster_incidents(requests: DataFrame, reach: Reach = INCIDENT_REACH) -> Dat
     )
 
 
+@keeps_only_result
 def repeat_episodes(requests: DataFrame, max_gap: timedelta = EPISODE_GAP) -> DataFrame:
     """Spells in which several requests report the same problem at the very same point.
 

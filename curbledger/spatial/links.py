@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbledger.functions.numbers import floor_div
 from curbledger.operators.joins import join_by_key
 from curbledger.spatial.reach import AXES, Reach, bounding_box, position
-from curbledger.storage import materialize
+from curbledger.storage import materialize, materialize_measured
 
 MAX_DIRECT_COMPARISONS = 4096
 
@@ -79,28 +79,29 @@ def _settle(
     """The edges of those pairs of cells that have requests within reach of each other."""
     later, earlier = F.col("later"), F.col("earlier")
     in_time = later["first"]["time"] - earlier["last"]["time"] <= reach.micros
-    may_link = reach.may_cover(later["low"], later["high"], earlier["low"], earlier["high"])
+    boxes = later["low"], later["high"], earlier["low"], earlier["high"]
+    may_link = in_time & reach.may_cover(*boxes)
     is_linked = in_time & reach.covers(later["first"], earlier["last"])
     is_small = later["size"].cast("double") * earlier["size"] <= max_comparisons
 
     for depth in range(1, _MAX_DEPTH + 1):
-        pairs = materialize(pairs.where(in_time & may_link))
+        is_direct = is_small | F.lit(depth == _MAX_DEPTH)
+        counts = F.count_if(~is_linked), F.count_if(~is_linked & ~is_direct)
+        pairs, open_pairs, large_pairs = materialize_measured(pairs.where(may_link), *counts)
         linked, undecided = pairs.where(is_linked).select(_EDGE), pairs.where(~is_linked)
         yield linked
-        if undecided.isEmpty():
+        if not open_pairs:
             return
 
         sites = materialize(_sites_in(undecided, sites))
         undecided = undecided.join(linked, _EDGE, "anti")
-        is_direct = is_small | F.lit(depth == _MAX_DEPTH)
         members = sites.select(*_CELL, F.struct("first", "last"))
         yield _parts(undecided.where(is_direct), members).where(is_linked).select(_EDGE).distinct()
-        large = undecided.where(~is_direct)
-        if large.isEmpty():
+        if not large_pairs:
             return
 
         finer = {"parent": F.col("cell"), "cell": _cell(F.col("first"), reach, depth)}
-        sites = sites.withColumns(finer)
+        sites, large = sites.withColumns(finer), undecided.where(~is_direct)
         pairs = _parts(large, sites.groupBy(*_CELL, "parent").agg(_extent()).drop("cell"))
 
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from curbledger import storage
 from curbledger.history import queries as history
 from curbledger.history.upsert import CurrentRequests, winning_changes
+from curbledger.operators.joins import MAX_BROADCAST_SETTING
 from curbledger.plans import queries as loads
 from curbledger.plans.responses import winning_records
 from curbledger.quality import queries as quality
@@ -68,11 +70,14 @@ def test_a_range_read_prunes_months_and_pushes_its_filters_down(spark, sample_di
     assert "EqualTo(method_received,app)" in plan and "LessThan(created_date" in plan
 
 
-def test_a_merge_shuffles_only_the_updates(sample, workspace):
-    current, updates = CurrentRequests(workspace, buckets=8), sample.table("request_updates")
+def test_a_merge_shuffles_only_the_updates_and_their_keys(sample, workspace):
+    current = CurrentRequests(workspace, bucket_bytes=50_000)
     current.start_from(sample.table("raw_requests"))
-    current.merge(updates)
-    assert shuffles(final_plan(winning_changes(current.read(), updates))) == 1
+    updates = sample.table("request_updates")
+    with settings(sample.spark, {MAX_BROADCAST_SETTING: 0}):
+        plan = final_plan(winning_changes(current.table.look_up(updates), updates))
+    [stored_key] = re.findall(r"\[(request_id#\d+),.*Bucketed: true", plan)
+    assert f"hashpartitioning({stored_key}," not in plan
 
 
 def test_status_runs_are_computed_once(spark, sample_dir):
@@ -83,3 +88,15 @@ def test_status_runs_are_computed_once(spark, sample_dir):
 def test_refetched_positions_are_reduced_before_the_shuffle(sample):
     plan = final_plan(winning_records(sample.table("feed_pages")))
     assert re.search(r"WindowGroupLimit .* Partial", plan) and shuffles(plan) == 1
+
+
+def test_spellings_are_not_joined_on_their_length(spark, sample_dir):
+    with settings(spark, {MAX_BROADCAST_SETTING: 0}):
+        plan = final_plan(quality.suggest_city_aliases(spark, sample_dir))
+    assert "hashpartitioning(piece" in plan and "hashpartitioning(length" not in plan
+
+
+def test_a_job_with_many_passes_leaves_only_its_result(spark, odd_dir):
+    before = storage.find(spark, storage.shared_root(spark), "*")
+    assert spatial.incident_clusters(spark, odd_dir).count()
+    assert len(storage.find(spark, storage.shared_root(spark), "*")) == len(before) + 1
