@@ -21,7 +21,7 @@ from curbledger.llm.words import Words, text_slices
 from curbledger.operators.components import connected_components
 from curbledger.operators.joins import SizedTable, join_by_key
 from curbledger.shipping import ship_with_tasks
-from curbledger.storage import keeps_only_result, materialize
+from curbledger.storage import keeps_only_result, materialize, materialize_measured
 
 # Common signatures are spotted in one of so many documents, and at most so many are broadcast.
 # They steer only the work; the result is the same whichever are found.
@@ -128,12 +128,12 @@ def _common_signatures(texts: DataFrame, shingle_words: int, scheme: PartEnum) -
         .mapInArrow(sign, "holder long, all array<long>")
         .select("holder", F.explode("all").alias("signature"))
         .groupBy("signature")
-        .agg(F.count("*").alias("uses"), F.min(F.col("holder").bitwiseOR(-(2**63))))
+        .agg(F.count("*").alias("uses"), F.min("holder").bitwiseOR(-(2**63)).alias("label"))
         .where(F.col("uses") >= _COMMON_FROM_USES)
-        .orderBy(F.desc("uses"), "signature")
-        .limit(_MAX_COMMON)
     )
-    return [column.to_numpy() for column in common.toArrow().sort_by("signature").columns]
+    common, all_uses = materialize_measured(common, F.zeroifnull(F.sum("uses")))
+    bounded = common.where(F.col("uses") > all_uses // _MAX_COMMON).toArrow()
+    return [column.to_numpy() for column in bounded.sort_by("signature").columns]
 
 
 def _with_sets(profiles: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from curbledger.llm.arrays import bounded_runs, owners, ranges
 from curbledger.llm.corpus import or_empty
 from curbledger.llm.words import SLICE_BYTES, utf8_bytes
+from curbledger.operators.joins import join_by_key
 from curbledger.shipping import ship_with_tasks
 from curbledger.storage import materialize_measured, temporary_tables
 
@@ -28,6 +29,8 @@ PASSAGE_CHARS = 256
 # That costs every language at most one more phrase per stretch.
 STRETCH_BYTES = 256
 
+_SPARE_PASSAGES = 8
+_LETTER = r"\p{L}"
 _SPACE, _PADDING = 0x20, 0
 _ONLY_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else _SPACE for code in range(256))
 
@@ -118,17 +121,9 @@ class LanguageIdentifier:
             built = (SuffixAutomaton.of(_letters(row.values)[0].tobytes()) for row in samples)
             return pa.array([pickle.dumps(vars(each)) for each in built], pa.binary())
 
-        passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"))
-        drawn = (
-            labelled.select(F.col("lang").cast("string"), or_empty("text"))
-            .select("lang", F.explode(passages).alias("passage"))
-            .where(F.col("lang").isNotNull() & F.col("passage").rlike(r"\p{L}"))
-            .withColumn("draw", F.dense_rank().over(by_hash))
-            .where(F.col("draw") <= passages_per_language)
-        )
         with temporary_tables(labelled.sparkSession):
-            drawn, languages = materialize_measured(drawn.distinct(), F.count_if(drawn.draw == 1))
+            drawn = _draw_passages(labelled, passages_per_language)
+            drawn, languages = materialize_measured(drawn, F.count_if(drawn.draw == 1))
             kept = drawn.where(F.col("draw") <= max(1, max_passages // max(1, languages)))
             samples = kept.groupBy("lang").agg(F.sort_array(F.collect_list("passage")).alias("all"))
             built = samples.select("lang", automaton("all")).collect()
@@ -155,6 +150,27 @@ class LanguageIdentifier:
         return cross_parse(text.cast("string"))
 
 
+def _draw_passages(labelled: DataFrame, count: int) -> DataFrame:
+    """The ``count`` distinct passages of each language with the least hashes, ranked by ``draw``.
+
+    A language has at least as many passages as texts, so hashes that are far too high to be among
+    the least are set aside at once. What is ranked does not grow with the corpus.
+    """
+    texts = labelled.select(F.col("lang").cast("string"), or_empty("text"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    reach = (_SPARE_PASSAGES * count / F.approx_count_distinct("text")).alias("reach")
+    passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
+    chance = F.xxhash64("passage") / 2.0**64 + 0.5
+    return (
+        join_by_key(texts, texts.groupBy("lang").agg(reach), ["lang"])
+        .select("lang", "reach", F.explode(passages).alias("passage"))
+        .where((chance <= F.col("reach")) & F.col("passage").rlike(_LETTER))
+        .withColumn("draw", F.dense_rank().over(Window.partitionBy("lang").orderBy(chance)))
+        .where(F.col("draw") <= count)
+        .distinct()
+    )
+
+
 def _predict(automata: dict[str, SuffixAutomaton], texts: pa.Array) -> pa.StructArray:
     letters, sizes = _letters(texts)
     stretches, text_of_stretch = _stretches(letters, sizes)
@@ -165,7 +181,7 @@ def _predict(automata: dict[str, SuffixAutomaton], texts: pa.Array) -> pa.Struct
         bits[row] = phrases * phrase_bits[row]
     least = bits.min(axis=0)
     score = 1 / np.exp((least - bits) / np.mean(phrase_bits)).sum(axis=0)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
     is_known = has_letter & bool(automata)
     winners = np.where(is_known, bits.argmin(axis=0), len(automata))
     columns = {

@@ -21,7 +21,6 @@ from curbledger.storage import keeps_only_result, scratch_folder, scratch_table_
 SURROGATE_KEY_SETTING = "spark.curbledger.surrogateSecret"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-SHINGLE_WORDS, SIMILARITY_PERCENT = 4, 85
 MIX_POLICY = MixPolicy(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
 
@@ -116,7 +115,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies and near copies, and how many it is linked with."""
     docs = read_table(spark, data_dir, "documents")
-    return jaccard_components(docs, SHINGLE_WORDS, SIMILARITY_PERCENT)
+    return jaccard_components(docs, shingle_words=4, percent=85)
 
 
 def write_and_check_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
