@@ -7,34 +7,43 @@ from curbledger.operators.conform import conform, parse_records
 from curbledger.operators.responses import with_payloads, with_record_count
 from curbledger.plans.ingest import write_raw_zone
 from curbledger.sinks.folders import Zone
+from curbledger.storage import materialize, temporary_tables
 
 _POSITION = ("run_id", "record_offset")
 
 
-def winning_records(responses: DataFrame) -> DataFrame:
-    """One typed row per run and position, from the latest good response that covers it.
+def typed_elements(responses: DataFrame) -> DataFrame:
+    """A typed row for each element of a good response, and one that holds each ``failed`` one.
 
-    Records are typed before the shuffle, which then carries a fraction of the JSON's bytes. A
-    winning element that is no object still displaces earlier ones, and gives no row.
+    A response failed if it has an error status, no status or a body that is no JSON array.
     """
+    failed = F.when(F.isnull("payloads"), F.struct(*responses.columns)).alias("failed")
+    each = F.posexplode_outer("payloads").alias("index", "payload")
     elements = (
         with_payloads(responses)
-        .select("*", F.posexplode("payloads").alias("index", "payload"))
+        .select("run_id", "response_id", "page_offset", "payloads", failed)
+        .select("*", each)
         .withColumn("record_offset", F.col("page_offset") + F.col("index"))
-        .select(*_POSITION, "response_id", "payload")
+        .select(*_POSITION, "response_id", "failed", "payload")
     )
-    typed = conform(parse_records(elements), keep=(*_POSITION, "response_id", "is_record"))
-    latest_first = Window.partitionBy(*_POSITION).orderBy(F.desc("response_id"))
-    winners = typed.withColumn("rank", F.row_number().over(latest_first)).where("rank = 1")
-    return winners.where("is_record").drop("rank", "is_record")
+    return conform(parse_records(elements), keep=(*_POSITION, "response_id", "failed", "is_record"))
+
 
+def winning_records(elements: DataFrame) -> DataFrame:
+    """One row per run and position, from the latest good response that covers it.
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The responses with an error status, no status or a body that is no JSON array."""
-    return with_record_count(responses).where(F.isnull("records")).drop("records")
+    Records are typed before the shuffle, which then carries a fraction of the JSON's bytes. A
+    winning element that is no object still displaces earlier ones, and gives no row.
+    """
+    latest_first = Window.partitionBy(*_POSITION).orderBy(F.desc("response_id"))
+    placed = elements.where(F.isnotnull("record_offset")).drop("failed")
+    winners = placed.withColumn("rank", F.row_number().over(latest_first)).where("rank = 1")
+    return winners.where("is_record").drop("rank", "is_record")
 
 
 def land_responses(responses: DataFrame, raw: Zone, quarantine: Zone) -> DataFrame:
     """Write the winning records and the failed responses, and return the stored records."""
-    quarantine.replace(failed_responses(responses))
-    return write_raw_zone(winning_records(responses), raw)
+    with temporary_tables(responses.sparkSession):
+        elements = materialize(typed_elements(responses))
+        quarantine.replace(elements.where(F.isnotnull("failed")).select("failed.*"))
+        return write_raw_zone(winning_records(elements), raw)

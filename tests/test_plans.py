@@ -9,7 +9,7 @@ from curbledger.history import queries as history
 from curbledger.history.upsert import CurrentRequests, winning_changes
 from curbledger.operators.joins import MAX_BROADCAST_SETTING
 from curbledger.plans import queries as loads
-from curbledger.plans.responses import winning_records
+from curbledger.plans.responses import typed_elements, winning_records
 from curbledger.quality import queries as quality
 from curbledger.reports import queries as reports
 from curbledger.spatial import queries as spatial
@@ -86,7 +86,7 @@ def test_status_runs_are_computed_once(spark, sample_dir):
 
 
 def test_refetched_positions_are_reduced_before_the_shuffle(sample):
-    plan = final_plan(winning_records(sample.table("feed_pages")))
+    plan = final_plan(winning_records(typed_elements(sample.table("feed_pages"))))
     assert re.search(r"WindowGroupLimit .* Partial", plan) and shuffles(plan) == 1
 
 
