@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,8 @@ from curbledger.streaming.job import StreamJob, read_inbox
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+QUERY_MODULES = (loads, quality, history, reports, spatial, models, streaming, steps)
+
 STREAMS: dict[str, Callable[[Workspace, Rules], StreamJob]] = {
     "feed-to-main": feed.FeedToMain,
     "updates-to-main": current.LiveMainTable,
@@ -50,16 +53,34 @@ STREAMS: dict[str, Callable[[Workspace, Rules], StreamJob]] = {
 }
 
 
-def named_queries() -> dict[str, Query]:
+def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
     """Every public function that takes a session and a folder of input tables."""
     return {
         name: function
-        for module in (loads, quality, history, reports, spatial, models, streaming, steps)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }
 
 
+def add_query_arguments(parser: argparse.ArgumentParser, queries: dict[str, Query]) -> None:
+    parser.set_defaults(queries=queries)
+    parser.add_argument("name", choices=queries, metavar="name")
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--output", help="new folder for the result; else a preview is printed")
+
+
+def run_query(options: argparse.Namespace) -> None:
+    """Run a named query on a folder of input tables."""
+    spark = start_session()
+    with temporary_tables(spark):
+        result = options.queries[options.name](spark, options.data)
+        if options.output:
+            write_folder(result, options.output)
+        else:
+            result.show()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     options.command(options)
@@ -145,17 +166,6 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(inbox, options.interval).awaitTermination()
 
 
-def _query(options: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
-    spark = start_session()
-    with temporary_tables(spark):
-        result = named_queries()[options.name](spark, options.data)
-        if options.output:
-            write_folder(result, options.output)
-        else:
-            result.show()
-
-
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, function in named_queries().items():
@@ -261,9 +271,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
     stream.add_argument("--start-from", help="raw files of a full extract, for the first run")
-    query = add("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--output", help="new folder for the result; else a preview is printed")
+    add_query_arguments(add("query", run_query), named_queries())
     add("list", _list)
     return parser

@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -62,3 +63,19 @@ def sample(spark, sample_dir):
 @pytest.fixture
 def workspace(spark):
     return Workspace.scratch(spark, "test")
+
+
+@pytest.fixture
+def executor_losses(spark):
+    """Twice a second, Spark is told that the executor's shuffle output is gone."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_output():
+        while not finished.wait(0.5):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose_output)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

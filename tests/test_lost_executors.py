@@ -1,7 +1,5 @@
 """Jobs with many stages stay exact while shuffle output keeps getting lost."""
 
-import threading
-
 import pytest
 
 from curbledger.definitions import sql_definition
@@ -14,22 +12,6 @@ from tests.support import assert_matches_sql, settings
 MANY_SHUFFLES = {MAX_BROADCAST_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
-@pytest.fixture
-def executor_losses(spark):
-    """Twice a second, Spark is told that the executor's shuffle output is gone."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_output():
-        while not finished.wait(0.5):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose_output)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
