@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given. A stage's deci
 ``doc_id`` holds for all rows with that id, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from curbledger.llm.jaccard import jaccard_components
 from curbledger.llm.language import LanguageIdentifier
 from curbledger.llm.mixing import mix_sources
 from curbledger.llm.selection import one_row_per_id, with_copies
-from curbledger.storage import keeps_only_result
+from curbledger.session import start_session
+from curbledger.storage import keeps_only_result, temporary_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -60,9 +64,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return with_copies(docs, usage.agg(F.zeroifnull(times).alias("copies")))
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write all rows to a new token store under the shared root, and list them from its files."""
-    return queries.write_and_check_tokens(docs)
+def pack_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write all rows to a new token store, and list them from its files.
+
+    A null text is the end id alone. Without a ``folder`` the store lies under the shared root.
+    """
+    return queries.write_and_check_tokens(docs, folder)
 
 
 STAGES = [
@@ -75,9 +84,24 @@ STAGES = [
 
 
 @keeps_only_result
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, with a Parquet table between each two."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selections, (_, pack) = STAGES
+    for _, stage in selections:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
-    return docs
+    return pack(spark, docs, sf_dir, token_folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--tokens", required=True, help="new folder for the token store")
+    options, spark = parser.parse_args(arguments), start_session()
+    with temporary_tables(spark):
+        packed = run(spark, options.data, options.tokens)
+        packed.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()

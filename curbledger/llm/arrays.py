@@ -67,6 +67,18 @@ def list_array(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``values`` between each two ``bounds``, without a copy."""
+    offsets = pa.array(bounds * values.itemsize).cast(pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def each_row(batches: Batches) -> Iterator[pa.StructScalar]:
+    """For rows that each hold a whole block."""
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
 def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all lists, and the size of each list."""
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)

@@ -8,12 +8,9 @@ The filter comes in shards, each sized for its own keys. The upper half of a 64-
 shard, and the lower half its fingerprint there.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 
-from curbledger.llm.arrays import mix, run_starts
+from curbledger.llm.arrays import mix
 
 MAX_LEVEL = 62
 
@@ -26,12 +23,6 @@ def keys_for(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * shards & 0xFFFFFFFF00000000) | (hashes & 0xFFFFFFFF)
 
 
-def by_shard(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each shard among the sorted ``keys`` with the range of its keys."""
-    for start, stop in pairwise([*run_starts(keys >> 32), len(keys)]):
-        yield int(keys[start] >> 32), slice(start, stop)
-
-
 def quantise(counts: np.ndarray) -> np.ndarray:
     """The level of each count; 0 only for a count of 0."""
     return np.frexp(counts)[1]

@@ -3,6 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbledger.session import parallelism
+from curbledger.storage import stored_bytes
+
+_BYTES_WORTH_A_TASK = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 # Rows of a megabyte or more: Parquet has to check its buffers after each one, and keep row groups
 # small enough for a reader to hold.
 _LARGE_ROWS = {
@@ -14,8 +20,13 @@ _LARGE_ROWS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the corpus. A lone file that Spark would not split is shared among the cores."""
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    size = stored_bytes(spark, path) if len(rows.inputFiles()) == 1 else 0
+    tasks = min(size // _BYTES_WORTH_A_TASK, parallelism(spark))
+    return rows.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
 
 
 def write_large_rows(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,17 +10,20 @@ for the repeats read from the filter and N for the training tokens,
 where the trust t = max_trust * r(h) / (r(h) + half_trust_repeats) grows with the evidence.
 """
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbledger import storage
 from curbledger.llm import bloom
-from curbledger.llm.arrays import Batches, mix, offsets_of, run_starts
+from curbledger.llm.arrays import Batches, binary_array, distinct, each_row, mix, offsets_of, run_starts
 from curbledger.llm.corpus import or_empty, unwrapped, wrapped, write_large_rows
 from curbledger.llm.unigram_model import tokenize
 from curbledger.llm.words import text_slices
@@ -76,10 +79,25 @@ class NgramModel:
 
         partial = texts.mapInArrow(count_ngrams, "shard long, fingerprints binary, counts binary")
         schema = "shard long, ngrams long, size long, words binary"
-        table = write_large_rows(partial.groupBy("shard").applyInArrow(_fill, schema), folder)
-        ngrams, size = (total or 0 for total in table.agg(F.sum("ngrams"), F.sum("size")).first())
-        scorer = _Scorer(smoothing, shards, tokens=ngrams // smoothing.order)
-        return cls(table, 8 * size, text_bytes, scorer)
+        filled = partial.groupBy("shard").applyInArrow(_fill, schema)
+        totals = write_large_rows(filled, f"{folder}/filter").agg(F.sum("ngrams"), F.sum("size"))
+        ngrams, words = (total or 0 for total in totals.first())
+        facts = {
+            "smoothing": vars(smoothing),
+            "shards": shards,
+            "tokens": ngrams // smoothing.order,
+            "filter_bytes": 8 * words,
+            "text_bytes": text_bytes,
+        }
+        storage.write_text(docs.sparkSession, f"{folder}/model.json", json.dumps(facts))
+        return cls.open(docs.sparkSession, folder)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "NgramModel":
+        facts = json.loads(storage.read_text(spark, f"{folder}/model.json"))
+        scorer = _Scorer(Smoothing(**facts["smoothing"]), facts["shards"], facts["tokens"])
+        shards = spark.read.parquet(f"{folder}/filter")
+        return cls(shards, facts["filter_bytes"], facts["text_bytes"], scorer)
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Each row with ``score``, the log10 probability of its whole ``text``.
@@ -118,7 +136,7 @@ class NgramModel:
                 yield pa.record_batch({"rows": [header.to_pybytes() + data.to_pybytes()]})
 
         def ask(batches: Batches) -> Batches:
-            for row in (row for batch in batches for row in batch.to_struct_array()):
+            for row in each_row(batches):
                 asked = _rows_by_shard(scorer.keys(_unpack(row["rows"])["text"]))
                 yield asked.append_column("slice", pa.repeat(row["slice"], len(asked)))
 
@@ -147,16 +165,15 @@ class _Scorer:
     tokens: int
 
     def keys(self, texts: pa.Array) -> np.ndarray:
-        keys = np.sort(_ngram_keys(texts, self.smoothing.order, self.shards)[0], axis=None)
-        return keys[run_starts(keys)]
+        return distinct(_ngram_keys(texts, self.smoothing.order, self.shards)[0].ravel())
 
     def score(
         self, rows: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]
     ) -> pa.RecordBatch:
         """``rows`` with their scores; ``levels_of`` reads the filter for their ``keys``."""
         keys, starts = _ngram_keys(rows["text"], self.smoothing.order, self.shards)
-        distinct, places = np.unique(keys.ravel(), return_inverse=True)
-        repeats, *longer = bloom.expected_counts(levels_of(distinct)[places]).reshape(keys.shape)
+        asked, places = np.unique(keys.ravel(), return_inverse=True)
+        repeats, *longer = bloom.expected_counts(levels_of(asked)[places]).reshape(keys.shape)
         chances, text_repeats = np.minimum((repeats + 1) / (self.tokens + 1), 1), repeats[-1]
         for read in longer:
             context = np.roll(repeats, 1)
@@ -181,10 +198,11 @@ def _ngram_keys(texts: pa.Array, order: int, shards: int) -> tuple[np.ndarray, n
 
 def _rows_by_shard(keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     """A row for each shard among the sorted keys, with its fingerprints and values packed."""
-    shards, runs = zip(*bloom.by_shard(keys))
+    starts = run_starts(keys >> 32)
     columns = {"fingerprints": keys.astype(np.uint32)} | values
-    packed = {name: [column[run].tobytes() for run in runs] for name, column in columns.items()}
-    return pa.record_batch({"shard": list(shards)} | packed)
+    bounds = np.append(starts, len(keys))
+    packed = {name: binary_array(column, bounds) for name, column in columns.items()}
+    return pa.record_batch({"shard": (keys[starts] >> 32).view(np.int64)} | packed)
 
 
 def _fill(partial: pa.Table) -> pa.Table:
@@ -201,9 +219,8 @@ def _answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
     words = _joined(shard["words"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
     keys = _joined(asked["fingerprints"], np.uint32).astype(np.uint64)
     levels = bloom.read_levels(words, np.array([0, len(words)]), keys)
-    bounds = offsets_of([len(packed) // 4 for packed in asked["fingerprints"].to_pylist()])
-    answers = pa.array([each.tobytes() for each in np.split(levels, bounds)[1:-1]], pa.binary())
-    return asked.select(["slice", "shard"]).append_column("levels", answers)
+    bounds = offsets_of(pc.binary_length(asked["fingerprints"]).to_numpy() // 4)
+    return asked.select(["slice", "shard"]).append_column("levels", binary_array(levels, bounds))
 
 
 def _joined(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -17,8 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbledger.llm import arrays
-from curbledger.llm.arrays import Batches, list_array, offsets_of, owners, ranges
+from curbledger.llm.arrays import (
+    Batches,
+    bounded_runs,
+    distinct,
+    each_row,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+)
 from curbledger.llm.bit_packing import pack, unpack, width_for
 from curbledger.llm.corpus import ids_and_texts, or_empty, write_large_rows
 from curbledger.llm.query_blocks import search_in_blocks
@@ -87,7 +95,7 @@ class PhraseIndex:
         def search_block(block: Broadcast) -> DataFrame:
             def search_segments(batches: Batches) -> Batches:
                 windows = _Windows.of(block.value, window)
-                for segment in (row for batch in batches for row in batch.to_struct_array()):
+                for segment in each_row(batches):
                     yield from _search_segment(segment, windows, slop)
 
             return self.segments.mapInArrow(search_segments, schema)
@@ -188,14 +196,14 @@ def _occurrences(
     counts = postings.counts[windows.codes]
     present = np.flatnonzero(counts.min(axis=1))
     proposals = counts[present].min(axis=1)
-    for run in arrays.bounded_runs(proposals * (slop + 1), _CANDIDATES_AT_ONCE):
+    for run in bounded_runs(proposals * (slop + 1), _CANDIDATES_AT_ONCE):
         chosen = present[run]
         codes, last = windows.codes[chosen], windows.lengths[chosen] - 1
         offsets = np.minimum(np.argsort(counts[chosen], axis=1), last[:, None])
         by_rarity = np.take_along_axis(codes, offsets, axis=1)
         row = owners(proposals[run])
         starts = (postings.positions(by_rarity[:, 0]) - offsets[row, 0])[:, None] - range(slop + 1)
-        row, start = np.divmod(arrays.distinct(((row << 32)[:, None] + starts)[starts >= 0]), 2**32)
+        row, start = np.divmod(distinct(((row << 32)[:, None] + starts)[starts >= 0]), 2**32)
         for rarity in range(codes.shape[1]):
             offset = offsets[row, rarity]
             distance = postings.distance(by_rarity[row, rarity], start + offset)

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbledger.llm.arrays import Batches, distinct, ranges
+from curbledger.llm.arrays import Batches, distinct, each_row, ranges
 from curbledger.llm.corpus import write_large_rows
 from curbledger.llm.query_blocks import search_in_blocks
 from curbledger.shipping import ship_with_tasks
@@ -85,7 +85,7 @@ class PrefixForest:
 
         def search_block(block: Broadcast) -> DataFrame:
             def search_shards(batches: Batches) -> Batches:
-                for row in (row for batch in batches for row in batch.to_struct_array()):
+                for row in each_row(batches):
                     yield from _Shard(row).search(block.value, k, recall)
 
             found = self.shards.mapInArrow(search_shards, _FOUND_SCHEMA)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from curbledger.llm.arrays import Batches, bounded_runs, offsets_of
+from curbledger.llm.arrays import Batches, binary_array, bounded_runs, offsets_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -31,8 +31,7 @@ def utf8_bytes(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarray]
 
 def distinct_pieces(data: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct pieces of ``data`` between ``bounds``, and each piece's index among them."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
+    encoded = binary_array(np.frombuffer(data, np.uint8), bounds).dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy()
 
 

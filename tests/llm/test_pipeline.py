@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from curbledger import storage
+from curbledger.llm.__main__ import main
+from curbledger.llm.token_store import TokenStore
 from tests.llm.support import (
     DOCUMENT_COLUMNS,
     frame,
@@ -83,3 +85,14 @@ def test_a_run_packs_what_the_stages_kept_and_leaves_only_that(spark, data_dir):
     assert [row.start for row in found] == [0, *(row.start + row.n_tokens for row in found[:-1])]
     left = set(storage.find(spark, storage.shared_root(spark), "*")) - before
     assert sorted(name.split("_")[0] for name in left) == ["table", "tokens"]
+
+
+def test_the_command_writes_its_store_where_asked(spark, data_dir, workspace, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main(["--data", data_dir, "--tokens", workspace.root])
+    assert TokenStore.open(spark, workspace.root).documents().count() == len(ROWS)
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, data_dir, workspace):
+    main(["benchmark_contamination", "--data", data_dir, "--output", workspace.root])
+    assert spark.read.parquet(workspace.root).where("contaminated").first()[:4] == (4, 15, 12, 1)
