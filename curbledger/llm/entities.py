@@ -82,7 +82,7 @@ def _numbered(name: str, pattern: str, draw: Callable, kept_start: str = "^") ->
         pieces = F.zip_with(marks, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
         return F.concat(F.regexp_extract(mention, kept_start, 0), F.array_join(pieces, ""))
 
-    return Kind(name, rf"(?<![\p{{L}}\d])(?:{pattern})(?![\p{{L}}\d])", identity, draw, render)
+    return Kind(name, rf"(?:{pattern})(?![\p{{L}}\d])", identity, draw, render)
 
 
 def _draw_card(identity: Column, seed: Column) -> Column:
@@ -118,16 +118,16 @@ def _draw_address(identity: Column, seed: Column) -> Column:
 
 SURNAME = _lettered("surname", r"\p{Lu}\p{L}*+(?:['’-]\p{Lu}\p{L}++){0,3}(?<=\p{L}{2})", _ENDING)
 
-# Where patterns match at the same place, the first one counts.
+# Patterns are tried where no letter or digit precedes, and the first one that matches counts.
 PATTERNED_KINDS = (
     _lettered(
         "email",
-        r"(?<![\p{L}\d._+-])[\p{L}\d._+-]++@(?:[\p{L}\d-]++\.){1,16}\p{L}{2,}+",
+        r"(?<![._+-])[\p{L}\d._+-]++@(?:[\p{L}\d-]++\.){1,16}\p{L}{2,}+",
         _TOP_LEVEL_DOMAIN,
     ),
     Kind(
         "ip_address",
-        rf"(?<![\p{{L}}\d])(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+        rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
         lambda mention: mention,
         _draw_address,
         lambda mention, surrogate: surrogate,

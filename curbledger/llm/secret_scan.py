@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbledger.llm.corpus import or_empty
-from curbledger.llm.spans import find_all, let, named
+from curbledger.llm.spans import find_all, let, named, running
 
 
 @dataclass(frozen=True)
@@ -94,16 +94,12 @@ def scan_for_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float =
     """
     text = or_empty("text")
 
-    def with_random(ruled: Column) -> Column:
-        def is_new_secret(run: Column) -> Column:
-            is_covered = F.exists(ruled, lambda at: (at.start <= run.start) & (run.end <= at.end))
-            is_random = model.bits_per_character(run.secret) > min_bits
-            return is_random & run.secret.rlike("[A-Za-z]") & ~is_covered
+    def looks_random(run: Column) -> Column:
+        return run.secret.rlike("[A-Za-z]") & (model.bits_per_character(run.secret) > min_bits)
 
-        return F.concat(ruled, F.filter(_findings(text, CANDIDATES, len(RULES)), is_new_secret))
-
-    ruled = F.concat(*(_findings(text, rule, rank) for rank, rule in enumerate(RULES)))
-    found = F.sort_array(let(ruled, with_random))
+    ruled = (_findings(text, rule, rank) for rank, rule in enumerate(RULES))
+    random = F.filter(_findings(text, CANDIDATES, len(RULES)), looks_random)
+    found = let(F.sort_array(F.concat(*ruled, random)), _without_covered_candidates)
     spans = F.transform(found, lambda at: named(kind=at.kind, start=at.start, end=at.end))
     return docs.withColumn("secrets", spans)
 
@@ -117,7 +113,7 @@ def labelled_samples(docs: DataFrame, max_samples: int = 10_000) -> DataFrame:
     texts = docs.select(or_empty("text"))
     count = max(1, texts.count())
     stride, per_text = max(1, count // max_samples), math.ceil(max_samples / count)
-    phrases = F.regexp_extract_all("text", F.lit(r"\S+(?:\s+\S+){0,2}"), 0)
+    phrases = F.regexp_extract_all("text", F.lit(r"\S{1,32}(?:\s\S{1,32}){0,2}"), 0)
     drawn = F.transform(phrases, lambda phrase: named(draw=F.xxhash64(phrase), phrase=phrase))
     chosen = (
         texts.where(F.pmod(F.xxhash64("text"), stride) == 0)
@@ -171,6 +167,17 @@ def _findings(text: Column, rule: Rule, rank: int) -> Column:
     return F.filter(findings, lambda found: found.end - found.start >= rule.min_length)
 
 
+def _without_covered_candidates(findings: Column) -> Column:
+    def keep_new(furthest_ends: Column) -> Column:
+        def is_new(found: Column, place: Column) -> Column:
+            reaches_further = found.end > F.zeroifnull(F.get(furthest_ends, place - 1))
+            return (found.kind != CANDIDATES.kind) | reaches_further
+
+        return F.filter(findings, is_new)
+
+    return let(running(findings.end, F.greatest), keep_new)
+
+
 def _steps(run: Column) -> Column:
     """Each character of a run together with the one before it, as one number."""
 

@@ -1,6 +1,7 @@
 """Column expressions that cut a text at the matches of a pattern and keep their positions."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,23 +29,28 @@ def find_all(text: Column, pattern: str) -> Column:
     """Each ``match`` with its ``end``, in code points from the start of the text."""
 
     def with_ends(pieces: Column) -> Column:
-        ends = running_sums(F.transform(pieces, lambda at: F.length(F.concat(at.gap, at.match))))
+        ends = running(F.transform(pieces, lambda at: F.length(F.concat(at.gap, at.match))))
         return F.zip_with(pieces, ends, lambda at, end: named(match=at.match, end=end))
 
     pieces = cut_at(text, F.lit(pattern))
     return let(F.filter(pieces, lambda piece: piece.match.isNotNull()), with_ends)
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sum up to each element. Doubling the stride takes n log n steps; appending takes n²."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The sum, or another combination, of the non-negative numbers up to each one.
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    Doubling the stride takes n log n steps, where appending to an array would take n².
+    """
+
+    def take_in_earlier(totals: Column, step: Column) -> Column:
         stride = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda total, at: total + F.zeroifnull(F.get(sums, at - stride)))
+        return F.transform(
+            totals, lambda total, at: combine(total, F.zeroifnull(F.get(totals, at - stride)))
+        )
 
     def scan(start: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
-        return F.aggregate(steps, start, add_earlier)
+        return F.aggregate(steps, start, take_in_earlier)
 
     return let(numbers, scan)
 

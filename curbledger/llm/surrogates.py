@@ -14,12 +14,17 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbledger.llm.corpus import unwrapped
+from curbledger import storage
 from curbledger.llm.entities import PATTERNED_KINDS, SURNAME, Kind, in_case_of
 from curbledger.llm.names import GIVEN_NAMES, TITLES
-from curbledger.llm.spans import cut_at, let, named, running_sums
+from curbledger.llm.spans import cut_at, let, named, running
 from curbledger.operators.joins import join_by_key
-from curbledger.storage import materialize, materialize_measured
+from curbledger.storage import (
+    materialize,
+    materialize_measured,
+    scratch_table_folder,
+    temporary_tables,
+)
 
 GivenNames = Mapping[tuple[str, str], str]
 
@@ -30,7 +35,9 @@ GIVEN_NAME = "given_name"
 _DRAWS_PER_LENGTH = 16
 
 _ENTITY = ["kind", "identity"]
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
 _WORD_START = r"(?<![\p{L}\d])"
+_TWO_CAPITALS = r"(?=\p{Lu}\S{0,32}+ \p{Lu})"
 
 
 def replace_personal_data(
@@ -46,12 +53,34 @@ def replace_personal_data(
     collides there. Without a key, one is derived from all the entities of this corpus.
 
     Null and empty texts stay as they are. Every row is rewritten, repeated ones alike. Other
-    columns pass through, but one named ``replaced`` is replaced. No rows give no rows.
+    columns pass through, but one named ``replaced`` is replaced. No rows give no rows. Only
+    the result stays on the shared storage, and none of the original personal data.
     """
-    pieces = _pieces(F.col("text").cast("string"), given_names)
-    others = F.struct("*").withField("text", F.lit(""))
-    rows = docs.select(others.alias("doc"), pieces.alias("pieces"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    spark, folder = docs.sparkSession, scratch_table_folder(docs.sparkSession)
+    text = F.col("text").cast("string")
+    doc = F.struct("*").withField("text", text).withField("replaced", F.array().cast(_SPANS))
+    rows = docs.select(doc.alias("doc"), _pieces(text, given_names).alias("pieces"))
+    with temporary_tables(spark):
+        affected = _set_clean_rows_aside(rows, f"{folder}/clean")
+        changed = affected.join(_new_mentions(affected, key, given_names), "row")
+        changed.select(_rewritten_doc()).write.parquet(f"{folder}/rewritten")
+    stored = spark.read.schema(rows.select("doc").schema).parquet(folder, recursiveFileLookup=True)
+    return stored.select("doc.*")
+
+
+def _set_clean_rows_aside(rows: DataFrame, folder: str) -> DataFrame:
+    """In one scan, write the rows without mentions to ``folder``, and store and number the rest."""
+    spark, split = rows.sparkSession, scratch_table_folder(rows.sparkSession)
+    pieces = F.when(F.size("pieces") > 1, F.col("pieces"))
+    rows = rows.withColumns({"pieces": pieces, "row": F.monotonically_increasing_id()})
+    rows.withColumn("clean", F.isnull("pieces")).write.partitionBy("clean").parquet(split)
+    if storage.exists(spark, f"{split}/clean=true"):
+        storage.move(spark, f"{split}/clean=true", folder)
+    return spark.read.schema(rows.schema).parquet(split, recursiveFileLookup=True)
+
+
+def _new_mentions(rows: DataFrame, key: str | None, given_names: GivenNames) -> DataFrame:
+    """For each ``row``, the ``new`` text of its mentions in order."""
     mentions = rows.select("row", F.posexplode("pieces").alias("place", "piece"))
     mentions = mentions.select("row", "place", "piece.match", "piece.kind").dropna()
     mentions = materialize(mentions.withColumn("identity", _by_kind(_identity, F.lower("match"))))
@@ -63,13 +92,8 @@ def replace_personal_data(
     )
     new = _by_kind(_rendering, in_case_of(F.col("match"), F.col("surrogate")))
     changes = join_by_key(mentions, surrogates, _ENTITY).select("row", "place", new.alias("new"))
-    changes = changes.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("place", "new")))["new"].alias("new")
-    )
-    has_mentions = F.size("pieces") > 1
-    changed = rows.where(has_mentions).join(changes, "row")
-    unchanged = rows.where(~F.coalesce(has_mentions, F.lit(False))).withColumn("new", F.array())
-    return _rewrite(changed.unionByName(unchanged))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "new")))
+    return changes.groupBy("row").agg(in_order["new"].alias("new"))
 
 
 def _pieces(text: Column, given_names: GivenNames) -> Column:
@@ -77,9 +101,9 @@ def _pieces(text: Column, given_names: GivenNames) -> Column:
     given = _any_of(" ".join(given_names.values()).split())
     title = rf"{_any_of(TITLES)}\.?"
     # The back reference leaves out a word that is merely repeated.
-    lead = rf"{_WORD_START}(?=\p{{Lu}}\S*+ \p{{Lu}})(?:{title} ){{0,2}}({title}|{given}) (?!\1\b)"
+    lead = rf"{_TWO_CAPITALS}{_WORD_START}(?:{title} ){{0,2}}({title}|{given}) (?!\1\b)"
     full_name = rf"{lead}(?:(?:{given}|\p{{Lu}}\.) ){{0,2}}{SURNAME.pattern}"
-    patterns = [kind.pattern for kind in PATTERNED_KINDS]
+    patterns = "|".join(kind.pattern for kind in PATTERNED_KINDS)
 
     def kind_of(match: Column) -> Column:
         kinds = {kind.name: kind.pattern for kind in PATTERNED_KINDS} | {GIVEN_NAME: given}
@@ -87,10 +111,9 @@ def _pieces(text: Column, given_names: GivenNames) -> Column:
         return F.coalesce(*known, F.when(match.isNotNull(), SURNAME.name))
 
     def cut(names: Column) -> Column:
-        start = F.lit(rf"|{_WORD_START}(?=\p{{Lu}})(?iu:")
-        by_name = F.concat(start, F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+        by_name = F.format_string(r"|(?=\p{Lu})(?iu:%s)(?!\p{L})", F.array_join(names, "|"))
         extra = F.when(F.size(names) > 0, by_name).otherwise("")
-        return cut_at(text, F.concat(F.lit("|".join(patterns)), extra))
+        return cut_at(text, F.concat(F.lit(f"{_WORD_START}(?:{patterns}"), extra, F.lit(")")))
 
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " ")
     name_word = rf"(?<!\S)(?!{title} ){SURNAME.pattern}"
@@ -166,14 +189,14 @@ def _drawn(entities: DataFrame, key: str) -> DataFrame:
         waiting = outcome.where(F.isnull("surrogate")).drop("surrogate")
 
 
-def _rewrite(rows: DataFrame) -> DataFrame:
-    """Put each ``doc`` together again from the gaps of its ``pieces`` and the ``new`` mentions."""
+def _rewritten_doc() -> Column:
+    """``doc``, put together again from the gaps of its ``pieces`` and the ``new`` mentions."""
     parts = F.zip_with("pieces", "new", lambda piece, new: F.concat_ws("", piece.gap, new))
-    ends = running_sums(F.transform(F.slice(parts, 1, F.size("new")), lambda part: F.length(part)))
+    ends = running(F.transform(F.slice(parts, 1, F.size("new")), lambda part: F.length(part)))
 
     def span(end: Column, place: Column) -> Column:
         start = end - F.length(F.col("new")[place])
         return named(kind=F.col("pieces")[place].kind, start=start, end=end)
 
-    replaced = F.coalesce(F.transform(ends, span), F.array())
-    return unwrapped(rows, text=F.array_join(parts, ""), replaced=replaced)
+    doc = F.col("doc").withField("text", F.array_join(parts, ""))
+    return doc.withField("replaced", F.transform(ends, span)).alias("doc")

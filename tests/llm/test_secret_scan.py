@@ -52,7 +52,7 @@ def model(spark, sample_dir):
 def test_rules_find_exact_spans_in_odd_rows(spark):
     draw = random.Random(1)
     rows = [(number, "".join(draw.choices(FRAGMENTS, k=30))) for number in range(300)]
-    rows = with_odd_rows([*rows, (300, f"token={HEX} " * 3000)])
+    rows = with_odd_rows([*rows, (300, f"token={HEX} " * 20_000)])
     untrained = RandomnessModel.train(labelled_samples(frame(spark, [])))
     expected = [(doc_id, by_rules(text)) for doc_id, text in rows]
     assert in_order(scan(spark, untrained, rows)) == in_order(expected)

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from curbledger import storage
 from curbledger.llm.names import GIVEN_NAMES
 from curbledger.llm.queries import pseudonymized_documents
 from curbledger.llm.surrogates import replace_personal_data
@@ -28,6 +29,7 @@ TEXTS = {
     "scripts": "Анна Иванова, Иван Иванов, Ελένη Παπαδάκη",
     "clean": "Version 1.2.3.4.5 of 2024-03-01, Apache License, 999.1.1.1, Emma Emma Emma, a@b.",
     "long": "10.4.200.7 and " * 3000,
+    "blob": "Qm9v+A7/" * 100_000,
 }
 
 
@@ -90,8 +92,9 @@ def test_names_keep_gender_script_and_coreference(results, surrogates):
     assert greek in GIVEN_NAMES["Greek", "female"] and re.fullmatch("[Α-Ω][ά-ώ]{7}", greek_family)
 
 
-def test_text_without_personal_data_stays(results):
-    assert results["clean"] == (TEXTS["clean"], [])
+@pytest.mark.parametrize("name", ["clean", "blob"])
+def test_text_without_personal_data_stays(results, name):
+    assert results[name] == (TEXTS[name], [])
 
 
 def test_the_key_decides_the_surrogates(spark, results):
@@ -111,7 +114,9 @@ def test_surrogates_stay_distinct_when_a_format_is_crowded_or_full(spark):
 def test_odd_rows_and_other_columns_pass_through(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "at 10.0.0.1"), (7, "at 10.0.0.1"), (7, "at 10.0.0.1")]
     docs = with_clashing_columns(frame(spark, rows))
+    before = storage.find(spark, storage.shared_root(spark), "*")
     result = replace_personal_data(docs)
+    assert len(storage.find(spark, storage.shared_root(spark), "*")) == len(before) + 1
     assert sorted(result.columns) == sorted(docs.columns)
     found = result.select("doc_id", "text", "pieces", "replaced").collect()
     [new] = {row.text for row in found if row.replaced}
