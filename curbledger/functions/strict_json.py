@@ -12,6 +12,7 @@ tagged quotes before the parse, and taken out of them afterwards.
 import json
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,8 +55,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
         fields = (_unquote_numbers(record[name]).alias(name) for name in schema.names)
         return F.when(record.isNotNull(), F.struct(*fields))
 
-    with_numbers = _let(parse(_quote_numbers(text)), unquoted)
-    return F.when(text.rlike(_MAY_BE_RESPELLED), with_numbers).otherwise(parse(text))
+    return _keeping_numbers(text, parse, unquoted)
 
 
 def object_keys(text: Column) -> Column:
@@ -95,8 +95,7 @@ def array_length(text: Column) -> Column:
 
 def array_objects(text: Column) -> Column:
     """The elements of a JSON array: objects as JSON text, every other element as null."""
-    with_numbers = F.transform(_parse_elements(_quote_numbers(text)), _unquote_numbers)
-    elements = F.when(text.rlike(_MAY_BE_RESPELLED), with_numbers).otherwise(_parse_elements(text))
+    elements = _keeping_numbers(text, _parse_elements, partial(F.transform, f=_unquote_numbers))
 
     def if_object(element: Column, evidence: Column) -> Column:
         return F.when(evidence.startswith("{"), element)
@@ -136,8 +135,17 @@ def _tag_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1')
 
 
-def _quote_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+def _keeping_numbers(
+    text: Column, parse: Callable[[Column], Column], unquote: Callable[[Column], Column]
+) -> Column:
+    """``parse(text)``, with numbers in quotes only for the texts that need it."""
+
+    def parsed(is_needed: Column) -> Column:
+        quoted = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+        source = F.when(is_needed, quoted).otherwise(text)
+        return _let(parse(source), lambda value: F.when(is_needed, unquote(value)).otherwise(value))
+
+    return _let(text.rlike(_MAY_BE_RESPELLED), parsed)
 
 
 def _unquote_numbers(value: Column) -> Column:
