@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.operators.conform import conform, parse_records
-from curbledger.operators.responses import with_payloads, with_record_count
+from curbledger.operators.responses import with_payloads
 from curbledger.plans.ingest import write_raw_zone
 from curbledger.sinks.folders import Zone
 from curbledger.storage import materialize, temporary_tables
