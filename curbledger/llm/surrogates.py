@@ -168,6 +168,9 @@ def _drawn(entities: DataFrame, key: str) -> DataFrame:
     seed = F.sha2(F.concat_ws(":", F.lit(key), "kind", "draw", "identity"), 256)
     growth = F.repeat(F.right("identity", F.lit(1)), F.expr(f"int(draw div {_DRAWS_PER_LENGTH})"))
     drawn = _by_kind(lambda kind: kind.draw(F.concat("identity", growth), F.col("seed")))
+    # A stem with an ending of its own could be spelled like another stem and its kept ending.
+    stem = F.col("surrogate")
+    is_ambiguous = (F.col("kind") == SURNAME.name) & (SURNAME.identity(stem) != stem)
     real = entities.toDF("kind", "surrogate")
     served, waiting = entities.withColumn("surrogate", F.col("identity")).limit(0), entities
     for turn in count():
@@ -177,6 +180,7 @@ def _drawn(entities: DataFrame, key: str) -> DataFrame:
             .withColumn("seed", seed)
             .groupBy("kind", drawn.alias("surrogate"))
             .agg(F.min(F.struct("seed", "identity", "draw")).alias("winner"))
+            .where(~is_ambiguous)
             .join(real.union(served.drop("identity")), ["kind", "surrogate"], "anti")
             .groupBy("kind", "winner.identity")
             .agg(F.min_by("surrogate", "winner.draw").alias("surrogate"))
