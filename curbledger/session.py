@@ -1,5 +1,8 @@
 """Facts about a session, and a session for the command line. Library callers bring their own."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -29,3 +32,16 @@ def parallelism(spark: SparkSession) -> int:
     if is_local(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, fill in the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,15 +1,13 @@
 """What all streaming jobs share: saved progress, a state store and a way to be run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbledger.schemas import UPDATE_SCHEMA
-from curbledger.session import parallelism
+from curbledger.session import default_settings, parallelism
 from curbledger.storage import Workspace, temporary_tables
 
 # No row is ever too late, so state grows with the requests and must not live on the heap.
@@ -43,9 +41,9 @@ class StreamJob(ABC):
         """Process ``stream`` every ``interval``, or else what it holds now and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).trigger(**trigger)
-        # The first run fixes the number of state partitions for good.
+        # A stream copies these when it starts. The first run fixes the state partitions for good.
         partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with _defaults(self.spark, _STATE_DEFAULTS | partitions):
+        with default_settings(self.spark, _STATE_DEFAULTS | partitions):
             return writer.start(checkpointLocation=self.workspace.folder("progress"))
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -82,16 +80,3 @@ class BatchwiseJob(StreamJob):
                 self._write_batch(rows, batch_no)
 
         return self._transform(stream).writeStream.outputMode("update").foreachBatch(write)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
