@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from curbledger import storage
 from curbledger.llm import bloom
-from curbledger.llm.arrays import Batches, binary_array, distinct, each_row, mix, offsets_of, run_starts
+from curbledger.llm.arrays import (
+    Batches,
+    binary_array,
+    distinct,
+    each_row,
+    mix,
+    offsets_of,
+    run_starts,
+)
 from curbledger.llm.corpus import or_empty, unwrapped, wrapped, write_large_rows
 from curbledger.llm.unigram_model import tokenize
 from curbledger.llm.words import text_slices
@@ -31,7 +39,7 @@ from curbledger.shipping import ship_with_tasks
 from curbledger.storage import scratch_table_folder
 
 MAX_BROADCAST_BYTES = 128 << 20
-TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_SHARD = 2 << 20
 
 _SCORED_BYTES = 1 << 20
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbledger.llm import secret_scan
 from curbledger.llm.contamination import find_contamination
-from curbledger.llm.corpus import in_fold, read_table
+from curbledger.llm.corpus import in_fold, or_empty, read_table
 from curbledger.llm.jaccard import jaccard_components
 from curbledger.llm.language import LanguageIdentifier
 from curbledger.llm.mixing import MixPolicy, mix_sources
@@ -49,11 +49,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under models of six sevenths of the corpus."""
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", in_fold(2, 7).alias("held_out"), "text")
+    key = F.struct("doc_id", F.xxhash64(or_empty("text"))).alias("key")
+    docs = docs.select(key, "doc_id", in_fold(2, 7).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     unigrams = UnigramModel.train(training)
     ngrams = NgramModel.train(training, scratch_table_folder(spark))
-    scored = unigrams.score(ngrams.score(docs))
+    # Chained in one stage, the two models would need two Python workers for each task.
+    scored = unigrams.score(docs).join(ngrams.score(docs)["key", "score"].distinct(), "key")
     return scored.withColumn("train_tokens", F.lit(unigrams.tokens).cast("long")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
