@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbledger.operators.joins import join_by_key
 from curbledger.schemas import schema_of
 from curbledger.shipping import ship_with_tasks
-from curbledger.storage import materialize, materialize_measured
+from curbledger.storage import materialize_counted, materialize_measured
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     ship_with_tasks()
     levels, is_link = [], F.col("label") != F.col("component")
     for seed in count():
-        labels = _label_chunks(materialize(edges), seed, edges_per_chunk)
+        labels = _label_chunks(edges, seed, edges_per_chunk)
         labels, links = materialize_measured(labels, F.count_if(is_link))
         levels.append(labels.where("is_chosen").select("node", "component"))
         if not links:
@@ -45,9 +45,10 @@ def _label_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFram
         return map(_label_chunk, _chunks(batches, edges_per_chunk))
 
     node_type = edges.schema["src"].dataType
+    edges, size = materialize_counted(edges)
     # Sorting keeps neighbors together, and makes a repeated task cut the very same chunks.
     labels = (
-        edges.repartitionByRange("dst", "src")
+        (edges.repartitionByRange("dst", "src") if size > edges_per_chunk else edges.repartition(1))
         .sortWithinPartitions("dst", "src")
         .select("src", "dst", *(F.xxhash64(F.lit(seed), end) for end in ("src", "dst")))
         .mapInArrow(label, schema_of(node=node_type, label=node_type))
