@@ -1,13 +1,17 @@
 """The tables of a corpus, and the columns that the operators take from them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbledger.session import parallelism
+from curbledger.session import default_settings, parallelism
 from curbledger.storage import stored_bytes
 
 _BYTES_WORTH_A_TASK = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # Rows of a megabyte or more: Parquet has to check its buffers after each one, and keep row groups
 # small enough for a reader to hold.
@@ -29,6 +33,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
 
 
+@contextmanager
+def small_batches() -> Iterator[None]:
+    """Send Python a few megabytes of text at a time; both sides hold several copies of a batch."""
+    with default_settings(SparkSession.active(), _SMALL_BATCHES):
+        yield
+
+
+@small_batches()
 def write_large_rows(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows that each hold a packed block to the new ``folder``, and read them again."""
     rows.write.options(**_LARGE_ROWS).parquet(folder)

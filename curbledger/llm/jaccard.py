@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbledger.llm.arrays import Batches, distinct, list_array, look_up, mix, offsets_of
-from curbledger.llm.corpus import ids_and_texts
+from curbledger.llm.corpus import ids_and_texts, small_batches
 from curbledger.llm.overlaps import BLOCK_SETS, link_neighbors
 from curbledger.llm.partenum import PartEnum
 from curbledger.llm.words import Words, text_slices
@@ -32,6 +32,7 @@ _MAX_COMMON = 500_000
 _TEXT_KEY = ["doc_id", "text_hash"]
 
 
+@small_batches()
 @keeps_only_result
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_sets: int = BLOCK_SETS
