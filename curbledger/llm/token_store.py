@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbledger import storage
-from curbledger.llm.arrays import Batches, bounded_runs, list_array, offsets_of
+from curbledger.llm.arrays import (
+    Batches,
+    binary_array,
+    bounded_runs,
+    each_row,
+    list_array,
+    offsets_of,
+)
 from curbledger.llm.bit_packing import pack, unpack, width_for
 from curbledger.llm.corpus import ids_and_texts, write_large_rows
 from curbledger.llm.tokenizing import load_encoder
@@ -47,13 +54,15 @@ def write_tokens(
     ship_with_tasks()
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     width = width_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def pack_shard(batches: Batches) -> Batches:
-        encoder, offset = None, 0
+        # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
+        worker, offset = shared.value, 0
+        if "encoder" not in worker:
+            worker["encoder"] = load_encoder(worker["definition"])
         for rows in text_slices(batches):
-            encoder = encoder or load_encoder(shared.value)
-            ids, sizes = encoder.encode(rows["text"])
+            ids, sizes = worker["encoder"].encode(rows["text"])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
             bounds = offsets_of(sizes)
             for run in bounded_runs(sizes, block_ids):
@@ -137,18 +146,17 @@ class TokenStore:
         width, shard_offsets = self.width, self.shard_offsets
 
         def unpack_blocks(batches: Batches) -> Batches:
-            for block in (row for batch in batches for row in batch.to_struct_array()):
+            for block in each_row(batches):
                 sizes = block["doc_sizes"].values
                 bounds = offsets_of(sizes.to_numpy())
                 ids = unpack(block["packed"].as_buffer(), width, 0, bounds[-1]).astype("<u4")
-                buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
                 start = shard_offsets[block["shard"].as_py()] + block["offset"].as_py()
                 yield pa.record_batch(
                     {
                         "doc_id": block["doc_ids"].values,
                         "start": start + bounds[:-1],
                         "n_tokens": sizes,
-                        "ids": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
+                        "ids": binary_array(ids, bounds),
                     }
                 )
 

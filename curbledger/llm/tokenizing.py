@@ -72,9 +72,7 @@ class PieceEncoder(Encoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = utf8_bytes(texts)
-        is_cut = _sure_cuts(data)
-        is_cut[text_bounds] = True
-        bounds = np.flatnonzero(is_cut)
+        bounds = _sure_cuts(data, text_bounds)
         pieces, codes = distinct_pieces(data, bounds)
         ids = self._ids_of_pieces(pieces).take(codes)
         text_offsets = ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
@@ -101,8 +99,8 @@ class PieceEncoder(Encoder):
         return list_array(ids, np.diff(bounds))
 
 
-def _sure_cuts(data: bytes) -> np.ndarray:
-    """The ends of ASCII words, and the places before a space that leads something visible."""
+def _sure_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    """The ends of texts and ASCII words, and where white space leads something visible."""
 
     def among(codes: set[int]) -> np.ndarray:
         return np.frombuffer(data.translate(bytes(code in codes for code in range(256))), bool)
@@ -110,6 +108,9 @@ def _sure_cuts(data: bytes) -> np.ndarray:
     letters = {code for code in range(128) if chr(code).isalpha()}
     visible = set(range(0x21, 0x100)) - set(_WIDE_SPACE_LEADS)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = among(letters)[:-1] & among(set(range(128)) - letters)[1:]
-    is_cut[:-2] |= among({0x20})[:-1] & among(visible)[1:]
-    return is_cut
+    is_cut[text_bounds] = True
+    leads = among(visible)[1:] & ~is_cut[1:-1]
+    is_cut[1:-1] |= among(letters)[:-1] & among(set(range(128)) - letters)[1:]
+    is_cut[:-2] |= among(set(b" \n"))[:-1] & leads
+    is_cut[1:-1] |= among(set(b"\n"))[:-1] & leads
+    return np.flatnonzero(is_cut)
