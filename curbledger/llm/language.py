@@ -122,7 +122,7 @@ class LanguageIdentifier:
             return pa.array([pickle.dumps(vars(each)) for each in built], pa.binary())
 
         with temporary_tables(labelled.sparkSession):
-            drawn = _draw_passages(labelled, passages_per_language)
+            drawn = draw_passages(labelled, passages_per_language)
             drawn, languages = materialize_measured(drawn, F.count_if(drawn.draw == 1))
             kept = drawn.where(F.col("draw") <= max(1, max_passages // max(1, languages)))
             samples = kept.groupBy("lang").agg(F.sort_array(F.collect_list("passage")).alias("all"))
@@ -150,11 +150,12 @@ class LanguageIdentifier:
         return cross_parse(text.cast("string"))
 
 
-def _draw_passages(labelled: DataFrame, count: int) -> DataFrame:
+def draw_passages(labelled: DataFrame, count: int) -> DataFrame:
     """The ``count`` distinct passages of each language with the least hashes, ranked by ``draw``.
 
     A language has at least as many passages as texts, so hashes that are far too high to be among
-    the least are set aside at once. What is ranked does not grow with the corpus.
+    the least are set aside at once. Copies tie in rank, so they are merged before they meet. What
+    is ranked does not grow with the corpus.
     """
     texts = labelled.select(F.col("lang").cast("string"), or_empty("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -165,9 +166,10 @@ def _draw_passages(labelled: DataFrame, count: int) -> DataFrame:
         join_by_key(texts, texts.groupBy("lang").agg(reach), ["lang"])
         .select("lang", "reach", F.explode(passages).alias("passage"))
         .where((chance <= F.col("reach")) & F.col("passage").rlike(_LETTER))
+        .select("lang", "passage")
+        .distinct()
         .withColumn("draw", F.dense_rank().over(Window.partitionBy("lang").orderBy(chance)))
         .where(F.col("draw") <= count)
-        .distinct()
     )
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbledger.llm.language import LanguageIdentifier, SuffixAutomaton
+from curbledger.llm.language import LanguageIdentifier, SuffixAutomaton, draw_passages
 from curbledger.llm.queries import document_languages
 from tests.llm.support import ODD_TEXTS, frame, sample_rows, with_clashing_columns
 
@@ -77,6 +77,13 @@ def test_languages_share_the_bound_on_the_sample(spark):
     assert [automaton.sample_bytes for automaton in bounded.automata.values()] == [20, 20, 20]
 
 
+def test_copies_of_a_passage_are_merged_before_their_language_is_ranked(spark):
+    drawn = draw_passages(frame(spark, LABELLED[:1] * 5000), count=4)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan.rpartition("Exchange hashpartitioning")[2]
+    assert drawn.collect() == [("en", LABELLED[0][1], 1)]
+
+
 def test_no_labels_or_no_texts(spark, identifier):
     untrained = LanguageIdentifier.train(frame(spark, []))
     assert predict(spark, untrained, ["words"]) == [("und", 0.0, None)]
