@@ -17,6 +17,25 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"^(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d))?"
 _TOP_LEVEL_DOMAIN = r"\.[^.]+$"
 _ENDING = f"(?iu)(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+_SIGNIFICANT_HEX = r"(?!0)\p{XDigit}+"
+
+# The length of an international bank account number, and the European countries that have it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 
 
 @dataclass(frozen=True)
@@ -59,6 +78,12 @@ def in_case_of(mention: Column, word: Column) -> Column:
     return let(F.split(mention, ""), recase)
 
 
+def _filled(mention: Column, blank: str, values: Column) -> Column:
+    """The mention with each match of ``blank`` replaced by the next of ``values``."""
+    pieces = F.zip_with(F.split(mention, blank), values, lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(pieces, "")
+
+
 def _lettered(name: str, pattern: str, kept_end: str) -> Kind:
     """A kind in which case does not matter, and whose ``kept_end`` stays as it is."""
 
@@ -78,9 +103,8 @@ def _numbered(name: str, pattern: str, draw: Callable, kept_start: str = "^") ->
         return F.regexp_replace(F.regexp_replace(mention, kept_start, ""), r"\D", "")
 
     def render(mention: Column, surrogate: Column) -> Column:
-        marks = F.split(F.regexp_replace(mention, kept_start, ""), r"\d")
-        pieces = F.zip_with(marks, F.split(surrogate, ""), lambda a, b: F.concat_ws("", a, b))
-        return F.concat(F.regexp_extract(mention, kept_start, 0), F.array_join(pieces, ""))
+        rest = _filled(F.regexp_replace(mention, kept_start, ""), r"\d", F.split(surrogate, ""))
+        return F.concat(F.regexp_extract(mention, kept_start, 0), rest)
 
     return Kind(name, rf"(?:{pattern})(?![\p{{L}}\d])", identity, draw, render)
 
@@ -116,6 +140,64 @@ def _draw_address(identity: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), octet), ".")
 
 
+def _ipv6_addresses() -> Kind:
+    """Hosts in the global and local ranges. The first group stays, and so do leading zeros."""
+    pattern = (
+        r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)(?!(?::\p{XDigit}*+){7}:\p{XDigit})"
+        rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"
+        r"(?<!:0{1,4})(?![\p{L}\d]|\.\d|:\p{XDigit})"
+    )
+
+    def identity(mention: Column) -> Column:
+        left_out = F.repeat(F.lit(":"), 9 - F.regexp_count(mention, F.lit(":")))
+        return F.regexp_replace(F.replace(F.lower(mention), F.lit("::"), left_out), ":0+", ":")
+
+    def draw(identity: Column, seed: Column) -> Column:
+        def group(old: Column, place: Column) -> Column:
+            low = F.pow(16, F.length(old) - 1).cast("long")
+            new = F.lower(F.hex(low + F.pmod(F.xxhash64(seed, place), 15 * low)))
+            return F.when((place == 0) | (old == ""), old).otherwise(new)
+
+        return F.array_join(F.transform(F.split(identity, ":"), group), ":")
+
+    def render(mention: Column, surrogate: Column) -> Column:
+        groups = F.regexp_extract_all(surrogate, F.lit(_SIGNIFICANT_HEX), 0)
+        address = _filled(mention, _SIGNIFICANT_HEX, groups)
+        return F.when(mention.rlike("[A-F]"), F.upper(address)).otherwise(address)
+
+    return Kind("ipv6_address", pattern, identity, draw, render)
+
+
+def _bank_accounts() -> Kind:
+    """IBANs. The country stays, and the check digits are right if those of the original are."""
+    forms = (rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items())
+    pattern = rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(forms)})(?![\p{{L}}\d])"
+
+    def identity(mention: Column) -> Column:
+        return F.lower(F.translate(mention, " ", ""))
+
+    def remainder(number: Column) -> Column:
+        def append(total: Column, character: Column) -> Column:
+            return F.concat(total.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+        return F.aggregate(F.split(number, ""), F.lit(0), append)
+
+    def draw(identity: Column, seed: Column) -> Column:
+        country, account = identity.substr(1, 2), F.substr(identity, F.lit(5))
+        wanted = remainder(F.concat(account, identity.substr(1, 4)))
+
+        def with_check_digits(new: Column) -> Column:
+            check = 2 + F.pmod(wanted - remainder(F.concat(new, country, F.lit("02"))), 97)
+            return F.concat(country, F.lpad(check.cast("string"), 2, "0"), new)
+
+        return let(_same_shape(account, seed), with_check_digits)
+
+    def render(mention: Column, surrogate: Column) -> Column:
+        return _filled(mention, r"\S", F.split(F.upper(surrogate), ""))
+
+    return Kind("iban", pattern, identity, draw, render)
+
+
 SURNAME = _lettered("surname", r"\p{Lu}\p{L}*+(?:['’-]\p{Lu}\p{L}++){0,3}(?<=\p{L}{2})", _ENDING)
 
 # Patterns are tried where no letter or digit precedes, and the first one that matches counts.
@@ -132,6 +214,8 @@ PATTERNED_KINDS = (
         _draw_address,
         lambda mention, surrogate: surrogate,
     ),
+    _ipv6_addresses(),
+    _bank_accounts(),
     _numbered("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _draw_card),
     _numbered("ssn", r"\d{3}-\d\d-\d{4}", _same_shape),
     _numbered(

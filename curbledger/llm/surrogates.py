@@ -45,7 +45,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite each whole ``text``, and add ``replaced``: each surrogate's kind, start and end.
 
-    It finds e-mail and IPv4 addresses, card, social security and phone numbers, and names that
+    It finds e-mail and IP addresses, IBANs, card, social security and phone numbers, and names that
     begin with a title or a known given name. The words of such a name are replaced wherever else
     that text has them. Positions are code points of the new text from 0, the end excluded.
 

@@ -24,6 +24,9 @@ TEXTS = {
     "phone": "Call +1 (702) 555-0742 or 702.555.0742 or +49 30 1234567.",
     "card": "Pay with 4111111111111111, 4111 1111 1111 1111 or 5500000000000005.",
     "numbers": "From 10.4.200.7 with 078-05-1120.",
+    "hosts": "Ping 2001:db8::8a2e:7334, [2001:0DB8:0:0:0:0000:8A2E:7334]:443 or fe80::1: all up.",
+    "accounts": "GB82 WEST 1234 5698 7654 32 EUR, GB82WEST12345698765432, DE00370400440532013000.",
+    "code": "At 12:30:45 face::add(a[2000::]) gave 2001:db8::/32, 2001:0:0:0:0:0:0:0, DE89 3704.",
     "people": "Mary Smith met Dr. John Smith. SMITH and Mary left; a smith stayed.",
     "elsewhere": "Mr Smith wrote from zoë.17@mail.example.com to Anna O'Neil-Weber.",
     "scripts": "Анна Иванова, Иван Иванов, Ελένη Παπαδάκη",
@@ -44,6 +47,10 @@ def passes_luhn(number):
     return sum(digits[::2] + [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]) % 10 == 0
 
 
+def passes_mod_97(account):
+    return int("".join(str(int(each, 36)) for each in account[4:] + account[:4])) % 97 == 1
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     return dict(zip(TEXTS, rewritten(spark, TEXTS.values())))
@@ -75,6 +82,24 @@ def test_numbers_keep_their_format_and_validity(results, surrogates):
     assert re.fullmatch(r"\d{3}-\d\d-\d{4}", number) and surrogates["long"] == [address] * 3000
 
 
+def test_an_ipv6_address_has_one_surrogate_however_it_is_abbreviated(results, surrogates):
+    short, full, local = surrogates["hosts"]
+    assert results["hosts"][0] == f"Ping {short}, [{full}]:443 or {local}: all up."
+    assert re.fullmatch(r"2001:\w{3}::\w{4}:\w{4}", short) and short not in TEXTS["hosts"]
+    assert re.fullmatch(r"2001:0[\dA-F]{3}:0:0:0:0000(:[\dA-F]{4}){2}", full)
+    assert ipaddress.IPv6Address(short) == ipaddress.IPv6Address(full)
+    assert re.fullmatch("fe80::[2-9a-f]", local)
+
+
+def test_bank_accounts_keep_their_country_grouping_and_validity(results, surrogates):
+    spaced, plain, invalid = surrogates["accounts"]
+    assert results["accounts"][0] == f"{spaced} EUR, {plain}, {invalid}."
+    assert re.fullmatch(r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", spaced)
+    assert spaced.replace(" ", "") == plain and plain not in TEXTS["accounts"]
+    assert re.fullmatch(r"DE\d{20}", invalid) and invalid[4:] not in TEXTS["accounts"]
+    assert passes_mod_97(plain) and not passes_mod_97(invalid)
+
+
 def test_names_keep_gender_script_and_coreference(results, surrogates):
     woman, family, man, *_ = surrogates["people"]
     assert woman in GIVEN_NAMES["Latin", "female"].split() and woman != "Mary"
@@ -92,7 +117,7 @@ def test_names_keep_gender_script_and_coreference(results, surrogates):
     assert greek in GIVEN_NAMES["Greek", "female"] and re.fullmatch("[Α-Ω][ά-ώ]{7}", greek_family)
 
 
-@pytest.mark.parametrize("name", ["clean", "blob"])
+@pytest.mark.parametrize("name", ["clean", "code", "blob"])
 def test_text_without_personal_data_stays(results, name):
     assert results[name] == (TEXTS[name], [])
 
@@ -105,9 +130,10 @@ def test_the_key_decides_the_surrogates(spark, results):
 def test_surrogates_stay_distinct_when_a_format_is_crowded_or_full(spark):
     addresses = [".".join(f"{number:04}") for number in range(3000)]
     surnames = [first + second for first in "AEIOU" for second in "aeiou"]
-    texts = [*addresses, *(f"Mr {name}" for name in surnames)]
+    hosts = [f"fe80::{number:x}" for number in range(1, 16)]
+    texts = [*addresses, *hosts, *(f"Mr {name}" for name in surnames)]
     found = [value for _, [(_, value)] in rewritten(spark, texts)]
-    assert len(set(found)) == len(texts) and not set(found) & {*addresses, *surnames}
+    assert len(set(found)) == len(texts) and not set(found) & {*addresses, *hosts, *surnames}
     assert sum(len(value) == 7 for value in found) > 2900
 
 
