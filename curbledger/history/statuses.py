@@ -9,6 +9,7 @@ from curbledger.functions import dates
 from curbledger.functions.flags import any_missing
 from curbledger.functions.numbers import floor_div
 from curbledger.operators.curate import fold_status
+from curbledger.operators.joins import hot_keys
 from curbledger.operators.lookup import Lookup
 
 # Any Sunday at the hour of the weekly report.
@@ -21,25 +22,24 @@ _SLICE = ["request_id", "hour"]
 def status_periods(updates: DataFrame, statuses: Lookup) -> DataFrame:
     """One row per unbroken run of a request's folded status, with the ``next_status``.
 
-    Versions are ordered one hour at a time, and the hours of a request are stitched together
-    from a summary row each. So no task has to sort all versions of a request that has very many.
+    The versions of an ordinary request are shuffled once. Those of a request that has too many for
+    one task are ordered an hour at a time, and the hours are stitched from a summary row each.
     """
-    runs = _runs_within_hours(_observations(updates, statuses))
-    following = F.coalesce("next_in_hour", "next_after_hour")
-    goes_on = (F.col("run_no") == 1) & F.col("continues")
-    # Every run has its hour. A left join lets Spark compute the runs once for both sides.
-    return (
-        runs.join(_links_between_hours(runs), _SLICE, "left")
-        .where(~goes_on)
-        .select(
-            "request_id",
-            (F.col("run_no") + F.col("shift")).cast("int").alias("period_no"),
-            "start.status",
-            "start.valid_from",
-            following["valid_from"].alias("valid_to"),
-            following.isNull().alias("is_current"),
-            following["status"].alias("next_status"),
-        )
+    usable = updates.where(~any_missing(["request_id", "status_desc", "updated_date"]))
+    versions, key_hash = fold_status(usable, statuses), F.xxhash64("request_id")
+    hot = list(hot_keys(usable, key_hash))
+    ordinary = versions.where(~key_hash.isin(hot)).repartition("request_id")
+    runs = _runs(_observations(ordinary), ["request_id"])
+    if hot:
+        runs = runs.union(_stitched_runs(_observations(versions.where(key_hash.isin(hot)))))
+    return runs.select(
+        "request_id",
+        F.col("run_no").cast("int").alias("period_no"),
+        "start.status",
+        "start.valid_from",
+        F.col("next.valid_from").alias("valid_to"),
+        F.isnull("next").alias("is_current"),
+        F.col("next.status").alias("next_status"),
     )
 
 
@@ -104,29 +104,42 @@ def _report_time(week: Column) -> Column:
     return dates.wall_clock(_REPORT_ANCHOR) + F.make_dt_interval((week * _WEEK.days).cast("int"))
 
 
-def _observations(updates: DataFrame, statuses: Lookup) -> DataFrame:
+def _observations(versions: DataFrame) -> DataFrame:
     """One status per request and time: that of the last update which speaks of them."""
-    usable = updates.where(~any_missing(["request_id", "status_desc", "updated_date"]))
-    return (
-        fold_status(usable, statuses)
-        .groupBy("request_id", F.col("updated_date").alias("valid_from"))
-        .agg(F.max_by("status_desc", "update_id").alias("status"))
-    )
+    moments = versions.groupBy("request_id", F.col("updated_date").alias("valid_from"))
+    return moments.agg(F.max_by("status_desc", "update_id").alias("status"))
 
 
-def _runs_within_hours(observations: DataFrame) -> DataFrame:
-    hour = floor_div(dates.epoch_micros(F.col("valid_from")), dates.MICROS_PER_HOUR)
-    in_order = Window.partitionBy(*_SLICE).orderBy("valid_from")
+def _runs(observations: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``start`` and ``run_no`` of each run within its group, and the start of the ``next``."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
     start = F.struct("valid_from", "status")
     return (
-        observations.withColumn("hour", hour)
-        .withColumn("previous", F.lag("status").over(in_order))
+        observations.withColumn("previous", F.lag("status").over(in_order))
         .where(~F.col("status").eqNullSafe(F.col("previous")))
         .select(
-            *_SLICE,
+            *keys,
             start.alias("start"),
             F.row_number().over(in_order).alias("run_no"),
-            F.lead(start).over(in_order).alias("next_in_hour"),
+            F.lead(start).over(in_order).alias("next"),
+        )
+    )
+
+
+def _stitched_runs(observations: DataFrame) -> DataFrame:
+    """The runs of each request, put together from those of its hours."""
+    hour = floor_div(dates.epoch_micros(F.col("valid_from")), dates.MICROS_PER_HOUR)
+    runs = _runs(observations.withColumn("hour", hour), _SLICE)
+    goes_on = (F.col("run_no") == 1) & F.col("continues")
+    # Every run has its hour. A left join lets Spark compute the runs once for both sides.
+    return (
+        runs.join(_links_between_hours(runs), _SLICE, "left")
+        .where(~goes_on)
+        .select(
+            "request_id",
+            "start",
+            (F.col("run_no") + F.col("shift")).alias("run_no"),
+            F.coalesce("next", "next_after_hour").alias("next"),
         )
     )
 
@@ -140,7 +153,7 @@ def _links_between_hours(runs: DataFrame) -> DataFrame:
     hours = runs.groupBy(*_SLICE).agg(
         F.count("*").alias("runs"),
         F.min("start").alias("first"),
-        F.min("next_in_hour").alias("second"),
+        F.min("next").alias("second"),
         F.max("start").alias("last"),
     )
     in_order = Window.partitionBy("request_id").orderBy("hour")

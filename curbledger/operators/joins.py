@@ -62,6 +62,17 @@ def join_by_key(
     return SizedTable.measure(table).join_to(rows, keys, how)
 
 
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of keys with more than a task's share of the rows, and the tasks that each fills.
+
+    A sketch finds them in one scan, without shuffling the rows.
+    """
+    most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
+    frequent, total = rows.agg(most_frequent, F.count("*")).first()
+    tasks = parallelism(rows.sparkSession) * _SALTS_PER_CORE
+    return {key: math.ceil(tasks * size / total) for key, size in frequent if tasks * size > total}
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """The salt is the input partition and not a random number, so a repeated task agrees."""
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:
@@ -74,10 +85,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 def _salt_count(rows: DataFrame, key_hash: Column) -> Column:
     """Salts in proportion to a key's share of the rows, so the table gains few copies in all."""
-    most_frequent = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
-    frequent, total = rows.agg(most_frequent, F.count("*")).first()
-    budget = parallelism(rows.sparkSession) * _SALTS_PER_CORE
-    hot = {key: math.ceil(budget * size / total) for key, size in frequent if budget * size > total}
+    hot = hot_keys(rows, key_hash)
     if not hot:
         return F.lit(1)
     salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

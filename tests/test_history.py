@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -81,7 +82,8 @@ def test_only_months_with_a_visible_change_are_rewritten(spark, workspace):
     assert values(main.read(), "request_id") == ["SR-1", "SR-3"]
 
 
-def test_periods_are_stitched_across_hours(spark):
+@pytest.mark.parametrize("others", [0, 100])
+def test_periods_span_hours_for_a_hot_request_and_for_ordinary_ones(spark, others):
     story = {
         "08:10": "New",
         "08:50": "Open",
@@ -94,13 +96,14 @@ def test_periods_are_stitched_across_hours(spark):
         "13:00": "Open",
         "14:00": "Open",
     }
+    requests = ["hot"] * (1 + others) + [f"SR-{number}" for number in range(others)]
     updates = [
-        update(-number, updated_date=f"2024-03-01 {time}", status_desc=status)
-        for number, (time, status) in enumerate(story.items())
+        update(-number, request_id=name, updated_date=f"2024-03-01 {time}", status_desc=story[time])
+        for number, (name, time) in enumerate(product(requests, story))
     ]
     periods = status_periods(update_frame(spark, *updates), RULES.statuses)
     starts = [at(f"2024-03-01 {time}") for time in ("08:10", "10:10", "10:20", "10:30", "13:00")]
     statuses = ["Open", "Closed", "Open", "Closed", "Open"]
-    assert values(periods, "period_no", "status", "valid_from", "valid_to") == list(
-        zip(range(1, 6), statuses, starts, [*starts[1:], None])
-    )
+    expected = list(zip(range(1, 6), statuses, starts, [*starts[1:], None]))
+    found = values(periods, "request_id", "period_no", "status", "valid_from", "valid_to")
+    assert sorted(found) == [(name, *row) for name in sorted(set(requests)) for row in expected]

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbledger import storage
 from curbledger.history import queries as history
+from curbledger.history.statuses import status_periods
 from curbledger.history.upsert import CurrentRequests, winning_changes
 from curbledger.operators.joins import MAX_BROADCAST_SETTING
 from curbledger.plans import queries as loads
@@ -85,6 +87,11 @@ def test_status_runs_are_computed_once(spark, sample_dir):
     assert plan.count("request_updates.parquet") == 1
 
 
+def test_ordinary_requests_get_their_status_periods_in_one_shuffle(sample):
+    updates = sample.table("request_updates").withColumn("request_id", F.hex("update_id"))
+    assert shuffles(final_plan(status_periods(updates, sample.lookup("status_rules")))) == 1
+
+
 def test_refetched_positions_are_reduced_before_the_shuffle(sample):
     plan = final_plan(winning_records(typed_elements(sample.table("feed_pages"))))
     assert re.search(r"WindowGroupLimit .* Partial", plan) and shuffles(plan) == 1
