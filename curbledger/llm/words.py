@@ -20,6 +20,8 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
     for batch in batches:
         for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[rows]
+        # Workers outlive their tasks, and NumPy cannot use the freed memory that Arrow holds on to.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarray]:
