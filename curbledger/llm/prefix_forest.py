@@ -7,6 +7,9 @@ k-th best would have been reached with the wanted probability (Aumüller and oth
 thus holds at every size, and the search is as short as the data allows.
 
 Vectors are dealt to shards of bounded size by id, so copies of a vector spread over all of them.
+Of many shards, most hold no near neighbor of a query, and would ascend far if left to themselves.
+A first pass therefore scores only each shard's longest matches. The k-th best of all these is the
+bar from which every shard starts in the second pass.
 """
 
 import math
@@ -14,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ QUERY_BLOCK_BYTES = 32 << 20
 
 _SHARD_SCHEMA = "dimension long, ids binary, vectors binary, hashes binary, rows binary"
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
+_NO_BAR = -2.0
 
 
 @dataclass(frozen=True)
@@ -84,14 +89,9 @@ class PrefixForest:
         ship_with_tasks()
 
         def search_block(block: Broadcast) -> DataFrame:
-            def search_shards(batches: Batches) -> Batches:
-                for row in each_row(batches):
-                    yield from _Shard(row).search(block.value, k, recall)
-
-            found = self.shards.mapInArrow(search_shards, _FOUND_SCHEMA)
-            nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-            ranked = found.withColumn("rank", F.row_number().over(nearest))
-            return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            longest_matches = self._search_shards(block, k, recall=0)
+            bars = longest_matches.where(F.col("rank") == k).select("query_id", "score")
+            return self._search_shards(block, k, recall, bars.toArrow())
 
         size = 8 * F.size("embedding")
         return search_in_blocks(_usable(queries), size, block_bytes, search_block)
@@ -102,6 +102,21 @@ class PrefixForest:
         exact = self.search(queries, k, recall=1).join(found, ["query_id", "vec_id"], "left")
         return exact.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
+    def _search_shards(
+        self, block: Broadcast, k: int, recall: float, bars: pa.Table | None = None
+    ) -> DataFrame:
+        """One pass over the index. ``bars`` has at most one row for each query of the block."""
+
+        def search_each(batches: Batches) -> Batches:
+            queries = _with_bars(block.value, bars)
+            for row in each_row(batches):
+                yield from _Shard(row).search(queries, k, recall)
+
+        found = self.shards.mapInArrow(search_each, _FOUND_SCHEMA)
+        nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(nearest))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
 
 class _Shard:
     """All trees in one sorted array: a key is a tree's number followed by a hash string."""
@@ -123,7 +138,8 @@ class _Shard:
                 continue
             ids, units = batch["vec_id"].to_numpy(), _unit_vectors(batch["embedding"])
             keys = self._with_tree(_hash_strings(units, self._trees)).T
-            found = [self._nearest(*query, k, recall) for query in zip(ids, units, keys)]
+            bars = batch["bar"].to_numpy()
+            found = [self._nearest(*query, k, recall) for query in zip(ids, units, keys, bars)]
             rows, scores = zip(*found)
             yield pa.record_batch(
                 {
@@ -134,12 +150,17 @@ class _Shard:
             )
 
     def _nearest(
-        self, own_id: int, unit: np.ndarray, keys: np.ndarray, k: int, recall: float
+        self, own_id: int, unit: np.ndarray, keys: np.ndarray, bar: float, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``k`` rows that reach the ``bar``, and their scores.
+
+        The ``k`` longest matches are always scored, so the rows that set the bar are found again.
+        """
         low = high = self._keys.searchsorted(keys)
         beside = self._keys.take([low - 1, low], mode="clip")
         unmatched_bits = int((beside ^ keys).min()).bit_length()
         is_new, best, scores = self._ids != own_id, np.empty(0, np.int32), np.empty(0)
+        scored = 0
         for dropped in range(unmatched_bits, HASH_BITS + 1):
             prefixes = keys >> dropped
             wider = self._keys.searchsorted([prefixes << dropped, prefixes + 1 << dropped])
@@ -149,11 +170,12 @@ class _Shard:
             is_new[reached] = False
             # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
             cosines = np.einsum("ij,j->i", self._vectors[reached], unit)
-            contends = cosines >= (scores[-1] if len(best) == k else -2)
+            contends, scored = cosines >= bar, scored + len(reached)
             best, scores = np.append(best, reached[contends]), np.append(scores, cosines[contends])
             order = np.lexsort((self._ids[best], -scores))[:k]
             best, scores = best[order], scores[order]
-            if len(best) == k and self._miss_chance(scores[-1], HASH_BITS - dropped) < 1 - recall:
+            bar = scores[-1] if len(best) == k else bar
+            if scored >= k and self._miss_chance(bar, HASH_BITS - dropped) < 1 - recall:
                 break
         return best, scores
 
@@ -166,6 +188,14 @@ class _Shard:
         return np.arange(self._trees)[:, None] << HASH_BITS | hashes
 
 
+def _with_bars(queries: pa.Table, bars: pa.Table | None) -> pa.Table:
+    """Add ``bar``: a query's ``score`` in ``bars``, or else less than any cosine."""
+    if bars is None:
+        return queries.append_column("bar", pa.repeat(_NO_BAR, len(queries)))
+    places = pc.index_in(queries["vec_id"], bars["query_id"].combine_chunks())
+    return queries.append_column("bar", bars["score"].take(places).fill_null(_NO_BAR))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)

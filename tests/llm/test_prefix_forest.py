@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from curbledger.llm import prefix_forest
 from curbledger.llm.prefix_forest import PrefixForest
 from curbledger.llm.queries import nearest_embeddings
 from tests.llm.support import frame, sample_rows, with_clashing_columns
@@ -24,7 +25,7 @@ def recall_of(found, rows, k):
     return np.mean([row.vec_id in np.argsort(-exact[row.query_id])[:k] for row in found])
 
 
-@pytest.mark.parametrize("clusters", [1, 40])
+@pytest.mark.parametrize("clusters", [1, 40, 250])
 def test_recall_holds_over_many_shards_and_blocks(spark, workspace, clusters):
     draw = np.random.default_rng(clusters)
     centers = draw.normal(size=(clusters, 24)) * (clusters > 1) * 3
@@ -37,6 +38,25 @@ def test_recall_holds_over_many_shards_and_blocks(spark, workspace, clusters):
     assert forest.measure_recall(queries, 5, recall=0.9) == pytest.approx(recall_of(found, rows, 5))
 
 
+def test_shards_without_a_near_neighbor_score_few_vectors(spark, workspace, monkeypatch):
+    draw = np.random.default_rng(0)
+    centers = np.repeat(draw.normal(size=(500, 24)), 8, axis=0)
+    rows = list(enumerate((4 * centers + draw.normal(size=centers.shape)).tolist()))
+    vectors, queries = frame(spark, rows, COLUMNS), frame(spark, rows[::80], COLUMNS)
+    forest = PrefixForest.build(vectors, workspace.folder("forest"), shard_bytes=300_000)
+    scored = spark.sparkContext.accumulator(0)
+
+    def counted_distinct(reached):
+        reached = np.unique(reached)
+        scored.add(len(reached))
+        return reached
+
+    monkeypatch.setattr(prefix_forest, "distinct", counted_distinct)
+    found = forest.search(queries, 5).collect()
+    assert len(found) == 250 and recall_of(found, rows, 5) >= 0.95
+    assert 0 < scored.value / (50 * len(rows)) < 0.1
+
+
 def test_odd_vectors_ties_and_few_candidates(spark, workspace):
     usable = [(0, [1.0, 0.0]), (3, [1e200, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0])]
     usable += [(1, [-2.0, 0.0]), (4, [1.0, 1.0, 1.0])]
