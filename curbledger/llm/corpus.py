@@ -56,9 +56,10 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), or_empty("text"))
 
 
-def wrapped(docs: DataFrame) -> DataFrame:
-    """``text``, and all else as the struct ``doc``, where no name can clash."""
-    return docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), or_empty("text"))
+def wrapped(docs: DataFrame, *beside: Column) -> DataFrame:
+    """``text`` and ``beside``, and all else as the struct ``doc``, where no name can clash."""
+    doc = F.struct("*").withField("text", F.lit("")).alias("doc")
+    return docs.select(doc, or_empty("text"), *beside)
 
 
 def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,13 +1,15 @@
 """An interpolated n-gram language model whose counts live in a log-frequency Bloom filter.
 
-All n-grams of all training texts are counted. The filter holds each one's repeats, its count less
-one, so a training text is not rewarded for its own n-grams and scores like an unseen one. With r
-for the repeats read from the filter and N for the training tokens,
+Every n-gram of every training text enters the filter, even if it occurs only once. With c for the
+count read from the filter, N for the training tokens and V for the distinct ones,
 
-    P(w)     = (r(w) + 1) / (N + 1)
-    P(w | h) = t * r(h w) / r(h) + (1 - t) * P(w | h without its first token)
+    P(w)     = (c(w) + 1) / (N + V + 1)
+    P(w | h) = t * c(h w) / c(h) + (1 - t) * P(w | h without its first token)
 
-where the trust t = max_trust * r(h) / (r(h) + half_trust_repeats) grows with the evidence.
+where the trust t = max_trust * c(h) / (c(h) + half_trust_repeats) grows with the evidence.
+
+For a text that is marked as part of the training, each c is one less, so that an occurrence is no
+evidence for itself. All other texts get the full counts.
 """
 
 import json
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbledger import storage
@@ -35,6 +37,7 @@ from curbledger.llm.arrays import (
 from curbledger.llm.corpus import or_empty, unwrapped, wrapped, write_large_rows
 from curbledger.llm.unigram_model import tokenize
 from curbledger.llm.words import text_slices
+from curbledger.session import default_settings
 from curbledger.shipping import ship_with_tasks
 from curbledger.storage import scratch_table_folder
 
@@ -43,6 +46,9 @@ TEXT_BYTES_PER_SHARD = 2 << 20
 
 _SCORED_BYTES = 1 << 20
 
+# Shuffled counts outweigh the text, and Spark would keep them until the next garbage collection.
+_RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -80,20 +86,27 @@ class NgramModel:
 
         def count_ngrams(batches: Batches) -> Batches:
             for rows in text_slices(batches):
-                keys = np.sort(_ngram_keys(rows["text"], smoothing.order, shards)[0], axis=None)
+                by_length = _ngram_keys(rows["text"], smoothing.order, shards)[0]
+                keys = np.sort(by_length, axis=None)
                 starts = run_starts(keys)
                 counts = np.diff(starts, append=len(keys)).astype(np.uint32)
-                yield _rows_by_shard(keys[starts], counts=counts)
+                keys, is_token = keys[starts], np.zeros(len(starts), np.uint8)
+                is_token[np.searchsorted(keys, distinct(by_length[0]))] = 1
+                yield _rows_by_shard(keys, counts=counts, is_token=is_token)
 
-        partial = texts.mapInArrow(count_ngrams, "shard long, fingerprints binary, counts binary")
-        schema = "shard long, ngrams long, size long, words binary"
+        counted = "shard long, fingerprints binary, counts binary, is_token binary"
+        partial = texts.mapInArrow(count_ngrams, counted)
+        schema = "shard long, ngrams long, distinct_tokens long, size long, words binary"
         filled = partial.groupBy("shard").applyInArrow(_fill, schema)
-        totals = write_large_rows(filled, f"{folder}/filter").agg(F.sum("ngrams"), F.sum("size"))
-        ngrams, words = (total or 0 for total in totals.first())
+        with default_settings(docs.sparkSession, _RELEASE_SHUFFLE):
+            stored = write_large_rows(filled, f"{folder}/filter")
+        totals = stored.agg(F.sum("ngrams"), F.sum("distinct_tokens"), F.sum("size"))
+        ngrams, distinct_tokens, words = (total or 0 for total in totals.first())
         facts = {
             "smoothing": vars(smoothing),
             "shards": shards,
             "tokens": ngrams // smoothing.order,
+            "distinct_tokens": distinct_tokens,
             "filter_bytes": 8 * words,
             "text_bytes": text_bytes,
         }
@@ -103,19 +116,27 @@ class NgramModel:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "NgramModel":
         facts = json.loads(storage.read_text(spark, f"{folder}/model.json"))
-        scorer = _Scorer(Smoothing(**facts["smoothing"]), facts["shards"], facts["tokens"])
+        smoothing = Smoothing(**facts["smoothing"])
+        scorer = _Scorer(smoothing, facts["shards"], facts["tokens"], facts["distinct_tokens"])
         shards = spark.read.parquet(f"{folder}/filter")
         return cls(shards, facts["filter_bytes"], facts["text_bytes"], scorer)
 
-    def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    def score(
+        self,
+        docs: DataFrame,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        in_training: Column | bool = False,
+    ) -> DataFrame:
         """Each row with ``score``, the log10 probability of its whole ``text``.
 
+        Rows for which ``in_training`` is true are scored with every count less one; null is false.
         A null text becomes empty, and a column named ``score`` is replaced. Without training rows
         every score is 0. A filter above ``max_broadcast_bytes`` stays where it is and the probes
         travel to its shards instead, with the same result.
         """
         ship_with_tasks()
-        rows, fits = wrapped(docs), self.filter_bytes <= max_broadcast_bytes
+        rows = wrapped(docs, F.lit(in_training).eqNullSafe(True).alias("in_training"))
+        fits = self.filter_bytes <= max_broadcast_bytes
         score = self._score_with_broadcast if fits else self._score_at_shards
         scored = score(rows, f"{rows.schema.toDDL()}, score double")
         return unwrapped(scored, text=F.col("text"), score=F.col("score"))
@@ -140,8 +161,7 @@ class NgramModel:
 
         def pack_slices(batches: Batches) -> Batches:
             for batch in text_slices(batches):
-                header, data = batch.schema.serialize(), batch.serialize()
-                yield pa.record_batch({"rows": [header.to_pybytes() + data.to_pybytes()]})
+                yield pa.record_batch({"rows": [_pack(batch)]})
 
         def ask(batches: Batches) -> Batches:
             for row in each_row(batches):
@@ -171,6 +191,7 @@ class _Scorer:
     smoothing: Smoothing
     shards: int
     tokens: int
+    distinct_tokens: int
 
     def keys(self, texts: pa.Array) -> np.ndarray:
         return distinct(_ngram_keys(texts, self.smoothing.order, self.shards)[0].ravel())
@@ -181,15 +202,20 @@ class _Scorer:
         """``rows`` with their scores; ``levels_of`` reads the filter for their ``keys``."""
         keys, starts = _ngram_keys(rows["text"], self.smoothing.order, self.shards)
         asked, places = np.unique(keys.ravel(), return_inverse=True)
-        repeats, *longer = bloom.expected_counts(levels_of(asked)[places]).reshape(keys.shape)
-        chances, text_repeats = np.minimum((repeats + 1) / (self.tokens + 1), 1), repeats[-1]
+        found = bloom.expected_counts(levels_of(asked)[places]).reshape(keys.shape)
+        in_training = rows["in_training"].to_numpy(zero_copy_only=False)
+        found -= np.repeat(in_training, np.diff(starts, append=keys.shape[1]))
+        counts, *longer = np.maximum(found, 0, out=found)
+        chances = np.minimum((counts + 1) / (self.tokens + self.distinct_tokens + 1), 1)
+        # As many texts start as end, so each text's end token gives the count of its start.
+        start_counts = counts[np.append(starts[1:], len(counts)) - 1]
         for read in longer:
-            context = np.roll(repeats, 1)
-            context[starts] = text_repeats
+            context = np.roll(counts, 1)
+            context[starts] = start_counts
             # No n-gram outnumbers its parts, which undoes most of the filter's errors.
-            repeats = np.minimum(read, np.minimum(repeats, context))
+            counts = np.minimum(read, np.minimum(counts, context))
             weight = self.smoothing.max_trust / (context + self.smoothing.half_trust_repeats)
-            chances = weight * repeats + (1 - weight * context) * chances
+            chances = weight * counts + (1 - weight * context) * chances
         return rows.append_column("score", pa.array(np.add.reduceat(np.log10(chances), starts)))
 
 
@@ -218,8 +244,9 @@ def _fill(partial: pa.Table) -> pa.Table:
     entries = np.sort(fingerprints << 32 | _joined(partial["counts"], np.uint32))
     starts = run_starts(entries >> 32)
     counts = np.add.reduceat(entries & 0xFFFFFFFF, starts)
-    words = bloom.build_shard(entries[starts] >> 32, bloom.quantise(counts - 1))
-    sizes = {"ngrams": [int(counts.sum())], "size": [len(words)]}
+    words = bloom.build_shard(entries[starts] >> 32, bloom.quantise(counts))
+    tokens = distinct(fingerprints[_joined(partial["is_token"], np.bool_)])
+    sizes = {"ngrams": [int(counts.sum())], "distinct_tokens": [len(tokens)], "size": [len(words)]}
     return pa.table({"shard": partial["shard"][:1], **sizes, "words": [words.tobytes()]})
 
 
@@ -235,6 +262,15 @@ def _joined(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
+def _pack(rows: pa.RecordBatch) -> bytes:
+    """Compressed with Zstandard, as the shuffle's own codec hardly shrinks text."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 

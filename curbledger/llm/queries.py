@@ -55,7 +55,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     unigrams = UnigramModel.train(training)
     ngrams = NgramModel.train(training, scratch_table_folder(spark))
     # Chained in one stage, the two models would need two Python workers for each task.
-    scores = ngrams.score(docs).groupBy("key").agg(F.max("score").alias("score"))
+    scores = ngrams.score(docs, in_training=~F.col("held_out"))
+    scores = scores.groupBy("key").agg(F.max("score").alias("score"))
     scored = unigrams.score(docs).join(scores, "key")
     return scored.withColumn("train_tokens", F.lit(unigrams.tokens).cast("long")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"

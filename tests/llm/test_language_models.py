@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from curbledger.llm import bloom
 from curbledger.llm.ngram_model import NgramModel, Smoothing
@@ -41,19 +42,20 @@ def ngrams_of(text):
     return [[tuple(tokens[end - n : end]) for n in (1, 2, 3)] for end in range(3, len(tokens) + 1)]
 
 
-def ngram_score(counts, text, smoothing=Smoothing()):
+def ngram_score(counts, text, smoothing=Smoothing(), in_training=False):
     """The model's formula on quantised counts that are kept in a dictionary."""
 
-    def repeats(ngram):
+    def seen(ngram):
         count = counts[(None,) if ngram[-1] == 0 else ngram]
-        return bloom.expected_counts(bloom.quantise(max(0, count - 1)))
+        return max(0, bloom.expected_counts(bloom.quantise(count)) - in_training)
 
     score, tokens = 0, counts.total() / 3
+    distinct_tokens = sum(len(ngram) == 1 for ngram in counts)
     for word, *longer in ngrams_of(text):
-        chance = (repeats(word) + 1) / (tokens + 1)
+        chance = (seen(word) + 1) / (tokens + distinct_tokens + 1)
         for ngram in longer:
-            weight = smoothing.max_trust / (repeats(ngram[:-1]) + smoothing.half_trust_repeats)
-            chance = weight * repeats(ngram) + (1 - weight * repeats(ngram[:-1])) * chance
+            weight = smoothing.max_trust / (seen(ngram[:-1]) + smoothing.half_trust_repeats)
+            chance = weight * seen(ngram) + (1 - weight * seen(ngram[:-1])) * chance
         score += math.log10(chance)
     return score
 
@@ -93,6 +95,37 @@ def test_ngram_scores_follow_the_formula_with_or_without_a_broadcast(spark, work
     assert 0.7 < min(ratios) < max(ratios) < 1.3
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_ngrams_seen_once_are_evidence_for_new_texts(spark, workspace, limit):
+    training = frame(spark, [(1, "red fox runs"), (2, "old fox sleeps")])
+    model = NgramModel.train(training, workspace.folder("filter"))
+    texts = ["owl red owl", "owl elk owl", "owl red fox", "owl runs fox"]
+    texts += ["red fox runs", "red fox sleeps"]
+    scored = model.score(frame(spark, list(enumerate(texts))), limit)
+    scores = dict(scored.select("text", "score").collect())
+    assert scores["owl red owl"] > scores["owl elk owl"]
+    assert scores["owl red fox"] > scores["owl runs fox"]
+    assert scores["red fox runs"] > scores["red fox sleeps"]
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_only_training_rows_leave_their_own_occurrence_out(spark, workspace, limit):
+    training = [(1, "red fox runs"), (2, "old fox sleeps")]
+    model = NgramModel.train(frame(spark, training), workspace.folder("filter"))
+    docs = frame(spark, [(3, "red fox runs"), (None, "red fox runs"), *training]).coalesce(1)
+    counts = Counter(n for _, text in training for ngrams in ngrams_of(text) for n in ngrams)
+    scored = model.score(docs, limit, in_training=F.col("doc_id") < 3).collect()
+    expected = [ngram_score(counts, row.text, in_training=row.doc_id in (1, 2)) for row in scored]
+    assert len(scored) == 4 and [row.score for row in scored] == pytest.approx(expected)
+
+
+def test_a_token_is_distinct_once_across_partitions_and_shards(spark, workspace):
+    training = frame(spark, TRAINING).repartition(3)
+    model = NgramModel.train(training, workspace.folder("filter"), text_bytes_per_shard=20_000)
+    tokens = {token for _, text in TRAINING for token in tokens_of(text)}
+    assert model.scorer.shards > 1 and model.scorer.distinct_tokens == len(tokens)
+
+
 def test_nothing_to_learn_from_or_to_score(spark, workspace):
     nothing, docs = frame(spark, []), frame(spark, [(1, "two words")])
     unigrams, ngrams = UnigramModel.train(nothing), NgramModel.train(nothing, workspace.folder("f"))
