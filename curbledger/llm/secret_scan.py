@@ -1,8 +1,8 @@
 """Find credentials in text, with built-in Spark functions only.
 
-Three rules catch the usual forms. Every other long run of key-like characters is judged by two
-character Markov chains, one of random strings and one of ordinary identifiers. It is reported if
-the log-likelihood ratio favors the random chain.
+Three rules catch the usual forms. Every other run of 16 or more key-like characters, the length of
+the shortest access key, is judged by two character Markov chains, one of random strings and one of
+ordinary identifiers. It is reported if the log-likelihood ratio favors the random chain.
 """
 
 import math
@@ -35,7 +35,7 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]{12,}"),
     Rule("hex", "[0-9a-f]{32,}"),
 )
-CANDIDATES = Rule("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+CANDIDATES = Rule("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 
 # Key-like characters have the codes from "+" to "z". The code before them stands for the start.
 _START, _SYMBOLS = ord("*"), ord("z") - ord("*") + 1
@@ -88,9 +88,9 @@ def scan_for_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float =
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding in the whole ``text``.
 
     Positions are code points from 0, the end excluded. Findings are ordered by start and then as
-    in ``RULES``. A ``random`` finding has over ``min_bits`` of evidence per character, has a
-    letter, and is not covered by a rule's finding. A null or empty text has no findings. Each row
-    is scanned by itself, and a column named ``secrets`` is replaced.
+    in ``RULES``. A ``random`` finding has 16 or more characters, over ``min_bits`` of evidence per
+    character and a letter, and is not covered by a rule's finding. A null or empty text has no
+    findings. Each row is scanned by itself, and a column named ``secrets`` is replaced.
     """
     text = or_empty("text")
 

@@ -66,6 +66,14 @@ def test_the_model_adds_to_the_rules_without_repeating_them(spark, model):
     assert found == [("assign", 11, 51), ("hex", 11, 51), ("random", 57, 81)]
 
 
+def test_bare_keys_are_judged_from_sixteen_characters(spark, model):
+    # These keys are made up for the test.
+    rows = [(length, f"use {'Zx8Qk2LmV9pWc4RtY7bN'[:length]} here") for length in range(15, 21)]
+    rows += [(1, "AKIA7Q2XZ9K4W8JV"), (2, "the_other_thing_in")]
+    expected = {length: [("random", 4, 4 + length)] for length in range(16, 21)}
+    assert dict(scan(spark, model, rows)) == expected | {15: [], 1: [("access", 0, 16)], 2: []}
+
+
 def test_held_out_keys_are_found_and_held_out_identifiers_are_not(spark, sample_dir, model):
     draw, letters, digits = random.Random(2), string.ascii_letters, string.digits
     alphabets = [letters + digits, letters + digits + "-_", letters[:26] + digits]
