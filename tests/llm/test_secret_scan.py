@@ -26,11 +26,11 @@ FRAGMENTS = [
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 
 
-def by_rules(text):
+def by_rules(text, whole_matches=False):
     rules = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     rules.append(("hex", "[0-9a-f]+", 0, 32))
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -87,12 +87,28 @@ def test_held_out_keys_are_found_and_held_out_identifiers_are_not(spark, sample_
     assert sum(flagged[:1000]) >= 980 and sum(flagged[1000:]) <= 2
 
 
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "😀 my_PassWord = 'hunter22'": "assign:5:25",
+        "password = 'hunter2'": "",
+        f"token:{HEX} AKIA0123456789AB": "assign:0:46,hex:6:46,access:47:63",
+        None: "",
+    }
+    frame(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    assert sorted(found.collect()) == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(expected.values())
+    ]
+
+
 def test_the_query_digests_the_rule_spans_without_python(spark, sample_dir):
     result = secret_findings(spark, sample_dir)
     assert_no_python(result)
     found = {row.doc_id: row for row in result.collect()}
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
-        spans, row = by_rules(text), found.pop(doc_id)
+        spans, row = by_rules(text, whole_matches=True), found.pop(doc_id)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
