@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbledger.llm import bloom
-from curbledger.llm.ngram_model import NgramModel, Smoothing
+from curbledger.llm.arrays import byte_planes, from_byte_planes
+from curbledger.llm.ngram_model import Corpus, NgramModel, Smoothing
 from curbledger.llm.queries import language_model_scores
 from curbledger.llm.unigram_model import UnigramModel
 from tests.llm.support import (
@@ -119,6 +120,28 @@ def test_only_training_rows_leave_their_own_occurrence_out(spark, workspace, lim
     assert len(scored) == 4 and [row.score for row in scored] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("chosen, is_answered", [("doc_id > 9", True), ("doc_id < 9", False)])
+def test_a_corpus_is_scored_alike_from_the_shuffle_that_trained_on_it(
+    spark, workspace, chosen, is_answered
+):
+    docs, in_training = with_clashing_columns(frame(spark, ROWS)).repartition(3), F.expr(chosen)
+    corpus = Corpus(docs, in_training)
+    model, plain = (
+        NgramModel.train(rows, workspace.folder(name), text_bytes_per_shard=20_000)
+        for name, rows in {"corpus": corpus, "plain": docs.where(in_training)}.items()
+    )
+    scored, expected = model.score(corpus, 0), plain.score(docs, in_training=in_training)
+    assert in_order(scored.collect()) == in_order(expected.collect())
+    assert model.scorer == plain.scorer and (model.answered is corpus) == is_answered
+
+
+def test_byte_planes_gather_the_high_bytes_and_lose_nothing():
+    values = np.array([1, 2, 259, 2**32 - 1], np.uint32)
+    packed = byte_planes(values, np.array([0, 3, 3, 4]))
+    assert packed.to_pylist() == [bytes([1, 2, 3, 0, 0, 1]) + bytes(6), b"", b"\xff" * 4]
+    assert [each.tolist() for each in from_byte_planes(packed)] == [values.tolist(), [3, 0, 1]]
+
+
 def test_a_token_is_distinct_once_across_partitions_and_shards(spark, workspace):
     training = frame(spark, TRAINING).repartition(3)
     model = NgramModel.train(training, workspace.folder("filter"), text_bytes_per_shard=20_000)
