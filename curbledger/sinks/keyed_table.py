@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DatetimeType, NumericType, StructType
 
 from curbledger import storage
 from curbledger.operators.joins import may_broadcast, total_bytes
@@ -39,8 +39,9 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, and the base is never shuffled to read them back.
     Once there are ``compact_after`` folders of changes, or they outgrow the base, all is written as
-    a new base with one bucket for each ``bucket_bytes``. A small file names the folders that count
-    after the last batch and the one before, so a batch appears whole and can be repeated.
+    a new base with one bucket for each ``bucket_bytes`` of uncompressed rows, since a task shuffles
+    and sorts a whole bucket. A small file names the folders that count after the last batch and
+    the one before, so a batch appears whole and can be repeated.
     """
 
     workspace: storage.Workspace
@@ -130,7 +131,9 @@ class KeyedTable:
         return rows.withColumn("age", age).where("age = 1").drop("age")
 
     def _compacted(self, content: _Content) -> _Content:
-        wanted = math.ceil((content.base_bytes + content.change_bytes) / self.bucket_bytes)
+        unpacked = _unpacked_bytes(reduce(DataFrame.unionByName, self._parts(content)))
+        stored = content.base_bytes + content.change_bytes
+        wanted = math.ceil(max(unpacked, stored) / self.bucket_bytes)
         allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         fresh = _Content(content.batch_no, storage.unique_name("write"), min(wanted, allowed))
         rows = self._rows(content).repartition(fresh.buckets, self.key)
@@ -149,3 +152,10 @@ class KeyedTable:
             layout = f"CLUSTERED BY {keys} SORTED BY {keys} INTO {content.buckets} BUCKETS"
             catalog.register(self.spark, name, folder, schema, [layout])
         return name
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    """About the size of ``rows`` in a task: eight bytes a field, and the text of longer values."""
+    longer = (f.name for f in rows.schema if not isinstance(f.dataType, NumericType | DatetimeType))
+    lengths = (F.zeroifnull(F.octet_length(rows[name].cast("string"))) for name in longer)
+    return rows.agg(F.sum(sum(lengths, F.lit(8 * len(rows.columns))))).first()[0] or 0

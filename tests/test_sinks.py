@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbledger import storage
 from curbledger.operators.joins import MAX_BROADCAST_SETTING
 from curbledger.plans.compact import compact
-from curbledger.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LONG, schema_of
+from curbledger.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LONG, TEXT, schema_of
 from curbledger.sinks import catalog
 from curbledger.sinks.folders import BatchFolders, Zone, write_folder, write_load
 from curbledger.sinks.keyed_table import KeyedTable
@@ -243,6 +243,14 @@ def test_buckets_follow_the_stored_bytes_and_outlive_the_catalog(spark, workspac
     assert "SelectedBucketsCount: 1 out of" in final_plan(table.look_up(spark.range(1)))
 
 
+def test_rows_that_compress_well_do_not_crowd_a_bucket(spark, workspace):
+    schema = schema_of(id=LONG, note=TEXT)
+    table = KeyedTable(workspace, "notes", schema, "id", bucket_bytes=200_000, compact_after=1)
+    table.put(0, spark.range(4000).withColumn("note", F.when(F.col("id") > 0, "x" * 400)))
+    sizes = [pq.read_metadata(file).num_rows for file in table.read().inputFiles()]
+    assert sum(sizes) == 4000 and 400 * max(sizes) < 1.2 * table.bucket_bytes
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 1 << 20])
 def test_a_look_up_shuffles_and_ranks_only_its_own_keys(spark, workspace, max_broadcast):
     table = open_counter(workspace, bucket_bytes=50_000)
