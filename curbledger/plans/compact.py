@@ -1,5 +1,6 @@
 """Merge the small files that appends leave in the main table, and gather its channels again."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from curbledger.operators.running import with_total_before
 from curbledger.schemas import CURATED_COLUMNS
+from curbledger.session import parallelism
 from curbledger.sinks.main_table import MAIN_SCHEMA, PARTITION, MainTable
 
 MAX_ROWS_PER_FILE = 100_000
 
+# Spark fills a task by compressed bytes, and clustered rows take many times those to sort.
+_ROWS_PER_TASK = 200_000
+
 
 def compact(main: MainTable, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> list[date]:
     """Rewrite the months that are not compact in the fewest files possible, and return them.
@@ -48,11 +53,13 @@ def month_files(main: MainTable, max_rows_per_file: int = MAX_ROWS_PER_FILE) ->
 def _in_full_files(rows: DataFrame, size: int) -> DataFrame:
     """Number each month's rows by channel and day, and give a task whole runs of ``size`` of them.
 
-    Rows are numbered one old file at a time, so a month of any size is shared by many tasks.
+    Rows are numbered one old file at a time, so a month of any size is shared by many tasks. A file
+    goes by the hash of its path, which would itself outweigh the row.
     """
-    day = F.col("created_date").cast("date")
-    rows = rows.withColumn("stretch", F.struct("method_received", day, "_metadata.file_path"))
+    tasks = max(parallelism(rows.sparkSession), math.ceil(rows.count() / _ROWS_PER_TASK))
+    day, file = F.col("created_date").cast("date"), F.xxhash64("_metadata.file_path")
+    rows = rows.withColumn("stretch", F.struct("method_received", day, file))
     order = ["stretch", "created_date", *CURATED_COLUMNS]
-    numbered = with_total_before(rows, "rank", F.lit(1), [PARTITION], order)
-    runs = numbered.repartition(PARTITION, F.expr(f"rank div {size}"))
+    numbered = with_total_before(rows, "rank", F.lit(1), [PARTITION], order, tasks)
+    runs = numbered.repartition(tasks, PARTITION, F.expr(f"rank div {size}"))
     return runs.sortWithinPartitions(PARTITION, "rank").select(MAIN_SCHEMA.names)

@@ -1,3 +1,4 @@
+import re
 import shutil
 from contextlib import suppress
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbledger import storage
 from curbledger.operators.joins import MAX_BROADCAST_SETTING
-from curbledger.plans.compact import compact
+from curbledger.plans.compact import _in_full_files, compact
 from curbledger.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LONG, TEXT, schema_of
 from curbledger.sinks import catalog
 from curbledger.sinks.folders import BatchFolders, Zone, write_folder, write_load
@@ -152,6 +153,16 @@ def test_compaction_fills_files_by_channel_and_spares_compact_months(spark, main
     ]
 
 
+def test_compaction_sorts_in_more_tasks_as_the_rows_grow(spark, main, monkeypatch):
+    def sorting_tasks(rows):
+        monkeypatch.setattr(type(stored), "count", Mock(return_value=rows))
+        plan = _in_full_files(stored, 10)._jdf.queryExecution().executedPlan().toString()
+        return [int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+
+    stored = main.read()
+    assert sorting_tasks(100_000_000) == [500, 500] and sorting_tasks(600_000_000) == [3000, 3000]
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, main):
     poisoned = created_in(spark, APRIL).withColumn("month", F.raise_error("boom").cast("string"))
     with pytest.raises(Exception, match="boom"):
