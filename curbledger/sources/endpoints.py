@@ -6,7 +6,7 @@ import urllib.parse
 import urllib.request
 from abc import ABC, abstractmethod
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -20,11 +20,20 @@ from curbledger.schemas import FEED_SCHEMA
 
 PAGE_SCHEMA = pa.schema([("record_id", pa.int64()), ("payload", pa.string())])
 
+_RECORDS_PER_BATCH = 2_000
 _ARCHIVE_ROW_GROUP_BYTES = 4 * 1024 * 1024
 _ARRAY_START = re.compile(r"\s*\[\s*(?P<end>\]\s*\Z)?")
 _AFTER_ELEMENT = re.compile(r"\s*(?:,\s*|(?P<end>\]\s*\Z))")
 
 
+@dataclass(frozen=True)
+class Page:
+    """The answer to one request: ``size`` records, in ``batches`` that can be read once."""
+
+    size: int
+    batches: Iterable[pa.RecordBatch]
+
+
 class Endpoint(ABC):
     """A feed in a fixed order. Executors call it, so it has to be picklable."""
 
@@ -32,6 +41,11 @@ class Endpoint(ABC):
     def fetch(self, offset: int, limit: int) -> pa.Table:
         """Up to ``limit`` records from position ``offset`` on, with ``PAGE_SCHEMA``."""
 
+    def open_page(self, offset: int, limit: int) -> Page:
+        """The same request. An endpoint that need not hold a whole page reads it batch by batch."""
+        records = self.fetch(offset, limit)
+        return Page(len(records), records.to_batches(_RECORDS_PER_BATCH))
+
     def revision(self) -> str | None:
         """A token that changes whenever the feed does, if the endpoint offers one."""
         return None
@@ -124,16 +138,20 @@ class ArchiveEndpoint(Endpoint):
         return self.starts[-1]
 
     def fetch(self, offset: int, limit: int) -> pa.Table:
-        pieces = [PAGE_SCHEMA.empty_table()]
+        return pa.Table.from_batches(self._batches(offset, limit), PAGE_SCHEMA)
+
+    def open_page(self, offset: int, limit: int) -> Page:
+        return Page(max(0, min(limit, self.record_count - offset)), self._batches(offset, limit))
+
+    def revision(self) -> str:
+        return self.folder
+
+    def _batches(self, offset: int, limit: int) -> Iterator[pa.RecordBatch]:
         for number in range(bisect_right(self.starts, offset) - 1, len(self.files)):
             first = offset - self.starts[number]
             if first + limit <= 0:
                 break
-            pieces.extend(_read_rows(self._open(self.files[number]), first, first + limit))
-        return pa.concat_tables(pieces)
-
-    def revision(self) -> str:
-        return self.folder
+            yield from _read_rows(self._open(self.files[number]), first, first + limit)
 
     def _open(self, uri: str) -> pq.ParquetFile:
         if self.file_system:
@@ -153,13 +171,18 @@ def _array_elements(body: str) -> Iterator[tuple[object, str]]:
         raise ValueError("the answer is not one complete JSON array")
 
 
-def _read_rows(file: pq.ParquetFile, start: int, stop: int) -> Iterator[pa.Table]:
+def _read_rows(file: pq.ParquetFile, start: int, stop: int) -> Iterator[pa.RecordBatch]:
     """Rows ``start`` to ``stop`` of a Parquet file, touching only the row groups that hold them."""
     with file:
-        position = 0
+        end = 0
         for group in range(file.num_row_groups):
-            size = file.metadata.row_group(group).num_rows
-            first, last = max(start - position, 0), min(stop - position, size)
-            if first < last:
-                yield file.read_row_group(group).slice(first, last - first).cast(PAGE_SCHEMA)
-            position += size
+            position, end = end, end + file.metadata.row_group(group).num_rows
+            if end <= start:
+                continue
+            for batch in file.iter_batches(_RECORDS_PER_BATCH, [group], use_threads=False):
+                first, last = max(start - position, 0), min(stop - position, len(batch))
+                if first < last:
+                    yield pa.record_batch(batch[first:last].columns, schema=PAGE_SCHEMA)
+                position += len(batch)
+                if position >= stop:
+                    return

@@ -14,7 +14,6 @@ from curbledger.sources.endpoints import Endpoint
 
 SCAN_SCHEMA = schema_of(schema_of(record_offset=LONG, page_offset=LONG), FEED_SCHEMA)
 
-_RECORDS_PER_BATCH = 10_000
 _MAX_OFFSET = 2**62
 
 
@@ -73,30 +72,49 @@ def scan_pages(
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in batch.column(0).to_pylist():
-                yield from _numbered_page(endpoint, offset, paging).to_batches(_RECORDS_PER_BATCH)
+                yield from _numbered_page(endpoint, offset, paging)
 
     ship_with_tasks(type(endpoint).__module__)
     offsets = spark.range(paging.start_offset, end_offset, paging.page_size, tasks)
     return offsets.mapInArrow(fetch_all, SCAN_SCHEMA)
 
 
-def _numbered_page(endpoint: Endpoint, offset: int, paging: Paging) -> pa.Table:
-    page = paging.retry.run(
-        f"page at {offset}", lambda: _whole_page(endpoint, offset, paging.page_size)
-    )
-    positions = pa.array(range(offset, offset + len(page)), pa.int64())
-    page_offsets = pa.repeat(pa.scalar(offset, pa.int64()), len(page))
-    return pa.table([positions, page_offsets, *page.columns], names=SCAN_SCHEMA.names)
+def _numbered_page(endpoint: Endpoint, offset: int, paging: Paging) -> Iterator[pa.RecordBatch]:
+    """Pass a page on as it is read. If it breaks off, ask for it again and go on from there."""
+    position, batches = offset, None
 
+    def next_batch() -> pa.RecordBatch | None:
+        nonlocal batches
+        batches = batches or _whole_page(endpoint, offset, paging.page_size, position - offset)
+        try:
+            return next(batches, None)
+        except Exception:
+            batches = None
+            raise
 
-def _whole_page(endpoint: Endpoint, offset: int, limit: int) -> pa.Table:
-    """One page. It may be short only if nothing follows it, since servers cap and truncate."""
-    page = endpoint.fetch(offset, limit)
-    if len(page) > limit:
-        raise ValueError(f"asked for {limit} records at offset {offset} and got {len(page)}")
-    if len(page) < limit and not _is_end(endpoint, offset + len(page)):
-        raise ShortPageError(f"got {len(page)} of {limit} records at offset {offset}")
-    return page
+    while (batch := paging.retry.run(f"page at {offset}", next_batch)) is not None:
+        positions = pa.array(range(position, position + len(batch)), pa.int64())
+        page_offsets = pa.repeat(pa.scalar(offset, pa.int64()), len(batch))
+        yield pa.record_batch([positions, page_offsets, *batch.columns], names=SCAN_SCHEMA.names)
+        position += len(batch)
+
+
+def _whole_page(endpoint: Endpoint, offset: int, limit: int, skip: int) -> Iterator[pa.RecordBatch]:
+    """One page after its first ``skip`` records.
+
+    It may be short only if nothing follows it, since servers cap and truncate.
+    """
+    page, read = endpoint.open_page(offset, limit), 0
+    if page.size > limit:
+        raise ValueError(f"asked for {limit} records at offset {offset} and got {page.size}")
+    if page.size < limit and not _is_end(endpoint, offset + page.size):
+        raise ShortPageError(f"got {page.size} of {limit} records at offset {offset}")
+    for batch in page.batches:
+        if len(rest := batch[max(skip - read, 0) :]):
+            yield rest
+        read += len(batch)
+    if read != page.size:
+        raise ShortPageError(f"got {read} of {page.size} records at offset {offset}")
 
 
 def _is_end(endpoint: Endpoint, offset: int) -> bool:

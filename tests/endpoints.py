@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 
 from curbledger.retry import Retry
-from curbledger.sources.endpoints import PAGE_SCHEMA, Endpoint
+from curbledger.sources.endpoints import PAGE_SCHEMA, Endpoint, Page
 from curbledger.sources.paged import Paging
 from tests.support import record, request
 
@@ -48,6 +48,17 @@ class FailingEndpoint(ListEndpoint):
         return super().fetch(offset, limit)
 
 
+@dataclass(frozen=True)
+class BreakingEndpoint(FailingEndpoint):
+    """Its failing requests announce the whole page, and end after its first record."""
+
+    def open_page(self, offset, limit):
+        try:
+            return super().open_page(offset, limit)
+        except ConnectionError:
+            return Page(limit, self.fetch(offset, 1).to_batches())
+
+
 @dataclass(frozen=True)
 class CappedEndpoint(ListEndpoint):
     cap: int

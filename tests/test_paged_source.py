@@ -5,13 +5,21 @@ import urllib.parse
 import urllib.request
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from curbledger.sources.endpoints import ArchiveEndpoint, HttpEndpoint
-from curbledger.sources.paged import SCAN_SCHEMA, Paging, count_pages, scan_pages
-from tests.endpoints import CappedEndpoint, FailingEndpoint, ListEndpoint, numbered_records, paging
+from curbledger.sources.paged import SCAN_SCHEMA, Paging, _numbered_page, count_pages, scan_pages
+from tests.endpoints import (
+    BreakingEndpoint,
+    CappedEndpoint,
+    FailingEndpoint,
+    ListEndpoint,
+    numbered_records,
+    paging,
+)
 from tests.support import settings, values
 
 
@@ -48,6 +56,15 @@ def test_a_page_that_keeps_failing_fails_the_scan(spark, tmp_path):
         scan_pages(spark, endpoint, paging(4)).collect()
 
 
+def test_a_page_that_breaks_off_goes_on_without_repeats_or_fails_the_scan(spark, tmp_path):
+    endpoint = BreakingEndpoint(numbered_records(range(9)), 4, 2, tmp_path / "passing")
+    scan = scan_pages(spark, endpoint, paging(4))
+    assert values(scan, "record_offset", "record_id") == [(n, n) for n in range(9)]
+    endpoint = BreakingEndpoint(numbered_records(range(9)), 4, 99, tmp_path / "lasting")
+    with pytest.raises(PythonException, match="got 1 of 4 records"):
+        scan_pages(spark, endpoint, paging(4)).collect()
+
+
 def test_a_server_that_caps_its_pages_fails_the_scan(spark):
     with pytest.raises(PythonException, match="got 3 of 100 records"):
         scan_pages(spark, CappedEndpoint(numbered_records(range(9)), 3), paging(100)).collect()
@@ -74,6 +91,17 @@ def test_an_archive_serves_any_slice_across_its_files(spark, sample, workspace):
         assert endpoint.fetch(offset, limit).to_pylist() == records[offset : offset + limit]
 
 
+def test_a_page_of_an_archive_is_never_held_whole(spark, workspace):
+    feed = spark.range(60_000).selectExpr("id AS record_id", "lpad(id, 1000, 'x') AS payload")
+    endpoint = ArchiveEndpoint.build(feed, workspace.folder("archive"))
+    idle, ids = pa.total_allocated_bytes(), []
+    for batch in _numbered_page(endpoint, 2_500, Paging(55_000)):
+        assert pa.total_allocated_bytes() - idle < 15_000_000
+        assert batch["record_offset"] == batch["record_id"]
+        ids += batch["record_id"].to_pylist()
+    assert ids == list(range(2_500, 57_500))
+
+
 class Answers:
     """Stands in for the network and notes what was asked."""
 
